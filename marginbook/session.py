@@ -1,0 +1,68 @@
+"""Session set-up, the library's tuning settings, and running independent jobs side by side."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# Inputs up to this size on disk may be broadcast or recomputed, and are not searched for skew.
+SMALL_INPUT_BYTES = "spark.marginbook.smallInputBytes"
+# A key with at least this many rows is spread over many tasks.
+HOT_KEY_ROWS = "spark.marginbook.hotKeyRows"
+
+_DEFAULTS = {SMALL_INPUT_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 100_000}
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def session_builder(app_name: str = "marginbook") -> SparkSession.Builder:
+    """A builder with recommended settings. No result depends on any of them."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from it.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the library's settings."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings for the duration of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `job` for each of a few items at once, so that small jobs do not idle the cluster.
+
+    Every job has ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
+    return [future.result() for future in futures]

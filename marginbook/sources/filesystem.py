@@ -1,0 +1,79 @@
+"""Single files and folders on whatever file system Spark is configured to reach."""
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(hadoop_conf)
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def depth(self, path: str) -> int:
+        """The number of names between the file system's root and the end of `path`."""
+        return self._fs.makeQualified(self._path(path)).depth()
+
+    def names(self, pattern: str) -> list[str]:
+        """The last part of every path that matches a glob pattern, in ascending order."""
+        return [match.getPath().getName() for match in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._glob(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a new file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def temporary_folder(self, parent: str, prefix: str) -> "TemporaryFolder":
+        """A new, uniquely named folder that goes away when the application ends."""
+        return TemporaryFolder(self._fs, self._path(parent, f"{prefix}-{uuid4().hex}"))
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._path(pattern)) or []
+
+
+class TemporaryFolder:
+    """A folder made by this application, and the only kind of path that it ever removes."""
+
+    def __init__(self, hadoop_fs: JavaObject, hadoop_path: JavaObject) -> None:
+        self._fs = hadoop_fs
+        self._path = hadoop_path
+        self.path: str = hadoop_path.toString()
+        hadoop_fs.mkdirs(hadoop_path)
+        hadoop_fs.deleteOnExit(hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

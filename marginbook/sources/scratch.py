@@ -1,0 +1,67 @@
+"""Intermediate results, kept in the shared folder named by `spark.checkpoint.dir`.
+
+A staged result survives the loss of any executor, and its real size is known, so the next join
+can be planned on a fact rather than an estimate.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marginbook.session import SMALL_INPUT_BYTES, setting
+from marginbook.sources.filesystem import FileSystem
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    root = _shared_root(spark)
+    folder = FileSystem(spark, root).temporary_folder(root, f"marginbook-{label}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside a block, for jobs that store their own results."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Compute `df` now into a scratch table, and return that table."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether all that `df` reads is known to be small. Inputs of unknown size are not."""
+    budget = setting(df.sparkSession, SMALL_INPUT_BYTES)
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    for position in range(inputs.size()):
+        budget -= int(inputs.apply(position).stats().sizeInBytes())
+        if budget < 0:
+            return False
+    return True
+
+
+def reusable(df: DataFrame, label: str) -> DataFrame:
+    """`df` in a form that is cheap to read more than once: staged, unless it is small anyway."""
+    return df if is_small(df) else stage(df, label)
