@@ -27,21 +27,11 @@ def without_line_ending(text: str) -> Column:
 
 
 def split_fields(text: str) -> Column:
-    """The fields of the record in the named column, still in their quotes."""
+    """The fields of the record in the named column, with their quoting undone."""
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    raw_fields = f"regexp_extract_all({text} || ',', r'{_FIELD_AND_COMMA}')"
     return F.expr(
-        f"""if(contains({text}, '"'),
-               regexp_extract_all({text} || ',', r'{_FIELD_AND_COMMA}'),
-               split({text}, ','))"""
-    )
-
-
-def field_text(field: str) -> Column:
-    """The content of the field in the named column: quoting undone, null if empty."""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"') AND endswith({field}, '"') AND {field} != '"'
-                 THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field} END"""
+        f"""if(contains({text}, '"'), transform({raw_fields}, field -> {unquoted}), split({text}, ','))"""
     )
 
 

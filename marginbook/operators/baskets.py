@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.dedup import top_ranked
 from marginbook.operators.skew import lookup, matching
+from marginbook.session import shuffle_partitions
 from marginbook.sources.scratch import reusable, stage
 
 # The most products that are paired up inside one row.
@@ -128,7 +129,7 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     right = tiles.selectExpr("order_id", f"{every_tile} AS row", "tile AS col", "skus AS skus_b")
     cell = ["order_id", "row", "col"]
     # A fixed number of partitions: these rows are few, and would be merged into one long task.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     return (
         left.repartition(tasks, *cell)
         .join(right, cell)

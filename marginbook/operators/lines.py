@@ -61,7 +61,8 @@ def order_lines(
     records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow | None
 ) -> DataFrame:
     """`winning_lines` with seller names, in the export's columns."""
-    return export_columns(join_sellers(winning_lines(records, items, window), sellers))
+    orders = join_sellers(winners(records, window), sellers)
+    return export_columns(line_margin(join_items(orders, items)))
 
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import ColumnOrName
 from marginbook.operators.skew import Keys, hot_key_test, key_list
+from marginbook.session import shuffle_partitions
 from marginbook.sources.scratch import is_small, reusable, stage
 
 Order = Sequence[ColumnOrName]
@@ -65,9 +66,9 @@ def running_by_id(df: DataFrame, id_column: str, slice_bits: int = 18, **folds:
     The id's upper bits name its slice, which therefore holds at most 2**`slice_bits` rows.
     """
     sliced = df.withColumn("_slice", F.shiftright(id_column, slice_bits))
-    totals = reusable(_slice_totals(sliced, [], folds), "slice-totals")
-    carried = running(totals, [], ["_slice"], **_carry_folds(folds))
-    return _with_carry(sliced, carried, [], [id_column], folds)
+    totals = _slice_totals(sliced, [], folds).withColumnRenamed("_slice", "_upper_bits")
+    carried = running(reusable(totals, "slice-totals"), [], ["_upper_bits"], **_carry_folds(folds))
+    return _with_carry(sliced, carried.withColumnRenamed("_upper_bits", "_slice"), [], [id_column], folds)
 
 
 def sort_rows(df: DataFrame, order: Order) -> DataFrame:
@@ -104,37 +105,34 @@ def _in_one_task(
     return df.withColumns(columns)
 
 
-def _in_ranges(
-    df: DataFrame, keys: list[str], order: Order, folds: Mapping[str, Fold]
-) -> DataFrame:
+def _in_ranges(df: DataFrame, keys: list[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
     # Spark samples the range bounds anew for every action; staging pins them.
-    ranges = df.repartitionByRange(*keys, *order)
+    tasks = shuffle_partitions(df.sparkSession)
+    ranges = df.repartitionByRange(tasks, *keys, *order)
     sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-    totals = _slice_totals(sliced, keys, folds)
-    carried = _in_one_task(totals, keys, ["_slice"], _carry_folds(folds))
-    # At most one row per range partition, plus one per hot key.
-    return _with_carry(sliced, F.broadcast(carried), keys, order, folds)
+    carried = _in_one_task(_slice_totals(sliced, keys, folds), keys, ["_slice"], _carry_folds(folds))
+    # What is broadcast has at most one row per range, plus one per hot key.
+    return _with_carry(sliced.repartitionById(tasks, "_slice"), F.broadcast(carried), keys, order, folds)
 
 
 def _slice_totals(sliced: DataFrame, keys: list[str], folds: Mapping[str, Fold]) -> DataFrame:
-    totals = [F.expr(f"{f.aggregate}({f.value}) AS _carry_{name}") for name, f in folds.items()]
+    totals = [F.expr(f"{fold.aggregate}({fold.value}) AS {name}") for name, fold in folds.items()]
     return sliced.groupBy(*keys, "_slice").agg(*totals)
 
 
 def _carry_folds(folds: Mapping[str, Fold]) -> dict[str, Fold]:
-    return {f"_carry_{name}": fold._replace(value=f"_carry_{name}") for name, fold in folds.items()}
+    return {name: fold._replace(value=name) for name, fold in folds.items()}
 
 
 def _with_carry(
     sliced: DataFrame, carried: DataFrame, keys: list[str], order: Order, folds: Mapping[str, Fold]
 ) -> DataFrame:
-    place = [*keys, "_slice"]
-    local = _in_one_task(sliced, place, order, folds)
-    same_slice = F.expr(" AND ".join(f"local.{name} <=> carried.{name}" for name in place))
-    results = []
+    local = _in_one_task(sliced, [*keys, "_slice"], order, folds)
+    same_slice = ["local._slice = carried._slice", *[f"local.{key} <=> carried.{key}" for key in keys]]
+    columns = {name: f"local.{name}" for name in local.columns if name != "_slice"}
     for name, fold in folds.items():
-        own, carry = f"local.{name}", f"_carry_{name}"
+        own, carry = f"local.{name}", f"carried.{name}"
         combined = f"coalesce({_COMBINE[fold.aggregate].format(carry, own)}, {carry}, {own})"
-        results.append(f"{carry if fold.whole_group else combined} AS {name}")
-    kept = [f"local.{name}" for name in sliced.columns if name != "_slice"]
-    return local.alias("local").join(carried.alias("carried"), same_slice).selectExpr(*kept, *results)
+        columns[name] = carry if fold.whole_group else combined
+    joined = local.alias("local").join(carried.alias("carried"), F.expr(" AND ".join(same_slice)))
+    return joined.selectExpr(*[f"{value} AS {name}" for name, value in columns.items()])

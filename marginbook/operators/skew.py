@@ -6,11 +6,13 @@ rows come out.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.session import HOT_KEY_ROWS, setting
+from marginbook.session import HOT_KEY_ROWS, setting, shuffle_partitions
 from marginbook.sources.scratch import is_small
 
 Keys = str | Sequence[str]
@@ -21,6 +23,7 @@ _SAMPLE_HITS = 40
 _MOST_HOT_KEYS = 4096
 # More salts than partitions, so that the pieces of a hot key even out over the tasks.
 _SALTS_PER_PARTITION = 4
+_LEAST_SALTS = 256
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -68,9 +71,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     if is_hot is None:
         return rows.join(table, keys, how)
 
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition as salt separates even identical rows, and a retried task repeats it.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    salts = max(_LEAST_SALTS, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salt = F.when(is_hot, F.pmod(_row_hash(rows), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)
@@ -83,3 +85,13 @@ def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The `rows` whose key occurs in `others`. Either side may have hot keys."""
     keys = key_list(on)
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Differs even between identical rows and, unlike a random number, is the same on a retry."""
+    with suppress(AnalysisException):
+        metadata = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(metadata).schema[0].dataType.fieldNames():
+            # A row's place in its Parquet file lets filters and column pruning reach the scan.
+            return F.hash(metadata["row_index"])
+    return F.hash(F.spark_partition_id(), *rows.columns)

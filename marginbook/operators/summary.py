@@ -8,14 +8,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginbook.functions.money import round_money, total
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import line_margin
 from marginbook.operators.ordered import Order
+from marginbook.schemas import MONEY_TOTAL
 from marginbook.window import ReportWindow
 
 SUMMARY_KEYS = ("channel", "seller")
+SUMMARY_SCHEMA = StructType(
+    [
+        *[StructField(name, StringType()) for name in SUMMARY_KEYS],
+        *[StructField(name, MONEY_TOTAL) for name in ("revenue", "cost", "margin")],
+        *[StructField(name, LongType()) for name in ("items_count", "unique_orders")],
+    ]
+)
 
 
 def item_totals(

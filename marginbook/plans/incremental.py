@@ -19,7 +19,7 @@ from marginbook.operators.skew import matching
 from marginbook.operators.summary import SUMMARY_KEYS, item_totals, merge_summaries, seller_summary
 from marginbook.session import run_concurrently
 from marginbook.sources.scratch import scratch_scope, stage
-from marginbook.sources.store import TableStore, Update
+from marginbook.sources.store import Snapshot, TableStore, Update
 from marginbook.window import ReportWindow
 
 SUMMARY = "summary"
@@ -63,6 +63,11 @@ def build_summary(
     update.notes["window"] = window.to_json()
 
 
+def is_built(snapshot: Snapshot) -> bool:
+    """Whether `build_summary` has run, so that there is something to adjust."""
+    return _RECORDS in snapshot
+
+
 def adjust_summary(update: Update, changes: DataFrame, added_items: DataFrame) -> None:
     """Bring the summary up to date. A line may come long before or after its record."""
     records, old_totals = update.read(_RECORDS), update.read(_TOTALS)

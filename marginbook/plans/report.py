@@ -38,10 +38,6 @@ REPORT_TABLES = (
 log = logging.getLogger(__name__)
 
 
-class DeliveryRefused(Exception):
-    """A strict run found a file with a bad header or a rejected record."""
-
-
 def _log_progress(table: str) -> None:
     log.info("wrote %s", table)
 
@@ -66,7 +62,7 @@ def full_report(
     with scratch_scope(), store.update() as update:
         delivery = Delivery.from_folder(spark, input_dir)
         if strict:
-            _refuse_faults(delivery)
+            delivery.require_flawless()
         update.replace(QUARANTINE, delivery.quarantine(), file_format=file_format)
         tables = (delivery.sound_rows(table) for table in (ORDERS, ORDER_ITEMS, SELLERS))
         _write_report(update, order_lines(*tables, window), window, file_format, _log_progress)
@@ -104,12 +100,6 @@ def report_figures(snapshot: Snapshot) -> DataFrame:
     return labelled_union({name: figures(snapshot.read(name)) for name in REPORT_TABLES}, "table_name")
 
 
-def _refuse_faults(delivery: Delivery) -> None:
-    failed = delivery.file_verdicts().where("NOT passed").orderBy("source_name", "file_name").first()
-    if failed is not None:
-        raise DeliveryRefused(f"{failed.file_name}: {failed.first_reason or 'bad_header'}")
-
-
 def _write_report(
     update: Update,
     lines: DataFrame,

@@ -75,5 +75,4 @@ def _expiring_winners(records: DataFrame, old: ReportWindow, new: ReportWindow)
 
 
 def _with_week(lines: DataFrame) -> DataFrame:
-    # Rebalancing keeps files few and even; it splits a week that is too large for one task.
-    return lines.withColumn("order_week", week_start("date")).hint("rebalance", "order_week")
+    return lines.withColumn("order_week", week_start("date"))

@@ -1,4 +1,4 @@
-"""The tables of the margin report, one at a time."""
+"""The tables of the margin report, one at a time or all together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from marginbook.operators import checks, funnel, summary
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import number_lines, records_with_lines, winning_lines
 from marginbook.plans.exports import export_order_lines, export_violations
+from marginbook.plans.report import publish_report, report_figures
 from marginbook.plans.sql_script import ORDER_LINES_SCRIPT, run_script
 from marginbook.queries import sql_parts as sql
 from marginbook.queries.defaults import REPORT_DAY, WINDOW, named_orders, output_store
@@ -133,3 +134,26 @@ def check_violations(
 
 
 CHECK_VIOLATIONS_SQL = f"WITH {_VIOLATIONS} SELECT check_name, {sql.LINE_COLUMNS} FROM violations"
+
+
+def report_sink(
+    spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all six tables of the report together, and count their rows and margin."""
+    data, store = Dataset(spark, data_dir), output_store(spark, output_dir)
+    publish_report(store, data.records, data.items, data.sellers, window)
+    return report_figures(store.snapshot())
+
+
+REPORT_FIGURES = f"""
+SELECT unnest(['order_lines', 'summary', 'channel_margin', 'funnel', 'check_summary',
+               'check_violations']) AS table_name,
+    unnest([count(*), count(DISTINCT (channel, seller)), count(DISTINCT channel), 5, 4,
+            coalesce(sum(failed), 0)])::BIGINT AS row_count,
+    unnest(repeat([coalesce(sum(margin), 0)], 3) || [NULL, NULL, coalesce(sum(failed * margin), 0)])
+        AS margin
+FROM (SELECT *, (qty <= 0)::INT + (margin < 0)::INT + (seller = 'UNKNOWN_SELLER')::INT AS failed
+      FROM {sql.named("lines")})
+"""
+
+REPORT_SINK_SQL = f"WITH {sql.LINES} {REPORT_FIGURES}"

@@ -14,6 +14,7 @@ CANCELLED = "cancelled"
 UNKNOWN_SELLER = "UNKNOWN_SELLER"
 
 MONEY = DecimalType(18, 2)
+MONEY_TOTAL = DecimalType(38, 2)
 
 
 @dataclass(frozen=True)

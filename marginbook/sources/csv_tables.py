@@ -7,12 +7,7 @@ Fields bind to columns by each file's own header. A record is rejected for the f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.csv_fields import (
-    field_text,
-    split_fields,
-    typed_value,
-    without_line_ending,
-)
+from marginbook.functions.csv_fields import split_fields, typed_value, without_line_ending
 from marginbook.operators.skew import lookup
 from marginbook.schemas import Table
 from marginbook.sources.csv_files import CsvFiles
@@ -34,15 +29,10 @@ def file_layouts(files: CsvFiles, table: Table) -> DataFrame:
     )
     layouts = (
         files.headers.withColumn("record_text", without_line_ending("record_text"))
-        .withColumn("fields", split_fields("record_text"))
+        .withColumn("names", split_fields("record_text"))
         .selectExpr(
             "file_name",
             "record_no AS header_no",
-            r"""transform(fields, name -> regexp_replace(name, r'\A"(.*)"\z', '$1')) AS names""",
-        )
-        .selectExpr(
-            "file_name",
-            "header_no",
             "size(names) AS width",
             f"transform({known}, name -> CAST(array_position(names, name) AS int)) AS positions",
             f"size(array_intersect(names, {known})) = size(names)"
@@ -61,13 +51,12 @@ def bind_fields(records: DataFrame, layouts: DataFrame, table: Table) -> DataFra
         # As a generator the split is done once, instead of again in every filter on a field.
         .withColumn("fields", F.explode(F.array(split_fields("record_text"))))
     )
-    quoted = split.selectExpr(
+    return split.selectExpr(
         *PROVENANCE,
         """CASE WHEN NOT header_ok THEN 'bad_header'
                 WHEN size(fields) != width THEN 'wrong_width' END AS reason""",
-        *[f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(table.columns)],
+        *[f"nullif(get(fields, positions[{i}] - 1), '') AS {name}" for i, name in enumerate(table.columns)],
     )
-    return quoted.withColumns({name: field_text(name) for name in table.columns})
 
 
 def csv_scan(files: CsvFiles, table: Table) -> DataFrame:

@@ -16,6 +16,10 @@ from marginbook.sources.csv_tables import file_layouts, judge_records
 from marginbook.sources.scratch import reusable, stage
 
 
+class DeliveryRefused(Exception):
+    """A strict run found a file with a bad header or a rejected record."""
+
+
 @dataclass(frozen=True)
 class _Source:
     table: Table
@@ -78,6 +82,12 @@ class Delivery:
             .withColumn("passed", F.expr("header_ok AND rejected = 0"))
         )
 
+    def require_flawless(self) -> None:
+        """Raise `DeliveryRefused`, naming one offending file, unless every file passes."""
+        failed = self.file_verdicts().where("NOT passed").orderBy("source_name", "file_name").first()
+        if failed is not None:
+            raise DeliveryRefused(f"{failed.file_name}: {failed.first_reason or 'bad_header'}")
+
     def _per_source(self, view: Callable[[_Source], DataFrame]) -> DataFrame:
         views = {name: view(source) for name, source in self._sources.items()}
         return labelled_union(views, "source_name")

@@ -87,7 +87,9 @@ class Snapshot:
         layout = self._tables[name]
         base = f"{self._root}/{name}"
         schema = StructType.fromJson(layout.schema).add("write_id", "string")
-        reader = self.spark.read.format(layout.file_format).option("basePath", base)
+        reader = self.spark.read.format(layout.file_format)
+        if folders:
+            reader.option("basePath", base)
         if layout.file_format == "csv":
             reader.options(**READ_BACK_OPTIONS)
         else:
@@ -104,6 +106,10 @@ class Update(Snapshot):
         self.run_id = f"{self.version:010d}-{uuid4().hex[:12]}"
         self._writes = count()
 
+    def create(self, name: str, schema: StructType) -> None:
+        """Add an empty table, unless there is one of that name."""
+        self._tables.setdefault(name, _Layout(schema.jsonValue()))
+
     def replace(
         self,
         name: str,
@@ -146,7 +152,8 @@ class Update(Snapshot):
         Stored rows whose key is in `remove` go away even if `rows` has nothing for that key. Key
         columns must not be null. Returns `rows` as written, which is cheap to read again.
         """
-        layout = self._tables.setdefault(name, _Layout(rows.schema.jsonValue()))
+        self.create(name, rows.schema)
+        layout = self._tables[name]
         if layout.partition_by or layout.file_format != "parquet":
             raise ValueError("only unpartitioned Parquet tables take upserts")
         if len(layout.patches) >= MAX_PATCHES or (layout.patches and layout.key != list(key)):

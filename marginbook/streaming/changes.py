@@ -34,7 +34,11 @@ def count_hourly_changes(store: TableStore, folder: str, pace: Pace = CATCH_UP)
         .groupBy(*group)
         .agg(F.expr("count(*) AS changes"))
     )
-    return maintain(store, counts, lambda update, rows: update.upsert(HOURLY_CHANGES, rows, group), pace)
+
+    def upsert(update: Update, changed: DataFrame) -> None:
+        update.upsert(HOURLY_CHANGES, changed, group)
+
+    return maintain(store, {HOURLY_CHANGES: counts.schema}, counts, upsert, pace)
 
 
 def track_status_counts(
@@ -51,7 +55,7 @@ def track_status_counts(
             run_concurrently(store.spark, lambda name: update.replace(name, start[name]), start)
             update.notes["window"] = window.to_json()
     changes = table_stream(store.spark, folder, ORDER_CHANGES, pace)
-    return maintain(store, changes, _adjust_status_counts, pace)
+    return maintain(store, {}, changes, _adjust_status_counts, pace)
 
 
 def channel_funnels(snapshot: Snapshot) -> DataFrame:
@@ -103,4 +107,4 @@ def track_stalled_orders(
         is_open = F.col("status").isin(*OPEN_STAGES)
         update.upsert(STALLED, entries.where(is_open), ["id"], remove=changed)
 
-    return maintain(store, latest, revise_list, pace)
+    return maintain(store, {STALLED: latest.schema}, latest, revise_list, pace)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marginbook.operators.checks import LINE_CHECKS, list_failures
 from marginbook.operators.lines import join_sellers
 from marginbook.operators.skew import lookup, matching
 from marginbook.plans.load import QUARANTINE
-from marginbook.schemas import ORDER_ITEMS, ORDERS, Table
+from marginbook.schemas import CSV_RECORDS, ORDER_ITEMS, ORDERS, Table
 from marginbook.session import run_concurrently
 from marginbook.sources.csv_files import from_lines, text_lines
 from marginbook.sources.csv_tables import file_layouts, judge_records
@@ -35,7 +36,11 @@ def ingest_csv(
         }
         run_concurrently(update.spark, lambda name: update.append(name, outputs[name]), outputs)
 
-    return maintain(store, text_lines(pace.reader(store.spark), folder), append, pace)
+    tables = {
+        table.name: StructType([CSV_RECORDS.schema["file_name"], *table.schema]),
+        QUARANTINE: StructType([*CSV_RECORDS.schema]).add("reason", "string"),
+    }
+    return maintain(store, tables, text_lines(pace.reader(store.spark), folder), append, pace)
 
 
 def line_alerts(items: DataFrame, records: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -54,4 +59,6 @@ def raise_line_alerts(
     def append(update: Update, items: DataFrame) -> None:
         update.append(ALERTS, line_alerts(items, records, sellers))
 
-    return maintain(store, table_stream(store.spark, folder, ORDER_ITEMS, pace), append, pace)
+    schema = StructType([*StructType().add("check_name", "string"), *ORDER_ITEMS.schema])
+    lines = table_stream(store.spark, folder, ORDER_ITEMS, pace)
+    return maintain(store, {ALERTS: schema}, lines, append, pace)

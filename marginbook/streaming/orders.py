@@ -10,7 +10,8 @@ from marginbook.functions.times import midnight, seconds_between
 from marginbook.operators.changes import as_versions
 from marginbook.operators.dedup import PRIORITY_VALUE, trailing_days
 from marginbook.operators.skew import matching
-from marginbook.plans.incremental import SUMMARY, adjust_summary, build_summary
+from marginbook.operators.summary import SUMMARY_SCHEMA
+from marginbook.plans.incremental import SUMMARY, adjust_summary, build_summary, is_built
 from marginbook.schemas import ORDER_ITEMS, ORDERS
 from marginbook.sources.store import TableStore, Update
 from marginbook.streaming.runner import CATCH_UP, Pace, maintain, table_stream
@@ -28,15 +29,17 @@ def track_best_orders(
 ) -> StreamingQuery:
     """Keep each order's winner so far, with the number of `records_seen` for it."""
     records = trailing_days(table_stream(store.spark, folder, ORDERS, pace), window)
-    best = records.groupBy("external_id").agg(
-        F.expr(f"max_by(struct({', '.join(ORDERS.columns)}), {PRIORITY_VALUE}) AS winner"),
-        F.expr("count(*) AS records_seen"),
+    winner = f"max_by(struct({', '.join(ORDERS.columns)}), {PRIORITY_VALUE})"
+    best = (
+        records.groupBy("external_id")
+        .agg(F.expr(f"{winner} AS winner"), F.expr("count(*) AS records_seen"))
+        .select("winner.*", "records_seen")
     )
 
     def upsert(update: Update, changed: DataFrame) -> None:
-        update.upsert(BEST_ORDERS, changed.select("winner.*", "records_seen"), ["external_id"])
+        update.upsert(BEST_ORDERS, changed, ["external_id"])
 
-    return maintain(store, best, upsert, pace)
+    return maintain(store, {BEST_ORDERS: best.schema}, best, upsert, pace)
 
 
 def track_seller_summary(
@@ -59,12 +62,12 @@ def track_seller_summary(
     def adjust(update: Update, batch: DataFrame) -> None:
         records = batch.where("id IS NOT NULL").select(*ORDERS.columns)
         items = batch.where("order_id IS NOT NULL").select(*ORDER_ITEMS.columns)
-        if SUMMARY in update:
+        if is_built(update):
             adjust_summary(update, as_versions(records), items)
         else:
             build_summary(update, records, items, sellers, window)
 
-    return maintain(store, arrivals, adjust, pace)
+    return maintain(store, {SUMMARY: SUMMARY_SCHEMA}, arrivals, adjust, pace)
 
 
 def update_spans(records: DataFrame, gap: timedelta) -> DataFrame:
@@ -107,10 +110,11 @@ def track_resend_bursts(
     """Keep the bursts in which an order was sent several times, each within `gap` of the last."""
 
     def merge(update: Update, records: DataFrame) -> None:
-        spans = update_spans(records, gap)
-        if _SPANS in update:
-            spans = matching(update.read(_SPANS), records, "external_id").union(spans)
-        merged = update.upsert(_SPANS, merge_spans(spans, gap), ["external_id"])
+        stored = matching(update.read(_SPANS), records, "external_id")
+        spans = merge_spans(stored.union(update_spans(records, gap)), gap)
+        merged = update.upsert(_SPANS, spans, ["external_id"])
         update.upsert(BURSTS, merged.where("record_count > 1"), ["external_id"])
 
-    return maintain(store, table_stream(store.spark, folder, ORDERS, pace), merge, pace)
+    arrivals = table_stream(store.spark, folder, ORDERS, pace)
+    tables = dict.fromkeys([_SPANS, BURSTS], update_spans(arrivals, gap).schema)
+    return maintain(store, tables, arrivals, merge, pace)

@@ -1,10 +1,11 @@
 """Reading a landing folder as a stream, and applying each batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from marginbook.schemas import Table
 from marginbook.session import configured
@@ -45,15 +46,21 @@ def table_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) ->
 
 def maintain(
     store: TableStore,
+    tables: Mapping[str, StructType],
     stream: DataFrame,
     apply_batch: Callable[[Update, DataFrame], object],
     pace: Pace,
 ) -> StreamingQuery:
     """Start a query that passes each batch, or the groups that it changed, to `apply_batch`.
 
-    The batch's number is committed together with the tables. If Spark replays the batch because
-    it stopped before noting its own progress, the store is left alone.
+    The `tables` can be read from the start, empty until data arrives. A batch's number is committed
+    together with them, so if Spark replays a batch after a stop, the store is left alone.
     """
+    snapshot = store.snapshot()
+    if any(name not in snapshot for name in tables):
+        with store.update() as update:
+            for name, schema in tables.items():
+                update.create(name, schema)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().notes.get("batch_id", -1):
