@@ -15,7 +15,7 @@ from marginbook.operators.dedup import (
     trailing_days,
     winners,
 )
-from marginbook.operators.lines import line_margin, records_with_lines
+from marginbook.operators.lines import items_in_reach, line_margin, records_with_lines
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import item_totals, with_totals
 from marginbook.sources.scratch import reusable
@@ -62,6 +62,7 @@ def dedup_decisions(records: DataFrame, window: ReportWindow) -> DataFrame:
 
 def duplicate_order_lines(records: DataFrame, items: DataFrame, window: ReportWindow) -> DataFrame:
     """The lines that the duplicate check would flag if the report skipped deduplication."""
+    items = items_in_reach(items, records, window)
     with_lines = records_with_lines(trailing_days(records, window), items)
     orders = reusable(with_lines.selectExpr("id AS order_id", "external_id"), "orders-with-lines")
     lines = line_margin(lookup(items, duplicate_external_id(orders), "order_id"))
@@ -102,7 +103,7 @@ def winners_without_lines(records: DataFrame, items: DataFrame, window: ReportWi
     record = "struct(order_id, items_count, margin)"
     contenders = trailing_days(records, window).withColumn("priority", F.expr(PRIORITY_VALUE))
     return (
-        with_totals(contenders, items, how="left")
+        with_totals(contenders, items_in_reach(items, records, window), how="left")
         .groupBy("external_id")
         .agg(
             F.expr(f"max_by({record}, priority) AS winner"),
@@ -132,7 +133,7 @@ def cutoff_changed_winners(records: DataFrame, items: DataFrame, window: ReportW
         .where("in_window.id != overall.id")
         .selectExpr("*", "in_window.id")
     )
-    return with_totals(changed, items, how="left").select(
+    return with_totals(changed, items_in_reach(items, records, window), how="left").select(
         "external_id",
         F.expr("in_window.id AS window_id"),
         F.expr("in_window.status AS window_status"),

@@ -11,7 +11,7 @@ from marginbook.functions.ratios import percent
 from marginbook.functions.times import day_of, month_start
 from marginbook.operators.combine import subtotals
 from marginbook.operators.dedup import per_period, winners_by_period
-from marginbook.operators.lines import join_sellers, winning_lines
+from marginbook.operators.lines import items_in_reach, join_sellers, winning_lines
 from marginbook.operators.summary import (
     SUMMARY_KEYS,
     merge_summaries,
@@ -47,6 +47,7 @@ def multi_window_summary(
 ) -> DataFrame:
     """The channel and seller summary of several trailing windows, in one pass over the tables."""
     periods = [(cutoff_date(as_of, days), None) for days in window_days]
+    items = items_in_reach(items, records, ReportWindow(as_of, max(window_days)))
     orders = join_sellers(with_totals(winners_by_period(records, periods), items), sellers)
     partial = seller_summary(orders, by=["won_periods", *SUMMARY_KEYS])
     per_window = per_period(partial, window_days, "window_days")

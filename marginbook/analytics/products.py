@@ -11,10 +11,11 @@ from marginbook.functions.ratios import percent
 from marginbook.functions.text import sku_category
 from marginbook.operators.baskets import frequent_pairs, frequent_sets, sku_counts
 from marginbook.operators.dedup import top_ranked, winners
-from marginbook.operators.lines import distinct_orders
+from marginbook.operators.lines import distinct_orders, items_in_reach
 from marginbook.operators.ordered import before, overall, running
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import item_totals, seller_summary
+from marginbook.session import shuffle_partitions
 from marginbook.sources.scratch import reusable, stage
 from marginbook.window import ReportWindow
 
@@ -58,7 +59,7 @@ def sku_abc_classes(lines: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataF
 
 def category_margin(records: DataFrame, items: DataFrame, window: ReportWindow) -> DataFrame:
     """Revenue and margin per channel and product category. An order counts in each that it has."""
-    categorised = items.withColumn("category", sku_category("sku"))
+    categorised = items_in_reach(items, records, window).withColumn("category", sku_category("sku"))
     parts = item_totals(categorised, by=["order_id", "category"])
     orders = parts.join(winners(records, window), F.expr("order_id = id"))
     return seller_summary(orders, by=["channel", "category"]).select(
@@ -79,10 +80,10 @@ def approx_frequent_skus(
     counters = math.ceil(3.5 / (tolerance / 2))
     threshold = min_share - tolerance / 2
     most_listed = math.ceil(1 / (min_share - tolerance))
+    # One task merges the sketches, so there should be one per task slot rather than per file.
     return (
-        items.selectExpr(
-            f"approx_top_k(sku, {most_listed}, {counters}) AS heaviest", "count(*) AS total_items"
-        )
+        items.coalesce(shuffle_partitions(items.sparkSession))
+        .selectExpr(f"approx_top_k(sku, {most_listed}, {counters}) AS heaviest", "count(*) AS total_items")
         .selectExpr("inline(heaviest) AS (sku, approx_items)", "total_items")
         .where(f"approx_items >= {threshold} * total_items")
     )

@@ -11,8 +11,8 @@ from marginbook.functions.ratios import percent
 from marginbook.functions.text import default_label, first_label, name_key
 from marginbook.operators.checks import AMOUNT_CHECKS, LINE_CHECKS, failure_counts, list_failures
 from marginbook.operators.combine import labelled_union, with_blank_rows
-from marginbook.operators.dedup import top_ranked
-from marginbook.operators.lines import join_sellers
+from marginbook.operators.dedup import top_ranked, winners
+from marginbook.operators.lines import items_in_reach, join_sellers
 from marginbook.operators.ordered import before, running_by_id
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import lookup
@@ -124,8 +124,9 @@ def unit_price_outliers(items: DataFrame, min_lines: int = 10, factor: int = 2)
     )
 
 
-def repeated_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Identical lines within the given order records, and the margin that the extra copies add."""
+def repeated_item_lines(records: DataFrame, items: DataFrame, window: ReportWindow) -> DataFrame:
+    """Identical lines within reported orders, and the margin that the extra copies add."""
+    orders, items = winners(records, window), items_in_reach(items, records, window)
     counted = items.groupBy(*ORDER_ITEMS.columns).agg(F.expr("count(*) AS copies"))
     repeated = reusable(counted.where("copies > 1"), "repeated-lines")
     # A narrower count keeps the product's type at two decimals.

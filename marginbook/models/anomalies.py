@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.analytics.quality import median_prices
 from marginbook.functions.times import days_between
+from marginbook.operators.checks import AMOUNT_CHECKS
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import reported_orders
@@ -48,7 +49,8 @@ def order_anomaly_scores(
     """Score every reported order by its most unusual signal, in robust standard deviations.
 
     `main_signal` names that signal, and each one's signed deviation is in `<signal>_z`, which is
-    0 where it does not apply. `is_anomaly` marks scores of at least `threshold`.
+    0 where it does not apply. `is_anomaly` marks scores of at least `threshold`, and
+    `fails_check` the orders with a line that the report's own amount checks already list.
     """
     signals = stage(_signals(records, items, window), "order-signals")
     values = signals.unpivot([], list(SIGNALS), "signal", "value")
@@ -66,6 +68,7 @@ def order_anomaly_scores(
         "main.score AS anomaly_score",
         f"main.score >= {threshold} AS is_anomaly",
         "main.name AS main_signal",
+        "fails_check",
         *[f"{z} AS {name}_z" for name, z in deviations.items()],
     )
 
@@ -80,10 +83,11 @@ def _signals(records: DataFrame, items: DataFrame, window: ReportWindow) -> Data
         F.expr(f"min({price_ratio}) AS lowest_price_ratio"),
         F.expr("max(qty) AS largest_qty"),
         F.expr("min(qty) AS smallest_qty"),
+        F.expr(f"bool_or({' OR '.join(AMOUNT_CHECKS.values())}) AS fails_check"),
     )
     waits = {
         "delivery_days": days_between("date", "delivered_at"),
         "update_days": days_between("date", "updated_at"),
     }
     values = [f"{signal.value} AS {name}" for name, signal in SIGNALS.items()]
-    return orders.withColumns(waits).selectExpr("order_id", "external_id", *values)
+    return orders.withColumns(waits).selectExpr("order_id", "external_id", "fails_check", *values)

@@ -46,7 +46,7 @@ def _centres(points: DataFrame, axes: list[str], segments: int, seed: int) -> li
     cell = ", ".join(f"round({axis} / {_GRID_STEP}) * {_GRID_STEP}" for axis in axes)
     # Sorted, so that the seed picks the same starting points however the orders were partitioned.
     cells = points.groupBy(F.expr(f"array({cell}) AS features")).count()
-    cells = stage(cells.repartition(1).sortWithinPartitions("features"), "grid-cells")
+    cells = stage(cells.orderBy("features"), "grid-cells")
     few = cells.take(segments + 1)
     if len(few) <= segments:
         centres = [cell.features for cell in few] or [[0.0] * len(axes)]

@@ -52,20 +52,16 @@ def frequent_sets(baskets: DataFrame, min_orders: int) -> DataFrame:
     """
     singles = stage(sku_counts(baskets, min_orders), "frequent-sets")
     levels = [singles.selectExpr("array(sku) AS skus", "order_count")]
-    remainders = _extensions(
-        _distinct_baskets(matching(baskets, singles, "sku")).selectExpr(
-            "CAST(array() AS array<string>) AS skus", "skus AS rest", "copies"
-        )
-    )
+    whole = _distinct_baskets(matching(baskets, singles, "sku"))
+    found = _extensions(whole.selectExpr("CAST(array() AS array<string>) AS skus", "skus AS rest", "copies"))
     while True:
-        merged = remainders.where("size(rest) > 0").groupBy("skus", "rest")
-        grown = _extensions(stage(merged.agg(F.expr("sum(copies) AS copies")), "remainders"))
-        counts = grown.groupBy("skus").agg(F.expr("sum(copies) AS order_count"))
+        candidates = _extensions(stage(_remainders(found), "remainders"))
+        counts = candidates.groupBy("skus").agg(F.expr("sum(copies) AS order_count"))
         level = stage(counts.where(f"order_count >= {min_orders}"), "frequent-sets")
         if level.isEmpty():
             return reduce(DataFrame.union, levels)
         levels.append(level)
-        remainders = lookup(grown, level, "skus", "left_semi")
+        found = lookup(candidates, level, "skus", "left_semi")
 
 
 def _distinct_baskets(baskets: DataFrame) -> DataFrame:
@@ -80,8 +76,16 @@ def _distinct_baskets(baskets: DataFrame) -> DataFrame:
 
 
 def _extensions(remainders: DataFrame) -> DataFrame:
-    return remainders.selectExpr("*", "posexplode(rest) AS (position, sku)").selectExpr(
-        "concat(skus, array(sku)) AS skus", "slice(rest, position + 2, size(rest)) AS rest", "copies"
+    """Each set of `skus` extended by each product of its `rest`, with that product's `position`."""
+    chosen = remainders.selectExpr("*", "posexplode(rest) AS (position, sku)")
+    return chosen.selectExpr("concat(skus, array(sku)) AS skus", "rest", "position", "copies")
+
+
+def _remainders(extensions: DataFrame) -> DataFrame:
+    return (
+        extensions.where("position + 1 < size(rest)")
+        .groupBy("skus", F.expr("slice(rest, position + 2, size(rest)) AS rest"))
+        .agg(F.expr("sum(copies) AS copies"))
     )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.text import default_label
-from marginbook.operators.dedup import winners
+from marginbook.operators.dedup import trailing_days, winners
 from marginbook.operators.ordered import Order, number_rows, sort_rows
 from marginbook.operators.skew import lookup, matching
 from marginbook.schemas import UNKNOWN_SELLER
+from marginbook.sources.scratch import is_small
 from marginbook.window import ReportWindow
 
 EXPORT_COLUMNS = (
@@ -32,6 +33,18 @@ def line_margin(items: DataFrame) -> DataFrame:
     return items.withColumn("margin", F.expr("revenue - cost"))
 
 
+def items_in_reach(items: DataFrame, records: DataFrame, window: ReportWindow | None) -> DataFrame:
+    """`items` without those below the lowest record id in the window, which can join to nothing.
+
+    This holds for any ids. Where they rise with time, it keeps the lines of older orders out of
+    the shuffle and lets Parquet statistics skip them unread.
+    """
+    if window is None or is_small(items):
+        return items
+    lowest_id = trailing_days(records, window).agg(F.min("id")).scalar()
+    return items.where(F.col("order_id") >= lowest_id)
+
+
 def join_items(records: DataFrame, items: DataFrame) -> DataFrame:
     """Each line beside its record, whose `id` becomes `order_id`. Repeated lines all stay."""
     return lookup(items, records.withColumnRenamed("id", "order_id"), "order_id")
@@ -54,7 +67,7 @@ def winning_lines(records: DataFrame, items: DataFrame, window: ReportWindow | N
     The lines of losing records are left out rather than merged, so a winner without lines
     contributes nothing. Cancelled orders and lines that fail a check stay.
     """
-    return line_margin(join_items(winners(records, window), items))
+    return line_margin(join_items(winners(records, window), items_in_reach(items, records, window)))
 
 
 def order_lines(
@@ -62,7 +75,7 @@ def order_lines(
 ) -> DataFrame:
     """`winning_lines` with seller names, in the export's columns."""
     orders = join_sellers(winners(records, window), sellers)
-    return export_columns(line_margin(join_items(orders, items)))
+    return export_columns(line_margin(join_items(orders, items_in_reach(items, records, window))))
 
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -75,6 +88,11 @@ def records_with_lines(records: DataFrame, items: DataFrame) -> DataFrame:
     return records.join(distinct_orders(items).toDF("id"), "id", "left_semi")
 
 
+def winners_with_lines(records: DataFrame, items: DataFrame, window: ReportWindow | None) -> DataFrame:
+    """The records of the orders in the report, for when their amounts are not needed."""
+    return records_with_lines(winners(records, window), items_in_reach(items, records, window))
+
+
 def distinct_orders(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """From lines back to orders: each `order_id` once, with the given columns of its record."""
     return lines.select("order_id", *columns).distinct()

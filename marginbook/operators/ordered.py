@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.columns import ColumnOrName
-from marginbook.operators.skew import Keys, hot_key_test, key_list
+from marginbook.operators.skew import Keys, key_list, key_pieces
 from marginbook.session import shuffle_partitions
 from marginbook.sources.scratch import is_small, reusable, stage
 
@@ -53,11 +53,11 @@ def running(df: DataFrame, keys: Keys, order: Order, **folds: Fold) -> DataFrame
     if not keys:
         fold = _in_one_task if is_small(df) else _in_ranges
         return fold(df, keys, order, folds)
-    is_hot = hot_key_test(df, keys)
-    if is_hot is None:
+    pieces = key_pieces(df, keys)
+    if pieces is None:
         return _in_one_task(df, keys, order, folds)
-    cold = _in_one_task(df.where(~is_hot), keys, order, folds)
-    return cold.unionByName(_in_ranges(df.where(is_hot), keys, order, folds))
+    cold = _in_one_task(df.where(pieces == 1), keys, order, folds)
+    return cold.unionByName(_in_ranges(df.where(pieces > 1), keys, order, folds))
 
 
 def running_by_id(df: DataFrame, id_column: str, slice_bits: int = 18, **folds: Fold) -> DataFrame:

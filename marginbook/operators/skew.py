@@ -5,6 +5,8 @@ a product in every basket. A sample finds them. It decides only where rows are s
 rows come out.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -19,11 +21,11 @@ Keys = str | Sequence[str]
 
 # A key that is just hot shows up about this often in the sample.
 _SAMPLE_HITS = 40
-# Any key beyond the heaviest this many holds under 0.025% of the rows and joins as usual.
+# Any key beyond the heaviest this many holds under 0.025% of the rows and is joined as usual.
 _MOST_HOT_KEYS = 4096
-# More salts than partitions, so that the pieces of a hot key even out over the tasks.
-_SALTS_PER_PARTITION = 4
-_LEAST_SALTS = 256
+# Pieces land on tasks at random, so it takes several per task for the load to even out.
+_LEAST_PIECES = 256
+_MOST_PIECES_PER_TASK = 4
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -32,53 +34,57 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def hot_key_test(df: DataFrame, keys: Keys) -> Column | None:
-    """A condition that holds on the hot keys of `df`, or None if it has none.
+def key_pieces(df: DataFrame, keys: Keys) -> Column | None:
+    """Into how many pieces each key of `df` should be cut: 1 unless it is hot. None if none is.
 
     Unless `df` is small, this runs a job over its key columns.
     """
     if is_small(df):
         return None
     hot_rows = setting(df.sparkSession, HOT_KEY_ROWS)
-    hits = min(_SAMPLE_HITS, hot_rows)
+    hot_hits = min(_SAMPLE_HITS, hot_rows)
     digest = f"xxhash64({', '.join(key_list(keys))})"
     heaviest = (
         df.selectExpr(f"{digest} AS digest")
-        .sample(hits / hot_rows, seed=0)
+        .sample(hot_hits / hot_rows, seed=0)
         .groupBy("digest")
-        .count()
-        .where(f"count >= {hits}")
-        .orderBy(F.desc("count"))
+        .agg(F.expr("count(*) AS hits"))
+        .where(f"hits >= {hot_hits}")
+        .orderBy(F.desc("hits"))
         .take(_MOST_HOT_KEYS)
     )
     if not heaviest:
         return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in heaviest)})")
+
+    # Sizes are rounded up to powers of 16, so that a row is tested against only a few sets.
+    most = _MOST_PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
+    digests_by_pieces = defaultdict(list)
+    for key in heaviest:
+        wanted = 16 ** math.ceil(math.log(key.hits / hot_hits, 16))
+        digests_by_pieces[max(_LEAST_PIECES, min(wanted, most))].append(f"{key.digest}L")
+    cases = [f"WHEN {digest} IN ({', '.join(found)}) THEN {n}" for n, found in digests_by_pieces.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` with one row or a few rows per key.
 
     A table of checked small size is broadcast. Otherwise hot keys are salted, and only their
-    table rows are copied. The key columns must have the same types on both sides.
+    table rows are copied.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
     keys = key_list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    pieces = key_pieces(rows, keys)
+    if pieces is None:
         return rows.join(table, keys, how)
-
-    salts = max(_LEAST_SALTS, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    salt = F.when(is_hot, F.pmod(_row_hash(rows), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, or they would hash differently")
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), pieces))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginbook.functions.money import round_money, total
 from marginbook.operators.dedup import winners
-from marginbook.operators.lines import line_margin
+from marginbook.operators.lines import items_in_reach, line_margin
 from marginbook.operators.ordered import Order
 from marginbook.schemas import MONEY_TOTAL
 from marginbook.window import ReportWindow
@@ -49,7 +49,7 @@ def reported_orders(
     records: DataFrame, items: DataFrame, window: ReportWindow | None, *aggregates: Column
 ) -> DataFrame:
     """One row per order in the report: each winner that has lines, with their totals."""
-    return with_totals(winners(records, window), items, *aggregates)
+    return with_totals(winners(records, window), items_in_reach(items, records, window), *aggregates)
 
 
 def orders_of_lines(lines: DataFrame, *aggregates: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.operators.dedup import MAX_PERIODS, per_period, winners_by_period
+from marginbook.operators.lines import items_in_reach
 from marginbook.operators.summary import seller_summary, with_totals
 from marginbook.sources.store import TableStore
 from marginbook.window import DEFAULT_DAYS, cutoff_date
@@ -23,6 +24,7 @@ def margins_as_of(
     Each day picks its own winners among the records dated from its cutoff through its own end.
     """
     periods = [(cutoff_date(day, days), day) for day in report_days]
+    items = items_in_reach(items, records, ReportWindow(min(report_days), days))
     orders = with_totals(winners_by_period(records, periods), items)
     return (
         per_period(seller_summary(orders, by=["won_periods", "channel"]), report_days, "as_of")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.analytics import fulfilment
 from marginbook.operators.dedup import winners
-from marginbook.operators.lines import join_sellers, records_with_lines
+from marginbook.operators.lines import join_sellers, winners_with_lines
 from marginbook.plans.sketches import estimate_orders, store_daily_sketches
 from marginbook.queries import sql_parts as sql
 from marginbook.queries.defaults import WINDOW, output_store
@@ -15,7 +15,7 @@ from marginbook.window import ReportWindow
 def status_counts(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Reported orders in every status, including those that the funnel hides."""
     data = Dataset(spark, data_dir)
-    return fulfilment.all_status_counts(records_with_lines(winners(data.records, window), data.items))
+    return fulfilment.all_status_counts(winners_with_lines(data.records, data.items, window))
 
 
 STATUS_COUNTS_SQL = f"""
@@ -28,7 +28,7 @@ FROM lines LEFT JOIN stages USING (status) GROUP BY ALL
 def weekly_reached_funnel(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Per order week and channel: how many orders got at least as far as each stage."""
     data = Dataset(spark, data_dir)
-    orders = records_with_lines(winners(data.records, window), data.items)
+    orders = winners_with_lines(data.records, data.items, window)
     return fulfilment.weekly_reached_funnel(orders)
 
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.analytics import quality
-from marginbook.operators.dedup import winners
 from marginbook.operators.summary import reported_orders
 from marginbook.queries import sql_parts as sql
 from marginbook.queries.defaults import REPORT_DAY, WINDOW
@@ -70,7 +69,7 @@ WHERE median_price > 0 AND (unit_price * 2 < median_price OR unit_price > median
 def repeated_item_lines(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Identical lines within reported orders, and the margin that their extra copies add."""
     data = Dataset(spark, data_dir)
-    return quality.repeated_item_lines(winners(data.records, window), data.items)
+    return quality.repeated_item_lines(data.records, data.items, window)
 
 
 REPEATED_ITEM_LINES_SQL = f"""

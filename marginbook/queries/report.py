@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import checks, funnel, summary
-from marginbook.operators.dedup import winners
-from marginbook.operators.lines import number_lines, records_with_lines, winning_lines
+from marginbook.operators.lines import number_lines, winners_with_lines, winning_lines
 from marginbook.plans.exports import export_order_lines, export_violations
 from marginbook.plans.report import publish_report, report_figures
 from marginbook.plans.sql_script import ORDER_LINES_SCRIPT, run_script
@@ -81,7 +80,7 @@ CHANNEL_MARGIN_SQL = f"WITH {sql.LINES} SELECT channel, sum(margin) AS margin FR
 def status_funnel(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Reported orders in each of the five stages, with step and total conversion."""
     data = Dataset(spark, data_dir)
-    return funnel.status_funnel(records_with_lines(winners(data.records, window), data.items))
+    return funnel.status_funnel(winners_with_lines(data.records, data.items, window))
 
 
 STATUS_FUNNEL_SQL = f"""

@@ -62,7 +62,7 @@ DISTINCT_ORDERS_SQL = f"WITH {sql.LINES} SELECT DISTINCT order_id, external_id,
 def align_stages(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """The funnel's counts broken down by channel, with all five stages for each."""
     data = Dataset(spark, data_dir)
-    orders = lines.records_with_lines(dedup.winners(data.records, window), data.items)
+    orders = lines.winners_with_lines(data.records, data.items, window)
     return funnel.align_stages(funnel.status_counts(orders, by=["channel"]), by=["channel"])
 
 

@@ -28,6 +28,11 @@ def session_builder(app_name: str = "marginbook") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from it.
         .config("spark.shuffle.accurateBlockSkewedFactor", "5")
+        # Join by hash instead of by sorting where every partition has proved to be small.
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+        # A job runs many different stages; keep their generated code compiled between uses.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -51,15 +51,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all that `df` reads is known to be small. Inputs of unknown size are not."""
-    budget = setting(df.sparkSession, SMALL_INPUT_BYTES)
+def input_bytes(df: DataFrame) -> int:
+    """The size on disk of all that `df` reads. An input of unknown size counts as enormous."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    for position in range(inputs.size()):
-        budget -= int(inputs.apply(position).stats().sizeInBytes())
-        if budget < 0:
-            return False
-    return True
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    return input_bytes(df) <= setting(df.sparkSession, SMALL_INPUT_BYTES)
 
 
 def reusable(df: DataFrame, label: str) -> DataFrame:

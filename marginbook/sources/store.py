@@ -27,12 +27,15 @@ from pyspark.sql.types import StructType
 from marginbook.operators.skew import lookup
 from marginbook.sources.csv_sink import READ_BACK_OPTIONS, csv_sink
 from marginbook.sources.filesystem import FileSystem
-from marginbook.sources.scratch import scratch_folder
+from marginbook.sources.scratch import input_bytes, scratch_folder
 
 FILE_FORMATS = ("parquet", "csv")
 
-# Upserts are kept as patches beside a table until there are this many, and then folded into it.
+# Appends and upserts are written as patches beside a table. This many get merged into fewer.
 MAX_PATCHES = 16
+# A merge takes in an older piece only if that is at most this many times the size of the rest,
+# so that a large table is not rewritten for the sake of small changes.
+_MERGE_RATIO = 4
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +73,15 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         layout = self._layout(name)
         rows = self._scan(name, layout.folders + layout.patches)
-        if layout.patches:
-            patched = self._scan(name, layout.patches).groupBy(*layout.key)
-            newest = patched.agg(F.expr("max(write_id) AS newest_write_id"))
-            rows = lookup(rows, newest, layout.key, "left").where(
-                "is_removal IS NULL AND (newest_write_id IS NULL OR write_id >= newest_write_id)"
-            )
+        if layout.key:
+            rows = self._not_superseded(name, rows, layout.patches).where("is_removal IS NULL")
         return rows.select(*StructType.fromJson(layout.schema).fieldNames())
 
+    def _not_superseded(self, name: str, rows: DataFrame, patches: list[str]) -> DataFrame:
+        key = self._tables[name].key
+        newest = self._scan(name, patches).groupBy(*key).agg(F.expr("max(write_id) AS newest_id"))
+        return lookup(rows, newest, key, "left").where("newest_id IS NULL OR write_id = newest_id")
+
     def _layout(self, name: str) -> _Layout:
         if name not in self._tables:
             raise LookupError(f"no table {name!r} has been published in {self._root}")
@@ -133,6 +137,8 @@ class Update(Snapshot):
         """
         new_table = _Layout(rows.schema.jsonValue(), partition_by=partition_by)
         layout = self._tables.setdefault(name, new_table)
+        if not layout.partition_by:
+            return self._patch(name, rows, key=[]).select(*rows.columns)
         written = self._write(name, layout, rows)
         layout.folders += written
         return self._scan(name, written).select(*rows.columns)
@@ -156,20 +162,13 @@ class Update(Snapshot):
         layout = self._tables[name]
         if layout.partition_by or layout.file_format != "parquet":
             raise ValueError("only unpartitioned Parquet tables take upserts")
-        if len(layout.patches) >= MAX_PATCHES or (layout.patches and layout.key != list(key)):
-            self.compact(name)
-            layout = self._tables[name]
         patch = rows
         if remove is not None:
-            removals = remove.selectExpr(*key, "true AS is_removal")
-            patch = rows.unionByName(removals, allowMissingColumns=True)
-        written = self._write(name, layout, patch)
-        layout.key = list(key)
-        layout.patches += written
-        return self._scan(name, written).where("is_removal IS NULL").select(*rows.columns)
+            patch = rows.unionByName(remove.selectExpr(*key, "true AS is_removal"), allowMissingColumns=True)
+        return self._patch(name, patch, list(key)).where("is_removal IS NULL").select(*rows.columns)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have scattered over small folders."""
+        """Rewrite a table with all its patches applied, which makes it quickest to read."""
         layout = self._layout(name)
         self.replace(name, self.read(name), layout.partition_by, layout.file_format)
 
@@ -177,6 +176,35 @@ class Update(Snapshot):
         tables = {name: asdict(layout) for name, layout in self._tables.items()}
         return {"version": self.version, "notes": self.notes, "tables": tables}
 
+    def _patch(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        if self._tables[name].patches and self._tables[name].key != key:
+            self.compact(name)
+        elif len(self._tables[name].patches) >= MAX_PATCHES:
+            self._merge_patches(name)
+        layout = self._tables[name]
+        written = self._write(name, layout, rows)
+        layout.key = key
+        layout.patches += written
+        return self._scan(name, written)
+
+    def _merge_patches(self, name: str) -> None:
+        layout = self._tables[name]
+        kept, merged = layout.patches[:-2], layout.patches[-2:]
+
+        def is_worth_merging(folders: list[str]) -> bool:
+            size, merged_size = (input_bytes(self._scan(name, part)) for part in (folders, merged))
+            return size <= _MERGE_RATIO * merged_size
+
+        while kept and is_worth_merging(kept[-1:]):
+            merged.append(kept.pop())
+        if not kept and is_worth_merging(layout.folders):
+            self.compact(name)
+            return
+        rows = self._scan(name, merged)
+        if layout.key:
+            rows = self._not_superseded(name, rows, merged)
+        layout.patches = kept + self._write(name, layout, rows.drop("write_id", "newest_id"))
+
     def _write(self, name: str, layout: _Layout, rows: DataFrame) -> list[str]:
         folder = f"write_id={self.run_id}-{next(self._writes):04d}"
         path = f"{self._root}/{name}/{folder}"

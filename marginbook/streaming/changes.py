@@ -27,18 +27,24 @@ _RECORDS = "records"
 def count_hourly_changes(store: TableStore, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the number of distinct changes per hour, channel and status, correcting old hours."""
     group = ["hour_start", "channel", "status"]
-    counts = (
+    # A change is new if all its deliveries have this batch's timestamp. Unlike dropDuplicates, an
+    # aggregate merges copies before the shuffle, so a flood of one change cannot swamp a task.
+    new_changes = (
         table_stream(store.spark, folder, ORDER_CHANGES, pace)
-        .select("change_id", hour_start("updated_at").alias("hour_start"), "channel", "status")
-        .dropDuplicates(["change_id"])
-        .groupBy(*group)
-        .agg(F.expr("count(*) AS changes"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("change_id", hour_start("updated_at").alias("hour_start"), "channel", "status")
+        .agg(F.expr("bigint(min(batch_time) = max(batch_time)) AS changes"))
+        .where("changes > 0")
+        .drop("change_id")
     )
 
-    def upsert(update: Update, changed: DataFrame) -> None:
-        update.upsert(HOURLY_CHANGES, changed, group)
+    def add_to_counts(update: Update, batch: DataFrame) -> None:
+        total = F.expr("sum(changes) AS changes")
+        added = stage(batch.groupBy(*group).agg(total), "new-changes")
+        stored = matching(update.read(HOURLY_CHANGES), added, group)
+        update.upsert(HOURLY_CHANGES, stored.union(added).groupBy(*group).agg(total), group)
 
-    return maintain(store, {HOURLY_CHANGES: counts.schema}, counts, upsert, pace)
+    return maintain(store, {HOURLY_CHANGES: new_changes.schema}, new_changes, add_to_counts, pace)
 
 
 def track_status_counts(

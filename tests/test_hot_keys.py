@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.ordered import before, number_rows, overall, running, running_by_id, sort_rows
 from marginbook.operators.quantiles import exact_percentiles
-from marginbook.operators.skew import hot_key_test, lookup
+from marginbook.operators.skew import key_pieces, lookup
 from tests.builders import columns_frame, rows, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -32,8 +32,8 @@ def largest_task_share(df):
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    assert set(rows(skewed.where(hot_key_test(skewed, "key")), "key")) == {("hot",), (None,)}
-    assert hot_key_test(skewed, "id") is None
+    assert set(rows(skewed.where(key_pieces(skewed, "key") > 1), "key")) == {("hot",), (None,)}
+    assert key_pieces(skewed, "id") is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

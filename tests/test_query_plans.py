@@ -33,7 +33,10 @@ def test_a_filter_on_the_export_reaches_the_scan_of_the_lines(plan_of):
 
 
 def test_many_windows_take_one_scan_of_each_table(plan_of):
-    assert plan_of(margins.multi_window_summary).count(") Scan parquet") == 3
+    main_plan, lowest_id_plan = plan_of(margins.multi_window_summary).split("= Subqueries =")
+    assert main_plan.count(") Scan parquet") == 3
+    assert lowest_id_plan.count(") Scan parquet") == 1
+    assert "struct<id:bigint,date:timestamp_ntz>" in lowest_id_plan
 
 
 @pytest.mark.parametrize("query", [report.seller_summary, report.check_summary, steps.unknown_seller])

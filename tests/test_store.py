@@ -35,19 +35,34 @@ def test_reading_an_unpublished_table_says_so(store):
         store.read("a")
 
 
-def test_upserts_replace_whole_keys_before_and_after_compaction(spark, store, monkeypatch):
+@pytest.mark.parametrize("untouched", [0, 20_000], ids=["small table", "large table"])
+def test_upserts_replace_whole_keys_while_patches_are_merged(spark, store, monkeypatch, untouched):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    store.publish("t", columns_frame(spark, key=[1, 1, 2, 3], value=list("abcd")))
+    bulk = spark.range(untouched).selectExpr("-id AS key", "md5(string(id)) AS value")
+    store.publish("t", columns_frame(spark, key=[1, 1, 2, 3], value=list("abcd")).union(bulk))
+    (base,) = store.snapshot().folders("t")
     steps = [
-        ({"key": [1, 4], "value": ["e", "f"]}, [2, 4], [(1, "e"), (3, "d"), (4, "f")]),
-        ({"key": [2, 2], "value": ["g", "h"]}, [4], [(1, "e"), (2, "g"), (2, "h"), (3, "d")]),
-        ({"key": [2], "value": ["i"]}, [3], [(1, "e"), (2, "i")]),
+        ({"key": [1, 4], "value": ["e", "f"]}, [3, 4], [(1, "e"), (2, "c"), (4, "f")]),
+        ({"key": [2, 2], "value": ["g", "h"]}, [4], [(1, "e"), (2, "g"), (2, "h")]),
+        ({"key": [2], "value": ["i"]}, [5], [(1, "e"), (2, "i")]),
     ]
     for patch, removed, expected in steps:
         with store.update() as update:
             update.upsert("t", columns_frame(spark, **patch), ["key"], columns_frame(spark, key=removed))
-        assert sorted_rows(store.read("t")) == expected
-    assert len(store.snapshot().folders("t")) == 2
+        assert sorted_rows(store.read("t").where("key > 0")) == expected
+
+    folders = store.snapshot().folders("t")
+    assert store.read("t").count() == untouched + 2
+    assert (len(folders), base in folders) == ((3, True) if untouched else (2, False))
+
+
+def test_appends_keep_every_row_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    for n in [1, 1, 2, 3, 4, 5]:
+        with store.update() as update:
+            update.append("t", columns_frame(spark, n=[n]))
+    assert sorted_rows(store.read("t")) == [(1,), (1,), (2,), (3,), (4,), (5,)]
+    assert len(store.snapshot().folders("t")) <= 4
 
 
 def test_replaced_folders_are_listed_but_nothing_is_removed(spark, store):
