@@ -177,11 +177,8 @@ def duplicate_order_clusters(records: DataFrame, items: DataFrame) -> DataFrame:
         .where("first_key != last_key")
     )
     links = lookup(entries, reusable(copied, "copied-contents"), content)
-    components = connected_components(links.select("external_id", "first_key"))
-    members = reusable(
-        lookup(records.select("id", "external_id"), components.toDF("external_id", "component"), "external_id"),
-        "cluster-members",
-    )
+    linked = connected_components(links.select("external_id", "first_key")).toDF("external_id", "component")
+    members = reusable(lookup(records.select("id", "external_id"), linked, "external_id"), "cluster-members")
     clusters = members.groupBy("component").agg(
         F.expr("min(id) AS cluster_id"),
         F.expr("count(*) AS cluster_records"),

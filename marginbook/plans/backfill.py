@@ -11,7 +11,7 @@ from marginbook.operators.dedup import MAX_PERIODS, per_period, winners_by_perio
 from marginbook.operators.lines import items_in_reach
 from marginbook.operators.summary import seller_summary, with_totals
 from marginbook.sources.store import TableStore
-from marginbook.window import DEFAULT_DAYS, cutoff_date
+from marginbook.window import DEFAULT_DAYS, ReportWindow, cutoff_date
 
 DAILY_MARGINS = "channel_margin_by_day"
 

@@ -10,11 +10,12 @@ from marginbook.functions.times import hour_start
 from marginbook.operators.changes import accepted_changes, as_versions, signed_winners
 from marginbook.operators.dedup import winners
 from marginbook.operators.funnel import align_stages, status_counts
+from marginbook.operators.skew import matching
 from marginbook.schemas import OPEN_STAGES, ORDER_CHANGES
 from marginbook.session import run_concurrently
 from marginbook.sources.scratch import stage
 from marginbook.sources.store import Snapshot, TableStore, Update
-from marginbook.streaming.runner import CATCH_UP, Pace, maintain, table_stream
+from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
 from marginbook.window import ReportWindow
 
 HOURLY_CHANGES = "hourly_changes"
@@ -24,13 +25,13 @@ STATUS_COUNTS = "status_counts"
 _RECORDS = "records"
 
 
-def count_hourly_changes(store: TableStore, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def count_hourly_changes(store: TableStore, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep the number of distinct changes per hour, channel and status, correcting old hours."""
     group = ["hour_start", "channel", "status"]
     # A change is new if all its deliveries have this batch's timestamp. Unlike dropDuplicates, an
     # aggregate merges copies before the shuffle, so a flood of one change cannot swamp a task.
     new_changes = (
-        table_stream(store.spark, folder, ORDER_CHANGES, pace)
+        table_stream(store.spark, folder, ORDER_CHANGES, options)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("change_id", hour_start("updated_at").alias("hour_start"), "channel", "status")
         .agg(F.expr("bigint(min(batch_time) = max(batch_time)) AS changes"))
@@ -44,11 +45,15 @@ def count_hourly_changes(store: TableStore, folder: str, pace: Pace = CATCH_UP)
         stored = matching(update.read(HOURLY_CHANGES), added, group)
         update.upsert(HOURLY_CHANGES, stored.union(added).groupBy(*group).agg(total), group)
 
-    return maintain(store, {HOURLY_CHANGES: new_changes.schema}, new_changes, add_to_counts, pace)
+    return maintain(store, {HOURLY_CHANGES: new_changes.schema}, new_changes, add_to_counts, options)
 
 
 def track_status_counts(
-    store: TableStore, folder: str, records: DataFrame, window: ReportWindow, pace: Pace = CATCH_UP
+    store: TableStore,
+    folder: str,
+    records: DataFrame,
+    window: ReportWindow,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the winners per channel and status counted. Read them with `channel_funnels`.
 
@@ -60,8 +65,8 @@ def track_status_counts(
             start = {_RECORDS: as_versions(records), STATUS_COUNTS: counts}
             run_concurrently(store.spark, lambda name: update.replace(name, start[name]), start)
             update.notes["window"] = window.to_json()
-    changes = table_stream(store.spark, folder, ORDER_CHANGES, pace)
-    return maintain(store, {}, changes, _adjust_status_counts, pace)
+    changes = table_stream(store.spark, folder, ORDER_CHANGES, options)
+    return maintain(store, {}, changes, _adjust_status_counts, options)
 
 
 def channel_funnels(snapshot: Snapshot) -> DataFrame:
@@ -84,7 +89,10 @@ def _adjust_status_counts(update: Update, changes: DataFrame) -> None:
 
 
 def track_stalled_orders(
-    store: TableStore, folder: str, quiet_for: timedelta = timedelta(hours=72), pace: Pace = CATCH_UP
+    store: TableStore,
+    folder: str,
+    quiet_for: timedelta = timedelta(hours=72),
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the list of open records whose last change is more than `quiet_for` old.
 
@@ -92,7 +100,7 @@ def track_stalled_orders(
     replaying the feed gives the same list.
     """
     latest = (
-        table_stream(store.spark, folder, ORDER_CHANGES, pace)
+        table_stream(store.spark, folder, ORDER_CHANGES, options)
         .groupBy("id")
         .agg(F.expr("max(struct(updated_at, change_id, external_id, status)) AS state"))
         .select("id", "state.external_id", "state.status", "state.updated_at")
@@ -113,4 +121,4 @@ def track_stalled_orders(
         is_open = F.col("status").isin(*OPEN_STAGES)
         update.upsert(STALLED, entries.where(is_open), ["id"], remove=changed)
 
-    return maintain(store, {STALLED: latest.schema}, latest, revise_list, pace)
+    return maintain(store, {STALLED: latest.schema}, latest, revise_list, options)

@@ -14,13 +14,13 @@ from marginbook.sources.csv_files import from_lines, text_lines
 from marginbook.sources.csv_tables import file_layouts, judge_records
 from marginbook.sources.scratch import stage
 from marginbook.sources.store import TableStore, Update
-from marginbook.streaming.runner import CATCH_UP, Pace, maintain, table_stream
+from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
 
 ALERTS = "line_alerts"
 
 
 def ingest_csv(
-    store: TableStore, folder: str, table: Table = ORDERS, pace: Pace = CATCH_UP
+    store: TableStore, folder: str, table: Table = ORDERS, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the sound records of each new CSV file to `table`, and the others to the quarantine.
 
@@ -40,7 +40,7 @@ def ingest_csv(
         table.name: StructType([CSV_RECORDS.schema["file_name"], *table.schema]),
         QUARANTINE: StructType([*CSV_RECORDS.schema]).add("reason", "string"),
     }
-    return maintain(store, tables, text_lines(pace.reader(store.spark), folder), append, pace)
+    return maintain(store, tables, text_lines(options.reader(store.spark), folder), append, options)
 
 
 def line_alerts(items: DataFrame, records: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def line_alerts(items: DataFrame, records: DataFrame, sellers: DataFrame) -> Dat
 
 
 def raise_line_alerts(
-    store: TableStore, folder: str, records: DataFrame, sellers: DataFrame, pace: Pace = CATCH_UP
+    store: TableStore, folder: str, records: DataFrame, sellers: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the `line_alerts` of the lines that land in `folder`."""
 
@@ -60,5 +60,5 @@ def raise_line_alerts(
         update.append(ALERTS, line_alerts(items, records, sellers))
 
     schema = StructType([*StructType().add("check_name", "string"), *ORDER_ITEMS.schema])
-    lines = table_stream(store.spark, folder, ORDER_ITEMS, pace)
-    return maintain(store, {ALERTS: schema}, lines, append, pace)
+    lines = table_stream(store.spark, folder, ORDER_ITEMS, options)
+    return maintain(store, {ALERTS: schema}, lines, append, options)

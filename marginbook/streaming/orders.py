@@ -14,7 +14,7 @@ from marginbook.operators.summary import SUMMARY_SCHEMA
 from marginbook.plans.incremental import SUMMARY, adjust_summary, build_summary, is_built
 from marginbook.schemas import ORDER_ITEMS, ORDERS
 from marginbook.sources.store import TableStore, Update
-from marginbook.streaming.runner import CATCH_UP, Pace, maintain, table_stream
+from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
 from marginbook.window import ReportWindow
 
 BEST_ORDERS = "best_orders"
@@ -25,10 +25,10 @@ _SPANS = "update_spans"
 
 
 def track_best_orders(
-    store: TableStore, folder: str, window: ReportWindow, pace: Pace = CATCH_UP
+    store: TableStore, folder: str, window: ReportWindow, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each order's winner so far, with the number of `records_seen` for it."""
-    records = trailing_days(table_stream(store.spark, folder, ORDERS, pace), window)
+    records = trailing_days(table_stream(store.spark, folder, ORDERS, options), window)
     winner = f"max_by(struct({', '.join(ORDERS.columns)}), {PRIORITY_VALUE})"
     best = (
         records.groupBy("external_id")
@@ -39,7 +39,7 @@ def track_best_orders(
     def upsert(update: Update, changed: DataFrame) -> None:
         update.upsert(BEST_ORDERS, changed, ["external_id"])
 
-    return maintain(store, {BEST_ORDERS: best.schema}, best, upsert, pace)
+    return maintain(store, {BEST_ORDERS: best.schema}, best, upsert, options)
 
 
 def track_seller_summary(
@@ -48,15 +48,15 @@ def track_seller_summary(
     items_folder: str,
     sellers: DataFrame,
     window: ReportWindow,
-    pace: Pace = CATCH_UP,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the channel and seller summary current while records and lines arrive in any order.
 
     A stream-to-stream join could not take back the lines of a replaced winner. Both streams feed
     one query instead, and each batch adjusts the stored summary.
     """
-    arrivals = table_stream(store.spark, records_folder, ORDERS, pace).unionByName(
-        table_stream(store.spark, items_folder, ORDER_ITEMS, pace), allowMissingColumns=True
+    arrivals = table_stream(store.spark, records_folder, ORDERS, options).unionByName(
+        table_stream(store.spark, items_folder, ORDER_ITEMS, options), allowMissingColumns=True
     )
 
     def adjust(update: Update, batch: DataFrame) -> None:
@@ -67,7 +67,7 @@ def track_seller_summary(
         else:
             build_summary(update, records, items, sellers, window)
 
-    return maintain(store, {SUMMARY: SUMMARY_SCHEMA}, arrivals, adjust, pace)
+    return maintain(store, {SUMMARY: SUMMARY_SCHEMA}, arrivals, adjust, options)
 
 
 def update_spans(records: DataFrame, gap: timedelta) -> DataFrame:
@@ -105,7 +105,7 @@ def merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def track_resend_bursts(
-    store: TableStore, folder: str, gap: timedelta = timedelta(minutes=30), pace: Pace = CATCH_UP
+    store: TableStore, folder: str, gap: timedelta = timedelta(minutes=30), options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep the bursts in which an order was sent several times, each within `gap` of the last."""
 
@@ -115,6 +115,6 @@ def track_resend_bursts(
         merged = update.upsert(_SPANS, spans, ["external_id"])
         update.upsert(BURSTS, merged.where("record_count > 1"), ["external_id"])
 
-    arrivals = table_stream(store.spark, folder, ORDERS, pace)
+    arrivals = table_stream(store.spark, folder, ORDERS, options)
     tables = dict.fromkeys([_SPANS, BURSTS], update_spans(arrivals, gap).schema)
-    return maintain(store, tables, arrivals, merge, pace)
+    return maintain(store, tables, arrivals, merge, options)

@@ -22,26 +22,28 @@ _STATE_DEFAULTS = {
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a stream takes in files.
+class StreamOptions:
+    """How a stream runs.
 
     With an `interval` such as `"1 minute"` it keeps running. Without one it catches up with what
-    has landed and stops, which suits a scheduler.
+    has landed and stops, which suits a scheduler. `state_partitions` defaults to the session's
+    shuffle partitions, and cannot be changed after the first start.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
 
-CATCH_UP = Pace()
+CATCH_UP = StreamOptions()
 
 
-def table_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, table: Table, options: StreamOptions) -> DataFrame:
     """The rows of the Parquet files that land anywhere under `folder`."""
-    return pace.reader(spark).schema(table.schema).parquet(folder, recursiveFileLookup=True)
+    return options.reader(spark).schema(table.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def maintain(
@@ -49,7 +51,7 @@ def maintain(
     tables: Mapping[str, StructType],
     stream: DataFrame,
     apply_batch: Callable[[Update, DataFrame], object],
-    pace: Pace,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Start a query that passes each batch, or the groups that it changed, to `apply_batch`.
 
@@ -71,7 +73,7 @@ def maintain(
             apply_batch(update, batch)
             update.notes["batch_id"] = batch_id
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
@@ -79,6 +81,9 @@ def maintain(
         .trigger(**trigger)
     )
     conf = store.spark.conf
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
-    with configured(store.spark, unset):
+    settings = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = options.state_partitions
+    # A query takes its own copy of the settings when it starts.
+    with configured(store.spark, settings):
         return writer.start()

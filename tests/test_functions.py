@@ -68,5 +68,6 @@ def test_name_key(spark):
 def test_labels_skip_false_and_unknown_conditions(spark):
     conditions = {"positive": F.col("n") > 0, "large": F.col("n") > 9}
     numbers = [10, 1, None]
-    assert evaluate(spark, text.labels_where(conditions), n=numbers) == [["positive", "large"], ["positive"], []]
+    labels = evaluate(spark, text.labels_where(conditions), n=numbers)
+    assert labels == [["positive", "large"], ["positive"], []]
     assert evaluate(spark, text.first_label(conditions), n=numbers) == ["positive", "positive", None]

@@ -71,7 +71,8 @@ def test_outcome_models_predict_from_a_uniform_or_missing_past(spark, past_statu
     orders = reported_orders(records, frame(spark, ORDER_ITEMS, map(item, range(5))), None)
 
     risk = {"paid": 0, "cancelled": 1, None: 0.5}[past_status]
-    assert sorted_rows(outcomes.cancellation_risk(orders, date(2025, 2, 1))) == [(3, False, risk), (4, True, risk)]
+    risks = outcomes.cancellation_risk(orders, date(2025, 2, 1))
+    assert sorted_rows(risks) == [(3, False, risk), (4, True, risk)]
     estimates = rows(outcomes.delivery_time_estimate(orders, date(2025, 2, 1)), "predicted_days")
     assert estimates == [(pytest.approx(3 if past_status else 0),)] * 2
 
@@ -128,6 +129,10 @@ def test_markup_index_solves_the_full_least_squares_problem(spark, awkward_dir,
     assert list(result.markup_index[sellers.columns]) == pytest.approx(np.exp(effects), rel=1e-9)
 
 
+def frames(spark, records, items):
+    return frame(spark, ORDERS, records), frame(spark, ORDER_ITEMS, items)
+
+
 def ordinary_orders(count):
     """Made-up orders of three sellers, two hours apart, with two to four fairly priced lines."""
     rng = random.Random(0)
@@ -138,16 +143,17 @@ def ordinary_orders(count):
         seller_id = rng.randrange(3)
         records.append(record(n, f"k{n}", placed, seller_id=seller_id, updated_at=done, delivered_at=done))
         for product in rng.sample(range(1, 60), rng.randint(2, 4)):
-            qty = rng.randint(1, 4)
-            items.append(item(n, f"P-{product}", qty, product * qty * rng.randint(13, 15), product * qty * 10))
+            qty, price = rng.randint(1, 4), rng.randint(13, 15)
+            items.append(item(n, f"P-{product}", qty, product * qty * price, product * qty * 10))
     return records, items
 
 
 def test_planted_errors_get_the_highest_anomaly_scores(spark):
     records, items = ordinary_orders(300)
-    items += [item(1, "P-1", 1, 140, 10), item(2, "P-1", 1, Decimal("1.4"), 1), item(3, "P-1", 900, 12600, 9000)]
+    items += [item(1, "P-1", 1, 140, 10), item(2, "P-1", 1, Decimal("1.4"), 1)]
+    items.append(item(3, "P-1", 900, 12600, 9000))
     records[4]["delivered_at"] = datetime(2025, 1, 1)
-    scores = anomalies.order_anomaly_scores(frame(spark, ORDERS, records), frame(spark, ORDER_ITEMS, items), WINDOW)
+    scores = anomalies.order_anomaly_scores(*frames(spark, records, items), WINDOW)
     flagged = sorted_rows(scores.where("is_anomaly"), "order_id", "main_signal")
     assert flagged == [(1, "overpriced"), (2, "underpriced"), (3, "large_quantity"), (4, "delivery_time")]
     assert scores.count() == 300
@@ -158,11 +164,12 @@ def test_duplicates_are_found_once_their_shared_key_is_hidden(spark):
     for original in records[:200]:
         copy_id = original["id"] + 1000
         key = original["external_id"] if original["id"] < 100 else f"hidden {copy_id}"
-        records.append({**original, "id": copy_id, "external_id": key, "date": original["date"] + timedelta(hours=1)})
+        entered = original["date"] + timedelta(hours=1)
+        records.append({**original, "id": copy_id, "external_id": key, "date": entered})
         items += [{**line, "order_id": copy_id} for line in items if line["order_id"] == original["id"]]
     items += [item(copy_id, "forgotten line") for copy_id in range(1000, 1200, 5)]
 
-    pairs = duplicates.probable_duplicate_orders(frame(spark, ORDERS, records), frame(spark, ORDER_ITEMS, items))
+    pairs = duplicates.probable_duplicate_orders(*frames(spark, records, items))
     found, hidden = set(rows(pairs, "original_id", "id")), {(n, n + 1000) for n in range(100, 200)}
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.9 * len(found)

@@ -25,7 +25,8 @@ def test_deduplication_filters_at_the_scan_and_thins_keys_before_its_only_shuffl
 
 def test_only_the_needed_line_columns_are_read(plan_of):
     assert "struct<order_id:bigint>" in plan_of(report.status_funnel)
-    assert "struct<order_id:bigint,revenue:decimal(18,2),cost:decimal(18,2)>" in plan_of(report.seller_summary)
+    amounts_only = "struct<order_id:bigint,revenue:decimal(18,2),cost:decimal(18,2)>"
+    assert amounts_only in plan_of(report.seller_summary)
 
 
 def test_a_filter_on_the_export_reaches_the_scan_of_the_lines(plan_of):

@@ -141,4 +141,5 @@ def test_a_backfill_resumes_and_reruns_single_days(data, store, monkeypatch):
 
     day = date(2025, 6, 15)
     backfill.backfill_margins(store, data.records, data.items.where("false"), day, day, rerun=True)
-    assert sorted_rows(store.read(backfill.DAILY_MARGINS)) == sorted_rows(complete.where(complete.as_of != day))
+    other_days = complete.where(complete.as_of != day)
+    assert sorted_rows(store.read(backfill.DAILY_MARGINS)) == sorted_rows(other_days)

@@ -9,7 +9,7 @@ from marginbook.plans.incremental import SUMMARY
 from marginbook.queries.defaults import WINDOW
 from marginbook.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.streaming import changes, ingest, orders
-from marginbook.streaming.runner import Pace
+from marginbook.streaming.runner import StreamOptions
 from tests.builders import at, frame, item, record, rows, sorted_rows, write_parquet
 from tests.worked_example import write_files
 
@@ -59,7 +59,7 @@ def test_tables_can_be_read_before_anything_lands(store, records):
 
 def test_each_csv_file_is_taken_once(store, tmp_path):
     folder = write_files(tmp_path / "in", {"1.csv": 'id,name\n1,"a\nb"\nx,y\n', "2.csv": "name,id\nc,1\n"})
-    ingest.ingest_csv(store, folder, SELLERS, Pace(files_per_batch=1)).awaitTermination()
+    ingest.ingest_csv(store, folder, SELLERS, StreamOptions(files_per_batch=1)).awaitTermination()
     forget_last_batch(store)
     write_files(tmp_path / "in", {"3.csv": "id\n3\n"})
     ingest.ingest_csv(store, folder, SELLERS).awaitTermination()
@@ -116,7 +116,8 @@ def test_a_late_record_unites_two_bursts(store, records):
         bursts = sorted_rows(store.read(orders.BURSTS), "burst_start", "burst_end", "record_count")
         return [(f"{start:%H:%M}", f"{end:%H:%M}", size) for start, end, size in bursts]
 
-    assert send("10:00", "10:00", "11:00", "11:20", "11:50:01") == [("10:00", "10:00", 2), ("11:00", "11:20", 2)]
+    apart = send("10:00", "10:00", "11:00", "11:20", "11:50:01")
+    assert apart == [("10:00", "10:00", 2), ("11:00", "11:20", 2)]
     assert send("10:30") == [("10:00", "11:20", 5)]
 
 
@@ -135,7 +136,7 @@ def test_funnel_counts_move_with_the_winner(spark, store, feed):
     for arrivals in ([moved], [moved, change(8, 1, "2025-02-01", "cancelled")]):
         feed.land(*arrivals)
         changes.track_status_counts(store, feed.folder, start, WINDOW).awaitTermination()
-        funnels = sorted_rows(changes.channel_funnels(store.snapshot()), "channel", "stage_pos", "order_count")
+        funnels = sorted_rows(changes.channel_funnels(store.snapshot()).drop("status"))
         assert funnels == [("web", 1, 1), ("web", 2, 0), ("web", 3, 0), ("web", 4, 1), ("web", 5, 0)]
 
 
