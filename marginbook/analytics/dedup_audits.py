@@ -18,7 +18,7 @@ from marginbook.operators.dedup import (
 from marginbook.operators.lines import items_in_reach, line_margin, records_with_lines
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import item_totals, with_totals
-from marginbook.sources.scratch import reusable
+from marginbook.runtime.scratch import reusable
 from marginbook.window import ReportWindow
 
 LINE_OUTCOMES = ("reported", "superseded", "outside_window", "orphan")

@@ -35,11 +35,10 @@ def order_totals(
         F.expr("count(DISTINCT sku) AS distinct_skus"),
         F.expr("sum(qty) AS units"),
     )
-    return join_sellers(orders, sellers).select(
-        *["order_id", "external_id", "date", "channel", "seller", "status"],
-        *["items_count", "distinct_skus", "units", "revenue", "cost", "margin"],
-        percent("margin", "revenue").alias("margin_pct"),
-    )
+    order = ["order_id", "external_id", "date", "channel", "seller", "status"]
+    figures = ["items_count", "distinct_skus", "units", "revenue", "cost", "margin"]
+    margin_pct = percent("margin", "revenue").alias("margin_pct")
+    return join_sellers(orders, sellers).select(*order, *figures, margin_pct)
 
 
 def multi_window_summary(

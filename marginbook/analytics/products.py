@@ -15,8 +15,8 @@ from marginbook.operators.lines import distinct_orders, items_in_reach
 from marginbook.operators.ordered import before, overall, running
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import item_totals, seller_summary
-from marginbook.session import shuffle_partitions
-from marginbook.sources.scratch import reusable, stage
+from marginbook.runtime.scratch import reusable, stage
+from marginbook.runtime.session import shuffle_partitions
 from marginbook.window import ReportWindow
 
 
@@ -62,10 +62,8 @@ def category_margin(records: DataFrame, items: DataFrame, window: ReportWindow)
     categorised = items_in_reach(items, records, window).withColumn("category", sku_category("sku"))
     parts = item_totals(categorised, by=["order_id", "category"])
     orders = parts.join(winners(records, window), F.expr("order_id = id"))
-    return seller_summary(orders, by=["channel", "category"]).select(
-        *["channel", "category", "revenue", "margin", "unique_orders"],
-        percent("margin", "revenue").alias("margin_pct"),
-    )
+    summary = seller_summary(orders, by=["channel", "category"]).drop("cost", "items_count")
+    return summary.withColumn("margin_pct", percent("margin", "revenue"))
 
 
 def approx_frequent_skus(

@@ -17,8 +17,8 @@ from marginbook.operators.ordered import before, running_by_id
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import reported_orders, seller_summary
+from marginbook.runtime.scratch import reusable
 from marginbook.schemas import DELIVERED, ORDER_ITEMS
-from marginbook.sources.scratch import reusable
 from marginbook.window import ReportWindow
 
 # The longest delay in each class of lateness; anything beyond is `older`.
@@ -164,9 +164,10 @@ def seller_name_collisions(orders: DataFrame, sellers: DataFrame) -> DataFrame:
             "count(*) OVER (PARTITION BY name_key, name) > 1 AS merged_in_report",
         )
         .where("collides")
+        .drop("collides")
     )
     return namesakes.join(seller_summary(orders, by=["seller_id"]), "seller_id", "left").select(
-        *["seller_id", "name", "name_key", "merged_in_report"],
+        *namesakes.columns,
         F.expr("coalesce(unique_orders, 0) AS unique_orders"),
         round_money(F.zeroifnull("margin")).alias("margin"),
     )

@@ -13,8 +13,8 @@ from marginbook.plans import load
 from marginbook.plans.report import full_report
 from marginbook.plans.sql_script import run_script
 from marginbook.queries.catalog import all_queries
+from marginbook.runtime.session import session_builder
 from marginbook.schemas import ORDER_ITEMS, SELLERS
-from marginbook.session import session_builder
 from marginbook.sources.delivery import Delivery, DeliveryRefused
 from marginbook.sources.store import FILE_FORMATS, TableStore
 from marginbook.window import DEFAULT_DAYS, ReportWindow, today

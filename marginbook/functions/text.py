@@ -32,8 +32,12 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 def sku_category(sku: ColumnOrName) -> Column:
     """The text before a SKU's first hyphen, trimmed and with ASCII letters in upper case."""
     prefix = F.when(F.instr(sku, "-") > 0, F.trim(F.substring_index(sku, "-", 1)))
-    category = F.translate(prefix, ascii_lowercase, ascii_uppercase)
-    return default_label(F.nullif(category, F.lit("")), UNKNOWN_CATEGORY)
+    # upper is much quicker than translate, but would also change letters outside ASCII.
+    return (
+        F.when(prefix.isNull() | (prefix == ""), UNKNOWN_CATEGORY)
+        .when(F.length(prefix) == F.octet_length(prefix), F.upper(prefix))
+        .otherwise(F.translate(prefix, ascii_lowercase, ascii_uppercase))
+    )
 
 
 def name_key(name: ColumnOrName) -> Column:

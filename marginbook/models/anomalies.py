@@ -15,7 +15,7 @@ from marginbook.operators.checks import AMOUNT_CHECKS
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import reported_orders
-from marginbook.sources.scratch import stage
+from marginbook.runtime.scratch import stage
 from marginbook.window import ReportWindow
 
 

@@ -18,12 +18,23 @@ from marginbook.functions.times import SECONDS_PER_DAY
 from marginbook.operators.ordered import before, running
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import with_totals
-from marginbook.sources.scratch import reusable, stage
+from marginbook.runtime.scratch import reusable, stage
 
+# One byte of each fits into a 64-bit signature.
 _HASHES = 8
 # The whole signature, so that exact copies meet however busy a seller is, and its quarters.
 _BANDS = (range(_HASHES), range(0, 2), range(2, 4), range(4, 6), range(6, 8))
 
+_EQUAL_BYTES = [
+    f"int((shiftright(this.signature ^ other.signature, {8 * i}) & 255) = 0)" for i in range(_HASHES)
+]
+_EVIDENCE = {
+    "seconds_apart": "bigint(this.date - other.date)",
+    "line_similarity": f"({' + '.join(_EQUAL_BYTES)}) / {_HASHES}",
+    "same_totals": "this.totals = other.totals",
+    "same_channel": "this.channel = other.channel",
+}
+
 # How closely a pair agrees in each respect, from level 0 (closest) to level 2.
 _AGREEMENT = {
     "time_level": f"int(seconds_apart > {SECONDS_PER_DAY}) + int(seconds_apart > {7 * SECONDS_PER_DAY})",
@@ -41,42 +52,43 @@ def probable_duplicate_orders(
 
     `id` is the later record and `original_id` the one that it seems to repeat.
     """
-    pairs = stage(_neighbour_pairs(records, items), "candidate-pairs")
+    pairs = stage(_neighbour_pairs(_profiles(records, items)), "candidate-pairs")
     patterns = pairs.groupBy(*_AGREEMENT).agg(
-        F.expr("count_if(external_id = original_external_id) AS known"),
-        F.expr("count_if(external_id != original_external_id) AS unknown"),
+        F.expr("count_if(same_key) AS known"), F.expr("count_if(NOT same_key) AS unknown")
     )
     counts = patterns.toArrow().to_pandas().sort_values(list(_AGREEMENT), ignore_index=True)
     scores = counts[list(_AGREEMENT)].assign(probability=_match_probabilities(counts))
-    suspects = pairs.where("external_id != original_external_id")
+    likely = records.sparkSession.createDataFrame(pa.table(scores)).where(f"probability >= {min_probability}")
+    keys = records.select("id", "external_id")
     return (
-        lookup(suspects, records.sparkSession.createDataFrame(pa.table(scores)), list(_AGREEMENT))
-        .where(F.col("probability") >= min_probability)
-        .drop(*_AGREEMENT)
+        lookup(pairs.where("NOT same_key"), likely, list(_AGREEMENT))
+        .join(keys, "id")
+        .join(keys.toDF("original_id", "original_external_id"), "original_id")
+        .select(*keys.columns, "original_id", "original_external_id", *_EVIDENCE, "probability")
     )
 
 
-def _neighbour_pairs(records: DataFrame, items: DataFrame) -> DataFrame:
-    minima = ", ".join(f"min(xxhash64({seed}, sku, qty))" for seed in range(_HASHES))
-    profiles = with_totals(records, items, F.expr(f"array({minima}) AS signature")).selectExpr(
-        "seller_id",
-        "struct(date, order_id AS id, external_id, channel, items_count, revenue, signature) AS this",
-    )
-    blocks = ", ".join(
-        f"xxhash64(seller_id, {', '.join(f'this.signature[{i}]' for i in band)})" for band in _BANDS
+def _profiles(records: DataFrame, items: DataFrame) -> DataFrame:
+    """Per record with lines: its `blocks`, and in `this` a few bytes of all that is compared."""
+    minima = [F.expr(f"min(xxhash64({i}, sku, qty)) AS min_{i}") for i in range(_HASHES)]
+    blocks = [f"xxhash64(seller_id, {', '.join(f'min_{i}' for i in band)})" for band in _BANDS]
+    signature = " | ".join(f"shiftleft(min_{i} & 255, {8 * i})" for i in range(_HASHES))
+    profiles = with_totals(records, items, *minima).selectExpr(
+        f"array({', '.join(blocks)}) AS blocks",
+        f"""struct(date, order_id AS id, xxhash64(external_id) AS key, hash(channel) AS channel,
+                   hash(items_count, revenue) AS totals, {signature} AS signature) AS this""",
     )
-    blocked = reusable(profiles, "profiles").selectExpr(f"explode(array({blocks})) AS block", "this")
+    return reusable(profiles, "profiles")
+
+
+def _neighbour_pairs(profiles: DataFrame) -> DataFrame:
+    blocked = profiles.selectExpr("explode(blocks) AS block", "this")
     chained = running(blocked, "block", ["this.date", "this.id"], other=before("max", "this"))
-    agreeing = " + ".join(f"int(this.signature[{i}] = other.signature[{i}])" for i in range(_HASHES))
     pairs = chained.where("other IS NOT NULL").selectExpr(
         "this.id",
-        "this.external_id",
         "other.id AS original_id",
-        "other.external_id AS original_external_id",
-        "bigint(this.date - other.date) AS seconds_apart",
-        f"({agreeing}) / {_HASHES} AS line_similarity",
-        "this.items_count = other.items_count AND this.revenue = other.revenue AS same_totals",
-        "this.channel = other.channel AS same_channel",
+        "this.key = other.key AS same_key",
+        *[f"{expression} AS {name}" for name, expression in _EVIDENCE.items()],
     )
     return pairs.distinct().withColumns({name: F.expr(level) for name, level in _AGREEMENT.items()})
 

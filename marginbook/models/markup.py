@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.skew import lookup
-from marginbook.sources.scratch import stage
+from marginbook.runtime.scratch import stage
 
 # Up to this many sellers, the system is built in one pass and solved directly (32 MB at most).
 DENSE_SELLERS = 2048

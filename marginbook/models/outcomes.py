@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import days_between, midnight
+from marginbook.runtime.scratch import stage
 from marginbook.schemas import CANCELLED
-from marginbook.sources.scratch import stage
 
 # Orders with more lines than this are too rare to tell apart.
 _LARGEST_SIZE = 12

@@ -2,56 +2,87 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.sources.scratch import stage
+from marginbook.runtime.scratch import stage
 
-_FEATURES = (
-    "ln(items_count)",
-    "ln(revenue)",
-    "greatest(-1D, least(1D, double(margin) / double(revenue)))",
-)
+Centres = list[list[float]]
+
+# Revenue comes first, so that sorting the centres numbers the segments by it.
+_FEATURES = {
+    "log_revenue": "ln(revenue)",
+    "log_size": "ln(items_count)",
+    "margin_rate": "greatest(-1D, least(1D, double(margin) / double(revenue)))",
+}
 
 # Orders closer than this many standard deviations in every feature train as one weighted point.
 _GRID_STEP = 0.05
+# The segments are final once a further step would move no more than this share of the orders.
+_SETTLED_SHARE = 0.01
 
 
 def order_segments(orders: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Give each order with positive revenue a `segment`, numbered from 0 by rising revenue."""
     columns = ["order_id", "items_count", "revenue", "margin"]
-    orders = stage(orders.where("revenue > 0").select(*columns), "orders")
-    points = orders.selectExpr(*columns, *_standardised(orders))
-    axes = [f"z{i}" for i in range(len(_FEATURES))]
-    centres = _centres(points, axes, segments, seed)
-    distances = [
-        " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(axes, centre, strict=True))
-        for centre in centres
-    ]
-    return points.withColumn("distances", F.expr(f"array({', '.join(distances)})")).selectExpr(
-        *columns, "int(array_position(distances, array_min(distances)) - 1) AS segment"
-    )
+    features = [f"{expression} AS {name}" for name, expression in _FEATURES.items()]
+    points = _standardise(stage(orders.where("revenue > 0").selectExpr(*columns, *features), "orders"))
+    centres = _settle(points, _fit_on_grid(points, segments, seed))
+    return points.select(*columns, _nearest(sorted(centres)).alias("segment"))
 
 
-def _standardised(orders: DataFrame) -> list[str]:
-    moments = orders.selectExpr(*[f"struct(avg({f}), stddev_pop({f}))" for f in _FEATURES]).first()
-    scores = [
-        f"({feature} - {mean}D) / {spread}D" if spread and spread > 1e-12 else "0D"
-        for feature, (mean, spread) in zip(_FEATURES, moments, strict=True)
-    ]
-    return [f"{score} AS z{i}" for i, score in enumerate(scores)]
+def _standardise(points: DataFrame) -> DataFrame:
+    moments = points.selectExpr(*[f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES]).first()
+    scores = {
+        name: (F.col(name) - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)
+        for name, (mean, spread) in zip(_FEATURES, moments, strict=True)
+    }
+    return points.withColumns(scores)
 
 
-def _centres(points: DataFrame, axes: list[str], segments: int, seed: int) -> list[list[float]]:
-    cell = ", ".join(f"round({axis} / {_GRID_STEP}) * {_GRID_STEP}" for axis in axes)
-    # Sorted, so that the seed picks the same starting points however the orders were partitioned.
+def _fit_on_grid(points: DataFrame, segments: int, seed: int) -> Centres:
+    cell = ", ".join(f"rint({name} / {_GRID_STEP}) * {_GRID_STEP}" for name in _FEATURES)
     cells = points.groupBy(F.expr(f"array({cell}) AS features")).count()
+    # Sorted, so that the seed picks the same starting points however the orders were partitioned.
     cells = stage(cells.orderBy("features"), "grid-cells")
     few = cells.take(segments + 1)
     if len(few) <= segments:
-        centres = [cell.features for cell in few] or [[0.0] * len(axes)]
-    else:
-        kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005)
-        model = kmeans.fit(cells.withColumn("features", array_to_vector("features")))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    return sorted(centres, key=lambda centre: centre[1])
+        return [cell.features for cell in few] or [[0.0] * len(_FEATURES)]
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01)
+    model = kmeans.fit(cells.withColumn("features", array_to_vector("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _settle(points: DataFrame, centres: Centres) -> Centres:
+    """Take k-means steps on the orders themselves until hardly any of them changes segment."""
+    means, _ = _step(points, centres, centres)
+    while True:
+        next_means, moved_share = _step(points, means, centres)
+        if moved_share <= _SETTLED_SHARE:
+            return centres
+        centres, means = means, next_means
+
+
+def _step(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
+    """The mean of the orders nearest to each centre, and the share that `earlier` put elsewhere."""
+    segments = (
+        points.withColumns({"segment": _nearest(centres), "earlier": _nearest(earlier)})
+        .groupBy("segment")
+        .agg(
+            F.array(*[F.avg(name) for name in _FEATURES]).alias("mean"),
+            F.expr("count(*) AS orders"),
+            F.expr("count_if(segment != earlier) AS moved"),
+        )
+        .collect()
+    )
+    means = {row.segment: row.mean for row in segments}
+    moved_share = sum(row.moved for row in segments) / max(1, sum(row.orders for row in segments))
+    return [means.get(segment, centre) for segment, centre in enumerate(centres)], moved_share
+
+
+def _nearest(centres: Centres) -> Column:
+    distances = ", ".join(
+        " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(_FEATURES, centre, strict=True))
+        for centre in centres
+    )
+    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.dedup import top_ranked
 from marginbook.operators.skew import lookup, matching
-from marginbook.session import shuffle_partitions
-from marginbook.sources.scratch import reusable, stage
+from marginbook.runtime.scratch import reusable, stage
+from marginbook.runtime.session import shuffle_partitions
 
 # The most products that are paired up inside one row.
 TILE_SIZE = 256

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from marginbook.operators.dedup import keep_best, record_priority, trailing_days
 from marginbook.operators.ordered import before, running
 from marginbook.operators.skew import matching
+from marginbook.runtime.scratch import reusable
 from marginbook.schemas import ORDERS
-from marginbook.sources.scratch import reusable
 from marginbook.window import ReportWindow
 
 

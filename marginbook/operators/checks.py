@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.text import labels_where
 from marginbook.operators.skew import lookup, matching
+from marginbook.runtime.scratch import reusable
 from marginbook.schemas import UNKNOWN_SELLER
-from marginbook.sources.scratch import reusable
 
 # Each check's name, and the SQL condition under which a line fails it.
 AMOUNT_CHECKS = {"non_positive_qty": "qty <= 0", "negative_margin": "revenue < cost"}

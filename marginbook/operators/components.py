@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.skew import lookup
-from marginbook.sources.scratch import is_small, stage
+from marginbook.runtime.scratch import is_small, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from marginbook.functions.text import default_label
 from marginbook.operators.dedup import trailing_days, winners
 from marginbook.operators.ordered import Order, number_rows, sort_rows
 from marginbook.operators.skew import lookup, matching
+from marginbook.runtime.scratch import is_small
 from marginbook.schemas import UNKNOWN_SELLER
-from marginbook.sources.scratch import is_small
 from marginbook.window import ReportWindow
 
 EXPORT_COLUMNS = (

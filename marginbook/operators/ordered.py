@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.columns import ColumnOrName
 from marginbook.operators.skew import Keys, key_list, key_pieces
-from marginbook.session import shuffle_partitions
-from marginbook.sources.scratch import is_small, reusable, stage
+from marginbook.runtime.scratch import is_small, reusable, stage
+from marginbook.runtime.session import shuffle_partitions
 
 Order = Sequence[ColumnOrName]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.ordered import before, overall, running
 from marginbook.operators.skew import Keys, key_list
-from marginbook.sources.scratch import reusable
+from marginbook.runtime.scratch import reusable
 
 
 def exact_percentiles(

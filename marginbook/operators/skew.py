@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.session import HOT_KEY_ROWS, setting, shuffle_partitions
-from marginbook.sources.scratch import is_small
+from marginbook.runtime.scratch import is_small
+from marginbook.runtime.session import HOT_KEY_ROWS, setting, shuffle_partitions
 
 Keys = str | Sequence[str]
 

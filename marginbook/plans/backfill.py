@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from marginbook.window import DEFAULT_DAYS, ReportWindow, cutoff_date
 
 DAILY_MARGINS = "channel_margin_by_day"
 
+_FINISHED = "window_days_by_day"
+
 
 def margins_as_of(
     records: DataFrame, items: DataFrame, report_days: Sequence[date], days: int = DEFAULT_DAYS
@@ -49,16 +52,19 @@ def backfill_margins(
     Every pass is committed on its own and finished days are skipped, so a stopped backfill resumes
     where it was. With `rerun`, the days in the range are replaced and all others stay.
     """
-    finished = {} if rerun else store.snapshot().notes.get("window_days_by_day", {})
+    finished = {} if rerun else store.snapshot().notes.get(_FINISHED, {})
     every_day = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
     missing = [day for day in every_day if finished.get(day.isoformat()) != days]
-    for start in range(0, len(missing), days_per_pass):
-        batch = missing[start : start + days_per_pass]
-        done = {day.isoformat(): days for day in batch}
-        with store.update() as update:
-            if DAILY_MARGINS in update:
-                update.drop_partitions(DAILY_MARGINS, done.__contains__)
-            update.append(DAILY_MARGINS, margins_as_of(records, items, batch, days), "as_of")
-            # A day without lines leaves no partition, so finished days are noted separately.
-            update.notes.setdefault("window_days_by_day", {}).update(done)
+    for batch in batched(missing, days_per_pass):
+        _store_days(store, margins_as_of(records, items, batch, days), batch, days)
     return missing
+
+
+def _store_days(store: TableStore, margins: DataFrame, report_days: Sequence[date], days: int) -> None:
+    done = {day.isoformat(): days for day in report_days}
+    with store.update() as update:
+        if DAILY_MARGINS in update:
+            update.drop_partitions(DAILY_MARGINS, lambda day: day in done)
+        update.append(DAILY_MARGINS, margins, partition_by="as_of")
+        # A day without lines leaves no partition, so finished days are noted separately.
+        update.notes.setdefault(_FINISHED, {}).update(done)

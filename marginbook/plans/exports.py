@@ -8,10 +8,10 @@ from marginbook.operators.combine import labelled_union
 from marginbook.operators.constraints import orphan_rows
 from marginbook.operators.lines import order_lines, sort_lines
 from marginbook.operators.summary import reported_orders
+from marginbook.runtime.scratch import scratch_scope
+from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDERS
-from marginbook.session import run_concurrently
 from marginbook.sources.csv_files import read_csv_files
-from marginbook.sources.scratch import scratch_scope
 from marginbook.sources.store import Snapshot, TableStore
 from marginbook.window import ReportWindow
 

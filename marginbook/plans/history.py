@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from marginbook.operators.changes import status_periods, status_versions
 from marginbook.operators.skew import matching
-from marginbook.session import run_concurrently
-from marginbook.sources.scratch import scratch_scope
+from marginbook.runtime.scratch import scratch_scope
 from marginbook.sources.store import TableStore
 
 HISTORY = "status_history"
@@ -19,9 +18,8 @@ def start_history(store: TableStore, records: DataFrame) -> None:
     open_periods = records.selectExpr(
         "id", "updated_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to", "status"
     )
-    tables = {_VERSIONS: status_versions(records), HISTORY: _history_rows(open_periods)}
     with store.update() as update:
-        run_concurrently(store.spark, lambda name: update.replace(name, tables[name]), tables)
+        update.replace_all({_VERSIONS: status_versions(records), HISTORY: _history_rows(open_periods)})
 
 
 def extend_history(store: TableStore, changes: DataFrame) -> None:

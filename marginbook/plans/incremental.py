@@ -17,8 +17,8 @@ from marginbook.operators.dedup import winners
 from marginbook.operators.lines import join_sellers
 from marginbook.operators.skew import matching
 from marginbook.operators.summary import SUMMARY_KEYS, item_totals, merge_summaries, seller_summary
-from marginbook.session import run_concurrently
-from marginbook.sources.scratch import scratch_scope, stage
+from marginbook.runtime.scratch import scratch_scope, stage
+from marginbook.runtime.session import run_concurrently
 from marginbook.sources.store import Snapshot, TableStore, Update
 from marginbook.window import ReportWindow
 
@@ -56,8 +56,7 @@ def build_summary(
     update: Update, records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow
 ) -> None:
     """Write the summary of distinct `records`, and all that later adjustments need."""
-    state = {_RECORDS: as_versions(records), _TOTALS: _line_totals(items), _SELLERS: sellers}
-    run_concurrently(update.spark, lambda name: update.replace(name, state[name]), state)
+    update.replace_all({_RECORDS: as_versions(records), _TOTALS: _line_totals(items), _SELLERS: sellers})
     orders = winners(update.read(_RECORDS), window).join(update.read(_TOTALS), "id")
     update.replace(SUMMARY, seller_summary(join_sellers(orders, update.read(_SELLERS))))
     update.notes["window"] = window.to_json()

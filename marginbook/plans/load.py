@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from marginbook.functions.times import month_start
 from marginbook.operators.combine import labelled_union
 from marginbook.operators.dedup import trailing_days
+from marginbook.runtime.scratch import stage
+from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import INPUT_TABLES, ORDER_ITEMS, ORDERS, SELLERS
-from marginbook.session import run_concurrently
 from marginbook.sources.csv_tables import FAULTS
 from marginbook.sources.delivery import Delivery
-from marginbook.sources.scratch import stage
 from marginbook.sources.store import Snapshot, TableStore
 from marginbook.window import ReportWindow
 

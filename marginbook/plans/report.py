@@ -19,10 +19,10 @@ from marginbook.operators.summary import (
     sort_summary,
 )
 from marginbook.plans.load import QUARANTINE
+from marginbook.runtime.scratch import scratch_scope, stage
+from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDER_ITEMS, ORDERS, SELLERS
-from marginbook.session import run_concurrently
 from marginbook.sources.delivery import Delivery
-from marginbook.sources.scratch import scratch_scope, stage
 from marginbook.sources.store import Snapshot, TableStore, Update
 from marginbook.window import DEFAULT_DAYS, ReportWindow, today
 

@@ -11,7 +11,7 @@ from marginbook.operators.combine import labelled_union
 from marginbook.operators.dedup import trailing_days, winners
 from marginbook.operators.lines import winning_lines
 from marginbook.operators.skew import matching
-from marginbook.sources.scratch import reusable, scratch_scope
+from marginbook.runtime.scratch import reusable, scratch_scope
 from marginbook.sources.store import Snapshot, TableStore
 from marginbook.window import ReportWindow
 

@@ -10,12 +10,12 @@ from marginbook.plans.exports import export_orders_csv, export_orphans, exported
 from marginbook.plans.load import QUARANTINE, load_if_flawless
 from marginbook.queries import sql_parts as sql
 from marginbook.queries.defaults import output_store
+from marginbook.runtime.scratch import scratch_scope
 from marginbook.schemas import INPUT_TABLES, ORDER_ITEMS, ORDERS, SELLERS, Table
 from marginbook.sources.csv_files import from_record_table
 from marginbook.sources.csv_tables import csv_scan, typed_load
 from marginbook.sources.dataset import Dataset
 from marginbook.sources.delivery import Delivery
-from marginbook.sources.scratch import scratch_scope
 
 
 def _delivery(data: Dataset) -> Delivery:

@@ -11,8 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.session import SMALL_INPUT_BYTES, setting
-from marginbook.sources.filesystem import FileSystem
+from marginbook.runtime.filesystem import FileSystem
+from marginbook.runtime.session import SMALL_INPUT_BYTES, setting
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

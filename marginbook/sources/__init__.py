@@ -1 +1 @@
-"""Reading and writing: CSV files, Parquet folders, published tables and scratch space."""
+"""Reading and writing: CSV files, Parquet folders and published tables."""

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marginbook.functions.csv_fields import ends_inside_quotes, has_unpaired_quote
 from marginbook.operators.ordered import before, running
-from marginbook.sources.filesystem import FileSystem
-from marginbook.sources.scratch import stage
+from marginbook.runtime.filesystem import FileSystem
+from marginbook.runtime.scratch import stage
 
 # A quote that stays open for more lines than this is broken quoting. The lines after it are then
 # judged one by one instead of being swallowed into a single record.

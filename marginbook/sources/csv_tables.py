@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.csv_fields import split_fields, typed_value, without_line_ending
 from marginbook.operators.skew import lookup
+from marginbook.runtime.scratch import reusable
 from marginbook.schemas import Table
 from marginbook.sources.csv_files import CsvFiles
-from marginbook.sources.scratch import reusable
 
 FAULTS = ("bad_header", "wrong_width", "missing_value", "bad_value", "duplicate_id")
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from marginbook.operators.combine import labelled_union
 from marginbook.operators.constraints import key_violations
 from marginbook.operators.skew import lookup
+from marginbook.runtime.scratch import reusable, stage
+from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import INPUT_TABLES, Table
-from marginbook.session import run_concurrently
 from marginbook.sources.csv_files import CsvFiles, read_csv_files
 from marginbook.sources.csv_tables import file_layouts, judge_records
-from marginbook.sources.scratch import reusable, stage
 
 
 class DeliveryRefused(Exception):

@@ -13,7 +13,7 @@ Nothing published is ever changed or removed. A store takes one writer at a time
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import count
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginbook.operators.skew import lookup
+from marginbook.runtime.filesystem import FileSystem
+from marginbook.runtime.scratch import input_bytes, scratch_folder
+from marginbook.runtime.session import run_concurrently
 from marginbook.sources.csv_sink import READ_BACK_OPTIONS, csv_sink
-from marginbook.sources.filesystem import FileSystem
-from marginbook.sources.scratch import input_bytes, scratch_folder
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -130,6 +131,10 @@ class Update(Snapshot):
         layout.folders = self._write(name, layout, rows)
         self._tables[name] = layout
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them at the same time."""
+        run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, creating it with the given partitioning if need be.
 

@@ -11,9 +11,8 @@ from marginbook.operators.changes import accepted_changes, as_versions, signed_w
 from marginbook.operators.dedup import winners
 from marginbook.operators.funnel import align_stages, status_counts
 from marginbook.operators.skew import matching
+from marginbook.runtime.scratch import stage
 from marginbook.schemas import OPEN_STAGES, ORDER_CHANGES
-from marginbook.session import run_concurrently
-from marginbook.sources.scratch import stage
 from marginbook.sources.store import Snapshot, TableStore, Update
 from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
 from marginbook.window import ReportWindow
@@ -62,8 +61,7 @@ def track_status_counts(
     if STATUS_COUNTS not in store.snapshot():
         with store.update() as update:
             counts = status_counts(winners(records, window), by=["channel"])
-            start = {_RECORDS: as_versions(records), STATUS_COUNTS: counts}
-            run_concurrently(store.spark, lambda name: update.replace(name, start[name]), start)
+            update.replace_all({_RECORDS: as_versions(records), STATUS_COUNTS: counts})
             update.notes["window"] = window.to_json()
     changes = table_stream(store.spark, folder, ORDER_CHANGES, options)
     return maintain(store, {}, changes, _adjust_status_counts, options)

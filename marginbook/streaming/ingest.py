@@ -8,11 +8,11 @@ from marginbook.operators.checks import LINE_CHECKS, list_failures
 from marginbook.operators.lines import join_sellers
 from marginbook.operators.skew import lookup, matching
 from marginbook.plans.load import QUARANTINE
+from marginbook.runtime.scratch import stage
+from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import CSV_RECORDS, ORDER_ITEMS, ORDERS, Table
-from marginbook.session import run_concurrently
 from marginbook.sources.csv_files import from_lines, text_lines
 from marginbook.sources.csv_tables import file_layouts, judge_records
-from marginbook.sources.scratch import stage
 from marginbook.sources.store import TableStore, Update
 from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
 

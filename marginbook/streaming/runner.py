@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from marginbook.runtime.scratch import scratch_scope
+from marginbook.runtime.session import configured
 from marginbook.schemas import Table
-from marginbook.session import configured
-from marginbook.sources.scratch import scratch_scope
 from marginbook.sources.store import TableStore, Update
 
 # State has an entry per key and is never expired, so it belongs on disk rather than on the heap.

@@ -6,8 +6,8 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured, session_builder
 from marginbook.schemas import ORDER_ITEMS, ORDERS, SELLERS
-from marginbook.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured, session_builder
 from marginbook.sources.store import TableStore
 from tests.awkward_data import awkward_tables
 from tests.builders import write_dataset

@@ -9,8 +9,8 @@ import pytest
 from marginbook.analytics.dedup_audits import duplicate_order_clusters
 from marginbook.operators.baskets import frequent_pairs, frequent_sets
 from marginbook.operators.components import connected_components
+from marginbook.runtime.session import SMALL_INPUT_BYTES, configured
 from marginbook.schemas import ORDER_ITEMS, ORDERS
-from marginbook.session import SMALL_INPUT_BYTES, configured
 from tests.builders import columns_frame, frame, item, record, rows, sorted_rows
 
 

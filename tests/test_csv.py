@@ -10,8 +10,8 @@ from pathlib import Path
 import pytest
 
 from marginbook.plans.exports import export_orders_csv
+from marginbook.runtime.session import configured
 from marginbook.schemas import CSV_RECORDS, ORDER_ITEMS, ORDERS, SELLERS
-from marginbook.session import configured
 from marginbook.sources import csv_files
 from marginbook.sources.csv_files import from_record_table, read_csv_files
 from marginbook.sources.csv_tables import csv_scan, typed_load

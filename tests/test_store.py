@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from marginbook.runtime.scratch import is_small, scratch_scope, stage
 from marginbook.sources import store as store_module
-from marginbook.sources.scratch import is_small, scratch_scope, stage
 from tests.builders import columns_frame, rows, sorted_rows
 
 
