@@ -1,13 +1,13 @@
 """How far orders get, how long they take, and how many are still open."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.functions.ratios import percent
-from marginbook.functions.times import SECONDS_PER_HOUR, seconds_between, week_start
+from marginbook.functions.times import SECONDS_PER_HOUR, day_of, seconds_between, week_start
 from marginbook.operators.changes import status_periods, status_versions
 from marginbook.operators.dedup import winners
 from marginbook.operators.funnel import align_stages, status_counts
@@ -58,42 +58,42 @@ def daily_open_backlog(
     status that is not open. Each order adds one entry and one exit to a running total, rather than
     a row for every day that it is open.
     """
-    first, last = f"DATE '{first_day}'", f"DATE '{last_day}'"
-    is_closed = ~F.col("status").isin(*OPEN_STAGES)
-    closed_on = F.coalesce("delivered_at", F.when(is_closed, F.col("updated_at"))).cast("date")
-    spans = (
-        with_totals(winners(records), items, how="left")
-        .groupBy(
-            "channel",
-            F.expr(f"greatest(CAST(date AS date), {first}) AS opened_on"),
-            closed_on.alias("closed_on"),
-        )
-        .agg(F.expr("count(*) AS orders"), total("revenue"))
-    )
-    # Spans that never count still leave a row, so that their channel gets its calendar.
-    counts = "if(closed_on <= opened_on, 0, 1)"
-    movements = (
-        spans.selectExpr(
-            "*", f"stack(2, opened_on, {counts}, closed_on, -{counts}) AS (day, direction)"
-        )
-        .groupBy("channel", F.expr(f"least(day, date_add({last}, 1)) AS day"))
-        .agg(F.expr("sum(direction * orders) AS orders"), total("direction * revenue", "revenue"))
-    )
+    movements = _backlog_movements(with_totals(winners(records), items, how="left"), first_day, last_day)
+    by_day = "map_from_entries(collect_list(struct(day, struct(orders, revenue)))) AS by_day"
     so_far = "OVER (PARTITION BY channel ORDER BY backlog_day)"
     return (
         movements.groupBy("channel")
-        .agg(F.expr("map_from_entries(collect_list(struct(day, struct(orders, revenue)))) AS moved"))
-        .selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 DAY)) AS backlog_day")
-        .selectExpr("backlog_day", "channel", "try_element_at(moved, backlog_day) AS moved")
+        .agg(F.expr(by_day))
+        .withColumn("backlog_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .selectExpr("backlog_day", "channel", "try_element_at(by_day, backlog_day) AS net")
         .selectExpr(
             "backlog_day",
             "channel",
-            f"coalesce(sum(moved.orders) {so_far}, 0) AS open_orders",
-            f"coalesce(sum(moved.revenue) {so_far}, 0) AS open_revenue",
+            f"coalesce(sum(net.orders) {so_far}, 0) AS open_orders",
+            f"coalesce(sum(net.revenue) {so_far}, 0) AS open_revenue",
         )
     )
 
 
+def _backlog_movements(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The net `orders` and `revenue` that enter the backlog, per channel and `day`.
+
+    All that happens before the range counts on its first day, and all that happens after it, or
+    never, on the day after its last. A channel thus has at most a row per day, and at least one.
+    """
+    is_closed = ~F.col("status").isin(*OPEN_STAGES)
+    closed_at = F.coalesce("delivered_at", F.when(is_closed, F.col("updated_at")))
+    day_after = F.lit(last_day + timedelta(days=1))
+    opened_on = F.least(F.greatest(day_of("date"), F.lit(first_day)), day_after)
+    closed_on = F.greatest(F.least(day_of(closed_at), day_after), opened_on)
+    entry_and_exit = F.stack(F.lit(2), opened_on, F.lit(1), closed_on, F.lit(-1)).alias("day", "sign")
+    return (
+        orders.select("channel", "revenue", entry_and_exit)
+        .groupBy("channel", "day")
+        .agg(F.expr("sum(sign) AS orders"), total("sign * revenue", "revenue"))
+    )
+
+
 def status_transition_times(records: DataFrame, changes: DataFrame) -> DataFrame:
     """How often, and after how many hours, records moved from one status to another."""
     # A record that never changed has a single version and so no transition.

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.plans import load
-from marginbook.plans.report import full_report
+from marginbook.plans.report import full_report, report_on_loaded_tables
 from marginbook.plans.sql_script import run_script
 from marginbook.queries.catalog import all_queries
 from marginbook.runtime.session import session_builder
@@ -36,6 +36,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.loaded:
+        tables, store = TableStore(spark, args.input).snapshot(), TableStore(spark, args.output)
+        return report_on_loaded_tables(tables, store, ReportWindow(args.as_of, args.days), args.format)
     options = {"strict": args.strict, "file_format": args.format}
     return full_report(spark, args.input, args.output, args.as_of, args.days, **options)
 
@@ -81,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog="\n".join(f"{name}: {job.purpose}" for name, job in all_queries().items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
+    report.add_argument("--loaded", action="store_true", help="read the output of an earlier load")
     sql.add_argument("script", type=Path)
     query.add_argument("name", choices=all_queries(), metavar="name")
     for command, run in ((report, _report), (loader, _load), (sql, _sql), (query, _query)):

@@ -1,0 +1,38 @@
+"""Setting aside the rows that cannot match before they reach a join's shuffle.
+
+This is for a table that is too large to broadcast but far smaller than what it is joined to, such
+as a batch of changes against all stored orders. Spark's own runtime filter does not cover that
+case: it needs a side that is both tiny and selectively filtered.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marginbook.runtime.scratch import input_bytes
+
+# The filter has at most this many rows of 64 bits, which tell about 20 million keys apart well.
+_WORDS = 2**21
+_LARGEST_TABLE_BYTES = 256 * 1024 * 1024
+_LEAST_SIZE_RATIO = 8
+
+
+def is_worth_filtering(rows: DataFrame, table: DataFrame) -> bool:
+    return input_bytes(table) <= min(_LARGEST_TABLE_BYTES, input_bytes(rows) // _LEAST_SIZE_RATIO)
+
+
+def split_by_membership(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `table`, and those whose key certainly is not.
+
+    A key's hash picks one word of a blocked Bloom filter and three bits in it.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"{digest} & {_WORDS - 1} AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (32, 40, 48))
+    words = table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0")
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)

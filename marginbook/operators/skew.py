@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.bloom import is_worth_filtering, split_by_membership
 from marginbook.runtime.scratch import is_small
 from marginbook.runtime.session import HOT_KEY_ROWS, setting, shuffle_partitions
 
@@ -69,22 +70,30 @@ def key_pieces(df: DataFrame, keys: Keys) -> Column | None:
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` with one row or a few rows per key.
 
-    A table of checked small size is broadcast. Otherwise hot keys are salted, and only their
-    table rows are copied.
+    A table of checked small size is broadcast. Otherwise hot keys are salted, with only their table
+    rows copied, and if the table is much the smaller, only rows that may match it are shuffled.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
     keys = key_list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    pieces = key_pieces(rows, keys)
-    if pieces is None:
-        return rows.join(table, keys, how)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, or they would hash differently")
-    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), pieces))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    left, right, join_keys = rows, table, keys
+    if (pieces := key_pieces(rows, keys)) is not None:
+        left = rows.withColumn("_salt", F.pmod(_row_hash(rows), pieces))
+        right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        join_keys = [*keys, "_salt"]
+    if not is_worth_filtering(rows, table):
+        return left.join(right, join_keys, how).drop("_salt")
+
+    candidates, unmatched = split_by_membership(left, table, keys)
+    joined = candidates.join(right, join_keys, how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined.drop("_salt")
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:

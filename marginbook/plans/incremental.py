@@ -15,10 +15,9 @@ from marginbook.functions.money import total
 from marginbook.operators.changes import accepted_changes, as_versions, signed_winners
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import join_sellers
-from marginbook.operators.skew import matching
-from marginbook.operators.summary import SUMMARY_KEYS, item_totals, merge_summaries, seller_summary
+from marginbook.operators.skew import lookup, matching
+from marginbook.operators.summary import item_totals, merge_summaries, seller_summary
 from marginbook.runtime.scratch import scratch_scope, stage
-from marginbook.runtime.session import run_concurrently
 from marginbook.sources.store import Snapshot, TableStore, Update
 from marginbook.window import ReportWindow
 
@@ -55,7 +54,7 @@ def refresh_summary(
 def build_summary(
     update: Update, records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow
 ) -> None:
-    """Write the summary of distinct `records`, and all that later adjustments need."""
+    """Write the summary of `records` and `items`, and all that later adjustments need."""
     update.replace_all({_RECORDS: as_versions(records), _TOTALS: _line_totals(items), _SELLERS: sellers})
     orders = winners(update.read(_RECORDS), window).join(update.read(_TOTALS), "id")
     update.replace(SUMMARY, seller_summary(join_sellers(orders, update.read(_SELLERS))))
@@ -71,22 +70,22 @@ def adjust_summary(update: Update, changes: DataFrame, added_items: DataFrame) -
     """Bring the summary up to date. A line may come long before or after its record."""
     records, old_totals = update.read(_RECORDS), update.read(_TOTALS)
     accepted = stage(accepted_changes(records, changes), "accepted-changes")
-    grown = matching(records, added_items.selectExpr("order_id AS id"), "id")
+    added_totals = update.append(_TOTALS, _line_totals(added_items))
+    update.upsert(_RECORDS, accepted.select(*records.columns), ["id"])
+
     window = ReportWindow.from_json(update.notes["window"])
-    moves, added_totals, _ = run_concurrently(
-        update.spark,
-        lambda step: step(),
-        [
-            lambda: stage(signed_winners(records, accepted, window, grown), "signed-winners"),
-            lambda: update.append(_TOTALS, _line_totals(added_items)),
-            lambda: update.upsert(_RECORDS, accepted.select(*records.columns), ["id"]),
-        ],
-    )
+    with_new_lines = matching(records, added_totals, "id")
+    moves = stage(signed_winners(records, accepted, window, also_keys=with_new_lines), "signed-winners")
+    delta = join_sellers(_signed_figures(moves, old_totals, added_totals), update.read(_SELLERS))
+    adjusted = merge_summaries(update.read(SUMMARY).unionByName(delta, allowMissingColumns=True))
+    update.replace(SUMMARY, adjusted.where("items_count > 0"))
 
-    # An outgoing winner takes away the lines it had; an incoming one brings the new lines too.
-    contributions = (
-        moves.join(old_totals, "id")
-        .union(moves.where("sign > 0").join(added_totals, "id"))
+
+def _signed_figures(moves: DataFrame, old_totals: DataFrame, added_totals: DataFrame) -> DataFrame:
+    """An outgoing winner takes away the lines that it had; an incoming one brings new lines too."""
+    return (
+        lookup(old_totals, moves, "id")
+        .union(lookup(added_totals, moves.where("sign > 0"), "id"))
         .groupBy("id", "sign", "channel", "seller_id")
         .agg(
             total("sign * revenue", "revenue"),
@@ -95,10 +94,6 @@ def adjust_summary(update: Update, changes: DataFrame, added_items: DataFrame) -
         )
         .withColumnRenamed("sign", "unique_orders")
     )
-    figures = [*SUMMARY_KEYS, "revenue", "cost", "items_count", "unique_orders"]
-    delta = join_sellers(contributions, update.read(_SELLERS)).select(*figures)
-    adjusted = merge_summaries(update.read(SUMMARY).select(*figures).union(delta))
-    update.replace(SUMMARY, adjusted.where("items_count > 0"))
 
 
 def _line_totals(items: DataFrame) -> DataFrame:

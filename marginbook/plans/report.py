@@ -18,7 +18,7 @@ from marginbook.operators.summary import (
     seller_summary,
     sort_summary,
 )
-from marginbook.plans.load import QUARANTINE
+from marginbook.plans.load import QUARANTINE, stored_orders
 from marginbook.runtime.scratch import scratch_scope, stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDER_ITEMS, ORDERS, SELLERS
@@ -69,6 +69,15 @@ def full_report(
     return report_figures(store.snapshot())
 
 
+def report_on_loaded_tables(
+    tables: Snapshot, store: TableStore, window: ReportWindow, file_format: str = "parquet"
+) -> DataFrame:
+    """Publish a report from tables that were loaded earlier. Returns its `report_figures`."""
+    items, sellers = tables.read(ORDER_ITEMS.name), tables.read(SELLERS.name)
+    publish_report(store, stored_orders(tables, window), items, sellers, window, file_format=file_format)
+    return report_figures(store.snapshot())
+
+
 def publish_report(
     store: TableStore,
     records: DataFrame,
@@ -79,7 +88,7 @@ def publish_report(
     file_format: str = "parquet",
     on_written: Callable[[str], None] = _log_progress,
 ) -> None:
-    """Replace the report in `store` with one over tables that are already loaded.
+    """Replace the report in `store` with one over the given tables.
 
     `on_written` is told the name of each table as it is finished. If the run stops early, readers
     keep seeing the whole earlier report, and running it again is all the recovery it needs.

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marginbook.operators.checks import LINE_CHECKS, list_failures
-from marginbook.operators.lines import join_sellers
+from marginbook.operators.lines import distinct_orders, join_sellers
 from marginbook.operators.skew import lookup, matching
 from marginbook.plans.load import QUARANTINE
-from marginbook.runtime.scratch import stage
+from marginbook.runtime.scratch import reusable, stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import CSV_RECORDS, ORDER_ITEMS, ORDERS, Table
 from marginbook.sources.csv_files import from_lines, text_lines
@@ -45,9 +45,14 @@ def ingest_csv(
 
 def line_alerts(items: DataFrame, records: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row per line and failed check, `unknown_order` included, before any deduplication."""
-    concerned = matching(records.selectExpr("id AS order_id", "seller_id"), items, "order_id")
-    lines = lookup(items, join_sellers(concerned, sellers), "order_id", "left")
-    alerts = list_failures(lines, {**LINE_CHECKS, "unknown_order": "seller IS NULL"})
+    known = matching(records.selectExpr("id AS order_id", "seller_id"), items, "order_id")
+    orders = distinct_orders(items).join(join_sellers(known, sellers), "order_id", "left")
+    # Few orders are at fault, so the lines can usually be joined to those without a shuffle.
+    faulty = orders.selectExpr("order_id", "seller", "seller IS NULL AS is_unknown").where(
+        f"is_unknown OR {LINE_CHECKS['unknown_seller']}"
+    )
+    lines = lookup(items, reusable(faulty, "faulty-orders"), "order_id", "left")
+    alerts = list_failures(lines, {**LINE_CHECKS, "unknown_order": "is_unknown"})
     return alerts.select("check_name", *ORDER_ITEMS.columns)
 
 

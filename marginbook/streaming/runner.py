@@ -35,7 +35,8 @@ class StreamOptions:
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would ignore a file that was written a week before the newest one.
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
 
 CATCH_UP = StreamOptions()

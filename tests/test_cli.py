@@ -8,13 +8,15 @@ from tests.builders import rows
 from tests.worked_example import FILES, write_files
 
 
-def test_load_then_run_a_script(spark, example_dir, tmp_path):
+def test_load_then_run_a_script_and_a_report(spark, example_dir, tmp_path):
     tables, results, script = str(tmp_path / "tables"), str(tmp_path / "results"), tmp_path / "late.sql"
     script.write_text("SELECT id FROM orders WHERE date >= date_sub(:as_of, :days);")
     assert main(["load", "--input", example_dir, "--output", tables]) == 0
     window = ["--as-of", "2025-04-01", "--days", "7"]
     assert main(["sql", str(script), "--input", tables, "--output", results, *window]) == 0
     assert rows(TableStore(spark, results).read("late")) == [(13,)]
+    assert main(["report", "--loaded", "--input", tables, "--output", results, "--format=csv", *window]) == 0
+    assert rows(TableStore(spark, results).read("order_lines"), "sku") == [("BED-2",)]
 
 
 def test_a_refused_report_exits_with_1(store, tmp_path):

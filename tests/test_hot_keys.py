@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marginbook.operators.bloom import is_worth_filtering, split_by_membership
 from marginbook.operators.ordered import before, number_rows, overall, running, running_by_id, sort_rows
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import key_pieces, lookup
@@ -37,11 +38,25 @@ def test_only_heavy_keys_are_hot(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, skewed, how):
-    table = columns_frame(spark, key=["hot", "hot", "cold 1", "unused", None], label=list("abcde"))
+@pytest.mark.parametrize("unused_keys", [1, 1000], ids=["filtered first", "shuffled whole"])
+def test_lookup_equals_a_plain_join(spark, skewed, how, unused_keys):
+    keys = ["hot", "hot", "cold 1", None, *[f"unused {n}" for n in range(unused_keys)]]
+    table = columns_frame(spark, key=keys, label=range(len(keys)))
+    assert is_worth_filtering(skewed, table) == (unused_keys == 1)
     assert sorted_rows(lookup(skewed, table, "key", how)) == sorted_rows(skewed.join(table, "key", how))
 
 
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    candidates, unmatched = split_by_membership(spark.range(500_000), spark.range(50_000), ["id"])
+    assert unmatched.where("id < 50000").isEmpty()
+    assert 50_000 <= candidates.count() < 50_500
+
+
+def test_lookup_refuses_keys_that_would_hash_differently(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, skewed.selectExpr("int(id) AS id"), "id")
+
+
 def test_lookup_spreads_even_identical_rows(spark):
     copies = spark.range(6400, numPartitions=64).selectExpr("if(id < 0, '', 'hot') AS key")
     joined = lookup(copies, columns_frame(spark, key=["hot"], label=["a"]), "key")

@@ -34,6 +34,10 @@ def test_a_filter_on_the_export_reaches_the_scan_of_the_lines(plan_of):
     assert "LessThanOrEqual(qty,0)" in plan_of(steps.non_positive_qty)
 
 
+def test_the_lowest_recent_id_reaches_the_scan_of_the_lines(plan_of):
+    assert "GreaterThanOrEqual(order_id," in plan_of(report.channel_margin)
+
+
 def test_many_windows_take_one_scan_of_each_table(plan_of):
     main_plan, lowest_id_plan = plan_of(margins.multi_window_summary).split("= Subqueries =")
     assert main_plan.count(") Scan parquet") == 3

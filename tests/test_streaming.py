@@ -1,5 +1,6 @@
 """Streaming jobs, restarted from their checkpoint after every file that lands."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -57,11 +58,12 @@ def test_tables_can_be_read_before_anything_lands(store, records):
     assert rows(store.read(orders.BEST_ORDERS), "id", "records_seen") == []
 
 
-def test_each_csv_file_is_taken_once(store, tmp_path):
+def test_each_csv_file_is_taken_once_however_old_it_is(store, tmp_path):
     folder = write_files(tmp_path / "in", {"1.csv": 'id,name\n1,"a\nb"\nx,y\n', "2.csv": "name,id\nc,1\n"})
     ingest.ingest_csv(store, folder, SELLERS, StreamOptions(files_per_batch=1)).awaitTermination()
     forget_last_batch(store)
     write_files(tmp_path / "in", {"3.csv": "id\n3\n"})
+    os.utime(tmp_path / "in" / "3.csv", (10**9, 10**9))
     ingest.ingest_csv(store, folder, SELLERS).awaitTermination()
 
     assert sorted_rows(store.read("sellers")) == [("1.csv", 1, "a\nb"), ("2.csv", 1, "c")]
