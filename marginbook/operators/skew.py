@@ -67,11 +67,14 @@ def key_pieces(df: DataFrame, keys: Keys) -> Column | None:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, few_match: bool = False
+) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` with one row or a few rows per key.
 
     A table of checked small size is broadcast. Otherwise hot keys are salted, with only their table
-    rows copied, and if the table is much the smaller, only rows that may match it are shuffled.
+    rows copied. With `few_match`, rows that cannot match a much smaller table skip the shuffle, at
+    the price of reading the inputs twice.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -86,7 +89,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
         left = rows.withColumn("_salt", F.pmod(_row_hash(rows), pieces))
         right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         join_keys = [*keys, "_salt"]
-    if not is_worth_filtering(rows, table):
+    if not (few_match and is_worth_filtering(rows, table)):
         return left.join(right, join_keys, how).drop("_salt")
 
     candidates, unmatched = split_by_membership(left, table, keys)
@@ -99,7 +102,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The `rows` whose key occurs in `others`. Either side may have hot keys."""
     keys = key_list(on)
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    wanted = others.select(*keys).distinct()
+    return lookup(rows, wanted, keys, "left_semi", few_match=True).select(*rows.columns)
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -84,7 +84,7 @@ def adjust_summary(update: Update, changes: DataFrame, added_items: DataFrame) -
 def _signed_figures(moves: DataFrame, old_totals: DataFrame, added_totals: DataFrame) -> DataFrame:
     """An outgoing winner takes away the lines that it had; an incoming one brings new lines too."""
     return (
-        lookup(old_totals, moves, "id")
+        lookup(old_totals, moves, "id", few_match=True)
         .union(lookup(added_totals, moves.where("sign > 0"), "id"))
         .groupBy("id", "sign", "channel", "seller_id")
         .agg(

@@ -72,19 +72,16 @@ def daily_open_backlog(spark: SparkSession, data_dir: str, window: ReportWindow
 
 DAILY_OPEN_BACKLOG_SQL = f"""
 WITH spans AS (
-    SELECT id, channel, date::DATE AS opened,
+    SELECT channel, date::DATE AS opened,
         CASE WHEN delivered_at IS NOT NULL THEN delivered_at
              WHEN status IN ('created', 'paid', 'prod_started', 'shipped') THEN 'infinity'
              ELSE updated_at END::DATE AS closed,
-        (SELECT sum(revenue) FROM order_items WHERE order_id = id) AS revenue
-    FROM {sql.winners_of(since=None)}),
-days AS (
-    SELECT channel, DATE '2025-04-01' + unnest(range(91))::INT AS backlog_day
-    FROM (SELECT DISTINCT channel FROM spans))
-SELECT backlog_day, d.channel, count(id) AS open_orders, coalesce(sum(revenue), 0) AS open_revenue
-FROM days d
-    LEFT JOIN spans s ON s.channel = d.channel AND opened <= backlog_day AND closed > backlog_day
-GROUP BY ALL
+        count(DISTINCT id) AS orders, sum(revenue) AS revenue
+    FROM {sql.winners_of(since=None)} LEFT JOIN order_items ON order_id = id GROUP BY ALL),
+days AS (SELECT *, DATE '2025-04-01' + unnest(range(91))::INT AS backlog_day FROM spans)
+SELECT backlog_day, channel, coalesce(sum(orders) FILTER (is_open), 0)::BIGINT AS open_orders,
+    coalesce(sum(revenue) FILTER (is_open), 0) AS open_revenue
+FROM (SELECT *, opened <= backlog_day AND closed > backlog_day AS is_open FROM days) GROUP BY ALL
 """
 
 

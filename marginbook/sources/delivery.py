@@ -108,5 +108,5 @@ def _reject_shared_keys(judged: DataFrame, key: str) -> DataFrame:
     """Reject all sound records that share a key, since there is no telling which is right."""
     shared = reusable(key_violations(judged.where("reason IS NULL"), key), "shared-ids")
     reason = "coalesce(reason, CASE WHEN record_count IS NOT NULL THEN 'duplicate_id' END)"
-    flagged = lookup(judged, shared, key, "left")
+    flagged = lookup(judged, shared, key, "left", few_match=True)
     return flagged.withColumn("reason", F.expr(reason)).drop("record_count")

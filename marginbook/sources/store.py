@@ -81,7 +81,8 @@ class Snapshot:
     def _not_superseded(self, name: str, rows: DataFrame, patches: list[str]) -> DataFrame:
         key = self._tables[name].key
         newest = self._scan(name, patches).groupBy(*key).agg(F.expr("max(write_id) AS newest_id"))
-        return lookup(rows, newest, key, "left").where("newest_id IS NULL OR write_id = newest_id")
+        marked = lookup(rows, newest, key, "left", few_match=True)
+        return marked.where("newest_id IS NULL OR write_id = newest_id")
 
     def _layout(self, name: str) -> _Layout:
         if name not in self._tables:

@@ -51,7 +51,7 @@ def line_alerts(items: DataFrame, records: DataFrame, sellers: DataFrame) -> Dat
     faulty = orders.selectExpr("order_id", "seller", "seller IS NULL AS is_unknown").where(
         f"is_unknown OR {LINE_CHECKS['unknown_seller']}"
     )
-    lines = lookup(items, reusable(faulty, "faulty-orders"), "order_id", "left")
+    lines = lookup(items, reusable(faulty, "faulty-orders"), "order_id", "left", few_match=True)
     alerts = list_failures(lines, {**LINE_CHECKS, "unknown_order": "is_unknown"})
     return alerts.select("check_name", *ORDER_ITEMS.columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each table in a dataset folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(path.stem)

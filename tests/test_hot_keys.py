@@ -43,7 +43,8 @@ def test_lookup_equals_a_plain_join(spark, skewed, how, unused_keys):
     keys = ["hot", "hot", "cold 1", None, *[f"unused {n}" for n in range(unused_keys)]]
     table = columns_frame(spark, key=keys, label=range(len(keys)))
     assert is_worth_filtering(skewed, table) == (unused_keys == 1)
-    assert sorted_rows(lookup(skewed, table, "key", how)) == sorted_rows(skewed.join(table, "key", how))
+    joined = lookup(skewed, table, "key", how, few_match=True)
+    assert sorted_rows(joined) == sorted_rows(skewed.join(table, "key", how))
 
 
 def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
