@@ -8,7 +8,7 @@ rows, so redelivery, arrival order and batching cannot alter the outcome.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.dedup import keep_best, record_priority, trailing_days
+from marginbook.operators.dedup import BEST_RECORD, keep_best, trailing_days
 from marginbook.operators.ordered import before, running
 from marginbook.operators.skew import matching
 from marginbook.runtime.scratch import reusable
@@ -36,13 +36,13 @@ def accepted_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def signed_winners(
+def winners_before_and_after(
     records: DataFrame,
     accepted: DataFrame,
     window: ReportWindow | None,
     also_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The winners of the orders that `accepted_changes` touch: `sign` -1 before and +1 after.
+    """For each order that `accepted_changes` touch: its `old` and its `new` winner, or null.
 
     A change may move a record to another order or across the cutoff, so both its old and its new
     `external_id` are decided again, as are any in `also_keys`. Other orders are not ranked.
@@ -53,25 +53,33 @@ def signed_winners(
     stored = (
         matching(trailing_days(records, window), keys, "external_id")
         .join(accepted.selectExpr("id", "true AS is_replaced"), "id", "left")
-        .selectExpr(*ORDERS.columns, "explode(if(is_replaced, array(-1), array(-1, 1))) AS sign")
+        .selectExpr(*ORDERS.columns, "true AS in_old", "is_replaced IS NULL AS in_new")
     )
-    arrived = trailing_days(accepted, window).selectExpr(*ORDERS.columns, "1 AS sign")
-    return keep_best(stored.union(arrived), ["external_id", "sign"], record_priority())
+    return _contest(stored, trailing_days(accepted, window))
 
 
-def winner_changes(
-    records: DataFrame, changes: DataFrame, window: ReportWindow | None
-) -> DataFrame:
+def challenge_winners(incumbents: DataFrame, challengers: DataFrame) -> DataFrame:
+    """`winners_before_and_after` where records are only ever added, so that no loser can return."""
+    return _contest(incumbents.selectExpr(*ORDERS.columns, "true AS in_old", "true AS in_new"), challengers)
+
+
+def _contest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    arrived = arrivals.selectExpr(*ORDERS.columns, "false AS in_old", "true AS in_new")
+    best = [F.expr(f"{BEST_RECORD} FILTER (WHERE in_{side}) AS {side}") for side in ("old", "new")]
+    return stored.union(arrived).groupBy("external_id").agg(*best)
+
+
+def signed_winners(before_and_after: DataFrame) -> DataFrame:
+    """A row for each old winner with `sign` -1 and each new one with +1, for adjusting totals."""
+    stacked = before_and_after.selectExpr("stack(2, old, -1, new, 1) AS (winner, sign)")
+    return stacked.where("winner IS NOT NULL").select("winner.*", "sign")
+
+
+def winner_changes(records: DataFrame, changes: DataFrame, window: ReportWindow | None) -> DataFrame:
     """One row per order whose winner the changes add, remove, replace or revise."""
     accepted = reusable(accepted_changes(records, changes), "accepted-changes")
-    record = f"struct({', '.join(ORDERS.columns)})"
     return (
-        signed_winners(records, accepted, window)
-        .groupBy("external_id")
-        .agg(
-            F.expr(f"max({record}) FILTER (WHERE sign < 0) AS old"),
-            F.expr(f"max({record}) FILTER (WHERE sign > 0) AS new"),
-        )
+        winners_before_and_after(records, accepted, window)
         .where("NOT old <=> new")
         .selectExpr(
             "external_id",

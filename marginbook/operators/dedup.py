@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from marginbook.functions.times import midnight
 from marginbook.operators.ordered import Order, before, running
 from marginbook.operators.skew import Keys, key_list, lookup
+from marginbook.schemas import ORDERS
 from marginbook.window import ReportWindow
 
 # `record_priority` as one comparable SQL value for aggregates: the greatest is the best.
 PRIORITY_VALUE = "struct(delivered_at, updated_at, ~id AS reversed_id)"
+# A SQL aggregate for the winner of a group of records, as a struct.
+BEST_RECORD = f"max_by(struct({', '.join(ORDERS.columns)}), {PRIORITY_VALUE})"
 
 # One bit of a signed 64-bit integer per period.
 MAX_PERIODS = 63

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginbook.functions.money import round_money, total
+from marginbook.operators.changes import signed_winners
 from marginbook.operators.dedup import winners
-from marginbook.operators.lines import items_in_reach, line_margin
+from marginbook.operators.lines import items_in_reach, join_sellers, line_margin
 from marginbook.operators.ordered import Order
+from marginbook.operators.skew import lookup
 from marginbook.schemas import MONEY_TOTAL
 from marginbook.window import ReportWindow
 
@@ -37,6 +39,11 @@ def item_totals(
     return line_margin(totals)
 
 
+def record_totals(items: DataFrame) -> DataFrame:
+    """The `item_totals` that a summary is adjusted by, keyed by the record's `id`."""
+    return item_totals(items).selectExpr("order_id AS id", "items_count", "revenue", "cost")
+
+
 def with_totals(
     records: DataFrame, items: DataFrame, *aggregates: Column, how: str = "inner"
 ) -> DataFrame:
@@ -79,6 +86,30 @@ def summary_totals() -> list[Column]:
     ]
 
 
+def adjusted_summary(
+    summary: DataFrame, touched: DataFrame, old_totals: DataFrame, added_totals: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """A summary after some orders got another winner or more lines. Emptied groups go away.
+
+    `touched` has the `old` and `new` winner of each such order. The old one takes away the
+    `record_totals` that it had, and the new one brings the added ones too.
+    """
+    moves = signed_winners(touched)
+    figures = (
+        lookup(old_totals, moves, "id", few_match=True)
+        .union(lookup(added_totals, moves.where("sign > 0"), "id"))
+        .groupBy("id", "sign", "channel", "seller_id")
+        .agg(
+            total("sign * revenue", "revenue"),
+            total("sign * cost", "cost"),
+            F.expr("sum(sign * items_count) AS items_count"),
+        )
+        .withColumnRenamed("sign", "unique_orders")
+    )
+    merged = merge_summaries(summary.unionByName(join_sellers(figures, sellers), allowMissingColumns=True))
+    return merged.where("items_count > 0")
+
+
 def sort_summary(summary: DataFrame) -> DataFrame:
     """Best margin first, numbered from 1 in `summary_pos`.
 

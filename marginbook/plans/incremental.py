@@ -9,22 +9,20 @@ summary are written.
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marginbook.functions.money import total
-from marginbook.operators.changes import accepted_changes, as_versions, signed_winners
+from marginbook.operators.changes import accepted_changes, as_versions, winners_before_and_after
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import join_sellers
-from marginbook.operators.skew import lookup, matching
-from marginbook.operators.summary import item_totals, merge_summaries, seller_summary
+from marginbook.operators.skew import matching
+from marginbook.operators.summary import adjusted_summary, record_totals, seller_summary
 from marginbook.runtime.scratch import scratch_scope, stage
-from marginbook.sources.store import Snapshot, TableStore, Update
+from marginbook.sources.store import TableStore
 from marginbook.window import ReportWindow
 
 SUMMARY = "summary"
 
 _RECORDS = "records"
-_TOTALS = "line_totals"
+_TOTALS = "record_totals"
 _SELLERS = "sellers"
 
 log = logging.getLogger(__name__)
@@ -35,66 +33,26 @@ def publish_summary(
 ) -> None:
     """Build the summary in full. The seller names and the window hold until the next full build."""
     with store.update() as update:
-        build_summary(update, records, items, sellers, window)
-        update.notes["deliveries"] = []
+        update.replace_all({_RECORDS: as_versions(records), _TOTALS: record_totals(items), _SELLERS: sellers})
+        orders = winners(update.read(_RECORDS), window).join(update.read(_TOTALS), "id")
+        update.replace(SUMMARY, seller_summary(join_sellers(orders, update.read(_SELLERS))))
+        update.notes.update(window=window.to_json(), deliveries=[])
 
 
-def refresh_summary(
-    store: TableStore, delivery_id: str, changes: DataFrame, added_items: DataFrame
-) -> None:
+def refresh_summary(store: TableStore, delivery_id: str, changes: DataFrame, added_items: DataFrame) -> None:
     """Apply one delivery of record changes and new lines, unless it has been applied before."""
     if delivery_id in store.snapshot().notes.get("deliveries", []):
         log.info("delivery %s is already part of the summary", delivery_id)
         return
     with scratch_scope(), store.update() as update:
-        adjust_summary(update, changes, added_items)
+        records, old_totals = update.read(_RECORDS), update.read(_TOTALS)
+        accepted = stage(accepted_changes(records, changes), "accepted-changes")
+        added_totals = update.append(_TOTALS, record_totals(added_items))
+        update.upsert(_RECORDS, accepted.select(*records.columns), ["id"])
+
+        window = ReportWindow.from_json(update.notes["window"])
+        with_new_lines = matching(records, added_totals, "id")
+        touched = stage(winners_before_and_after(records, accepted, window, with_new_lines), "touched-orders")
+        summary, sellers = update.read(SUMMARY), update.read(_SELLERS)
+        update.replace(SUMMARY, adjusted_summary(summary, touched, old_totals, added_totals, sellers))
         update.notes["deliveries"].append(delivery_id)
-
-
-def build_summary(
-    update: Update, records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow
-) -> None:
-    """Write the summary of `records` and `items`, and all that later adjustments need."""
-    update.replace_all({_RECORDS: as_versions(records), _TOTALS: _line_totals(items), _SELLERS: sellers})
-    orders = winners(update.read(_RECORDS), window).join(update.read(_TOTALS), "id")
-    update.replace(SUMMARY, seller_summary(join_sellers(orders, update.read(_SELLERS))))
-    update.notes["window"] = window.to_json()
-
-
-def is_built(snapshot: Snapshot) -> bool:
-    """Whether `build_summary` has run, so that there is something to adjust."""
-    return _RECORDS in snapshot
-
-
-def adjust_summary(update: Update, changes: DataFrame, added_items: DataFrame) -> None:
-    """Bring the summary up to date. A line may come long before or after its record."""
-    records, old_totals = update.read(_RECORDS), update.read(_TOTALS)
-    accepted = stage(accepted_changes(records, changes), "accepted-changes")
-    added_totals = update.append(_TOTALS, _line_totals(added_items))
-    update.upsert(_RECORDS, accepted.select(*records.columns), ["id"])
-
-    window = ReportWindow.from_json(update.notes["window"])
-    with_new_lines = matching(records, added_totals, "id")
-    moves = stage(signed_winners(records, accepted, window, also_keys=with_new_lines), "signed-winners")
-    delta = join_sellers(_signed_figures(moves, old_totals, added_totals), update.read(_SELLERS))
-    adjusted = merge_summaries(update.read(SUMMARY).unionByName(delta, allowMissingColumns=True))
-    update.replace(SUMMARY, adjusted.where("items_count > 0"))
-
-
-def _signed_figures(moves: DataFrame, old_totals: DataFrame, added_totals: DataFrame) -> DataFrame:
-    """An outgoing winner takes away the lines that it had; an incoming one brings new lines too."""
-    return (
-        lookup(old_totals, moves, "id", few_match=True)
-        .union(lookup(added_totals, moves.where("sign > 0"), "id"))
-        .groupBy("id", "sign", "channel", "seller_id")
-        .agg(
-            total("sign * revenue", "revenue"),
-            total("sign * cost", "cost"),
-            F.expr("sum(sign * items_count) AS items_count"),
-        )
-        .withColumnRenamed("sign", "unique_orders")
-    )
-
-
-def _line_totals(items: DataFrame) -> DataFrame:
-    return item_totals(items).selectExpr("order_id AS id", "items_count", "revenue", "cost")

@@ -7,6 +7,7 @@ from importlib.resources.abc import Traversable
 from pathlib import Path
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.schemas import ORDER_ITEMS, ORDERS, SELLERS
@@ -29,13 +30,14 @@ def sql_query(
     The names are only borrowed while the query is resolved; the session's own views stay intact.
     """
     with _views_in_use, ExitStack() as restore:
-        views = spark.sql("SHOW VIEWS").where("isTemporary").collect()
-        taken = {view.viewName.lower() for view in views}
         for name, table in tables.items():
-            if name.lower() in taken:
+            try:
+                table.createTempView(name)
+                restore.callback(spark.catalog.dropTempView, name)
+            except AnalysisException:
                 restore.callback(spark.table(name).createOrReplaceTempView, name)
-            restore.callback(spark.catalog.dropTempView, name)
-            table.createOrReplaceTempView(name)
+                restore.callback(spark.catalog.dropTempView, name)
+                table.createOrReplaceTempView(name)
         return spark.sql(text, args=dict(params or {}))
 
 

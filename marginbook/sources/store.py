@@ -272,12 +272,12 @@ class TableStore:
         in_progress = f"write_id={snapshot.version + 1:010d}"
         obsolete = []
         for table in self._files.names(f"{self.root}/[^_]*"):
-            base = f"{self.root}/{table}"
-            live = snapshot.folders(table) if table in snapshot else []
-            live_writes = {path.removeprefix(f"{base}/").partition("/")[0] for path in live}
-            for name in self._files.names(f"{base}/write_id=*"):
-                if name < in_progress and name not in live_writes:
-                    obsolete.append(f"{base}/{name}")
+            live = set(snapshot.folders(table) if table in snapshot else [])
+            for write in self._files.names(f"{self.root}/{table}/write_id=*"):
+                folder = f"{self.root}/{table}/{write}"
+                if write < in_progress and folder not in live:
+                    partitions = {f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")}
+                    obsolete += sorted(partitions - live) if partitions & live else [folder]
         return obsolete
 
     def _latest_manifest(self) -> dict[str, Any]:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.times import hour_start
-from marginbook.operators.changes import accepted_changes, as_versions, signed_winners
+from marginbook.operators.changes import (
+    accepted_changes,
+    as_versions,
+    signed_winners,
+    winners_before_and_after,
+)
 from marginbook.operators.dedup import winners
 from marginbook.operators.funnel import align_stages, status_counts
 from marginbook.operators.skew import matching
@@ -75,7 +80,8 @@ def channel_funnels(snapshot: Snapshot) -> DataFrame:
 def _adjust_status_counts(update: Update, changes: DataFrame) -> None:
     records = update.read(_RECORDS)
     accepted = stage(accepted_changes(records, changes), "accepted-changes")
-    moves = signed_winners(records, accepted, ReportWindow.from_json(update.notes["window"]))
+    window = ReportWindow.from_json(update.notes["window"])
+    moves = signed_winners(winners_before_and_after(records, accepted, window))
     counts = (
         update.read(STATUS_COUNTS)
         .union(moves.select("channel", "status", "sign"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.functions.times import midnight, seconds_between
-from marginbook.operators.changes import as_versions
-from marginbook.operators.dedup import PRIORITY_VALUE, trailing_days
+from marginbook.functions.times import midnight
+from marginbook.operators.changes import challenge_winners
+from marginbook.operators.dedup import BEST_RECORD, trailing_days
 from marginbook.operators.skew import matching
-from marginbook.operators.summary import SUMMARY_SCHEMA
-from marginbook.plans.incremental import SUMMARY, adjust_summary, build_summary, is_built
+from marginbook.operators.summary import SUMMARY_SCHEMA, adjusted_summary, record_totals
+from marginbook.runtime.scratch import stage
 from marginbook.schemas import ORDER_ITEMS, ORDERS
 from marginbook.sources.store import TableStore, Update
 from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
@@ -19,7 +19,11 @@ from marginbook.window import ReportWindow
 
 BEST_ORDERS = "best_orders"
 BURSTS = "resend_bursts"
+SUMMARY = "summary"
 
+_SELLERS = "sellers"
+_TOTALS = "record_totals"
+_WINNERS = "winners"
 # Bursts of any size, since a lone record becomes part of a burst when a late neighbour arrives.
 _SPANS = "update_spans"
 
@@ -29,10 +33,9 @@ def track_best_orders(
 ) -> StreamingQuery:
     """Keep each order's winner so far, with the number of `records_seen` for it."""
     records = trailing_days(table_stream(store.spark, folder, ORDERS, options), window)
-    winner = f"max_by(struct({', '.join(ORDERS.columns)}), {PRIORITY_VALUE})"
     best = (
         records.groupBy("external_id")
-        .agg(F.expr(f"{winner} AS winner"), F.expr("count(*) AS records_seen"))
+        .agg(F.expr(f"{BEST_RECORD} AS winner"), F.expr("count(*) AS records_seen"))
         .select("winner.*", "records_seen")
     )
 
@@ -53,21 +56,28 @@ def track_seller_summary(
     """Keep the channel and seller summary current while records and lines arrive in any order.
 
     A stream-to-stream join could not take back the lines of a replaced winner. Both streams feed
-    one query instead, and each batch adjusts the stored summary.
+    one query instead, and each batch adjusts the stored summary for the orders that it touches.
     """
-    arrivals = table_stream(store.spark, records_folder, ORDERS, options).unionByName(
-        table_stream(store.spark, items_folder, ORDER_ITEMS, options), allowMissingColumns=True
-    )
+    if _SELLERS not in store.snapshot():
+        # Figures must be withdrawn under the name that they were added under.
+        store.publish(_SELLERS, sellers)
+    records = trailing_days(table_stream(store.spark, records_folder, ORDERS, options), window)
+    items = table_stream(store.spark, items_folder, ORDER_ITEMS, options)
+    tables = {SUMMARY: SUMMARY_SCHEMA, _WINNERS: ORDERS.schema, _TOTALS: record_totals(items).schema}
+    arrivals = records.unionByName(items, allowMissingColumns=True)
+    return maintain(store, tables, arrivals, _adjust_summary, options)
+
 
-    def adjust(update: Update, batch: DataFrame) -> None:
-        records = batch.where("id IS NOT NULL").select(*ORDERS.columns)
-        items = batch.where("order_id IS NOT NULL").select(*ORDER_ITEMS.columns)
-        if is_built(update):
-            adjust_summary(update, as_versions(records), items)
-        else:
-            build_summary(update, records, items, sellers, window)
+def _adjust_summary(update: Update, arrivals: DataFrame) -> None:
+    stored, old_totals = update.read(_WINNERS), update.read(_TOTALS)
+    records = stage(arrivals.where("id IS NOT NULL").select(*ORDERS.columns), "new-records")
+    added_totals = update.append(_TOTALS, record_totals(arrivals.where("order_id IS NOT NULL")))
 
-    return maintain(store, {SUMMARY: SUMMARY_SCHEMA}, arrivals, adjust, options)
+    incumbents = matching(stored, records, "external_id").union(matching(stored, added_totals, "id"))
+    touched = stage(challenge_winners(incumbents, records), "touched-orders")
+    update.upsert(_WINNERS, touched.where("NOT old <=> new").select("new.*"), ["external_id"])
+    summary, sellers = update.read(SUMMARY), update.read(_SELLERS)
+    update.replace(SUMMARY, adjusted_summary(summary, touched, old_totals, added_totals, sellers))
 
 
 def update_spans(records: DataFrame, gap: timedelta) -> DataFrame:
@@ -75,7 +85,7 @@ def update_spans(records: DataFrame, gap: timedelta) -> DataFrame:
 
     However often an order is sent, it leaves at most one row per slot of the calendar.
     """
-    slot = F.floor(seconds_between(midnight(date(1970, 1, 1)), "updated_at") / gap.total_seconds())
+    slot = F.call_function("div", F.col("updated_at") - midnight(date.min), F.lit(gap))
     return (
         records.groupBy("external_id", slot.alias("slot"))
         .agg(

@@ -75,6 +75,15 @@ def test_replaced_folders_are_listed_but_nothing_is_removed(spark, store):
     assert Path(replaced[0]).exists() and Path(store.root, "notes.txt").exists()
 
 
+def test_a_dropped_partition_is_hidden_and_listed_as_obsolete(spark, store):
+    with store.update() as update:
+        update.replace("t", columns_frame(spark, day=[1, 2], n=[3, 4]), partition_by="day")
+        first_day, _ = update.folders("t")
+        update.drop_partitions("t", lambda day: day == "1")
+    assert rows(store.read("t")) == [(2, 4)]
+    assert store.obsolete_folders() == [first_day]
+
+
 def test_a_scope_frees_only_its_own_scratch_tables(spark):
     def exists(df):
         return Path(urlparse(df.inputFiles()[0]).path).exists()

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from marginbook.plans.incremental import SUMMARY
 from marginbook.queries.defaults import WINDOW
 from marginbook.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.streaming import changes, ingest, orders
@@ -108,7 +107,8 @@ def test_the_summary_follows_lines_that_come_before_and_after_their_record(store
         items.land(*new_items)
         query = orders.track_seller_summary(store, records.folder, items.folder, example.sellers, WINDOW)
         query.awaitTermination()
-        assert rows(store.read(SUMMARY), "channel", "revenue", "items_count", "unique_orders") == [expected]
+        summary = store.read(orders.SUMMARY)
+        assert rows(summary, "channel", "revenue", "items_count", "unique_orders") == [expected]
 
 
 def test_a_late_record_unites_two_bursts(store, records):
