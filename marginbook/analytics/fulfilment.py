@@ -49,6 +49,31 @@ def delivery_lead_times(orders: DataFrame) -> DataFrame:
     ).withColumnRenamed("observations", "deliveries")
 
 
+def delivery_curve(orders: DataFrame, as_of: date) -> DataFrame:
+    """Per channel: the percentage of orders that is delivered within each number of calendar days.
+
+    Lead times of delivered orders alone look too good, because the slow orders are still on their
+    way. This Kaplan-Meier estimate counts an order that is open on `as_of` for as long as it has
+    waited. Orders that ended without a delivery time are left out.
+    """
+    report_day = F.lit(as_of)
+    delivered_on = day_of("delivered_at")
+    is_tracked = F.coalesce(F.expr("delivered_at >= date"), F.col("status").isin(*OPEN_STAGES))
+    waits = (
+        orders.where(is_tracked & (day_of("date") <= report_day))
+        .groupBy("channel", F.datediff(F.least(delivered_on, report_day), day_of("date")).alias("days"))
+        .agg(F.expr("count(*) AS orders"), F.count_if(delivered_on <= report_day).alias("deliveries"))
+    )
+    channel = Window.partitionBy("channel")
+    still_waiting = F.product(F.expr("1 - deliveries / waiting")).over(channel.orderBy("days"))
+    return (
+        waits.withColumn("waiting", F.sum("orders").over(channel.orderBy(F.desc("days"))))
+        .where("deliveries > 0")
+        .select("channel", "days", "waiting", "deliveries")
+        .withColumn("delivered_pct", 100 * (1 - still_waiting))
+    )
+
+
 def daily_open_backlog(
     records: DataFrame, items: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

@@ -97,6 +97,40 @@ def monthly_seller_growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def margin_bridge(lines: DataFrame, month: date) -> DataFrame:
+    """Why each channel's margin in the month of `month` differs from that of the month before.
+
+    Products sold in both months contribute a `volume_effect`, valued at the old margin per unit,
+    and a `price_effect` and `cost_effect` on the new units. The rest is the `range_effect` of
+    products that came or went, so that the four add up to the change.
+    """
+    months_back = F.months_between(F.lit(month.replace(day=1)), month_start("date"))
+    products = (
+        lines.withColumn("months_back", months_back)
+        .where("months_back IN (0, 1)")
+        .groupBy("channel", "sku")
+        .agg(
+            *[
+                F.expr(f"sum(if(months_back = {back}, {figure}, 0)) AS {age}_{figure}")
+                for age, back in (("old", 1), ("new", 0))
+                for figure in ("qty", "revenue", "cost")
+            ]
+        )
+        .withColumn("growth", F.expr("CASE WHEN old_qty > 0 AND new_qty > 0 THEN new_qty / old_qty END"))
+    )
+    effects = {
+        "volume_effect": "(growth - 1) * (old_revenue - old_cost)",
+        "price_effect": "new_revenue - growth * old_revenue",
+        "cost_effect": "growth * old_cost - new_cost",
+    }
+    return products.groupBy("channel").agg(
+        total("old_revenue - old_cost", "prev_margin"),
+        total("new_revenue - new_cost", "margin"),
+        *[F.expr(f"coalesce(sum({effect}), 0) AS {name}") for name, effect in effects.items()],
+        total("if(growth IS NULL, new_revenue - new_cost - (old_revenue - old_cost), 0)", "range_effect"),
+    )
+
+
 def cancellation_losses(orders: DataFrame) -> DataFrame:
     """Per channel and seller: how many reported orders, and how much margin, were cancelled."""
     is_cancelled = f"status = '{CANCELLED}'"

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, DecimalType, LongType, StringType, Times
 _QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = f'("{_QUOTED_CONTENT}"|[^,]*+),'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_CONTENT}"|(?!")[^,]*+),)*+"{_QUOTED_CONTENT}\z'
+_ENDS_OPEN_FIELD = rf'\A{_QUOTED_CONTENT}"(?:,|\r?\z)'
 
 # The spellings that count as valid. A cast alone would also take ` 7`, `1e3` or a zone offset.
 _VALID_TEXT = {
@@ -53,3 +54,8 @@ def has_unpaired_quote(line: str) -> Column:
 def ends_inside_quotes(line: str) -> Column:
     """Whether a line, read as the start of a record, leaves its last field's quotes open."""
     return F.col(line).rlike(_ENDS_INSIDE_QUOTES)
+
+
+def ends_open_field(line: str) -> Column:
+    """Whether a line, read as the rest of a quoted field, closes that field properly."""
+    return F.col(line).rlike(_ENDS_OPEN_FIELD)

@@ -64,6 +64,29 @@ FROM waits
 """
 
 
+def delivery_curve(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
+    """The share of orders delivered within so many days, allowing for those still on their way."""
+    return fulfilment.delivery_curve(winners(Dataset(spark, data_dir).records, window), window.as_of)
+
+
+DELIVERY_CURVE_SQL = f"""
+WITH waits AS (
+    SELECT channel, coalesce(delivered_at < DATE '2025-07-01', false) AS arrived,
+        if(arrived, delivered_at::DATE, DATE '2025-06-30') - date::DATE AS waited
+    FROM {sql.winners_of()}
+    WHERE delivered_at >= date
+        OR (delivered_at IS NULL AND status IN ('created', 'paid', 'prod_started', 'shipped'))),
+steps AS (
+    SELECT channel, days::INT AS days, count(*) AS waiting,
+        count(*) FILTER (arrived AND waited = days) AS deliveries
+    FROM (SELECT *, unnest(range(waited + 1)) AS days FROM waits)
+    GROUP BY channel, days HAVING deliveries > 0)
+SELECT *, 100 - 100 * product(1 - deliveries / waiting) OVER (PARTITION BY channel ORDER BY days)
+    AS delivered_pct
+FROM steps
+"""
+
+
 def daily_open_backlog(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Orders of any age that were still open on each day of the window, per channel."""
     data = Dataset(spark, data_dir)

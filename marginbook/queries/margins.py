@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.analytics import margins
+from marginbook.operators.lines import winning_lines
 from marginbook.operators.summary import reported_orders, seller_summary
 from marginbook.plans.backfill import DAILY_MARGINS, backfill_margins
 from marginbook.queries import sql_parts as sql
@@ -123,6 +124,31 @@ FROM named_lines GROUP BY CUBE (channel, seller)
 """
 
 
+def margin_bridge(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """This month's change in margin per channel, split into volume, price, cost and range."""
+    data = Dataset(spark, data_dir)
+    return margins.margin_bridge(winning_lines(data.records, data.items, ReportWindow(as_of)), as_of)
+
+
+MARGIN_BRIDGE_SQL = f"""
+WITH {sql.LINES},
+months AS (
+    SELECT channel, sku, strftime(date, '%Y-%m') AS month, sum(qty) AS units, sum(margin) AS margin,
+        CASE WHEN units > 0 THEN sum(revenue) / units END AS price,
+        CASE WHEN units > 0 THEN sum(cost) / units END AS unit_cost
+    FROM lines GROUP BY channel, sku, month)
+SELECT channel, coalesce(sum(o.margin), 0) AS prev_margin, coalesce(sum(n.margin), 0) AS margin,
+    coalesce(sum((n.units - o.units) * (o.price - o.unit_cost)) FILTER (n.units > 0), 0) AS volume_effect,
+    coalesce(sum(n.units * (n.price - o.price)), 0) AS price_effect,
+    coalesce(sum(n.units * (o.unit_cost - n.unit_cost)), 0) AS cost_effect,
+    coalesce(sum(coalesce(n.margin, 0) - coalesce(o.margin, 0)) FILTER (n.price + o.price IS NULL), 0)
+        AS range_effect
+FROM (FROM months WHERE month = '2025-05') o
+    FULL JOIN (FROM months WHERE month = '2025-06') n USING (channel, sku)
+GROUP BY channel
+"""
+
+
 def cancellation_losses(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """How much of the reported margin belongs to cancelled orders, per channel and seller."""
     return margins.cancellation_losses(named_orders(Dataset(spark, data_dir), window))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from marginbook.functions.csv_fields import ends_inside_quotes, has_unpaired_quote
+from marginbook.functions.csv_fields import ends_inside_quotes, ends_open_field, has_unpaired_quote
 from marginbook.operators.ordered import before, running
 from marginbook.runtime.filesystem import FileSystem
 from marginbook.runtime.scratch import stage
@@ -43,12 +43,17 @@ def from_record_table(records: DataFrame) -> CsvFiles:
     return CsvFiles(headers, records)
 
 
-def read_csv_files(spark: SparkSession, folder: str, pattern: str = "") -> CsvFiles:
-    """All UTF-8 files under `folder`, or under those of its entries that match a glob `pattern`."""
-    return from_lines(text_lines(spark.read, f"{folder}/{pattern}"), folder)
+def read_csv_files(spark: SparkSession, folder: str, prefix: str | None = None) -> CsvFiles:
+    """All UTF-8 files under `folder`, or under those of its entries whose name has the `prefix`."""
+    paths = [folder]
+    if prefix is not None:
+        paths = [f"{folder}/{name}" for name in FileSystem(spark, folder).names(f"{folder}/{prefix}*")]
+        if not paths:
+            raise FileNotFoundError(f"{folder} holds nothing whose name starts with {prefix!r}")
+    return from_lines(text_lines(spark.read, paths), folder)
 
 
-def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """The lines under `path`, each with its file and the start of the split that it was read in."""
     text = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(
@@ -65,7 +70,7 @@ def from_lines(lines: DataFrame, folder: str) -> CsvFiles:
     place = ["file_name", "record_no"]
     plain = numbered.select(*place, "record_text")
     headers = plain.where("record_no = 1")
-    quote_edges = numbered.where("leaves_quote_open IS NOT NULL")
+    quote_edges = numbered.where("can_open IS NOT NULL")
     if quote_edges.isEmpty():
         return CsvFiles(headers, plain)
 
@@ -82,14 +87,14 @@ def from_lines(lines: DataFrame, folder: str) -> CsvFiles:
 def _number_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Line numbers per file: a line's place in its split plus the sizes of the splits before."""
     # Only lines with an unpaired quote can start or end a multi-line record; others get null.
-    leaves_quote_open = F.when(has_unpaired_quote("record_text"), ends_inside_quotes("record_text"))
+    is_edge = has_unpaired_quote("record_text")
+    marks = {
+        "place": F.monotonically_increasing_id(),
+        "can_open": F.when(is_edge, ends_inside_quotes("record_text")),
+        "can_close": F.when(is_edge, ends_open_field("record_text")),
+    }
     # Staging pins the splits, which Spark may cut differently when the cluster changes size.
-    staged = stage(
-        lines.withColumns(
-            {"place": F.monotonically_increasing_id(), "leaves_quote_open": leaves_quote_open}
-        ),
-        "csv-lines",
-    )
+    staged = stage(lines.withColumns(marks), "csv-lines")
     splits = (
         staged.groupBy("file_path", "split_start")
         .agg(F.expr("max(place) AS last_place"), F.expr("count(*) AS lines"))
@@ -102,10 +107,7 @@ def _number_lines(lines: DataFrame, folder: str) -> DataFrame:
         )
     )
     return staged.join(stage(splits, "csv-splits"), ["file_path", "split_start"]).selectExpr(
-        "file_name",
-        "last_line - (last_place - place) AS record_no",
-        "record_text",
-        "leaves_quote_open",
+        "file_name", "last_line - (last_place - place) AS record_no", "record_text", "can_open", "can_close"
     )
 
 
@@ -118,22 +120,18 @@ def _relative_name(spark: SparkSession, folder: str) -> Column:
 def _spanned_lines(quote_edges: DataFrame) -> DataFrame:
     """Every line of a multi-line record, with the record's `first_line`.
 
-    An unpaired quote ends the open field if there is one. Otherwise it opens a field only if it
-    starts one, so a stray quote, as in `72" wide`, does not disturb the records after it.
+    Such a record runs from an edge that opens a field to the next edge, if that can close it. So a
+    stray quote, as in `72" wide`, does not disturb the records after it.
     """
     order = ["record_no"]
     counted = running(
-        quote_edges,
-        "file_name",
-        order,
-        edges_before=before("sum", "1"),
-        first_line=before("max", "record_no"),
-    ).fillna({"edges_before": 0})
-    # After an edge that cannot open a field, edges take turns to open and to close one.
-    settled = before("max", "if(leaves_quote_open, 0, edges_before + 1)")
-    closing = running(counted, "file_name", order, edges_settled=settled).where(
-        f"getbit(edges_before - edges_settled, 0) = 1 AND record_no - first_line < {MAX_RECORD_LINES}"
-    )
-    return closing.selectExpr(
-        "file_name", "first_line", "explode(sequence(first_line, record_no)) AS record_no"
+        quote_edges, "file_name", order, edge_no=before("sum", "1"), first_line=before("max", "record_no")
+    ).fillna({"edge_no": 0})
+    # Edges that can do both take turns, counting from the last one at which no field was open.
+    fresh_start = "CASE WHEN NOT can_open THEN edge_no + 1 WHEN NOT can_close THEN edge_no ELSE 0 END"
+    return (
+        running(counted, "file_name", order, fresh_start=before("max", fresh_start))
+        .where("can_close AND getbit(edge_no - fresh_start, 0) = 1")
+        .where(f"record_no - first_line < {MAX_RECORD_LINES}")
+        .selectExpr("file_name", "first_line", "explode(sequence(first_line, record_no)) AS record_no")
     )

@@ -49,7 +49,7 @@ class Delivery:
 
         For example `orders.csv`, `orders_0001.csv.gz` and everything under `orders/`.
         """
-        return cls(spark, lambda table: read_csv_files(spark, folder, f"{table.name}*"))
+        return cls(spark, lambda table: read_csv_files(spark, folder, table.name))
 
     def sound_rows(self, table: Table) -> DataFrame:
         return self._sources[table.name].judged.where("reason IS NULL").select(*table.columns)

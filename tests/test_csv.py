@@ -84,6 +84,18 @@ def test_broken_quoting_does_not_swallow_sound_records(spark, tmp_path, monkeypa
     assert sorted_rows(delivery.quarantine(), "record_no") == [(5,), (9,)]
 
 
+def test_an_unclosed_quote_does_not_pair_up_with_a_later_record(spark, tmp_path):
+    text = 'id,name\n"1,open\n2,x\n3,"a\nb"\n4,",\n"\n'
+    delivery = delivery_of(spark, write_files(tmp_path, {"s.csv": text}), SELLERS)
+    assert sorted_rows(delivery.sound_rows(SELLERS)) == [(2, "x"), (3, "a\nb"), (4, ",\n")]
+    assert rows(delivery.quarantine(), "record_text") == [('"1,open',)]
+
+
+def test_a_delivery_must_have_every_source(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sellers"):
+        Delivery.from_folder(spark, str(tmp_path))
+
+
 def test_byte_order_mark_compression_and_wrong_encoding(spark, tmp_path):
     (tmp_path / "marked.csv").write_bytes("id,name\n1,Дуб\n".encode("utf-8-sig"))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"name,id\nElm,2\n"))
