@@ -1,29 +1,33 @@
 """Finding orders that were probably entered twice under different keys.
 
 1. Every record gets a MinHash signature of its lines, aggregated like any other total.
-2. Records of one seller that agree on a band of the signature form a block. Within a block each
+2. Records of one seller for which a hash picks the same line form a block. Within a block each
    record is compared with the one before it in time, so n copies give a chain of n - 1 pairs.
-3. Pairs that share a key are known duplicates and show how duplicates tend to agree. A
+3. Being close in time means little in a busy block. So the gap is measured by how many of the
+   block's records would fall into it by chance.
+4. Pairs that share a key are known duplicates and show how duplicates tend to agree. A
    Fellegi-Sunter mixture then separates the pairs under different keys into duplicates and
    coincidences, by expectation maximisation over the few patterns of agreement that exist.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.times import SECONDS_PER_DAY
-from marginbook.operators.ordered import before, running
+from marginbook.functions.times import SECONDS_PER_DAY, day_of
+from marginbook.operators.ordered import before, overall, running
 from marginbook.operators.skew import lookup
 from marginbook.operators.summary import with_totals
 from marginbook.runtime.scratch import reusable, stage
 
-# One byte of each fits into a 64-bit signature.
+# One byte of each hash fits into a 64-bit signature.
 _HASHES = 8
-# The whole signature, so that exact copies meet however busy a seller is, and its quarters.
-_BANDS = (range(_HASHES), range(0, 2), range(2, 4), range(4, 6), range(6, 8))
+# Each of these picks one line of a record, price included, for near copies to meet on.
+_LINE_BLOCKS = 4
 
 _EQUAL_BYTES = [
     f"int((shiftright(this.signature ^ other.signature, {8 * i}) & 255) = 0)" for i in range(_HASHES)
@@ -36,8 +40,9 @@ _EVIDENCE = {
 }
 
 # How closely a pair agrees in each respect, from level 0 (closest) to level 2.
+_CHANCE_LIMITS = (0.02, 0.2)
 _AGREEMENT = {
-    "time_level": f"int(seconds_apart > {SECONDS_PER_DAY}) + int(seconds_apart > {7 * SECONDS_PER_DAY})",
+    "time_level": " + ".join(f"int(chance_records > {limit})" for limit in _CHANCE_LIMITS),
     "lines_level": "int(line_similarity < 1 OR NOT same_totals) + int(line_similarity < 0.7)",
     "channel_level": "if(same_channel, 0, 2)",
 }
@@ -52,7 +57,8 @@ def probable_duplicate_orders(
 
     `id` is the later record and `original_id` the one that it seems to repeat.
     """
-    pairs = stage(_neighbour_pairs(_profiles(records, items)), "candidate-pairs")
+    trading_days = records.select(day_of("date")).distinct().count()
+    pairs = stage(_neighbour_pairs(_profiles(records, items), max(1, trading_days)), "candidate-pairs")
     patterns = pairs.groupBy(*_AGREEMENT).agg(
         F.expr("count_if(same_key) AS known"), F.expr("count_if(NOT same_key) AS unknown")
     )
@@ -70,9 +76,12 @@ def probable_duplicate_orders(
 
 def _profiles(records: DataFrame, items: DataFrame) -> DataFrame:
     """Per record with lines: its `blocks`, and in `this` a few bytes of all that is compared."""
-    minima = [F.expr(f"min(xxhash64({i}, sku, qty)) AS min_{i}") for i in range(_HASHES)]
-    blocks = [f"xxhash64(seller_id, {', '.join(f'min_{i}' for i in band)})" for band in _BANDS]
-    signature = " | ".join(f"shiftleft(min_{i} & 255, {8 * i})" for i in range(_HASHES))
+    content = {f"content_{i}": f"min(xxhash64({i}, sku, qty))" for i in range(_HASHES)}
+    picks = {f"pick_{i}": f"min(xxhash64({i}, sku, qty, revenue))" for i in range(_LINE_BLOCKS)}
+    minima = [F.expr(f"{value} AS {name}") for name, value in (content | picks).items()]
+    # Exact copies also have a block of their own, so that they meet however busy their seller is.
+    blocks = [f"xxhash64(seller_id, {key})" for key in [*picks, ", ".join([*content, "revenue"])]]
+    signature = " | ".join(f"shiftleft({name} & 255, {8 * i})" for i, name in enumerate(content))
     profiles = with_totals(records, items, *minima).selectExpr(
         f"array({', '.join(blocks)}) AS blocks",
         f"""struct(date, order_id AS id, xxhash64(external_id) AS key, hash(channel) AS channel,
@@ -81,33 +90,48 @@ def _profiles(records: DataFrame, items: DataFrame) -> DataFrame:
     return reusable(profiles, "profiles")
 
 
-def _neighbour_pairs(profiles: DataFrame) -> DataFrame:
-    blocked = profiles.selectExpr("explode(blocks) AS block", "this")
-    chained = running(blocked, "block", ["this.date", "this.id"], other=before("max", "this"))
-    pairs = chained.where("other IS NOT NULL").selectExpr(
-        "this.id",
+def _neighbour_pairs(profiles: DataFrame, trading_days: int) -> DataFrame:
+    chained = running(
+        profiles.selectExpr("explode(blocks) AS block", "this"),
+        "block",
+        ["this.date", "this.id"],
+        other=before("max", "this"),
+        block_size=overall("sum", "1"),
+    )
+    pair = [
+        "this.id AS id",
         "other.id AS original_id",
         "this.key = other.key AS same_key",
         *[f"{expression} AS {name}" for name, expression in _EVIDENCE.items()],
+    ]
+    return (
+        chained.where("other IS NOT NULL")
+        .groupBy(*map(F.expr, pair))
+        .agg(F.expr(f"min(block_size) / {trading_days * SECONDS_PER_DAY} AS records_per_second"))
+        .withColumn("chance_records", F.expr("records_per_second * seconds_apart"))
+        .withColumns({name: F.expr(level) for name, level in _AGREEMENT.items()})
     )
-    return pairs.distinct().withColumns({name: F.expr(level) for name, level in _AGREEMENT.items()})
 
 
 def _match_probabilities(counts: pd.DataFrame) -> np.ndarray:
     """For each pattern, the probability that a pair under different keys is a duplicate."""
-    levels = counts[list(_AGREEMENT)].to_numpy().T
+    time_level, *content_levels = levels = counts[list(_AGREEMENT)].to_numpy().T
     known, unknown = counts.known.to_numpy(), counts.unknown.to_numpy()
 
-    def likelihood(weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        tallies = [np.bincount(level, weights, _LEVELS) + prior for level in levels]
-        shares = [tally[level] / tally.sum() for tally, level in zip(tallies, levels, strict=True)]
-        return np.prod(shares, axis=0)
-
-    # Without examples, duplicates are taken to agree closely and coincidences to be indifferent.
-    if_duplicate = likelihood(known, prior=np.array([1, 0.01, 0.01]))
+    # Without examples, duplicates are taken to agree closely.
+    if_duplicate = _likelihood(levels, known, prior=np.array([1, 0.01, 0.01]))
+    # Gaps between unrelated orders are exponential, which is what tells the two kinds apart.
+    chance_gap = -np.diff(np.exp(-np.array([0, *_CHANCE_LIMITS, np.inf])))[time_level]
     probability = (levels == 0).all(axis=0).astype(float)
     for _ in range(_EM_STEPS):
         share = (unknown @ probability + 1) / (unknown.sum() + 2)
-        if_coincidence = likelihood(unknown * (1 - probability), prior=np.ones(_LEVELS))
-        probability = share * if_duplicate / (share * if_duplicate + (1 - share) * if_coincidence)
+        chance_content = _likelihood(content_levels, unknown * (1 - probability), prior=np.ones(_LEVELS))
+        duplicate, coincidence = share * if_duplicate, (1 - share) * chance_gap * chance_content
+        probability = duplicate / (duplicate + coincidence)
     return probability
+
+
+def _likelihood(levels: Sequence[np.ndarray], pairs: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Each pattern's probability among the weighted `pairs`, taking the respects as independent."""
+    tallies = [np.bincount(level, pairs, _LEVELS) + prior for level in levels]
+    return np.prod([tally[level] / tally.sum() for tally, level in zip(tallies, levels, strict=True)], axis=0)

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _staged_edges(links.toDF("a", "b"))
     merges = []
     while not is_small(edges) and not edges.isEmpty():
-        merges.append(stage(_merge_targets(edges, seed=len(merges)), "merge-targets"))
+        merges.append(stage(_merge_targets(edges, step=len(merges)), "merge-targets"))
         edges = _staged_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
     labels = stage(_label_remainder(edges), "components")
     for merge in reversed(merges):
@@ -37,8 +37,10 @@ def _staged_edges(edges: DataFrame) -> DataFrame:
     return stage(undirected.distinct(), "edges")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    first = f"least(struct(xxhash64({seed}, a), a AS target), struct(xxhash64({seed}, b), b AS target))"
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    # The first step ranks nodes by value, which collapses a star around its lowest node at once.
+    ranks = [f"struct({f'xxhash64({step}, {end})' if step else 0} AS rank, {end} AS target)" for end in "ab"]
+    first = f"least({', '.join(ranks)})"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS ranked")
         .groupBy("node")

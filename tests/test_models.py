@@ -173,3 +173,14 @@ def test_duplicates_are_found_once_their_shared_key_is_hidden(spark):
     found, hidden = set(rows(pairs, "original_id", "id")), {(n, n + 1000) for n in range(100, 200)}
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.9 * len(found)
+
+
+def test_a_flood_of_copies_is_found_but_a_popular_product_is_not(spark):
+    rng = random.Random(1)
+    popular = [record(n, f"k{n}", datetime(2025, 4, 1) + rng.random() * timedelta(90)) for n in range(600)]
+    flood = [record(n, f"k{n}") for n in range(600, 900)]
+    items = [item(n, "popular") for n in range(600)] + [item(n, "copied") for n in range(600, 900)]
+    pairs = duplicates.probable_duplicate_orders(*frames(spark, popular + flood, items))
+    found = {record_id for (record_id,) in rows(pairs, "id")}
+    assert found >= set(range(601, 900))
+    assert len(found & set(range(600))) <= 0.05 * 600
