@@ -74,9 +74,7 @@ def delivery_curve(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def daily_open_backlog(
-    records: DataFrame, items: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
+def daily_open_backlog(records: DataFrame, items: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per day and channel: the number and revenue of the orders still open at the end of the day.
 
     An order closes when it is delivered or, lacking a delivery time, when it was last updated to a

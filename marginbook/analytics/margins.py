@@ -24,9 +24,7 @@ from marginbook.schemas import CANCELLED
 from marginbook.window import ReportWindow, cutoff_date
 
 
-def order_totals(
-    records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow
-) -> DataFrame:
+def order_totals(records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow) -> DataFrame:
     """The size, revenue, cost and margin of every reported order."""
     orders = reported_orders(
         records,

@@ -66,9 +66,7 @@ def category_margin(records: DataFrame, items: DataFrame, window: ReportWindow)
     return summary.withColumn("margin_pct", percent("margin", "revenue"))
 
 
-def approx_frequent_skus(
-    items: DataFrame, min_share: float = 0.005, tolerance: float = 0.001
-) -> DataFrame:
+def approx_frequent_skus(items: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """Every product on at least `min_share` of all lines, found in one pass with bounded memory.
 
     Counts are off by at most `tolerance` of all lines, and no product that falls short of

@@ -36,22 +36,31 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return labelled_union({name: _profile(table) for name, table in tables.items()}, "table_name")
 
 
-def _profile(table: DataFrame) -> DataFrame:
-    # One scan and one shuffle: each cell becomes a row, with its value in the slot for its type.
-    slots = {kind: f"value_{i}" for i, kind in enumerate(dict.fromkeys(dict(table.dtypes).values()))}
+def _value_counts(table: DataFrame) -> DataFrame:
+    """A row per column and distinct value, in one scan and one shuffle.
+
+    Each cell becomes a row that has its value in the slot for its type, so nothing is cast to text.
+    """
+    types = dict.fromkeys(column_type for _, column_type in table.dtypes)
+    slots = {slot_type: f"value_{number}" for number, slot_type in enumerate(types)}
     cells = []
-    for position, (name, own_kind) in enumerate(table.dtypes):
-        values = [f"`{name}`" if kind == own_kind else f"CAST(NULL AS {kind})" for kind in slots]
-        fields = [f"{value} AS {slot}" for value, slot in zip(values, slots.values(), strict=True)]
-        cells.append(f"struct({position} AS position, `{name}` IS NULL AS is_null, {', '.join(fields)})")
-    value_counts = (
+    for position, (name, column_type) in enumerate(table.dtypes):
+        values = ", ".join(
+            f"CAST({f'`{name}`' if slot_type == column_type else 'NULL'} AS {slot_type}) AS {slot}"
+            for slot_type, slot in slots.items()
+        )
+        cells.append(f"struct({position} AS position, `{name}` IS NULL AS is_null, {values})")
+    return (
         table.selectExpr(f"inline(array({', '.join(cells)}))")
         .groupBy("position", "is_null", *slots.values())
         .count()
         .select(F.get(F.lit(table.columns), "position").alias("column_name"), "is_null", "count")
     )
+
+
+def _profile(table: DataFrame) -> DataFrame:
     return (
-        with_blank_rows(value_counts, "column_name", table.columns)
+        with_blank_rows(_value_counts(table), "column_name", table.columns)
         .groupBy("column_name")
         .agg(
             F.expr("coalesce(sum(count), 0) AS row_count"),

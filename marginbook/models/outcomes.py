@@ -63,16 +63,12 @@ def _split(orders: DataFrame, outcome: str, day: date) -> tuple[DataFrame, DataF
     return examples.where(is_past), examples.where(~is_past)
 
 
-def _fit(
-    cells: DataFrame, regression: Callable[..., Estimator], shrinkage: float
-) -> PipelineModel | None:
+def _fit(cells: DataFrame, regression: Callable[..., Estimator], shrinkage: float) -> PipelineModel | None:
     """Fit on one row per combination of features, weighted by `count`; None if there are none."""
     cells = stage(cells, "training-cells")
     examples = cells.agg(F.sum("count")).first()[0]
     if not examples:
         return None
     encoder = RFormula(formula=f"label ~ {' + '.join(_FEATURES)}", handleInvalid="keep")
-    estimator = regression(
-        weightCol="count", regParam=shrinkage / examples, standardization=False, tol=1e-4
-    )
+    estimator = regression(weightCol="count", regParam=shrinkage / examples, standardization=False, tol=1e-4)
     return Pipeline(stages=[encoder, estimator]).fit(cells)

@@ -33,12 +33,12 @@ def frequent_pairs(baskets: DataFrame, min_orders: int, tile_size: int = TILE_SI
     """
     sizes = baskets.groupBy("order_id").agg(F.expr("count(*) AS size"))
     large_sizes = stage(sizes.where(f"size > {tile_size}"), "large-baskets")
-    ordinary = _distinct_baskets(lookup(baskets, large_sizes, "order_id", "left_anti"))
+    ordinary = _distinct_baskets(lookup(baskets, large_sizes, "order_id", "left_anti", few_match=True))
     pairs = ordinary.selectExpr("*", "posexplode(skus) AS (position, sku_a)").selectExpr(
         "sku_a", "explode(slice(skus, position + 2, size(skus))) AS sku_b", "copies AS pair_orders"
     )
     if not large_sizes.isEmpty():
-        large = lookup(baskets, large_sizes, "order_id")
+        large = lookup(baskets, large_sizes, "order_id", few_match=True)
         pairs = _with_large_baskets(pairs, stage(large, "large-baskets"), min_orders, tile_size)
     return _summed(pairs).where(f"pair_orders >= {min_orders}")
 
@@ -93,9 +93,7 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.expr("sum(pair_orders) AS pair_orders"))
 
 
-def _with_large_baskets(
-    pairs: DataFrame, large: DataFrame, min_orders: int, tile_size: int
-) -> DataFrame:
+def _with_large_baskets(pairs: DataFrame, large: DataFrame, min_orders: int, tile_size: int) -> DataFrame:
     """Add what the large baskets contribute to `pairs`, without listing all their pairs.
 
     Each product is held back from the `min_orders` - 1 largest baskets that it is in. A frequent

@@ -108,9 +108,7 @@ def status_periods(versions: DataFrame) -> DataFrame:
     """
     counted = keep_best(versions, ["id", "updated_at"], [F.desc_nulls_last("change_id")])
     moment = "struct(updated_at, status)"
-    in_sequence = running(
-        reusable(counted, "versions"), "id", ["updated_at"], previous=before("max", moment)
-    )
+    in_sequence = running(reusable(counted, "versions"), "id", ["updated_at"], previous=before("max", moment))
     starts = in_sequence.where("NOT status <=> previous.status").select("id", "updated_at", "status")
     periods = running(
         reusable(starts, "period-starts"), "id", [F.desc("updated_at")], next=before("min", moment)

@@ -69,9 +69,7 @@ def repeated_keys(df: DataFrame, keys: Keys) -> DataFrame:
     return lookup(df, repeated, keys).select(*df.columns, "key_records")
 
 
-def winners_by_period(
-    records: DataFrame, periods: Sequence[tuple[date, date | None]]
-) -> DataFrame:
+def winners_by_period(records: DataFrame, periods: Sequence[tuple[date, date | None]]) -> DataFrame:
     """The winners of many overlapping periods at once, without copying records per period.
 
     A period is its first day and its last, or None if it has no end. Each record that wins

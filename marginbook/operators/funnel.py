@@ -14,9 +14,7 @@ def status_counts(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return orders.groupBy(*by, "status").agg(F.expr("count(*) AS order_count"))
 
 
-def align_stages(
-    counts: DataFrame, stages: Sequence[str] = STAGES, by: Sequence[str] = ()
-) -> DataFrame:
+def align_stages(counts: DataFrame, stages: Sequence[str] = STAGES, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and stage, numbered in `stage_pos`.
 
     Stages without orders get 0, and statuses that are no stage are left out.

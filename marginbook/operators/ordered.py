@@ -51,12 +51,12 @@ def running(df: DataFrame, keys: Keys, order: Order, **folds: Fold) -> DataFrame
     """
     keys = key_list(keys)
     if not keys:
-        fold = _in_one_task if is_small(df) else _in_ranges
+        fold = _in_window if is_small(df) else _in_ranges
         return fold(df, keys, order, folds)
     pieces = key_pieces(df, keys)
     if pieces is None:
-        return _in_one_task(df, keys, order, folds)
-    cold = _in_one_task(df.where(pieces == 1), keys, order, folds)
+        return _in_window(df, keys, order, folds)
+    cold = _in_window(df.where(pieces == 1), keys, order, folds)
     return cold.unionByName(_in_ranges(df.where(pieces > 1), keys, order, folds))
 
 
@@ -84,7 +84,7 @@ def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
         .withColumn("_slice", F.shiftright("_place", _ROW_BITS)),
         "sorted-rows",
     )
-    offsets = _in_one_task(
+    offsets = _in_window(
         placed.groupBy("_slice").count(), [], ["_slice"], {"_offset": before("sum", "count")}
     )
     position = f"coalesce(_offset, 0) + _place - shiftleft(_slice, {_ROW_BITS}) + 1 AS {name}"
@@ -93,9 +93,7 @@ def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     return with_offsets.select(F.expr(position), *df.columns)
 
 
-def _in_one_task(
-    df: DataFrame, keys: list[str], order: Order, folds: Mapping[str, Fold]
-) -> DataFrame:
+def _in_window(df: DataFrame, keys: list[str], order: Order, folds: Mapping[str, Fold]) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     columns = {}
     for name, fold in folds.items():
@@ -110,7 +108,7 @@ def _in_ranges(df: DataFrame, keys: list[str], order: Order, folds: Mapping[str,
     tasks = shuffle_partitions(df.sparkSession)
     ranges = df.repartitionByRange(tasks, *keys, *order)
     sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-    carried = _in_one_task(_slice_totals(sliced, keys, folds), keys, ["_slice"], _carry_folds(folds))
+    carried = _in_window(_slice_totals(sliced, keys, folds), keys, ["_slice"], _carry_folds(folds))
     # What is broadcast has at most one row per range, plus one per hot key.
     return _with_carry(sliced.repartitionById(tasks, "_slice"), F.broadcast(carried), keys, order, folds)
 
@@ -127,7 +125,7 @@ def _carry_folds(folds: Mapping[str, Fold]) -> dict[str, Fold]:
 def _with_carry(
     sliced: DataFrame, carried: DataFrame, keys: list[str], order: Order, folds: Mapping[str, Fold]
 ) -> DataFrame:
-    local = _in_one_task(sliced, [*keys, "_slice"], order, folds)
+    local = _in_window(sliced, [*keys, "_slice"], order, folds)
     same_slice = ["local._slice = carried._slice", *[f"local.{key} <=> carried.{key}" for key in keys]]
     columns = {name: f"local.{name}" for name in local.columns if name != "_slice"}
     for name, fold in folds.items():

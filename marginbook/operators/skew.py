@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.bloom import is_worth_filtering, split_by_membership
-from marginbook.runtime.scratch import is_small
-from marginbook.runtime.session import HOT_KEY_ROWS, setting, shuffle_partitions
+from marginbook.runtime.scratch import input_bytes, is_small
+from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, setting, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -28,6 +28,11 @@ _MOST_HOT_KEYS = 4096
 _LEAST_PIECES = 256
 _MOST_PIECES_PER_TASK = 4
 
+# A table may be ten times the small size and still be broadcast, if it spares the shuffle of at
+# least a thousand times as much. A row per file or split of a huge delivery is such a table.
+_BROADCAST_STRETCH = 10
+_STRETCH_RATIO = 1000
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -79,7 +84,7 @@ def lookup(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
     keys = key_list(on)
-    if is_small(table):
+    if _fits_broadcast(rows, table):
         return rows.join(F.broadcast(table), keys, how)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, or they would hash differently")
@@ -106,6 +111,11 @@ def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, wanted, keys, "left_semi", few_match=True).select(*rows.columns)
 
 
+def _fits_broadcast(rows: DataFrame, table: DataFrame) -> bool:
+    size, small = input_bytes(table), setting(table.sparkSession, SMALL_INPUT_BYTES)
+    return size <= small or size <= min(_BROADCAST_STRETCH * small, input_bytes(rows) // _STRETCH_RATIO)
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """Differs even between identical rows and, unlike a random number, is the same on a retry."""
     with suppress(AnalysisException):

@@ -29,9 +29,7 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
-def item_totals(
-    items: DataFrame, *aggregates: Column, by: Sequence[str] = ("order_id",)
-) -> DataFrame:
+def item_totals(items: DataFrame, *aggregates: Column, by: Sequence[str] = ("order_id",)) -> DataFrame:
     """Per order: `items_count`, `revenue`, `cost`, `margin` and any further `aggregates`."""
     totals = items.groupBy(*by).agg(
         F.expr("count(*) AS items_count"), total("revenue"), total("cost"), *aggregates
@@ -44,9 +42,7 @@ def record_totals(items: DataFrame) -> DataFrame:
     return item_totals(items).selectExpr("order_id AS id", "items_count", "revenue", "cost")
 
 
-def with_totals(
-    records: DataFrame, items: DataFrame, *aggregates: Column, how: str = "inner"
-) -> DataFrame:
+def with_totals(records: DataFrame, items: DataFrame, *aggregates: Column, how: str = "inner") -> DataFrame:
     """Each record, its `id` renamed to `order_id`, beside the `item_totals` of its lines."""
     orders = records.withColumnRenamed("id", "order_id")
     return orders.join(item_totals(items, *aggregates), "order_id", how)

@@ -50,9 +50,7 @@ def exported_csv_records(snapshot: Snapshot) -> DataFrame:
     return records.selectExpr("bigint(substring_index(record_text, ',', 1)) AS id", "record_text")
 
 
-def export_orphans(
-    store: TableStore, records: DataFrame, items: DataFrame, sellers: DataFrame
-) -> DataFrame:
+def export_orphans(store: TableStore, records: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Publish the rows that break each of the `RELATIONS`, and count them per missing id.
 
     Orphans are only reported. They stay in their tables and do not fail the run.

@@ -26,9 +26,7 @@ def order_lines_export(
 ORDER_LINES_EXPORT_SQL = f"WITH {sql.NAMED_LINES} SELECT {sql.LINE_COLUMNS} FROM named_lines"
 
 
-def sql_script_export(
-    spark: SparkSession, data_dir: str, window: ReportWindow = LAST_30_DAYS
-) -> DataFrame:
+def sql_script_export(spark: SparkSession, data_dir: str, window: ReportWindow = LAST_30_DAYS) -> DataFrame:
     """The same export, computed by a SQL file that receives the window as parameters."""
     data = Dataset(spark, data_dir)
     return run_script(ORDER_LINES_SCRIPT, data.records, data.items, data.sellers, window)

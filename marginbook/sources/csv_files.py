@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marginbook.functions.csv_fields import ends_inside_quotes, ends_open_field, has_unpaired_quote
 from marginbook.operators.ordered import before, running
+from marginbook.operators.skew import lookup
 from marginbook.runtime.filesystem import FileSystem
 from marginbook.runtime.scratch import stage
 
@@ -77,16 +78,16 @@ def from_lines(lines: DataFrame, folder: str) -> CsvFiles:
     spanned = stage(_spanned_lines(quote_edges.drop("record_text")), "spanned-lines")
     in_order = "sort_array(collect_list(struct(record_no, record_text))).record_text"
     joined = (
-        plain.join(spanned, place)
+        lookup(plain, spanned, place, few_match=True)
         .groupBy("file_name", "first_line")
         .agg(F.expr(rf"array_join({in_order}, '\n')"))
     )
-    return CsvFiles(headers, plain.join(spanned, place, "left_anti").union(joined))
+    return CsvFiles(headers, lookup(plain, spanned, place, "left_anti", few_match=True).union(joined))
 
 
 def _number_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Line numbers per file: a line's place in its split plus the sizes of the splits before."""
-    # Only lines with an unpaired quote can start or end a multi-line record; others get null.
+    # Only an edge, a line with an unpaired quote, can start or end a multi-line record.
     is_edge = has_unpaired_quote("record_text")
     marks = {
         "place": F.monotonically_increasing_id(),
@@ -106,7 +107,7 @@ def _number_lines(lines: DataFrame, folder: str) -> DataFrame:
             _relative_name(lines.sparkSession, folder).alias("file_name"),
         )
     )
-    return staged.join(stage(splits, "csv-splits"), ["file_path", "split_start"]).selectExpr(
+    return lookup(staged, stage(splits, "csv-splits"), ["file_path", "split_start"]).selectExpr(
         "file_name", "last_line - (last_place - place) AS record_no", "record_text", "can_open", "can_close"
     )
 

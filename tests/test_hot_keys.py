@@ -13,6 +13,7 @@ from marginbook.operators.bloom import is_worth_filtering, split_by_membership
 from marginbook.operators.ordered import before, number_rows, overall, running, running_by_id, sort_rows
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import key_pieces, lookup
+from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured
 from tests.builders import columns_frame, rows, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -53,6 +54,13 @@ def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     assert 50_000 <= candidates.count() < 50_500
 
 
+@pytest.mark.parametrize(("table_rows", "is_broadcast"), [(100, True), (1000, True), (2000, False)])
+def test_lookup_broadcasts_only_up_to_a_checked_size(spark, capsys, table_rows, is_broadcast):
+    with configured(spark, {SMALL_INPUT_BYTES: 1000, HOT_KEY_ROWS: 10**6}):
+        lookup(spark.range(10**7), spark.range(table_rows), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(skewed):
     with pytest.raises(TypeError, match="same types"):
         lookup(skewed, skewed.selectExpr("int(id) AS id"), "id")
