@@ -15,7 +15,7 @@ from marginbook.sources.csv_files import read_csv_files
 from marginbook.sources.store import Snapshot, TableStore
 from marginbook.window import ReportWindow
 
-# Each declared reference between tables, and the column that holds it.
+# Each foreign key, and the column that holds it.
 RELATIONS = {"order_seller": "seller_id", "item_order": "order_id"}
 
 

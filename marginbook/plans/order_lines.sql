@@ -1,5 +1,46 @@
 -- The lines of each recent order's best record, with seller name and margin.
 -- Parameters: as_of, a date, and days, how far back from it the window reaches.
+WITH recent AS (
+    SELECT * FROM orders WHERE date >= CAST(date_sub(:as_of, :days) AS timestamp_ntz)
+),
+
+-- An aggregate thins out a hot key before the shuffle. In a struct, null is the least value.
+winners AS (
+    SELECT max_by(struct(id, external_id, date, channel, seller_id, status),
+                  struct(delivered_at, updated_at, ~id)) AS winner
+    FROM recent
+    GROUP BY external_id
+),
+
+-- Lines below the lowest recent id can join to nothing, so they need not be shuffled.
+items AS (
+    SELECT * FROM order_items WHERE order_id >= (SELECT min(id) FROM recent)
+),
+
+-- An order too large for one task is joined in 256 pieces. Each of these orders holds more than a
+-- thousandth of all lines, so the list is short.
+large_orders AS (
+    SELECT collect_list(order_id) AS ids
+    FROM (
+        SELECT order_id
+        FROM items
+        GROUP BY order_id
+        HAVING count(*) > (SELECT count(*) / 1000 FROM order_items)
+    )
+),
+
+item_pieces AS (
+    SELECT *,
+           if(array_contains((SELECT ids FROM large_orders), order_id),
+              hash(sku, qty, revenue, cost, spark_partition_id()) & 255, 0) AS piece
+    FROM items
+),
+
+winner_pieces AS (
+    SELECT winner.*, explode(sequence(0, if(is_large, 255, 0))) AS piece
+    FROM (SELECT winner, array_contains((SELECT ids FROM large_orders), winner.id) AS is_large FROM winners)
+)
+
 SELECT item.order_id,
        winner.date,
        winner.channel,
@@ -11,17 +52,6 @@ SELECT item.order_id,
        item.cost,
        item.revenue - item.cost AS margin,
        winner.status
-FROM (
-    SELECT external_id, record.*
-    FROM (
-        -- An aggregate thins out a hot key before the shuffle. In a struct, null is the least.
-        SELECT external_id,
-               max_by(struct(id, date, channel, seller_id, status),
-                      struct(delivered_at, updated_at, ~id)) AS record
-        FROM orders
-        WHERE date >= CAST(date_sub(:as_of, :days) AS timestamp_ntz)
-        GROUP BY external_id
-    )
-) AS winner
-JOIN order_items AS item ON item.order_id = winner.id
+FROM winner_pieces AS winner
 LEFT JOIN sellers AS seller ON seller.id = winner.seller_id
+JOIN item_pieces AS item ON item.order_id = winner.id AND item.piece = winner.piece

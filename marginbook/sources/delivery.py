@@ -30,7 +30,7 @@ class _Source:
 class Delivery:
     """Parses and validates each source once. Every data record is then either sound or rejected.
 
-    References between the tables are not enforced: orders of unknown sellers and lines of
+    Foreign keys between the tables are not enforced: orders of unknown sellers and lines of
     unknown orders are sound.
     """
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -10,11 +11,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginbook.operators.bloom import is_worth_filtering, split_by_membership
+from marginbook.operators.lines import order_lines
 from marginbook.operators.ordered import before, number_rows, overall, running, running_by_id, sort_rows
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import key_pieces, lookup
+from marginbook.plans.sql_script import ORDER_LINES_SCRIPT, run_script
 from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured
-from tests.builders import columns_frame, rows, sorted_rows
+from marginbook.schemas import ORDER_ITEMS
+from tests.builders import columns_frame, frame, item, rows, sorted_rows
+from tests.worked_example import WINDOW
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -72,6 +77,14 @@ def test_lookup_spreads_even_identical_rows(spark):
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("export", [order_lines, partial(run_script, ORDER_LINES_SCRIPT)], ids=["api", "sql"])
+def test_the_export_spreads_one_huge_order(spark, example, export):
+    items = frame(spark, ORDER_ITEMS, [item(1, f"SKU-{n}") for n in range(1000)])
+    lines = export(example.records, items, example.sellers, WINDOW)
+    assert lines.count() == 1000
+    assert largest_task_share(lines) < 0.5
+
+
 def test_sorting_spreads_even_identical_rows(spark):
     copies = spark.range(1600, numPartitions=16).selectExpr("if(id < 0, '', 'hot') AS key")
     assert largest_task_share(sort_rows(copies, ["key"])) < 0.5

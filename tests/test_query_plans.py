@@ -3,7 +3,6 @@
 import pytest
 
 from marginbook.queries import deduplication, margins, report, steps
-from marginbook.runtime.session import configured
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -49,16 +48,3 @@ def test_many_windows_take_one_scan_of_each_table(plan_of):
 def test_nothing_large_is_broadcast_and_nothing_runs_in_python(plan_of, query):
     plan = plan_of(query)
     assert [word for word in ("Broadcast", "Cartesian", "Python") if word in plan] == []
-
-
-def test_adaptive_execution_can_split_a_hot_order_in_the_sql_script(spark, awkward_dir, capsys):
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
-    }
-    with configured(spark, scaled_down):
-        export = report.sql_script_export(spark, awkward_dir)
-        export.collect()
-    export.explain()
-    assert "(skew=true) [id" in capsys.readouterr().out

@@ -95,7 +95,7 @@ def test_duplicate_check_fires_when_deduplication_is_skipped(example):
     assert rows(counted)[-1] == (4, "duplicate_external_id", 9, False)
 
 
-def test_a_null_reference_is_no_orphan(example):
+def test_a_null_foreign_key_is_no_orphan(example):
     assert rows(orphan_rows(example.records, example.sellers, "seller_id"), "id") == [(8,)]
     assert rows(orphan_rows(example.items, example.records, "order_id"), "order_id") == [(77,)]
 
