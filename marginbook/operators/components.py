@@ -1,19 +1,15 @@
 """Connected components of a graph that is given as a table of links.
 
-While the graph is large it is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020):
+The graph is shrunk to nothing by randomised contraction (Bögeholz, Brand and Todor, 2020):
 every node merges into the neighbour that a fresh hash ranks first. That removes a constant share
 of the nodes per step on average, so even one long chain takes a logarithmic number of steps.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.skew import lookup
-from marginbook.runtime.scratch import is_small, stage
+from marginbook.runtime.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _staged_edges(links.toDF("a", "b"))
     merges = []
-    while not is_small(edges) and not edges.isEmpty():
+    while not edges.isEmpty():
         merges.append(stage(_merge_targets(edges, step=len(merges)), "merge-targets"))
         edges = _staged_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-    labels = stage(_label_remainder(edges), "components")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = stage(_relabel(merge, "component", labels), "components")
     return labels
@@ -51,24 +47,3 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     relabelled = lookup(df, labels.select("node", "component").toDF(column, "_label"), column, "left")
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a graph of checked small size in one task, which spares many nearly empty steps."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        encoded = ends.dictionary_encode()
-        a, b = encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(encoded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        nodes = encoded.dictionary
-        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -60,6 +60,11 @@ def running(df: DataFrame, keys: Keys, order: Order, **folds: Fold) -> DataFrame
     return cold.unionByName(_in_ranges(df.where(pieces > 1), keys, order, folds))
 
 
+def running_in_ranges(df: DataFrame, order: Order, **folds: Fold) -> DataFrame:
+    """`running` over all rows by a range sort, whatever the size of `df` is or is taken to be."""
+    return _in_ranges(df, [], order, folds)
+
+
 def running_by_id(df: DataFrame, id_column: str, slice_bits: int = 18, **folds: Fold) -> DataFrame:
     """`running` over all rows in the order of a unique integer, without having to sort them.
 

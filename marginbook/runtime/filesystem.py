@@ -1,5 +1,6 @@
 """Single files and folders on whatever file system Spark is configured to reach."""
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -7,6 +8,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """`path` for a Spark reader or a pattern, both of which would otherwise expand its wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 

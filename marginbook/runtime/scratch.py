@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.runtime.filesystem import FileSystem
+from marginbook.runtime.filesystem import FileSystem, literal
 from marginbook.runtime.session import SMALL_INPUT_BYTES, setting
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -48,7 +48,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(literal(path))
 
 
 def input_bytes(df: DataFrame) -> int:
