@@ -5,6 +5,7 @@ subsequence may skip up to two characters and is worth less for each, so an inse
 costs little. The kernel of two sentences is the sum over all pairs of their words.
 """
 
+import zlib
 from itertools import combinations
 from typing import NamedTuple
 
@@ -67,6 +68,13 @@ def split_sentences(texts: pa.Array) -> Sentences:
     )
 
 
+def disguised(words: pa.BinaryArray) -> pa.BinaryArray:
+    """Each word with a character inserted somewhere that no word has."""
+    stray = "*".encode("utf-32-le")
+    cuts = [(word, 4 + 4 * (zlib.crc32(word) % max(len(word) // 4 - 1, 1))) for word in words.to_pylist()]
+    return pa.array([word[:cut] + stray + word[cut:] for word, cut in cuts], pa.binary())
+
+
 class Landmarks:
     """Some words, indexed by their subsequences so that any word can be compared with all of them."""
 
@@ -121,7 +129,7 @@ def _subsequences(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.nda
     occurrences = np.sort(np.concatenate(found))
     firsts = run_starts(occurrences >> _GAP_BITS)
     decay = GAP_DECAY ** np.arange(1 << _GAP_BITS)
-    running = np.append(0, np.cumsum(decay.take((occurrences % (1 << _GAP_BITS)).view(np.int64))))
-    weights = np.diff(running[firsts], append=running[-1])
+    subsequence = owners(np.diff(firsts, append=len(occurrences)))
+    weights = np.bincount(subsequence, decay.take((occurrences & (len(decay) - 1)).view(np.int64)))
     owner = (occurrences[firsts] >> (_HASH_BITS + _GAP_BITS)).view(np.int64)
     return owner, occurrences[firsts] & hash_mask, weights / np.sqrt(np.bincount(owner, weights**2))[owner]

@@ -2,9 +2,10 @@
 
 The kernel (see `string_kernel`) is approximated on Nyström landmarks: the words that best tell toxic texts
 from clean ones, and the clean words that most resemble them. Labelled texts may be single sentences or
-whole documents. All sentences of a clean text are clean, and of a toxic text the one that looks worst is
-taken as toxic, which is repeated as the machine improves (Andrews et al., 2002). A logistic regression then
-turns the margins of all of a text's sentences into its score.
+whole documents. All sentences of a clean text are clean, and of a toxic text those that look worst are
+taken as toxic, which is repeated as the machine improves (Andrews et al., 2002). Each sentence is also shown
+with a stray character in every word. A logistic regression then turns the margins of all of a text's
+sentences into its score.
 
 A null text or one without letters scores 0. Long texts are read whole. Rows without a label teach nothing;
 copies of a labelled text teach once but are each scored, and ids play no part. Ties between sentences go to
@@ -25,13 +26,17 @@ from marginbook.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from marginbook.llm.ragged import owners, positions
 from marginbook.llm.sampling import sample_per_class
 from marginbook.llm.staging import materialise
-from marginbook.llm.string_kernel import Landmarks, Sentences, split_sentences
+from marginbook.llm.string_kernel import Landmarks, Sentences, disguised, split_sentences
 from marginbook.runtime.scratch import scratch_scope
 
 _SVM_PENALTY = 1e-4
 _POOLING_PENALTY = 1e-3
-_RELABELLINGS = 3
+_RELABELLINGS = 2
 _CLEAN_SENTENCES_PER_TEXT = 2
+# A toxic text offers one sentence in this many, and no more than a few.
+_TOXIC_SENTENCE_SPACING, _MOST_TOXIC_SENTENCES = 10, 8
+# An offered sentence is believed if it looks worse than this share of the clean ones.
+_CREDIBLE_QUANTILE = 0.9
 _CANDIDATES_PER_LANDMARK = 16
 _REMEMBERED_WORDS = 200_000
 
@@ -73,7 +78,7 @@ class ToxicityModel:
         return np.nan_to_num(sigmoid(_pooled_margins(texts, self.machine) @ weights + bias))
 
 
-def fit_toxicity(labelled: DataFrame, landmarks: int = 256, texts_per_class: int = 4000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, landmarks: int = 256, texts_per_class: int = 2000) -> ToxicityModel:
     """Learn from `text` and `label` (1 toxic, 0 clean), using at most `texts_per_class` of each."""
     usable = labelled.where(F.col("label").isin(0, 1) & F.col("text").rlike(r"\p{L}"))
     with scratch_scope():
@@ -81,11 +86,8 @@ def fit_toxicity(labelled: DataFrame, landmarks: int = 256, texts_per_class: int
         if sample.select("label").distinct().count() < 2:
             return ToxicityModel()
         machine = _first_guess(sample, landmarks)
-        whitening = machine.landmarks.whitening()
         for _ in range(_RELABELLINGS):
-            kernel_rows, toxic = _fetch(_labelled_sentences(sample, machine))
-            weights, bias = fit_svm(kernel_rows @ whitening, toxic, _SVM_PENALTY)
-            machine = SentenceMachine(machine.landmarks, whitening @ weights, bias)
+            machine = _refitted(machine, sample)
         return ToxicityModel(machine, fit_logistic(*_fetch(_labelled_margins(sample, machine)), _POOLING_PENALTY))
 
 
@@ -149,22 +151,36 @@ def _cover(candidates: pa.Table, count: int) -> list[int]:
     return chosen
 
 
+def _refitted(machine: SentenceMachine, sample: DataFrame) -> SentenceMachine:
+    examples, toxic = _fetch(_labelled_sentences(sample, machine))
+    width = len(machine.weights)
+    margins = examples[:, :width] @ machine.weights
+    credible = ~toxic | (margins >= min(np.quantile(margins[~toxic], _CREDIBLE_QUANTILE), margins[toxic].max()))
+    whitening = machine.landmarks.whitening()
+    features = examples[credible].reshape(-1, width) @ whitening.astype(np.float32)
+    weights, bias = fit_svm(features, np.repeat(toxic[credible], 2), _SVM_PENALTY)
+    return SentenceMachine(machine.landmarks, whitening @ weights, bias)
+
+
 def _labelled_sentences(sample: DataFrame, machine: SentenceMachine) -> DataFrame:
-    """The kernel rows of the sentences that look worst in each text, under the text's label."""
+    """The sentences that look worst in each text, under its label: their kernel rows, plain and disguised."""
 
     def choose(chunk: pa.RecordBatch) -> dict:
         split = split_sentences(chunk["text"])
-        quota = np.where(chunk["label"].to_numpy() == 1, 1, _CLEAN_SENTENCES_PER_TEXT)
+        counts = np.bincount(split.text, minlength=len(chunk))
+        offered = np.minimum(1 + counts // _TOXIC_SENTENCE_SPACING, _MOST_TOXIC_SENTENCES)
+        quota = np.where(chunk["label"].to_numpy() == 1, offered, _CLEAN_SENTENCES_PER_TEXT)
         worst_first = np.lexsort((-machine.margins(split), split.text))
-        chosen = worst_first[positions(np.bincount(split.text)) < quota[split.text]]
-        rows = np.zeros((len(chosen), len(machine.weights)), np.float32)
-        row_of = np.full(len(split.text), -1)
-        row_of[chosen] = np.arange(len(chosen))
-        words = np.flatnonzero(row_of[split.sentence] >= 0)
-        for block in np.array_split(words, 1 + len(words) // 4096):
-            kernel = machine.landmarks.kernel(split.vocabulary.take(split.word[block])).astype(np.float32)
-            rows += (np.arange(len(chosen))[:, None] == row_of[split.sentence[block]]) @ kernel
-        return {"features": list(rows), **{name: chunk[name].take(split.text[chosen]) for name in ("label", "draw")}}
+        chosen = np.sort(worst_first[positions(counts) < quota[split.text]])
+        rows = np.zeros((len(chosen), 2 * len(machine.weights)), np.float32)
+        members = np.flatnonzero(np.isin(split.sentence, chosen))
+        for block in np.array_split(members, 1 + len(members) // 4096):
+            words = split.vocabulary.take(split.word[block])
+            kernel = np.hstack([machine.landmarks.kernel(words), machine.landmarks.kernel(disguised(words))])
+            sentences, firsts = np.unique(split.sentence[block], return_index=True)
+            rows[np.searchsorted(chosen, sentences)] += np.add.reduceat(kernel, firsts)
+        texts = split.text[chosen]
+        return {"label": chunk["label"].take(texts), "draw": chunk["draw"].take(texts), "features": list(rows)}
 
     return map_chunks(sample, choose, "label long, draw long, features array<float>")
 
