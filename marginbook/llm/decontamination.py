@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import doc_key, keyed_rows
-from marginbook.llm.staging import materialise
-from marginbook.operators.skew import lookup
+from marginbook.llm.staging import lookup, materialise
 
 
 @dataclass(frozen=True)

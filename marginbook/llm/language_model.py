@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from marginbook.llm.batches import CHUNK_BYTES, list_column, map_chunks, sum_over_chunks
 from marginbook.llm.hidden_markov import HiddenMarkov
 from marginbook.llm.ragged import positions, starts
-from marginbook.llm.staging import materialise
+from marginbook.llm.staging import lookup, materialise
 from marginbook.llm.words import lower_word_hashes
-from marginbook.operators.skew import lookup
 from marginbook.runtime.scratch import scratch_scope
 
 _END_TOKEN = 0

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import WORD, doc_key
-from marginbook.llm.staging import materialise
-from marginbook.operators.skew import lookup
+from marginbook.llm.staging import lookup, materialise
 
 WILDCARD = "<*>"
 _VARIABLE_MARK = "[0-9@]|://"
@@ -114,7 +113,7 @@ def _generalised(shapes: DataFrame, similarity: float) -> DataFrame:
     """The `template` of each shape: its tokens, but for those with at most half of the typical support."""
     tokens = shapes.select("leaf", "shape", "weight", F.posexplode("tokens").alias("position", "token"))
     tokens = tokens.withColumn("node", F.xxhash64("leaf", "position", "token")).drop("token")
-    support = tokens.groupBy("node").agg(F.sum("weight").alias("support"))
+    support = materialise(tokens.groupBy("node").agg(F.sum("weight").alias("support")), "token-support")
     supports = (
         lookup(tokens, support, "node")
         .groupBy("leaf", "shape")

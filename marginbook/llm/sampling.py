@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.llm.staging import materialise
-from marginbook.operators.skew import lookup
+from marginbook.llm.staging import lookup, materialise
 
 # Spark thins out a ranking before its shuffle only for small limits, so a large one is spread over lots.
 _LOT_TEXTS = 250

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import WORD, doc_key, keyed_rows
-from marginbook.llm.staging import materialise
+from marginbook.llm.staging import lookup, materialise
 from marginbook.operators.ordered import before, overall, running, running_in_ranges
-from marginbook.operators.skew import lookup
 
 
 class SourceMix(NamedTuple):

@@ -1,17 +1,20 @@
-"""Intermediate tables that are about as large as the corpus, and so must be sparing with disk."""
+"""Storing and joining intermediate tables, which can be about as large as the corpus itself."""
 
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.operators import skew
 from marginbook.runtime.scratch import stage
-from marginbook.runtime.session import configured
+from marginbook.runtime.session import SMALL_INPUT_BYTES, configured, setting
 
 _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Otherwise shuffle files stay until the session's JVM happens to collect its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# Tables of ids and hashes take fifteen times their size on disk once they are broadcast.
+_BROADCAST_BYTES = 1 << 20
 
 
 def frugal_writes(spark: SparkSession) -> AbstractContextManager[None]:
@@ -23,3 +26,10 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` into the shared scratch folder, where it survives the loss of any executor."""
     with frugal_writes(df.sparkSession):
         return stage(df, label)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: skew.Keys, how: str = "inner") -> DataFrame:
+    """Join with hot keys salted, or by broadcast if `table` is checked to be very small."""
+    spark = rows.sparkSession
+    with configured(spark, {SMALL_INPUT_BYTES: min(setting(spark, SMALL_INPUT_BYTES), _BROADCAST_BYTES)}):
+        return skew.lookup(rows, table, on, how)
