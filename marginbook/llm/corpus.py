@@ -52,6 +52,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.struct("*").alias("row"))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join to a table with a row per `doc_key`. It grows with the corpus, so it is never broadcast."""
+    return docs.join(findings.hint("shuffle_hash"), "doc_key", how)
+
+
 def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """`doc_id`, `text` and the document's `label`: null if it has none, the highest if it has several."""
     known = labels.groupBy("doc_id").agg(F.max(label).alias("label"))

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import WORD, doc_key
+from marginbook.llm.corpus import WORD, doc_key, with_findings
 from marginbook.llm.staging import lookup, materialise
 
 WILDCARD = "<*>"
@@ -70,7 +70,7 @@ def recurring_lines(
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text` without `lines`, `n_lines` before and `n_dropped`."""
     doomed = materialise(lines.groupBy("doc_key").agg(F.collect_set("line_no").alias("dropped")), "doomed-lines")
-    marked = lookup(docs.select(doc_key(), "text"), doomed, "doc_key", "left").select(
+    marked = with_findings(docs.select(doc_key(), "text"), doomed, "left").select(
         "doc_key.doc_id", _lines().alias("lines"), F.expr("coalesce(dropped, array()) AS dropped")
     )
     kept = F.expr("transform(array_except(sequence(0, array_size(lines) - 1), dropped), n -> lines[n])")
@@ -103,7 +103,7 @@ def _shapes(texts: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = shapes.groupBy("example.doc_key").agg(
         F.collect_list(F.struct("leaf", "shape", "weight", "example.line_no")).alias("wanted")
     )
-    sources = lookup(texts, materialise(wanted, "example-lines"), "doc_key")
+    sources = with_findings(texts, materialise(wanted, "example-lines"))
     examples = sources.select(_lines().alias("lines"), "wanted").select("lines", F.inline("wanted"))
     examples = examples.select("leaf", "shape", "weight", F.expr("lines[line_no] AS line")).distinct()
     return materialise(_with_tokens(examples).drop("line"), "line-shapes")

@@ -34,7 +34,8 @@ def test_every_overlap_is_found_wherever_its_substitutions_fall(spark):
         texts.append(" ".join([*words(rng, rng.randint(0, 3)), *passage, *words(rng, rng.randint(0, 3))]))
     benchmark = [", ".join(item).upper() for item in items]
 
-    found = benchmark_overlaps(documents(spark, enumerate(texts)), columns_frame(spark, item_id=range(4), text=benchmark))
+    docs = documents(spark, enumerate(texts))
+    found = benchmark_overlaps(docs, columns_frame(spark, item_id=range(4), text=benchmark))
     assert sorted_rows(found, "doc_key.doc_id", "item_id", "first_word", "n_words", "n_substituted") == [
         (doc_id, item_id, *overlap)
         for doc_id, text in enumerate(texts)

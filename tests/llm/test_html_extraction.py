@@ -90,5 +90,5 @@ def test_gradients_equal_numerical_derivatives_and_context_runs_both_ways():
             weights[index] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-5)
 
-    changed = inputs + (np.arange(8) == 4)[:, None]
-    assert np.flatnonzero(~np.isclose(net.logits(changed, lengths), net.logits(inputs, lengths))).tolist() == [3, 4, 5, 6]
+    changed = net.logits(inputs + (np.arange(8) == 4)[:, None], lengths)
+    assert np.flatnonzero(~np.isclose(changed, net.logits(inputs, lengths))).tolist() == [3, 4, 5, 6]

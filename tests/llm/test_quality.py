@@ -40,7 +40,7 @@ def test_without_trusted_text_the_counts_and_rules_decide(spark):
 def test_junk_that_passes_the_rules_is_dropped_and_untrusted_prose_is_kept(spark):
     rng = random.Random(1)
     clean = [prose(rng, rng.randint(60, 900)) for _ in range(400)]
-    junk = [separator.join(words(rng, 400)) for separator in [" | ", "### ", "!! "] * 20]
+    junk = [separator.join(words(rng, 400)) for separator in ["| ", "### ", "!! "] * 20]
     docs = documents(spark, enumerate(clean + junk))
     verdicts = judge_quality(docs, fit_likelihood_ratios(docs, trusted=F.col("doc_id") < 200))
     assert sorted_rows(verdicts, "doc_id", "base_failed", "kept") == [(n, False, n < 400) for n in range(460)]
