@@ -1,8 +1,10 @@
 """Finding orders that were probably entered twice under different keys.
 
 1. Every record gets a MinHash signature of its lines, aggregated like any other total.
-2. Records of one seller for which a hash picks the same line form a block. Within a block each
-   record is compared with the one before it in time, so n copies give a chain of n - 1 pairs.
+2. Records form a block for each way in which they may agree: on all products and quantities, with or
+   without the price, seller and channel, or on a few lines that a hash picks. Within a block each record
+   is compared with the one before it in time, so n copies give a chain of n - 1 pairs. An order in
+   between hides the original only if it resembles the copy as much, and is then the better candidate.
 3. Being close in time means little in a busy block. So the gap is measured by how many of the
    block's records would fall into it by chance.
 4. Pairs that share a key are known duplicates and show how duplicates tend to agree. A
@@ -27,7 +29,7 @@ from marginbook.runtime.scratch import reusable, stage
 # One byte of each hash fits into a 64-bit signature.
 _HASHES = 8
 # Each of these picks one line of a record, price included, for near copies to meet on.
-_LINE_BLOCKS = 4
+_LINE_PICKS = 3
 
 _EQUAL_BYTES = [
     f"int((shiftright(this.signature ^ other.signature, {8 * i}) & 255) = 0)" for i in range(_HASHES)
@@ -35,7 +37,9 @@ _EQUAL_BYTES = [
 _EVIDENCE = {
     "seconds_apart": "bigint(this.date - other.date)",
     "line_similarity": f"({' + '.join(_EQUAL_BYTES)}) / {_HASHES}",
-    "same_totals": "this.totals = other.totals",
+    "same_totals": "this.lines = other.lines AND this.revenue = other.revenue",
+    "revenue_gap": "coalesce(try_divide(abs(this.revenue - other.revenue), abs(other.revenue)), 1D)",
+    "same_seller": "this.seller_id = other.seller_id",
     "same_channel": "this.channel = other.channel",
 }
 
@@ -43,11 +47,17 @@ _EVIDENCE = {
 _CHANCE_LIMITS = (0.02, 0.2)
 _AGREEMENT = {
     "time_level": " + ".join(f"int(chance_records > {limit})" for limit in _CHANCE_LIMITS),
-    "lines_level": "int(line_similarity < 1 OR NOT same_totals) + int(line_similarity < 0.7)",
+    "lines_level": """CASE WHEN line_similarity = 1 AND same_totals THEN 0
+                           WHEN line_similarity = 1 THEN if(revenue_gap <= 0.02, 1, 2)
+                           ELSE if(line_similarity >= 0.6, 1, 2) END""",
+    "seller_level": "CASE WHEN same_seller THEN 0 WHEN same_seller IS NULL THEN 1 ELSE 2 END",
     "channel_level": "if(same_channel, 0, 2)",
 }
 _LEVELS = 3
 _EM_STEPS = 200
+# Typing an order in again changes more than sending it again does. So a slight difference is given this
+# chance even if no known duplicate has it.
+_SLIP_CHANCE = 0.1
 
 
 def probable_duplicate_orders(
@@ -77,15 +87,20 @@ def probable_duplicate_orders(
 def _profiles(records: DataFrame, items: DataFrame) -> DataFrame:
     """Per record with lines: its `blocks`, and in `this` a few bytes of all that is compared."""
     content = {f"content_{i}": f"min(xxhash64({i}, sku, qty))" for i in range(_HASHES)}
-    picks = {f"pick_{i}": f"min(xxhash64({i}, sku, qty, revenue))" for i in range(_LINE_BLOCKS)}
+    picks = {f"pick_{i}": f"min(xxhash64({i}, sku, qty, revenue))" for i in range(_LINE_PICKS)}
     minima = [F.expr(f"{value} AS {name}") for name, value in (content | picks).items()]
-    # Exact copies also have a block of their own, so that they meet however busy their seller is.
-    blocks = [f"xxhash64(seller_id, {key})" for key in [*picks, ", ".join([*content, "revenue"])]]
+    extras = [[], ["revenue"], ["seller_id"], ["revenue", "seller_id"], ["revenue", "seller_id", "channel"]]
+    keys = [
+        *[[*content, *extra] for extra in extras],
+        *[[pick, "seller_id"] for pick in picks],
+        *[[f"content_{i}", f"content_{i + 1}", f"content_{i + 2}"] for i in range(0, _HASHES - 2, 2)],
+    ]
+    blocks = [f"xxhash64({number}, {', '.join(key)})" for number, key in enumerate(keys)]
     signature = " | ".join(f"shiftleft({name} & 255, {8 * i})" for i, name in enumerate(content))
     profiles = with_totals(records, items, *minima).selectExpr(
         f"array({', '.join(blocks)}) AS blocks",
         f"""struct(date, order_id AS id, xxhash64(external_id) AS key, hash(channel) AS channel,
-                   hash(items_count, revenue) AS totals, {signature} AS signature) AS this""",
+                   seller_id, items_count AS lines, double(revenue) AS revenue, {signature} AS signature) AS this""",
     )
     return reusable(profiles, "profiles")
 
@@ -119,7 +134,7 @@ def _match_probabilities(counts: pd.DataFrame) -> np.ndarray:
     known, unknown = counts.known.to_numpy(), counts.unknown.to_numpy()
 
     # Without examples, duplicates are taken to agree closely.
-    if_duplicate = _likelihood(levels, known, prior=np.array([1, 0.01, 0.01]))
+    if_duplicate = _likelihood(levels, known, prior=np.array([1, 0.01, 0.01]), slip=_SLIP_CHANCE)
     # Gaps between unrelated orders are exponential, which is what tells the two kinds apart.
     chance_gap = -np.diff(np.exp(-np.array([0, *_CHANCE_LIMITS, np.inf])))[time_level]
     probability = (levels == 0).all(axis=0).astype(float)
@@ -131,7 +146,8 @@ def _match_probabilities(counts: pd.DataFrame) -> np.ndarray:
     return probability
 
 
-def _likelihood(levels: Sequence[np.ndarray], pairs: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _likelihood(levels: Sequence[np.ndarray], pairs: np.ndarray, prior: np.ndarray, slip: float = 0) -> np.ndarray:
     """Each pattern's probability among the weighted `pairs`, taking the respects as independent."""
     tallies = [np.bincount(level, pairs, _LEVELS) + prior for level in levels]
-    return np.prod([tally[level] / tally.sum() for tally, level in zip(tallies, levels, strict=True)], axis=0)
+    shares = [(1 - slip) * tally / tally.sum() + [0, slip, 0] for tally in tallies]
+    return np.prod([share[level] for share, level in zip(shares, levels, strict=True)], axis=0)

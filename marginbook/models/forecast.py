@@ -20,20 +20,19 @@ _PROMOTION_DEVIATIONS = 3
 
 
 def channel_order_forecast(
-    orders: DataFrame, first_day: date, last_day: date, history_days: int = 365
+    orders: DataFrame, first_day: date, last_day: date, half_life_days: int = 365
 ) -> DataFrame:
     """`forecast_orders` beside `actual_orders` for each channel and day of a range.
 
-    Only the `history_days` before the range are learned from, and a day without orders counts as
-    0. A channel that had no order before the range is not forecast.
+    All days before the range are learned from, with weights that halve every `half_life_days`. A day
+    without orders counts as 0. A channel that had no order before the range is not forecast.
     """
     first, last = f"DATE '{first_day}'", f"DATE '{last_day}'"
     daily = orders.groupBy("channel", day_of("date").alias("forecast_day")).count()
     earlier = daily.where(f"forecast_day < {first}")
-    recent_start = f"min(forecast_day) FILTER (WHERE forecast_day >= {first} - {history_days})"
     calendar = (
         earlier.groupBy("channel")
-        .agg(F.expr(f"least({recent_start}, {first} - 28) AS start"))
+        .agg(F.expr(f"least(min(forecast_day), {first} - 28) AS start"))
         .selectExpr("channel", f"explode(sequence(start, {last})) AS forecast_day")
     )
     series = calendar.join(daily, ["channel", "forecast_day"], "left").selectExpr(
@@ -41,6 +40,7 @@ def channel_order_forecast(
         "forecast_day",
         "coalesce(count, 0) AS actual_orders",
         f"datediff(forecast_day, {first}) AS day_no",
+        f"if(forecast_day < {first}, pow(2, datediff(forecast_day, {first}) / {half_life_days}), 0) AS weight",
         f"CASE WHEN forecast_day < {first} THEN double(coalesce(count, 0)) END AS observed",
     )
     ceiling = f"forecast_orders + {_PROMOTION_DEVIATIONS} * sqrt(forecast_orders + 1)"
@@ -50,10 +50,12 @@ def channel_order_forecast(
 
 
 def _fit(series: DataFrame) -> DataFrame:
-    evenly = f"avg(observed) {_CHANNEL} * count(observed) {_CHANNEL_WEEKDAY}"
-    factor = f"(sum(observed) {_CHANNEL_WEEKDAY} + {_WEEKDAY_PRIOR}) / ({evenly} + {_WEEKDAY_PRIOR})"
-    points = "observed / weekday_factor, day_no"
-    trend = f"regr_intercept({points}) {_CHANNEL} + regr_slope({points}) {_CHANNEL} * day_no"
-    return series.withColumn("weekday_factor", F.expr(factor)).withColumn(
-        "forecast_orders", F.expr(f"greatest(({trend}) * weekday_factor, 0D)")
-    )
+    def mean(value: str) -> str:
+        return f"(sum(weight * {value}) {_CHANNEL} / sum(weight) {_CHANNEL})"
+
+    evenly = f"{mean('observed')} * sum(weight) {_CHANNEL_WEEKDAY}"
+    factor = f"(sum(weight * observed) {_CHANNEL_WEEKDAY} + {_WEEKDAY_PRIOR}) / ({evenly} + {_WEEKDAY_PRIOR})"
+    level = "observed / weekday_factor"
+    trend = f"{mean(level)} + {mean(f'{level} * centred')} / {mean('centred * centred')} * centred"
+    weighted = series.withColumns({"weekday_factor": F.expr(factor), "centred": F.expr(f"day_no - {mean('day_no')}")})
+    return weighted.withColumn("forecast_orders", F.expr(f"greatest(({trend}) * weekday_factor, 0D)"))

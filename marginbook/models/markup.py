@@ -22,6 +22,9 @@ DENSE_SELLERS = 2048
 
 _PRODUCTS_PER_BLOCK = 1024
 _TOLERANCE = 1e-12
+_MOST_STEPS = 1000
+# The solver holds a few numbers per seller in one process.
+_MOST_SELLERS = 2_000_000
 
 
 def seller_markup_index(
@@ -55,7 +58,10 @@ def _excess_over_products(cells: DataFrame) -> pd.DataFrame:
     totals = lookup(cells, means, "sku").groupBy("seller").agg(
         F.expr("sum(lines) AS lines"), F.expr("sum(lines * (value - mean)) AS excess")
     )
-    return totals.toArrow().to_pandas().set_index("seller").sort_index()
+    fetched = totals.limit(_MOST_SELLERS + 1).toArrow()
+    if len(fetched) > _MOST_SELLERS:
+        raise ValueError(f"markups can be compared among at most {_MOST_SELLERS} sellers")
+    return fetched.to_pandas().set_index("seller").sort_index()
 
 
 def _overlaps(cells: DataFrame, sellers: list[str]) -> np.ndarray:
@@ -101,10 +107,12 @@ def _solve_iteratively(cells: DataFrame, sellers: pd.DataFrame, penalty: float)
     scale = sellers.lines + penalty
     effects, residual = sellers.excess * 0, sellers.excess
     direction = residual / scale
-    while (residual / scale).abs().max() > _TOLERANCE:
+    for _ in range(_MOST_STEPS):
+        if (residual / scale).abs().max() <= _TOLERANCE:
+            return effects
         energy = residual @ (residual / scale)
         image = times_system(direction)
         step = energy / (direction @ image)
         effects, residual = effects + step * direction, residual - step * image
         direction = residual / scale + residual @ (residual / scale) / energy * direction
-    return effects
+    raise ArithmeticError(f"the seller effects did not converge in {_MOST_STEPS} steps")

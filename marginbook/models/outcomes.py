@@ -19,14 +19,12 @@ from marginbook.functions.times import days_between, midnight
 from marginbook.runtime.scratch import stage
 from marginbook.schemas import CANCELLED
 
-# Orders with more lines than this are too rare to tell apart.
-_LARGEST_SIZE = 12
-
 _FEATURES = {
     "channel_level": "concat('channel ', channel)",
     "seller_level": "concat_ws(' ', 'seller', seller_id)",
-    "size": f"double(least(items_count, {_LARGEST_SIZE}))",
-    "log_size": f"ln(least(items_count, {_LARGEST_SIZE}))",
+    # Sizes are rounded to eighths of a doubling, so that any size has a bucket and there are few of them.
+    "log_size": "round(8 * log2(items_count)) / 8",
+    "size_level": "concat('size ', ceil(log2(items_count)))",
 }
 
 

@@ -96,6 +96,27 @@ def test_the_forecast_learns_weekdays_and_shrugs_off_a_promotion(spark):
     assert predicted == pytest.approx([60] * 5 + [20] * 2, rel=0.15)
 
 
+def test_orders_older_than_a_year_move_the_forecast(spark):
+    def forecast_from(days):
+        orders = frame(spark, ORDERS, [record(0, "", datetime(2025, 6, 1) - timedelta(days=n)) for n in days])
+        return forecast.channel_order_forecast(orders, date(2025, 6, 2), date(2025, 6, 2)).first().forecast_orders
+
+    assert forecast_from(range(800)) == pytest.approx(1)
+    assert forecast_from([*range(800), *range(400, 800)]) < 0.9
+
+
+def test_very_large_orders_are_told_apart(spark):
+    days = {15: 5, 200: 20, 14_000: 60}
+    placed = [datetime(2025, 5, 1)] * 100 + [datetime(2025, 6, 1)]
+    orders = spark.createDataFrame(
+        [(0, day, "web", 1, size, day + timedelta(days[size])) for size in days for day in placed],
+        "order_id long, date timestamp_ntz, channel string, seller_id long,"
+        " items_count long, delivered_at timestamp_ntz",
+    )
+    estimates = sorted_rows(outcomes.delivery_time_estimate(orders, date(2025, 6, 1)), "actual_days", "predicted_days")
+    assert [predicted for _, predicted in estimates] == pytest.approx(list(days.values()), abs=1)
+
+
 def test_segments_are_compact_and_stable(spark, data_dir):
     result = to_pandas(predictions.order_segments(spark, data_dir))
     revenue, margin = result.revenue.astype(float), result.margin.astype(float)
@@ -175,6 +196,33 @@ def test_duplicates_are_found_once_their_shared_key_is_hidden(spark):
     assert len(found & hidden) >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("difference", ["a cent dearer", "no seller", "another order between"])
+def test_near_copies_are_found_although_only_exact_ones_are_known(spark, difference):
+    records, items = ordinary_orders(1000)
+    for original in records[:200]:
+        number, entered = original["id"], original["date"] + timedelta(minutes=1)
+        copy = {**original, "id": number + 1000, "date": entered}
+        lines = [{**line, "order_id": number + 1000} for line in items if line["order_id"] == number]
+        if number >= 100:
+            copy["external_id"] = f"hidden {number}"
+            if difference == "a cent dearer":
+                lines = [{**line, "revenue": line["revenue"] + Decimal("0.01")} for line in lines]
+            elif difference == "no seller":
+                copy["seller_id"] = None
+            else:
+                earlier = entered - timedelta(seconds=30)
+                records.append({**copy, "id": -number, "external_id": f"other {number}", "date": earlier})
+                items += [{**line, "order_id": -number} for line in lines]
+                items += [item(-number, f"further {n}") for n in range(3)]
+        records.append(copy)
+        items += lines
+
+    pairs = duplicates.probable_duplicate_orders(*frames(spark, records, items)).where("id > 0 AND original_id > 0")
+    found, hidden = set(rows(pairs, "original_id", "id")), {(n, n + 1000) for n in range(100, 200)}
+    assert len(found & hidden) >= 0.95 * len(hidden)
+    assert len(found & hidden) >= 0.9 * len(found)
+
+
 def test_a_flood_of_copies_is_found_but_a_popular_product_is_not(spark):
     rng = random.Random(1)
     popular = [record(n, f"k{n}", datetime(2025, 4, 1) + rng.random() * timedelta(90)) for n in range(600)]
