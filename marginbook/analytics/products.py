@@ -72,15 +72,20 @@ def approx_frequent_skus(items: DataFrame, min_share: float = 0.005, tolerance:
     Counts are off by at most `tolerance` of all lines, and no product that falls short of
     `min_share` by more than that is listed.
     """
-    # A frequent-items sketch with k counters errs by less than 3.5/k of the rows.
-    counters = math.ceil(3.5 / (tolerance / 2))
+    # A frequent-items sketch with k counters errs by less than 3.5/k of its rows, and may leave out
+    # an item with up to twice that count.
+    counters = math.ceil(7 / (tolerance / 2))
     threshold = min_share - tolerance / 2
-    most_listed = math.ceil(1 / (min_share - tolerance))
-    # One task merges the sketches, so there should be one per task slot rather than per file.
+    # The tasks' sketches are merged in lots, whose counts are then added, so no task reads them all.
+    lot = F.spark_partition_id() % shuffle_partitions(items.sparkSession)
     return (
-        items.coalesce(shuffle_partitions(items.sparkSession))
-        .selectExpr(f"approx_top_k(sku, {most_listed}, {counters}) AS heaviest", "count(*) AS total_items")
-        .selectExpr("inline(heaviest) AS (sku, approx_items)", "total_items")
+        items.select("sku", lot.alias("lot"))
+        .groupBy("lot")
+        .agg(F.expr(f"approx_top_k(sku, {counters}, {counters}) AS heaviest"))
+        .selectExpr("inline(heaviest) AS (sku, lines)")
+        .groupBy("sku")
+        .agg(F.expr("sum(lines) AS approx_items"))
+        .withColumn("total_items", items.groupBy().count().scalar())
         .where(f"approx_items >= {threshold} * total_items")
     )
 

@@ -17,28 +17,30 @@ items AS (
     SELECT * FROM order_items WHERE order_id >= (SELECT min(id) FROM recent)
 ),
 
--- An order too large for one task is joined in 256 pieces. Each of these orders holds more than a
--- thousandth of all lines, so the list is short.
+-- An order too large for one task is joined in 256 pieces. A sample of one column finds those with
+-- about 500 lines or more. Beyond the heaviest, none can hold more than a thousandth of all lines.
 large_orders AS (
-    SELECT collect_list(order_id) AS ids
-    FROM (
-        SELECT order_id
-        FROM items
-        GROUP BY order_id
-        HAVING count(*) > (SELECT count(*) / 1000 FROM order_items)
-    )
+    SELECT order_id AS large_id, count(*) AS hits
+    FROM order_items TABLESAMPLE (1 PERCENT) REPEATABLE (0)
+    GROUP BY order_id
+    HAVING hits >= 5
+    ORDER BY hits DESC, large_id
+    LIMIT 1024
 ),
 
 item_pieces AS (
-    SELECT *,
-           if(array_contains((SELECT ids FROM large_orders), order_id),
-              hash(sku, qty, revenue, cost, spark_partition_id()) & 255, 0) AS piece
-    FROM items
+    SELECT /*+ BROADCAST(large_orders) */ items.*,
+           if(large_id IS NULL, 0, hash(sku, qty, revenue, cost, spark_partition_id()) & 255) AS piece
+    FROM items LEFT JOIN large_orders ON large_id = order_id
+),
+
+large_pieces AS (
+    SELECT large_id, explode(sequence(0, 255)) AS piece FROM large_orders
 ),
 
 winner_pieces AS (
-    SELECT winner.*, explode(sequence(0, if(is_large, 255, 0))) AS piece
-    FROM (SELECT winner, array_contains((SELECT ids FROM large_orders), winner.id) AS is_large FROM winners)
+    SELECT /*+ BROADCAST(large_pieces) */ winner.*, coalesce(piece, 0) AS piece
+    FROM winners LEFT JOIN large_pieces ON large_id = winner.id
 )
 
 SELECT item.order_id,

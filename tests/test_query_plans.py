@@ -2,7 +2,7 @@
 
 import pytest
 
-from marginbook.queries import deduplication, margins, report, steps
+from marginbook.queries import deduplication, margins, products, report, steps
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,3 +48,17 @@ def test_many_windows_take_one_scan_of_each_table(plan_of):
 def test_nothing_large_is_broadcast_and_nothing_runs_in_python(plan_of, query):
     plan = plan_of(query)
     assert [word for word in ("Broadcast", "Cartesian", "Python") if word in plan] == []
+
+
+def test_the_sql_export_reads_the_lines_once_and_samples_one_column(spark, awkward_dir, capsys):
+    export = report.sql_script_export(spark, awkward_dir)
+    export.collect()
+    export.explain()
+    executed = capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
+    assert executed.count("ReadSchema: struct<order_id:bigint,") == 1
+    assert executed.count("ReadSchema: struct<order_id:bigint>") == 1
+
+
+def test_frequent_products_are_sketched_by_all_scan_tasks_in_one_pass(plan_of):
+    plan = plan_of(products.approx_frequent_skus)
+    assert plan.count("struct<sku:string>") == 1 and "Coalesce" not in plan
