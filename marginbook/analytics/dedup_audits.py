@@ -176,9 +176,9 @@ def duplicate_order_clusters(records: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.expr("min(external_id) AS first_key"), F.expr("max(external_id) AS last_key"))
         .where("first_key != last_key")
     )
-    links = lookup(entries, reusable(copied, "copied-contents"), content, few_match=True)
+    links = lookup(entries, reusable(copied, "copied-contents"), content)
     linked = connected_components(links.select("external_id", "first_key")).toDF("external_id", "component")
-    members = lookup(records.select("id", "external_id"), linked, "external_id", few_match=True)
+    members = lookup(records.select("id", "external_id"), linked, "external_id")
     members = reusable(members, "cluster-members")
     clusters = members.groupBy("component").agg(
         F.expr("min(id) AS cluster_id"),

@@ -36,20 +36,18 @@ def accepted_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def touched_keys(accepted: DataFrame) -> DataFrame:
+    """The old and the new `external_id` of `accepted_changes`, which may move a record to another order."""
+    return accepted.selectExpr("explode(array_compact(array(external_id, previous.external_id))) AS external_id")
+
+
 def winners_before_and_after(
-    records: DataFrame,
-    accepted: DataFrame,
-    window: ReportWindow | None,
-    also_keys: DataFrame | None = None,
+    records: DataFrame, accepted: DataFrame, window: ReportWindow | None, keys: DataFrame
 ) -> DataFrame:
-    """For each order that `accepted_changes` touch: its `old` and its `new` winner, or null.
+    """For each order in `keys`: its `old` winner and its `new` one after `accepted_changes`, or null.
 
-    A change may move a record to another order or across the cutoff, so both its old and its new
-    `external_id` are decided again, as are any in `also_keys`. Other orders are not ranked.
+    `keys` must include the `touched_keys`. Other orders are not ranked.
     """
-    keys = accepted.selectExpr("explode(array(external_id, previous.external_id)) AS external_id")
-    if also_keys is not None:
-        keys = reusable(keys.union(also_keys.select("external_id")), "touched-keys")
     stored = (
         matching(trailing_days(records, window), keys, "external_id")
         .join(accepted.selectExpr("id", "true AS is_replaced"), "id", "left")
@@ -79,7 +77,7 @@ def winner_changes(records: DataFrame, changes: DataFrame, window: ReportWindow
     """One row per order whose winner the changes add, remove, replace or revise."""
     accepted = reusable(accepted_changes(records, changes), "accepted-changes")
     return (
-        winners_before_and_after(records, accepted, window)
+        winners_before_and_after(records, accepted, window, touched_keys(accepted))
         .where("NOT old <=> new")
         .selectExpr(
             "external_id",

@@ -74,8 +74,12 @@ def order_lines(
     records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow | None
 ) -> DataFrame:
     """`winning_lines` with seller names, in the export's columns."""
-    orders = join_sellers(winners(records, window), sellers)
-    return export_columns(line_margin(join_items(orders, items_in_reach(items, records, window))))
+    return export_lines(join_sellers(winners(records, window), sellers), items_in_reach(items, records, window))
+
+
+def export_lines(named_winners: DataFrame, items: DataFrame) -> DataFrame:
+    """`order_lines` for winners that have already been chosen and given their seller's name."""
+    return export_columns(line_margin(join_items(named_winners, items)))
 
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:

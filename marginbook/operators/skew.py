@@ -13,8 +13,8 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from marginbook.operators.bloom import is_worth_filtering, split_by_membership
 from marginbook.runtime.scratch import input_bytes, is_small
 from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, setting, shuffle_partitions
 
@@ -72,14 +72,11 @@ def key_pieces(df: DataFrame, keys: Keys) -> Column | None:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, few_match: bool = False
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` with one row or a few rows per key.
 
     A table of checked small size is broadcast. Otherwise hot keys are salted, with only their table
-    rows copied. With `few_match`, rows that cannot match a much smaller table skip the shuffle, at
-    the price of reading the inputs twice.
+    rows copied.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
@@ -89,31 +86,33 @@ def lookup(
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, or they would hash differently")
 
-    left, right, join_keys = rows, table, keys
-    if (pieces := key_pieces(rows, keys)) is not None:
-        left = rows.withColumn("_salt", F.pmod(_row_hash(rows), pieces))
-        right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        join_keys = [*keys, "_salt"]
-    if not (few_match and is_worth_filtering(rows, table)):
-        return left.join(right, join_keys, how).drop("_salt")
-
-    candidates, unmatched = split_by_membership(left, table, keys)
-    joined = candidates.join(right, join_keys, how)
-    if how in ("left", "left_anti"):
-        joined = joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined.drop("_salt")
+    if (pieces := key_pieces(rows, keys)) is None:
+        return rows.join(table, keys, how)
+    left = rows.withColumn("_salt", F.pmod(_row_hash(rows), pieces))
+    right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The `rows` whose key occurs in `others`. Either side may have hot keys."""
     keys = key_list(on)
     wanted = others.select(*keys).distinct()
-    return lookup(rows, wanted, keys, "left_semi", few_match=True).select(*rows.columns)
+    return lookup(rows, wanted, keys, "left_semi").select(*rows.columns)
 
 
 def _fits_broadcast(rows: DataFrame, table: DataFrame) -> bool:
     size, small = input_bytes(table), setting(table.sparkSession, SMALL_INPUT_BYTES)
-    return size <= small or size <= min(_BROADCAST_STRETCH * small, input_bytes(rows) // _STRETCH_RATIO)
+    if size <= small:
+        return True
+    limit = min(_BROADCAST_STRETCH * small, input_bytes(rows) // _STRETCH_RATIO)
+    # Files are compressed, so a table near the limit is measured as it would be sent.
+    return size <= limit and _uncompressed_bytes(table) <= limit
+
+
+def _uncompressed_bytes(table: DataFrame) -> int:
+    variable = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    contents = F.octet_length(F.to_json(F.struct(*variable))) if variable else F.lit(0)
+    return table.agg(F.sum(8 * len(table.columns) + contents)).first()[0] or 0
 
 
 def _row_hash(rows: DataFrame) -> Column:

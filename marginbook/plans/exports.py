@@ -1,4 +1,4 @@
-"""Single tables for other teams, each replacing its earlier version."""
+"""Single tables for other teams, each replacing its earlier version at its fixed path."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from marginbook.operators.checks import check_violations
 from marginbook.operators.combine import labelled_union
 from marginbook.operators.constraints import orphan_rows
-from marginbook.operators.lines import order_lines, sort_lines
-from marginbook.operators.summary import reported_orders
-from marginbook.runtime.scratch import scratch_scope
+from marginbook.operators.dedup import winners
+from marginbook.operators.lines import export_lines, items_in_reach, join_sellers, order_lines, sort_lines
+from marginbook.runtime.scratch import reusable, scratch_scope
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDERS
 from marginbook.sources.csv_files import read_csv_files
@@ -23,7 +23,10 @@ def export_order_lines(
     store: TableStore, records: DataFrame, items: DataFrame, sellers: DataFrame, window: ReportWindow
 ) -> DataFrame:
     """Publish `order_lines`, newest order first, and return the table as stored."""
-    return store.publish("order_lines", sort_lines(order_lines(records, items, sellers, window)))
+    with scratch_scope():
+        # A range sort reads its input twice, which would repeat the join.
+        lines = reusable(order_lines(records, items, sellers, window), "order-lines")
+        return store.publish("order_lines", sort_lines(lines))
 
 
 def export_violations(
@@ -31,16 +34,16 @@ def export_violations(
 ) -> DataFrame:
     """Publish `check_violations`, even if there are none, and return the table as stored."""
     with scratch_scope():
-        lines = order_lines(records, items, sellers, window)
-        violations = check_violations(lines, reported_orders(records, items, window))
+        orders = reusable(join_sellers(winners(records, window), sellers), "winners")
+        lines = export_lines(orders, items_in_reach(items, orders, window))
+        violations = check_violations(lines, orders.withColumnRenamed("id", "order_id"))
         return store.publish("check_violations", violations)
 
 
 def export_orders_csv(store: TableStore, records: DataFrame) -> str:
     """Publish order records as CSV files that the loader reads back. Returns their folder."""
     store.publish(ORDERS.name, records.select(*ORDERS.columns), file_format="csv")
-    (folder,) = store.snapshot().folders(ORDERS.name)
-    return folder
+    return store.fixed_path(ORDERS.name)
 
 
 def exported_csv_records(snapshot: Snapshot) -> DataFrame:
@@ -59,7 +62,7 @@ def export_orphans(store: TableStore, records: DataFrame, items: DataFrame, sell
     with store.update() as update:
         run_concurrently(
             store.spark,
-            lambda name: update.replace(name, orphan_rows(*tables[name], on=RELATIONS[name])),
+            lambda name: update.export(name, orphan_rows(*tables[name], on=RELATIONS[name])),
             RELATIONS,
         )
     missing = {name: update.read(name).select(key).toDF("missing_id") for name, key in RELATIONS.items()}

@@ -19,14 +19,15 @@ def start_history(store: TableStore, records: DataFrame) -> None:
         "id", "updated_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to", "status"
     )
     with store.update() as update:
-        update.replace_all({_VERSIONS: status_versions(records), HISTORY: _history_rows(open_periods)})
+        update.replace(_VERSIONS, status_versions(records), bucket_by="id")
+        update.replace(HISTORY, _history_rows(open_periods), bucket_by="id")
 
 
 def extend_history(store: TableStore, changes: DataFrame) -> None:
     """Fit changes of any age into the history, redoing only the records that they concern."""
     with scratch_scope(), store.update() as update:
         update.append(_VERSIONS, status_versions(changes))
-        periods = status_periods(matching(update.read(_VERSIONS), changes, "id"))
+        periods = status_periods(matching(update.read_near(_VERSIONS, changes), changes, "id"))
         update.upsert(HISTORY, _history_rows(periods), ["id"])
 
 

@@ -2,26 +2,24 @@
 
 Beside the summary, the store holds the current records and the line totals per record. For the
 orders that a delivery touches, the old winner's figures are taken out of the summary and the new
-winner's are put in. The stored tables are scanned for those orders, but only the delivery and the
-summary are written.
+winner's are put in. Only the buckets that hold those orders are read and rewritten.
 """
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from marginbook.operators.changes import accepted_changes, as_versions, winners_before_and_after
+from marginbook.operators.changes import signed_winners
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import join_sellers
-from marginbook.operators.skew import matching
 from marginbook.operators.summary import adjusted_summary, record_totals, seller_summary
+from marginbook.plans.stored_records import apply_changes, start_records
 from marginbook.runtime.scratch import scratch_scope, stage
 from marginbook.sources.store import TableStore
 from marginbook.window import ReportWindow
 
 SUMMARY = "summary"
 
-_RECORDS = "records"
 _TOTALS = "record_totals"
 _SELLERS = "sellers"
 
@@ -33,26 +31,24 @@ def publish_summary(
 ) -> None:
     """Build the summary in full. The seller names and the window hold until the next full build."""
     with store.update() as update:
-        update.replace_all({_RECORDS: as_versions(records), _TOTALS: record_totals(items), _SELLERS: sellers})
-        orders = winners(update.read(_RECORDS), window).join(update.read(_TOTALS), "id")
+        start_records(update, records, window)
+        update.replace(_TOTALS, record_totals(items), bucket_by="id")
+        update.replace(_SELLERS, sellers)
+        orders = winners(records, window).join(update.read(_TOTALS), "id")
         update.replace(SUMMARY, seller_summary(join_sellers(orders, update.read(_SELLERS))))
-        update.notes.update(window=window.to_json(), deliveries=[])
+        update.notes["deliveries"] = []
 
 
 def refresh_summary(store: TableStore, delivery_id: str, changes: DataFrame, added_items: DataFrame) -> None:
     """Apply one delivery of record changes and new lines, unless it has been applied before."""
-    if delivery_id in store.snapshot().notes.get("deliveries", []):
+    earlier = store.snapshot()
+    if delivery_id in earlier.notes.get("deliveries", []):
         log.info("delivery %s is already part of the summary", delivery_id)
         return
     with scratch_scope(), store.update() as update:
-        records, old_totals = update.read(_RECORDS), update.read(_TOTALS)
-        accepted = stage(accepted_changes(records, changes), "accepted-changes")
         added_totals = update.append(_TOTALS, record_totals(added_items))
-        update.upsert(_RECORDS, accepted.select(*records.columns), ["id"])
-
-        window = ReportWindow.from_json(update.notes["window"])
-        with_new_lines = matching(records, added_totals, "id")
-        touched = stage(winners_before_and_after(records, accepted, window, with_new_lines), "touched-orders")
+        touched = stage(apply_changes(update, changes, also_ids=added_totals), "touched-orders")
+        old_totals = earlier.read_near(_TOTALS, signed_winners(touched))
         summary, sellers = update.read(SUMMARY), update.read(_SELLERS)
         update.replace(SUMMARY, adjusted_summary(summary, touched, old_totals, added_totals, sellers))
         update.notes["deliveries"].append(delivery_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.times import month_start
 from marginbook.operators.combine import labelled_union
 from marginbook.operators.dedup import trailing_days
-from marginbook.runtime.scratch import stage
+from marginbook.runtime.scratch import scratch_scope, stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import INPUT_TABLES, ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.sources.csv_tables import FAULTS
@@ -27,9 +27,9 @@ def table_refresh(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
         def write(name: str) -> None:
             if name == ORDERS.name:
                 by_month = tables[name].withColumn("order_month", month_start("date"))
-                update.replace(name, by_month, partition_by="order_month")
+                update.export(name, by_month, partition_by="order_month")
             else:
-                update.replace(name, tables[name])
+                update.export(name, tables[name])
 
         run_concurrently(store.spark, write, tables)
 
@@ -59,7 +59,11 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
 
 
 def load_delivery(store: TableStore, delivery: Delivery) -> None:
-    """Replace the stored tables with a delivery's sound rows, and the quarantine with the rest."""
+    """Replace the stored tables with a delivery's sound rows, and the quarantine with the rest.
+
+    A file without even a header raises `DeliveryRefused`, and the stored tables stay.
+    """
+    delivery.require_headers()
     _store_delivery(store, delivery, delivery.file_verdicts())
 
 
@@ -75,6 +79,23 @@ def load_if_flawless(store: TableStore, delivery: Delivery) -> DataFrame:
     return verdicts.withColumn("load_accepted", F.lit(accepted))
 
 
+def load_if_complete(store: TableStore, folder: str) -> DataFrame:
+    """Load a folder of CSV files only if it has every source and no fault; otherwise store nothing.
+
+    Returns the verdict on each source either way, with `load_accepted` and the `stored_rows` afterwards.
+    """
+    with scratch_scope():
+        delivery = Delivery.from_folder(store.spark, folder, may_lack_sources=True)
+        verdicts = delivery.source_verdicts().toArrow()
+        accepted = set(verdicts["verdict"].to_pylist()) == {"ok"}
+        if accepted:
+            _store_delivery(store, delivery, delivery.file_verdicts())
+    snapshot = store.snapshot()
+    stored = [snapshot.read(name).count() if name in snapshot else 0 for name in verdicts["source_name"].to_pylist()]
+    outcome = verdicts.append_column("load_accepted", [[accepted] * len(stored)])
+    return store.spark.createDataFrame(outcome.append_column("stored_rows", [stored]))
+
+
 def account_for_load(snapshot: Snapshot) -> DataFrame:
     """Per source: the records delivered, the rows stored, and the rejects by fault.
 

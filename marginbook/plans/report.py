@@ -19,7 +19,8 @@ from marginbook.operators.summary import (
     sort_summary,
 )
 from marginbook.plans.load import QUARANTINE, stored_orders
-from marginbook.runtime.scratch import scratch_scope, stage
+from marginbook.runtime.filesystem import literal
+from marginbook.runtime.scratch import reusable, scratch_scope, stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.sources.delivery import Delivery
@@ -55,7 +56,8 @@ def full_report(
     """From a folder of CSV files to a published report. Returns its `report_figures`.
 
     Rejected records are published beside the report as `quarantine`. With `strict`, any fault
-    raises `DeliveryRefused` instead and the earlier report stays. `as_of` defaults to today.
+    raises `DeliveryRefused` instead and the earlier report stays, as it always does if a file is empty.
+    `as_of` defaults to today.
     """
     window = ReportWindow(as_of or today(), days)
     store = TableStore(spark, output_dir)
@@ -63,9 +65,13 @@ def full_report(
         delivery = Delivery.from_folder(spark, input_dir)
         if strict:
             delivery.require_flawless()
-        update.replace(QUARANTINE, delivery.quarantine(), file_format=file_format)
-        tables = (delivery.sound_rows(table) for table in (ORDERS, ORDER_ITEMS, SELLERS))
-        _write_report(update, order_lines(*tables, window), window, file_format, _log_progress)
+        tables = [delivery.sound_rows(table) for table in (ORDERS, ORDER_ITEMS, SELLERS)]
+        steps = [
+            delivery.require_headers,
+            lambda: update.export(QUARANTINE, delivery.quarantine(), file_format=file_format),
+            lambda: _write_report(update, order_lines(*tables, window), window, file_format, _log_progress),
+        ]
+        run_concurrently(spark, lambda step: step(), steps)
     return report_figures(store.snapshot())
 
 
@@ -100,13 +106,21 @@ def publish_report(
 
 def report_figures(snapshot: Snapshot) -> DataFrame:
     """The `row_count` of each published table, and the total of its `margin` if it has one."""
+    return _figures(snapshot.read)
 
+
+def figures_at_fixed_paths(spark: SparkSession, output_dir: str) -> DataFrame:
+    """`report_figures` as any Parquet reader finds them, knowing nothing but the tables' paths."""
+    return _figures(lambda name: spark.read.parquet(literal(f"{output_dir}/{name}")))
+
+
+def _figures(read: Callable[[str], DataFrame]) -> DataFrame:
     def figures(table: DataFrame) -> DataFrame:
         no_margin = F.expr(f"CAST(NULL AS {TOTAL_TYPE}) AS margin")
         margin = total("margin") if "margin" in table.columns else no_margin
         return table.agg(F.expr("count(*) AS row_count"), margin)
 
-    return labelled_union({name: figures(snapshot.read(name)) for name in REPORT_TABLES}, "table_name")
+    return labelled_union({name: figures(read(name)) for name in REPORT_TABLES}, "table_name")
 
 
 def _write_report(
@@ -117,12 +131,12 @@ def _write_report(
     on_written: Callable[[str], None],
 ) -> None:
     def write(name: str, table: DataFrame) -> None:
-        update.replace(name, table, file_format=file_format)
+        update.export(name, table, file_format=file_format)
         on_written(name)
 
     # The inputs are deduplicated and joined once; the other tables start from stored lines.
     if file_format == "parquet":
-        write("order_lines", sort_lines(lines))
+        write("order_lines", sort_lines(reusable(lines, "order-lines")))
         lines = update.read("order_lines")
     else:
         lines = stage(lines, "order-lines")

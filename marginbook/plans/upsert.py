@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marginbook.operators.changes import accepted_changes, as_versions
+from marginbook.runtime.scratch import scratch_scope
 from marginbook.schemas import ORDER_CHANGES, ORDERS
 from marginbook.sources.store import Snapshot, TableStore
 
@@ -19,17 +20,18 @@ def store_records(store: TableStore, records: DataFrame) -> None:
         f"CAST(NULL AS {ORDERS.schema.simpleString()}) AS loaded",
         "'unchanged' AS merge_action",
     )
-    store.publish(_TABLE, unchanged)
+    with store.update() as update:
+        update.replace(_TABLE, unchanged, bucket_by="id")
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
-    """Merge a batch of changes, writing only the records that they change.
+    """Merge a batch of changes, reading and writing only the buckets of their records.
 
     Stale and redelivered changes are ignored, so a merge can safely be run again.
     """
-    with store.update() as update:
+    with scratch_scope(), store.update() as update:
         merged = (
-            accepted_changes(update.read(_TABLE), changes)
+            accepted_changes(update.read_near(_TABLE, changes), changes)
             .selectExpr(
                 *ORDER_CHANGES.columns,
                 f"""CASE WHEN previous.change_id IS NOT NULL THEN previous.loaded

@@ -67,9 +67,10 @@ def csv_source(table: Table) -> str:
              FOR f IN regexp_extract_all(text || ',', '("([^"]|"")*"|[^,]*),')] AS fields
         FROM {_RECORD_TABLES[name]}),
     {name}_files AS (
-        SELECT DISTINCT ON (file_name) file_name, record_no AS header_no, fields AS names,
-            list_unique(fields) = len(fields) AND list_has_all({columns}, fields)
-                AND list_has_all(fields, {required}) AS header_ok
+        SELECT DISTINCT ON (file_name) file_name, record_no AS header_no,
+            [trim(ltrim(fields[1], chr(65279)), if(fields[1] ^@ chr(65279), '"', ''))] || fields[2:] AS names,
+            list_unique(names) = len(names) AND list_has_all({columns}, names)
+                AND list_has_all(names, {required}) AS header_ok
         FROM {name}_split ORDER BY record_no),
     {name}_fields AS (
         SELECT file_name, record_no, text AS record_text, {texts},

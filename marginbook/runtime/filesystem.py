@@ -28,13 +28,13 @@ class FileSystem:
         """The number of names between the file system's root and the end of `path`."""
         return self._fs.makeQualified(self._path(path)).depth()
 
-    def names(self, pattern: str) -> list[str]:
-        """The last part of every path that matches a glob pattern, in ascending order."""
-        return [match.getPath().getName() for match in self._glob(pattern)]
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The entries of a folder that match a glob pattern, in ascending order."""
+        return [match.getPath().getName() for match in self._glob(folder, pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
+    def last_name(self, folder: str, pattern: str) -> str | None:
         """The last of `names`, without fetching the others."""
-        matches = self._glob(pattern)
+        matches = self._glob(folder, pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
@@ -66,8 +66,8 @@ class FileSystem:
         """A new, uniquely named folder that goes away when the application ends."""
         return TemporaryFolder(self._fs, self._path(parent, f"{prefix}-{uuid4().hex}"))
 
-    def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        return self._fs.globStatus(self._path(pattern)) or []
+    def _glob(self, folder: str, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
 
 
 class TemporaryFolder:

@@ -51,6 +51,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(literal(path))
 
 
+def with_pinned_splits(df: DataFrame) -> DataFrame:
+    """`df` planned once, so that every action sees the same partitions even if the cluster changes size."""
+    planned = df._jdf.queryExecution().toRdd()
+    pinned = df.sparkSession._jsparkSession.internalCreateDataFrame(planned, df._jdf.schema(), False)
+    return DataFrame(pinned, df.sparkSession)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size on disk of all that `df` reads. An input of unknown size counts as enormous."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()

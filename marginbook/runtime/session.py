@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 SMALL_INPUT_BYTES = "spark.marginbook.smallInputBytes"
 # A key with at least this many rows is spread over many tasks.
 HOT_KEY_ROWS = "spark.marginbook.hotKeyRows"
+# A table that is kept current by key is created with this many buckets.
+STATE_BUCKETS = "spark.marginbook.stateBuckets"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 100_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 100_000, STATE_BUCKETS: 16}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -3,11 +3,14 @@
 Spark's CSV reader cannot do what a validating load needs: it assumes one column order for all
 files, skips empty records, does not say where a record came from, and gives a whole file to one
 task as soon as fields may hold line breaks. So files are read as text, split anywhere between
-lines, and the few records that span lines are put together again with a join.
+lines. A first scan notes only the size of each split, the headers and the lines with an unpaired
+quote. With those notes the second scan numbers the lines as it goes, and the few records that span
+lines are put together again with a join. The text itself is never stored.
 """
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,12 +18,11 @@ from pyspark.sql.streaming import DataStreamReader
 from marginbook.functions.csv_fields import ends_inside_quotes, ends_open_field, has_unpaired_quote
 from marginbook.operators.ordered import before, running
 from marginbook.operators.skew import lookup
-from marginbook.runtime.filesystem import FileSystem
-from marginbook.runtime.scratch import stage
+from marginbook.runtime.filesystem import FileSystem, literal
+from marginbook.runtime.scratch import stage, with_pinned_splits
 
-# A quote that stays open for more lines than this is broken quoting. The lines after it are then
-# judged one by one instead of being swallowed into a single record.
-MAX_RECORD_LINES = 10_000
+# The line numbers of a long record are listed this many at a time.
+_LISTED_LINES = 4096
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class CsvFiles:
     """The raw content of a set of CSV files.
 
     Both frames have the columns `file_name`, `record_no` and `record_text`. `records` holds every
-    record, and `headers` repeats the first of each file.
+    record. `headers` has a row per file with its first record, whose text is null if the file is empty.
     """
 
     headers: DataFrame
@@ -48,15 +50,19 @@ def read_csv_files(spark: SparkSession, folder: str, prefix: str | None = None)
     """All UTF-8 files under `folder`, or under those of its entries whose name has the `prefix`."""
     paths = [folder]
     if prefix is not None:
-        paths = [f"{folder}/{name}" for name in FileSystem(spark, folder).names(f"{folder}/{prefix}*")]
-        if not paths:
-            raise FileNotFoundError(f"{folder} holds nothing whose name starts with {prefix!r}")
-    return from_lines(text_lines(spark.read, paths), folder)
+        paths = [f"{folder}/{name}" for name in FileSystem(spark, folder).names(folder, f"{prefix}*")]
+    lines = text_lines(spark.read, paths)
+    files = from_lines(lines, folder)
+    # An empty file has no line, and shows only in the listing.
+    listing = spark.createDataFrame(pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())}))
+    names = listing.select(_relative_name(spark, folder).alias("file_name"))
+    return CsvFiles(lookup(names, files.headers, "file_name", "left"), files.records)
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """The lines under `path`, each with its file and the start of the split that it was read in."""
-    text = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
+    pattern = literal(path) if isinstance(path, str) else list(map(literal, path))
+    text = reader.schema("value string").text(pattern, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS record_text"
     )
@@ -67,48 +73,63 @@ def from_lines(lines: DataFrame, folder: str) -> CsvFiles:
 
     Files are named relative to `folder`, and a record's number is the line on which it starts.
     """
-    numbered = _number_lines(lines, folder)
+    placed = with_pinned_splits(lines).withColumn("place", F.monotonically_increasing_id())
+    notes = stage(_first_scan(placed), "csv-notes")
+    splits = stage(_splits(notes, folder), "csv-splits")
+
+    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
+        located = lookup(rows, splits.drop("header"), ["file_path", "split_start"])
+        return located.selectExpr("file_name", "place + line_shift AS record_no", *columns)
+
     place = ["file_name", "record_no"]
-    plain = numbered.select(*place, "record_text")
-    headers = plain.where("record_no = 1")
-    quote_edges = numbered.where("can_open IS NOT NULL")
+    plain = numbered(placed, "record_text")
+    headers = splits.where("split_start = 0").selectExpr("file_name", "1L AS record_no", "header AS record_text")
+    quote_edges = notes.where("can_open IS NOT NULL")
     if quote_edges.isEmpty():
         return CsvFiles(headers, plain)
 
-    spanned = stage(_spanned_lines(quote_edges.drop("record_text")), "spanned-lines")
+    spanned = stage(_spanned_lines(numbered(quote_edges, "can_open", "can_close")), "spanned-lines")
     in_order = "sort_array(collect_list(struct(record_no, record_text))).record_text"
     joined = (
-        lookup(plain, spanned, place, few_match=True)
+        lookup(plain, spanned, place)
         .groupBy("file_name", "first_line")
         .agg(F.expr(rf"array_join({in_order}, '\n')"))
     )
-    return CsvFiles(headers, lookup(plain, spanned, place, "left_anti", few_match=True).union(joined))
+    return CsvFiles(headers, lookup(plain, spanned, place, "left_anti").union(joined))
+
 
+def _first_scan(placed: DataFrame) -> DataFrame:
+    """A row for each edge and each possible header, and one for all other `lines` of each split.
 
-def _number_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Line numbers per file: a line's place in its split plus the sizes of the splits before."""
-    # Only an edge, a line with an unpaired quote, can start or end a multi-line record.
+    Only an edge, a line with an unpaired quote, can start or end a multi-line record.
+    """
     is_edge = has_unpaired_quote("record_text")
-    marks = {
-        "place": F.monotonically_increasing_id(),
-        "can_open": F.when(is_edge, ends_inside_quotes("record_text")),
-        "can_close": F.when(is_edge, ends_open_field("record_text")),
-    }
-    # Staging pins the splits, which Spark may cut differently when the cluster changes size.
-    staged = stage(lines.withColumns(marks), "csv-lines")
-    splits = (
-        staged.groupBy("file_path", "split_start")
-        .agg(F.expr("max(place) AS last_place"), F.expr("count(*) AS lines"))
-        .select(
-            "file_path",
-            "split_start",
-            "last_place",
-            F.expr("sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) AS last_line"),
-            _relative_name(lines.sparkSession, folder).alias("file_name"),
-        )
+    # No column name has a digit, whereas every sound record has one.
+    may_be_header = (F.col("split_start") == 0) & ~F.col("record_text").rlike("[0-9]")
+    return placed.groupBy(
+        "file_path",
+        "split_start",
+        F.when(may_be_header, F.col("record_text")).alias("header"),
+        F.when(is_edge, F.col("place")).alias("edge"),
+        F.when(is_edge, ends_inside_quotes("record_text")).alias("can_open"),
+        F.when(is_edge, ends_open_field("record_text")).alias("can_close"),
+    ).agg(F.expr("min(place) AS place"), F.expr("count(*) AS lines"))
+
+
+def _splits(notes: DataFrame, folder: str) -> DataFrame:
+    """Per split: the `line_shift` from places to line numbers, and its first line if that may be a `header`."""
+    splits = notes.groupBy("file_path", "split_start").agg(
+        F.expr("min(place) AS first_place"),
+        F.expr("sum(lines) AS lines"),
+        F.expr("coalesce(min_by(header, place), '') AS header"),
     )
-    return lookup(staged, stage(splits, "csv-splits"), ["file_path", "split_start"]).selectExpr(
-        "file_name", "last_line - (last_place - place) AS record_no", "record_text", "can_open", "can_close"
+    last_line = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start)"
+    return splits.select(
+        "file_path",
+        "split_start",
+        "header",
+        F.expr(f"{last_line} - lines + 1 - first_place AS line_shift"),
+        _relative_name(notes.sparkSession, folder).alias("file_name"),
     )
 
 
@@ -133,6 +154,10 @@ def _spanned_lines(quote_edges: DataFrame) -> DataFrame:
     return (
         running(counted, "file_name", order, fresh_start=before("max", fresh_start))
         .where("can_close AND getbit(edge_no - fresh_start, 0) = 1")
-        .where(f"record_no - first_line < {MAX_RECORD_LINES}")
-        .selectExpr("file_name", "first_line", "explode(sequence(first_line, record_no)) AS record_no")
+        .selectExpr("*", f"explode(sequence(first_line, record_no, {_LISTED_LINES})) AS listed")
+        .selectExpr(
+            "file_name",
+            "first_line",
+            f"explode(sequence(listed, least(listed + {_LISTED_LINES - 1}, record_no))) AS record_no",
+        )
     )

@@ -21,17 +21,21 @@ PROVENANCE = ("file_name", "record_no", "record_text")
 def file_layouts(files: CsvFiles, table: Table) -> DataFrame:
     """Per file: its `width`, the `positions` of the table's columns, and `header_ok`.
 
-    A header is bad if it has an unknown or repeated name or lacks a required column.
+    A header is bad if it has an unknown or repeated name or lacks a required column, and so is that of
+    a file whose `has_header` is false. A byte-order mark before it is ignored.
     """
     known, required = (
         "array({})".format(", ".join(f"'{name}'" for name in names))
         for names in (table.columns, table.required)
     )
     layouts = (
-        files.headers.withColumn("record_text", without_line_ending("record_text"))
+        files.headers.withColumn("has_header", F.isnotnull("record_text"))
+        .withColumn("record_text", F.regexp_replace(F.coalesce("record_text", F.lit("")), "^\ufeff", ""))
+        .withColumn("record_text", without_line_ending("record_text"))
         .withColumn("names", split_fields("record_text"))
         .selectExpr(
             "file_name",
+            "has_header",
             "record_no AS header_no",
             "size(names) AS width",
             f"transform({known}, name -> CAST(array_position(names, name) AS int)) AS positions",

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.runtime.filesystem import literal
 from marginbook.schemas import CSV_RECORDS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, SELLERS, Table
 
 _CSV_RECORD_TABLES = {
@@ -47,4 +48,4 @@ class Dataset:
         return self._read(_CSV_RECORD_TABLES[table.name], CSV_RECORDS)
 
     def _read(self, name: str, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(literal(f"{self.folder}/{name}.parquet"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginbook.operators.combine import labelled_union
 from marginbook.operators.constraints import key_violations
 from marginbook.operators.skew import lookup
+from marginbook.runtime.filesystem import FileSystem
 from marginbook.runtime.scratch import reusable, stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import INPUT_TABLES, Table
@@ -17,7 +18,7 @@ from marginbook.sources.csv_tables import file_layouts, judge_records
 
 
 class DeliveryRefused(Exception):
-    """A strict run found a file with a bad header or a rejected record."""
+    """A delivery is incomplete, or a strict run found a bad header or a rejected record in it."""
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,15 @@ class Delivery:
         self._sources = {source.table.name: source for source in sources}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
+    def from_folder(cls, spark: SparkSession, folder: str, *, may_lack_sources: bool = False) -> "Delivery":
         """Each table from the files and subfolders of `folder` whose names start with its own.
 
         For example `orders.csv`, `orders_0001.csv.gz` and everything under `orders/`.
         """
+        files = FileSystem(spark, folder)
+        for table in INPUT_TABLES:
+            if not (may_lack_sources or files.last_name(folder, f"{table.name}*")):
+                raise FileNotFoundError(f"{folder} holds nothing whose name starts with {table.name!r}")
         return cls(spark, lambda table: read_csv_files(spark, folder, table.name))
 
     def sound_rows(self, table: Table) -> DataFrame:
@@ -82,6 +87,28 @@ class Delivery:
             .withColumn("passed", F.expr("header_ok AND rejected = 0"))
         )
 
+    def source_verdicts(self) -> DataFrame:
+        """Per source: its `files`, and the `verdict` `missing_source`, `no_header`, `faulty` or `ok`."""
+
+        def verdict(source: _Source) -> DataFrame:
+            files = source.layouts.selectExpr("true AS is_file", "has_header", "header_ok AS sound")
+            rejects = source.judged.where("reason IS NOT NULL").selectExpr("false", "true", "false")
+            return files.union(rejects).selectExpr(
+                "count_if(is_file) AS files",
+                """CASE WHEN count_if(is_file) = 0 THEN 'missing_source'
+                        WHEN NOT every(has_header) THEN 'no_header'
+                        WHEN NOT every(sound) THEN 'faulty'
+                        ELSE 'ok' END AS verdict""",
+            )
+
+        return self._per_source(verdict)
+
+    def require_headers(self) -> None:
+        """Raise `DeliveryRefused` if a file is empty, since that is what a failed transfer leaves behind."""
+        empty = self._per_source(lambda source: source.layouts.where("NOT has_header").select("file_name"))
+        if (file_name := empty.agg(F.min("file_name")).first()[0]) is not None:
+            raise DeliveryRefused(f"{file_name}: no_header")
+
     def require_flawless(self) -> None:
         """Raise `DeliveryRefused`, naming one offending file, unless every file passes."""
         failed = self.file_verdicts().where("NOT passed").orderBy("source_name", "file_name").first()
@@ -108,5 +135,5 @@ def _reject_shared_keys(judged: DataFrame, key: str) -> DataFrame:
     """Reject all sound records that share a key, since there is no telling which is right."""
     shared = reusable(key_violations(judged.where("reason IS NULL"), key), "shared-ids")
     reason = "coalesce(reason, CASE WHEN record_count IS NOT NULL THEN 'duplicate_id' END)"
-    flagged = lookup(judged, shared, key, "left", few_match=True)
+    flagged = lookup(judged, shared, key, "left")
     return flagged.withColumn("reason", F.expr(reason)).drop("record_count")

@@ -2,9 +2,11 @@
 
 Overwriting a folder in place leaves readers with half a table if the job dies, and with a mix of
 two runs if there are several tables. So every write goes to a new folder, and a small manifest,
-written last, names the folders that make up each table:
+written last, names the folders that make up each table. A table that is meant for other tools is
+then moved to its fixed path, and the version that was there is moved back:
 
-    <root>/<table>/write_id=<id>/[<partition column>=<value>/]part-*
+    <root>/<table>/part-*
+    <root>/_versions/<table>/write_id=<id>/[<partition column>=<value>/]part-*
     <root>/_commits/<version>.json
     <root>/_failures/<version>-<run>.json
 
@@ -13,44 +15,55 @@ Nothing published is ever changed or removed. A store takes one writer at a time
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from marginbook.operators.skew import lookup
-from marginbook.runtime.filesystem import FileSystem
-from marginbook.runtime.scratch import input_bytes, scratch_folder
-from marginbook.runtime.session import run_concurrently
+from marginbook.runtime.filesystem import FileSystem, literal
+from marginbook.runtime.scratch import scratch_folder, stage
+from marginbook.runtime.session import STATE_BUCKETS, setting
 from marginbook.sources.csv_sink import READ_BACK_OPTIONS, csv_sink
 
 FILE_FORMATS = ("parquet", "csv")
 
-# Appends and upserts are written as patches beside a table. This many get merged into fewer.
-MAX_PATCHES = 16
-# A merge takes in an older piece only if that is at most this many times the size of the rest,
-# so that a large table is not rewritten for the sake of small changes.
-_MERGE_RATIO = 4
+# Ids rise with time, so a run of this many neighbours shares a bucket and tends to change together.
+_ID_RUN = 4096
+# A file that names the write which an exposed folder came from.
+_ORIGIN = "_ORIGIN"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class _Layout:
-    """Where the rows of one table are. Folders are relative to the table's own."""
+    """Where the rows of one table are. Folders are relative to the table's versions."""
 
     schema: dict[str, Any]
     file_format: str = "parquet"
     partition_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
+    exposed: bool = False
     folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def bucket(self) -> Column:
+        key_type = self.columns[self.bucket_by].dataType
+        key = F.col(self.bucket_by).cast(key_type)
+        run = F.call_function("div", key, F.lit(_ID_RUN)) if key_type == LongType() else key
+        return F.pmod(F.xxhash64(run), F.lit(self.buckets)).alias("bucket")
 
 
 class Snapshot:
@@ -61,46 +74,58 @@ class Snapshot:
         self.version: int = manifest["version"]
         self.notes: dict[str, Any] = manifest["notes"]
         self._root = root
+        self._files = FileSystem(spark, root)
         self._tables = {name: _Layout(**layout) for name, layout in manifest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The full paths of the folders that hold a table's files."""
-        layout = self._layout(name)
-        return [f"{self._root}/{name}/{folder}" for folder in layout.folders + layout.patches]
+        """The full paths of the folders that hold a table's files at present."""
+        return self._paths(name, self._layout(name).folders)
 
     def read(self, name: str) -> DataFrame:
-        layout = self._layout(name)
-        rows = self._scan(name, layout.folders + layout.patches)
-        if layout.key:
-            rows = self._not_superseded(name, rows, layout.patches).where("is_removal IS NULL")
-        return rows.select(*StructType.fromJson(layout.schema).fieldNames())
+        return self._scan(name, self._layout(name).folders)
 
-    def _not_superseded(self, name: str, rows: DataFrame, patches: list[str]) -> DataFrame:
-        key = self._tables[name].key
-        newest = self._scan(name, patches).groupBy(*key).agg(F.expr("max(write_id) AS newest_id"))
-        marked = lookup(rows, newest, key, "left", few_match=True)
-        return marked.where("newest_id IS NULL OR write_id = newest_id")
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The part of a bucketed table that holds all rows with one of the `keys`. No other is opened."""
+        return self._scan(name, self._buckets_of(name, keys))
 
     def _layout(self, name: str) -> _Layout:
         if name not in self._tables:
             raise LookupError(f"no table {name!r} has been published in {self._root}")
         return self._tables[name]
 
+    def _buckets_of(self, name: str, keys: DataFrame) -> list[str]:
+        layout = self._layout(name)
+        if not layout.bucket_by:
+            raise ValueError(f"table {name!r} is not bucketed")
+        if not layout.folders:
+            return []
+        touched = {str(row.bucket) for row in keys.select(layout.bucket).distinct().collect()}
+        return [folder for folder in layout.folders if _partition_value(folder) in touched]
+
+    def _versions(self, name: str) -> str:
+        return f"{self._root}/_versions/{name}"
+
+    def _occupant(self, name: str) -> str | None:
+        """The folder that has been moved to the table's fixed path."""
+        marker = f"{self._root}/{name}/{_ORIGIN}"
+        return self._files.read_text(marker) if self._files.exists(marker) else None
+
+    def _paths(self, name: str, folders: list[str]) -> list[str]:
+        if self._tables[name].exposed and folders == [self._occupant(name)]:
+            return [f"{self._root}/{name}"]
+        return [f"{self._versions(name)}/{folder}" for folder in folders]
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         layout = self._tables[name]
-        base = f"{self._root}/{name}"
-        schema = StructType.fromJson(layout.schema).add("write_id", "string")
-        reader = self.spark.read.format(layout.file_format)
-        if folders:
-            reader.option("basePath", base)
+        reader = self.spark.read.format(layout.file_format).schema(layout.columns)
+        if folders and not layout.exposed:
+            reader.option("basePath", self._versions(name))
         if layout.file_format == "csv":
             reader.options(**READ_BACK_OPTIONS)
-        else:
-            schema.add("is_removal", "boolean")
-        return reader.schema(schema).load([f"{base}/{folder}" for folder in folders])
+        return reader.load(list(map(literal, self._paths(name, folders)))).select(*layout.columns.names)
 
 
 class Update(Snapshot):
@@ -112,116 +137,116 @@ class Update(Snapshot):
         self.run_id = f"{self.version:010d}-{uuid4().hex[:12]}"
         self._writes = count()
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
         """Add an empty table, unless there is one of that name."""
-        self._tables.setdefault(name, _Layout(schema.jsonValue()))
+        self._tables.setdefault(name, self._new_layout(schema, bucket_by=bucket_by))
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
+        self, name: str, rows: DataFrame, partition_by: str | None = None, bucket_by: str | None = None
     ) -> None:
-        """Make `rows` the whole content of a table."""
+        """Make `rows` the whole content of a table. One that is bucketed by a column takes upserts."""
+        if partition_by and bucket_by:
+            raise ValueError("a table is either partitioned or bucketed")
+        layout = self._new_layout(rows.schema, partition_by=partition_by, bucket_by=bucket_by)
+        layout.folders = self._write(name, layout, rows)
+        self._tables[name] = layout
+
+    def export(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
+    ) -> None:
+        """Replace a table that other tools read at `<root>/<name>`. It can only ever be replaced whole."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {FILE_FORMATS}, got {file_format!r}")
         if partition_by and file_format != "parquet":
             raise ValueError("only Parquet tables can be partitioned")
-        layout = _Layout(rows.schema.jsonValue(), file_format, partition_by)
-        layout.folders = self._write(name, layout, rows)
+        if self._files.exists(f"{self._root}/{name}") and self._occupant(name) is None:
+            raise FileExistsError(f"{self._root}/{name} was not published here, and is in the way")
+        layout = _Layout(rows.schema.jsonValue(), file_format, partition_by, exposed=True)
+        layout.folders = (folder,) = self._write(name, layout, rows)
+        self._files.write_text(f"{self._versions(name)}/{folder}/{_ORIGIN}", folder)
         self._tables[name] = layout
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, writing them at the same time."""
-        run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
-
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, creating it with the given partitioning if need be.
 
         Returns `rows` as written, which is cheap to read again.
         """
-        new_table = _Layout(rows.schema.jsonValue(), partition_by=partition_by)
-        layout = self._tables.setdefault(name, new_table)
-        if not layout.partition_by:
-            return self._patch(name, rows, key=[]).select(*rows.columns)
+        layout = self._tables.setdefault(name, self._new_layout(rows.schema, partition_by=partition_by))
+        if layout.exposed:
+            raise ValueError(f"table {name!r} is an export")
+        if layout.bucket_by:
+            rows = stage(rows, "appended-rows")
+            self._rewrite_buckets(name, rows, lambda stored: stored.unionByName(rows))
+            return rows
         written = self._write(name, layout, rows)
         layout.folders += written
         return self._scan(name, written).select(*rows.columns)
 
-    def drop_partitions(self, name: str, is_dropped: Callable[[str], bool]) -> None:
-        """Take partitions out of a table, chosen by the text of their value. No data is read."""
-        layout = self._layout(name)
-        if not layout.partition_by:
-            raise ValueError(f"table {name!r} is not partitioned")
-        layout.folders = [f for f in layout.folders if not is_dropped(f.rpartition("=")[2])]
-
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
     ) -> DataFrame:
-        """Put `rows` in place of all stored rows with the same `key`, writing only the change.
+        """Put `rows` in place of all stored rows with the same `key`, rewriting only their buckets.
 
-        Stored rows whose key is in `remove` go away even if `rows` has nothing for that key. Key
-        columns must not be null. Returns `rows` as written, which is cheap to read again.
+        Stored rows whose key is in `remove` go away even if `rows` has nothing for that key. The key
+        must include the bucket column and have no nulls. Returns `rows`, cheap to read again.
         """
-        self.create(name, rows.schema)
-        layout = self._tables[name]
-        if layout.partition_by or layout.file_format != "parquet":
-            raise ValueError("only unpartitioned Parquet tables take upserts")
-        patch = rows
-        if remove is not None:
-            patch = rows.unionByName(remove.selectExpr(*key, "true AS is_removal"), allowMissingColumns=True)
-        return self._patch(name, patch, list(key)).where("is_removal IS NULL").select(*rows.columns)
+        if self._layout(name).bucket_by not in key:
+            raise ValueError(f"table {name!r} is not bucketed by one of {key}")
+        rows = stage(rows, "upserted-rows")
+        keys = rows.select(*key) if remove is None else rows.select(*key).union(remove.select(*key))
+        self._rewrite_buckets(
+            name, keys, lambda stored: lookup(stored, keys.distinct(), key, "left_anti").unionByName(rows)
+        )
+        return rows
+
+    def drop_partitions(self, name: str, is_dropped: Callable[[str], bool]) -> None:
+        """Take partitions out of a table, chosen by the text of their value. No data is read."""
+        layout = self._layout(name)
+        if not layout.partition_by or layout.exposed:
+            raise ValueError(f"table {name!r} has no partitions that could be dropped")
+        layout.folders = [folder for folder in layout.folders if not is_dropped(_partition_value(folder))]
 
     def compact(self, name: str) -> None:
-        """Rewrite a table with all its patches applied, which makes it quickest to read."""
+        """Rewrite a table into one folder, and into as many buckets as the session now asks for."""
         layout = self._layout(name)
-        self.replace(name, self.read(name), layout.partition_by, layout.file_format)
+        if not layout.exposed:
+            self.replace(name, self.read(name), layout.partition_by, layout.bucket_by)
 
-    def manifest(self) -> dict[str, Any]:
+    def commit(self) -> None:
+        """Make this the latest snapshot, and bring the fixed paths up to date with it."""
         tables = {name: asdict(layout) for name, layout in self._tables.items()}
-        return {"version": self.version, "notes": self.notes, "tables": tables}
-
-    def _patch(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        if self._tables[name].patches and self._tables[name].key != key:
-            self.compact(name)
-        elif len(self._tables[name].patches) >= MAX_PATCHES:
-            self._merge_patches(name)
-        layout = self._tables[name]
-        written = self._write(name, layout, rows)
-        layout.key = key
-        layout.patches += written
-        return self._scan(name, written)
-
-    def _merge_patches(self, name: str) -> None:
-        layout = self._tables[name]
-        kept, merged = layout.patches[:-2], layout.patches[-2:]
-
-        def is_worth_merging(folders: list[str]) -> bool:
-            size, merged_size = (input_bytes(self._scan(name, part)) for part in (folders, merged))
-            return size <= _MERGE_RATIO * merged_size
-
-        while kept and is_worth_merging(kept[-1:]):
-            merged.append(kept.pop())
-        if not kept and is_worth_merging(layout.folders):
-            self.compact(name)
-            return
-        rows = self._scan(name, merged)
-        if layout.key:
-            rows = self._not_superseded(name, rows, merged)
-        layout.patches = kept + self._write(name, layout, rows.drop("write_id", "newest_id"))
+        pending = f"{self._root}/_commits/{self.run_id}.pending"
+        self._files.write_text(pending, json.dumps({"version": self.version, "notes": self.notes, "tables": tables}))
+        self._files.rename(pending, f"{self._root}/_commits/{self.version:010d}.json")
+
+        occupants = {name: self._occupant(name) for name, layout in self._tables.items() if layout.exposed}
+        outdated = [name for name, folder in occupants.items() if [folder] != self._tables[name].folders]
+        # All old tables leave before a new one arrives, so that the fixed paths never show two runs.
+        for name in filter(occupants.get, outdated):
+            self._files.rename(f"{self._root}/{name}", f"{self._versions(name)}/{occupants[name]}")
+        for name in outdated:
+            self._files.rename(*self.folders(name), f"{self._root}/{name}")
+
+    def _new_layout(self, schema: StructType, **division: str | None) -> _Layout:
+        return _Layout(schema.jsonValue(), buckets=setting(self.spark, STATE_BUCKETS), **division)
+
+    def _rewrite_buckets(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        layout, touched = self._tables[name], self._buckets_of(name, keys)
+        written = self._write(name, layout, change(self._scan(name, touched)))
+        layout.folders = sorted(set(layout.folders).difference(touched)) + written
 
     def _write(self, name: str, layout: _Layout, rows: DataFrame) -> list[str]:
         folder = f"write_id={self.run_id}-{next(self._writes):04d}"
-        path = f"{self._root}/{name}/{folder}"
+        path, partition_by = f"{self._versions(name)}/{folder}", layout.partition_by
+        if layout.bucket_by:
+            rows, partition_by = rows.select("*", layout.bucket).hint("rebalance", "bucket"), "bucket"
         if layout.file_format == "csv":
             csv_sink(rows, path)
         else:
-            rows.write.parquet(path, partitionBy=layout.partition_by)
-        if not layout.partition_by:
+            rows.write.parquet(path, partitionBy=partition_by)
+        if layout.exposed or not partition_by:
             return [folder]
-        partitions = FileSystem(self.spark, path).names(f"{path}/{layout.partition_by}=*")
-        return [f"{folder}/{partition}" for partition in partitions]
+        return [f"{folder}/{partition}" for partition in self._files.names(path, f"{partition_by}=*")]
 
 
 class TableStore:
@@ -239,49 +264,50 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def fixed_path(self, name: str) -> str:
+        """Where any tool finds the current version of an exported table, and nothing older."""
+        return f"{self.root}/{name}"
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Publish everything written inside the block together, or nothing if it is cut short."""
         update = Update(self.spark, self.root, self._latest_manifest())
         try:
             yield update
-            pending = f"{self.root}/_commits/{update.run_id}.pending"
-            self._files.write_text(pending, json.dumps(update.manifest()))
-            self._files.rename(pending, f"{self.root}/_commits/{update.version:010d}.json")
+            update.commit()
         except BaseException as error:
-            log.error("run %s failed; %s keeps its earlier content", update.run_id, self.root)
+            log.error("run %s failed; run it again to bring %s up to date", update.run_id, self.root)
             failure = json.dumps({"run_id": update.run_id, "error": repr(error)})
             self._files.write_text(f"{self.root}/_failures/{update.run_id}.json", failure)
             raise
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Replace a single table, and return it as stored."""
+        """Export a single table to its fixed path, and return it as stored."""
         with self.update() as update:
-            update.replace(name, rows, file_format=file_format)
+            update.export(name, rows, file_format=file_format)
         return update.read(name)
 
     def failures(self) -> list[dict[str, str]]:
         """The `run_id` and `error` of every update that failed."""
         folder = f"{self.root}/_failures"
-        names = self._files.names(f"{folder}/*.json")
-        return [json.loads(self._files.read_text(f"{folder}/{name}")) for name in names]
+        return [json.loads(self._files.read_text(f"{folder}/{name}")) for name in self._files.names(folder, "*.json")]
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or failed runs, which can be expired once no reader uses them."""
-        snapshot = self.snapshot()
+        snapshot, versions = self.snapshot(), f"{self.root}/_versions"
         in_progress = f"write_id={snapshot.version + 1:010d}"
         obsolete = []
-        for table in self._files.names(f"{self.root}/[^_]*"):
+        for table in self._files.names(versions, "*"):
             live = set(snapshot.folders(table) if table in snapshot else [])
-            for write in self._files.names(f"{self.root}/{table}/write_id=*"):
-                folder = f"{self.root}/{table}/{write}"
+            for write in self._files.names(f"{versions}/{table}", "write_id=*"):
+                folder = f"{versions}/{table}/{write}"
                 if write < in_progress and folder not in live:
-                    partitions = {f"{folder}/{name}" for name in self._files.names(f"{folder}/*=*")}
+                    partitions = {f"{folder}/{name}" for name in self._files.names(folder, "*=*")}
                     obsolete += sorted(partitions - live) if partitions & live else [folder]
         return obsolete
 
     def _latest_manifest(self) -> dict[str, Any]:
-        name = self._files.last_name(f"{self.root}/_commits/*.json")
+        name = self._files.last_name(f"{self.root}/_commits", "*.json")
         if name is None:
             return {"version": 0, "notes": {}, "tables": {}}
         return json.loads(self._files.read_text(f"{self.root}/_commits/{name}"))
@@ -290,3 +316,7 @@ class TableStore:
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
     """A store in a new scratch folder, for a job whose tables need not outlive the application."""
     return TableStore(spark, scratch_folder(spark, label))
+
+
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -2,54 +2,51 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.times import hour_start
-from marginbook.operators.changes import (
-    accepted_changes,
-    as_versions,
-    signed_winners,
-    winners_before_and_after,
-)
+from marginbook.operators.changes import signed_winners
 from marginbook.operators.dedup import winners
 from marginbook.operators.funnel import align_stages, status_counts
-from marginbook.operators.skew import matching
+from marginbook.operators.skew import lookup, matching
+from marginbook.plans.stored_records import apply_changes, start_records
 from marginbook.runtime.scratch import stage
 from marginbook.schemas import OPEN_STAGES, ORDER_CHANGES
 from marginbook.sources.store import Snapshot, TableStore, Update
-from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
+from marginbook.streaming.runner import CATCH_UP, KeptTable, StreamOptions, maintain, table_stream
 from marginbook.window import ReportWindow
 
 HOURLY_CHANGES = "hourly_changes"
 STALLED = "stalled_orders"
 STATUS_COUNTS = "status_counts"
 
-_RECORDS = "records"
+_COUNTED = "counted_changes"
+# Open records that are not stalled yet, and so no more than have changed within the quiet period.
+_WAITING = "waiting_orders"
 
 
 def count_hourly_changes(store: TableStore, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep the number of distinct changes per hour, channel and status, correcting old hours."""
     group = ["hour_start", "channel", "status"]
-    # A change is new if all its deliveries have this batch's timestamp. Unlike dropDuplicates, an
-    # aggregate merges copies before the shuffle, so a flood of one change cannot swamp a task.
-    new_changes = (
-        table_stream(store.spark, folder, ORDER_CHANGES, options)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("change_id", hour_start("updated_at").alias("hour_start"), "channel", "status")
-        .agg(F.expr("bigint(min(batch_time) = max(batch_time)) AS changes"))
-        .where("changes > 0")
-        .drop("change_id")
-    )
+    feed = table_stream(store.spark, folder, ORDER_CHANGES, options)
+    deliveries = feed.withColumn("hour_start", hour_start("updated_at")).select("change_id", *group)
 
     def add_to_counts(update: Update, batch: DataFrame) -> None:
-        total = F.expr("sum(changes) AS changes")
-        added = stage(batch.groupBy(*group).agg(total), "new-changes")
-        stored = matching(update.read(HOURLY_CHANGES), added, group)
-        update.upsert(HOURLY_CHANGES, stored.union(added).groupBy(*group).agg(total), group)
+        # Copies merge before the shuffle, so a flood of one change cannot swamp a task.
+        delivered = stage(batch.distinct(), "delivered-changes")
+        new = stage(delivered.join(update.read_near(_COUNTED, delivered), "change_id", "left_anti"), "new-changes")
+        update.append(_COUNTED, new.select("change_id"))
+        stored = matching(update.read_near(HOURLY_CHANGES, new), new, group)
+        counts = stored.union(new.selectExpr(*group, "1L")).groupBy(*group).agg(F.expr("sum(changes) AS changes"))
+        update.upsert(HOURLY_CHANGES, counts, group)
 
-    return maintain(store, {HOURLY_CHANGES: new_changes.schema}, new_changes, add_to_counts, options)
+    tables = [
+        KeptTable(HOURLY_CHANGES, deliveries.selectExpr(*group, "1L AS changes").schema, "hour_start"),
+        KeptTable(_COUNTED, deliveries.select("change_id").schema, "change_id"),
+    ]
+    return maintain(store, tables, deliveries, add_to_counts, options)
 
 
 def track_status_counts(
@@ -65,11 +62,10 @@ def track_status_counts(
     """
     if STATUS_COUNTS not in store.snapshot():
         with store.update() as update:
-            counts = status_counts(winners(records, window), by=["channel"])
-            update.replace_all({_RECORDS: as_versions(records), STATUS_COUNTS: counts})
-            update.notes["window"] = window.to_json()
+            start_records(update, records, window)
+            update.replace(STATUS_COUNTS, status_counts(winners(records, window), by=["channel"]))
     changes = table_stream(store.spark, folder, ORDER_CHANGES, options)
-    return maintain(store, {}, changes, _adjust_status_counts, options)
+    return maintain(store, [], changes, _adjust_status_counts, options)
 
 
 def channel_funnels(snapshot: Snapshot) -> DataFrame:
@@ -78,10 +74,7 @@ def channel_funnels(snapshot: Snapshot) -> DataFrame:
 
 
 def _adjust_status_counts(update: Update, changes: DataFrame) -> None:
-    records = update.read(_RECORDS)
-    accepted = stage(accepted_changes(records, changes), "accepted-changes")
-    window = ReportWindow.from_json(update.notes["window"])
-    moves = signed_winners(winners_before_and_after(records, accepted, window))
+    moves = signed_winners(apply_changes(update, changes))
     counts = (
         update.read(STATUS_COUNTS)
         .union(moves.select("channel", "status", "sign"))
@@ -89,7 +82,6 @@ def _adjust_status_counts(update: Update, changes: DataFrame) -> None:
         .agg(F.expr("sum(order_count) AS order_count"))
     )
     update.replace(STATUS_COUNTS, counts.where("order_count > 0"))
-    update.upsert(_RECORDS, accepted.select(*records.columns), ["id"])
 
 
 def track_stalled_orders(
@@ -110,19 +102,16 @@ def track_stalled_orders(
         .select("id", "state.external_id", "state.status", "state.updated_at")
     )
 
-    def is_quiet_at(clock: str | None) -> Column:
-        is_quiet = F.lit(clock).cast("timestamp_ntz") - F.col("updated_at") > quiet_for
-        return is_quiet.eqNullSafe(True)
-
     def revise_list(update: Update, changed: DataFrame) -> None:
-        changed = update.upsert(_RECORDS, changed, ["id"])
-        old_clock = update.notes.get("clock")
-        newest = F.greatest(F.max("updated_at"), F.lit(old_clock).cast("timestamp_ntz"))
+        changed = stage(changed, "changed-records")
+        newest = F.greatest(F.max("updated_at"), F.lit(update.notes.get("clock")).cast("timestamp_ntz"))
         clock = update.notes["clock"] = changed.agg(newest.cast("string")).first()[0]
+        is_quiet = F.lit(clock).cast("timestamp_ntz") - F.col("updated_at") > quiet_for
         # Records enter the list when the clock passes them, or when they arrive already quiet.
-        overtaken = update.read(_RECORDS).where(is_quiet_at(clock) & ~is_quiet_at(old_clock))
-        entries = overtaken.union(changed.where(is_quiet_at(old_clock)))
-        is_open = F.col("status").isin(*OPEN_STAGES)
-        update.upsert(STALLED, entries.where(is_open), ["id"], remove=changed)
+        unchanged = lookup(update.read(_WAITING), changed, "id", "left_anti")
+        candidates = unchanged.unionByName(changed.where(F.col("status").isin(*OPEN_STAGES)))
+        update.upsert(STALLED, candidates.where(is_quiet), ["id"], remove=changed)
+        update.replace(_WAITING, candidates.where(~is_quiet))
 
-    return maintain(store, {STALLED: latest.schema}, latest, revise_list, options)
+    tables = [KeptTable(STALLED, latest.schema, "id"), KeptTable(_WAITING, latest.schema)]
+    return maintain(store, tables, latest, revise_list, options)

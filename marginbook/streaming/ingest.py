@@ -1,6 +1,10 @@
 """Checking data as it arrives: CSV files against their table, and lines against their orders."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,10 +18,12 @@ from marginbook.schemas import CSV_RECORDS, ORDER_ITEMS, ORDERS, Table
 from marginbook.sources.csv_files import from_lines, text_lines
 from marginbook.sources.csv_tables import file_layouts, judge_records
 from marginbook.sources.store import TableStore, Update
-from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
+from marginbook.streaming.runner import CATCH_UP, KeptTable, StreamOptions, maintain, table_stream
 
 ALERTS = "line_alerts"
 
+_ID_RANGES = 32
+
 
 def ingest_csv(
     store: TableStore, folder: str, table: Table = ORDERS, options: StreamOptions = CATCH_UP
@@ -36,10 +42,10 @@ def ingest_csv(
         }
         run_concurrently(update.spark, lambda name: update.append(name, outputs[name]), outputs)
 
-    tables = {
-        table.name: StructType([CSV_RECORDS.schema["file_name"], *table.schema]),
-        QUARANTINE: StructType([*CSV_RECORDS.schema]).add("reason", "string"),
-    }
+    tables = [
+        KeptTable(table.name, StructType([CSV_RECORDS.schema["file_name"], *table.schema])),
+        KeptTable(QUARANTINE, StructType([*CSV_RECORDS.schema]).add("reason", "string")),
+    ]
     return maintain(store, tables, text_lines(options.reader(store.spark), folder), append, options)
 
 
@@ -51,19 +57,29 @@ def line_alerts(items: DataFrame, records: DataFrame, sellers: DataFrame) -> Dat
     faulty = orders.selectExpr("order_id", "seller", "seller IS NULL AS is_unknown").where(
         f"is_unknown OR {LINE_CHECKS['unknown_seller']}"
     )
-    lines = lookup(items, reusable(faulty, "faulty-orders"), "order_id", "left", few_match=True)
+    lines = lookup(items, reusable(faulty, "faulty-orders"), "order_id", "left")
     alerts = list_failures(lines, {**LINE_CHECKS, "unknown_order": "is_unknown"})
     return alerts.select("check_name", *ORDER_ITEMS.columns)
 
 
+def near_orders_of(items: DataFrame) -> Column:
+    """A few ranges of `id` that hold the records of all `items`. Parquet statistics skip the others."""
+    lowest, highest = items.agg(F.min("order_id"), F.max("order_id")).first()
+    if lowest is None:
+        return F.lit(False)
+    step = 1 + (highest - lowest) // _ID_RANGES
+    ranges = items.groupBy(F.expr(f"order_id DIV {step}")).agg(F.min("order_id"), F.max("order_id")).collect()
+    return reduce(or_, [F.col("id").between(first, last) for _, first, last in ranges])
+
+
 def raise_line_alerts(
     store: TableStore, folder: str, records: DataFrame, sellers: DataFrame, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the `line_alerts` of the lines that land in `folder`."""
 
     def append(update: Update, items: DataFrame) -> None:
-        update.append(ALERTS, line_alerts(items, records, sellers))
+        update.append(ALERTS, line_alerts(items, records.where(near_orders_of(items)), sellers))
 
     schema = StructType([*StructType().add("check_name", "string"), *ORDER_ITEMS.schema])
     lines = table_stream(store.spark, folder, ORDER_ITEMS, options)
-    return maintain(store, {ALERTS: schema}, lines, append, options)
+    return maintain(store, [KeptTable(ALERTS, schema)], lines, append, options)

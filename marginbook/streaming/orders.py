@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.times import midnight
-from marginbook.operators.changes import challenge_winners
+from marginbook.operators.changes import challenge_winners, signed_winners
 from marginbook.operators.dedup import BEST_RECORD, trailing_days
 from marginbook.operators.skew import matching
 from marginbook.operators.summary import SUMMARY_SCHEMA, adjusted_summary, record_totals
 from marginbook.runtime.scratch import stage
+from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDER_ITEMS, ORDERS
 from marginbook.sources.store import TableStore, Update
-from marginbook.streaming.runner import CATCH_UP, StreamOptions, maintain, table_stream
+from marginbook.streaming.runner import CATCH_UP, KeptTable, StreamOptions, maintain, table_stream
 from marginbook.window import ReportWindow
 
 BEST_ORDERS = "best_orders"
@@ -24,6 +25,7 @@ SUMMARY = "summary"
 _SELLERS = "sellers"
 _TOTALS = "record_totals"
 _WINNERS = "winners"
+_WINNERS_BY_ID = "winners_by_id"
 # Bursts of any size, since a lone record becomes part of a burst when a late neighbour arrives.
 _SPANS = "update_spans"
 
@@ -42,7 +44,7 @@ def track_best_orders(
     def upsert(update: Update, changed: DataFrame) -> None:
         update.upsert(BEST_ORDERS, changed, ["external_id"])
 
-    return maintain(store, {BEST_ORDERS: best.schema}, best, upsert, options)
+    return maintain(store, [KeptTable(BEST_ORDERS, best.schema, "external_id")], best, upsert, options)
 
 
 def track_seller_summary(
@@ -60,24 +62,38 @@ def track_seller_summary(
     """
     if _SELLERS not in store.snapshot():
         # Figures must be withdrawn under the name that they were added under.
-        store.publish(_SELLERS, sellers)
+        with store.update() as update:
+            update.replace(_SELLERS, sellers)
     records = trailing_days(table_stream(store.spark, records_folder, ORDERS, options), window)
     items = table_stream(store.spark, items_folder, ORDER_ITEMS, options)
-    tables = {SUMMARY: SUMMARY_SCHEMA, _WINNERS: ORDERS.schema, _TOTALS: record_totals(items).schema}
+    tables = [
+        KeptTable(SUMMARY, SUMMARY_SCHEMA),
+        KeptTable(_WINNERS, ORDERS.schema, "external_id"),
+        KeptTable(_WINNERS_BY_ID, ORDERS.schema, "id"),
+        KeptTable(_TOTALS, record_totals(items).schema, "id"),
+    ]
     arrivals = records.unionByName(items, allowMissingColumns=True)
     return maintain(store, tables, arrivals, _adjust_summary, options)
 
 
 def _adjust_summary(update: Update, arrivals: DataFrame) -> None:
-    stored, old_totals = update.read(_WINNERS), update.read(_TOTALS)
     records = stage(arrivals.where("id IS NOT NULL").select(*ORDERS.columns), "new-records")
-    added_totals = update.append(_TOTALS, record_totals(arrivals.where("order_id IS NOT NULL")))
-
-    incumbents = matching(stored, records, "external_id").union(matching(stored, added_totals, "id"))
-    touched = stage(challenge_winners(incumbents, records), "touched-orders")
-    update.upsert(_WINNERS, touched.where("NOT old <=> new").select("new.*"), ["external_id"])
-    summary, sellers = update.read(SUMMARY), update.read(_SELLERS)
-    update.replace(SUMMARY, adjusted_summary(summary, touched, old_totals, added_totals, sellers))
+    added_totals = stage(record_totals(arrivals.where("order_id IS NOT NULL")), "new-totals")
+    challenged = matching(update.read_near(_WINNERS, records), records, "external_id")
+    extended = matching(update.read_near(_WINNERS_BY_ID, added_totals), added_totals, "id")
+    touched = stage(challenge_winners(challenged.union(extended), records), "touched-orders")
+
+    old_totals = update.read_near(_TOTALS, signed_winners(touched))
+    summary = adjusted_summary(update.read(SUMMARY), touched, old_totals, added_totals, update.read(_SELLERS))
+    replaced = touched.where("NOT old <=> new")
+    new_winners, old_winners = replaced.select("new.*"), replaced.where("old IS NOT NULL").select("old.*")
+    writes = [
+        lambda: update.replace(SUMMARY, summary),
+        lambda: update.append(_TOTALS, added_totals),
+        lambda: update.upsert(_WINNERS, new_winners, ["external_id"]),
+        lambda: update.upsert(_WINNERS_BY_ID, new_winners, ["id"], remove=old_winners),
+    ]
+    run_concurrently(update.spark, lambda write: write(), writes)
 
 
 def update_spans(records: DataFrame, gap: timedelta) -> DataFrame:
@@ -120,11 +136,11 @@ def track_resend_bursts(
     """Keep the bursts in which an order was sent several times, each within `gap` of the last."""
 
     def merge(update: Update, records: DataFrame) -> None:
-        stored = matching(update.read(_SPANS), records, "external_id")
+        stored = matching(update.read_near(_SPANS, records), records, "external_id")
         spans = merge_spans(stored.union(update_spans(records, gap)), gap)
         merged = update.upsert(_SPANS, spans, ["external_id"])
         update.upsert(BURSTS, merged.where("record_count > 1"), ["external_id"])
 
     arrivals = table_stream(store.spark, folder, ORDERS, options)
-    tables = dict.fromkeys([_SPANS, BURSTS], update_spans(arrivals, gap).schema)
+    tables = [KeptTable(name, update_spans(arrivals, gap).schema, "external_id") for name in (_SPANS, BURSTS)]
     return maintain(store, tables, arrivals, merge, options)

@@ -1,12 +1,15 @@
 """Reading a landing folder as a stream, and applying each batch to a store exactly once."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from marginbook.runtime.filesystem import FileSystem, literal
 from marginbook.runtime.scratch import scratch_scope
 from marginbook.runtime.session import configured
 from marginbook.schemas import Table
@@ -42,43 +45,62 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+class KeptTable(NamedTuple):
+    """A table that a stream keeps. It needs a column to be bucketed by if its rows are ever replaced."""
+
+    name: str
+    schema: StructType
+    bucket_by: str | None = None
+
+
+class CheckpointMismatch(Exception):
+    """A stream's checkpoint is lost, or is not the one that its stored tables were built with."""
+
+
 def table_stream(spark: SparkSession, folder: str, table: Table, options: StreamOptions) -> DataFrame:
     """The rows of the Parquet files that land anywhere under `folder`."""
-    return options.reader(spark).schema(table.schema).parquet(folder, recursiveFileLookup=True)
+    return options.reader(spark).schema(table.schema).parquet(literal(folder), recursiveFileLookup=True)
 
 
 def maintain(
     store: TableStore,
-    tables: Mapping[str, StructType],
+    tables: Sequence[KeptTable],
     stream: DataFrame,
     apply_batch: Callable[[Update, DataFrame], object],
     options: StreamOptions,
 ) -> StreamingQuery:
     """Start a query that passes each batch, or the groups that it changed, to `apply_batch`.
 
-    The `tables` can be read from the start, empty until data arrives. A batch's number is committed
-    together with them, so if Spark replays a batch after a stop, the store is left alone.
+    The `tables` can be read from the start, empty until data arrives. A batch's number and the
+    query's id are committed together with them. So if Spark replays a batch after a stop, the store
+    is left alone, and a checkpoint whose numbers would mean something else is refused.
     """
+    checkpoint = f"{store.root}/_checkpoint"
     snapshot = store.snapshot()
-    if any(name not in snapshot for name in tables):
+    if snapshot.notes.get("query_id") not in (None, _query_id(store.spark, checkpoint)):
+        raise CheckpointMismatch(f"restore {checkpoint}, or start the stream on a new store")
+    if any(table.name not in snapshot for table in tables):
         with store.update() as update:
-            for name, schema in tables.items():
-                update.create(name, schema)
+            for table in tables:
+                update.create(*table)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().notes.get("batch_id", -1):
+        stored_id = store.snapshot().notes.get("batch_id", -1)
+        if batch_id == stored_id:
             # Spark still has to run the batch to bring its own state up to date.
             batch.write.format("noop").mode("append").save()
             return
+        if batch_id != stored_id + 1:
+            raise CheckpointMismatch(f"{checkpoint} is at batch {batch_id}, but the tables are at {stored_id}")
         with scratch_scope(), store.update() as update:
             apply_batch(update, batch)
-            update.notes["batch_id"] = batch_id
+            update.notes.update(batch_id=batch_id, query_id=_query_id(store.spark, checkpoint))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
     conf = store.spark.conf
@@ -88,3 +110,8 @@ def maintain(
     # A query takes its own copy of the settings when it starts.
     with configured(store.spark, settings):
         return writer.start()
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    files, metadata = FileSystem(spark, checkpoint), f"{checkpoint}/metadata"
+    return json.loads(files.read_text(metadata))["id"] if files.exists(metadata) else None

@@ -17,6 +17,8 @@ SELLER_NAMES = [
     *["North", "North", "NORTH", " north\t\n", "Décor", "Décor", "UNKNOWN_SELLER"],
     *["", " ", 'Oak, "Elm" & Co', "a\\b", "Дуб", "дуб", "🪑", "￿"],
 ]
+# A made-up key of 20,000 lines, one of which looks like a record of its own.
+ENDLESS_KEY = "x\n" * 15_000 + "666,inner,2025-05-01T00:00:00,web,1,paid,2025-05-01T00:00:00," + "\ny" * 5_000
 KEYS = ["", " ", "k1 ", "K1", "NULL", "a,b", '"', 'x\n"y"', "end\n", "cr\r", "a,\r\n,", "é", "é"]
 CHANNELS = ["web", "web", "web", "shop", "Web", "web ", "", "витрина"]
 STATUSES = [*STAGES, "delivered", "cancelled", "cancelled", "Paid", "", "on_hold"]

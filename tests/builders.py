@@ -1,6 +1,7 @@
 """Small tables for tests, written as Python values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marginbook.schemas import CSV_RECORDS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, SELLERS, Table
+from marginbook.sources.store import TableStore
 
 Row = dict[str, object]
 
@@ -42,6 +44,26 @@ def item(order_id: int, sku: str = "A-1", qty: int = 1, revenue: object = 10, co
     return {"order_id": order_id, "sku": sku, "qty": qty, **amounts}
 
 
+def spread_records() -> list[Row]:
+    """Forty orders whose ids and keys fall into many buckets. They are also valid as changes."""
+    return [record(10_000 * n, f"k{n}", change_id=10_000 * n) for n in range(40)]
+
+
+@contextmanager
+def spoil_other_buckets(store: TableStore, **values: set) -> Iterator[None]:
+    """For the duration of a block, make every stored bucket unreadable that has none of the `values`."""
+    contents = {}
+    for path in Path(store.root).glob("_versions/*/*/bucket=*/*.parquet"):
+        columns = pq.ParquetFile(path).read().to_pydict()
+        if all(spared.isdisjoint(columns.get(name, [])) for name, spared in values.items()):
+            contents[path] = path.read_bytes()
+            path.write_text("corrupted for the test: reading this file would fail")
+    assert len(contents) > 5
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def csv_file(name: str, texts: Sequence[str], first_no: int = 1, step: int = 1) -> list[Row]:
     """The rows that a record table holds for one file."""
     return [

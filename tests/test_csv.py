@@ -9,14 +9,14 @@ from pathlib import Path
 
 import pytest
 
-from marginbook.plans.exports import export_orders_csv
+from marginbook.plans.exports import export_orders_csv, exported_csv_records
 from marginbook.runtime.session import configured
 from marginbook.schemas import CSV_RECORDS, ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.sources import csv_files
 from marginbook.sources.csv_files import from_record_table, read_csv_files
 from marginbook.sources.csv_tables import csv_scan, typed_load
 from marginbook.sources.delivery import Delivery
-from tests.awkward_data import KEYS
+from tests.awkward_data import ENDLESS_KEY, KEYS
 from tests.builders import csv_file, frame, record, rows, sorted_rows
 from tests.worked_example import write_files
 
@@ -75,15 +75,29 @@ def test_faults_are_reported_with_their_line(spark, tmp_path):
     ]
 
 
-def test_broken_quoting_does_not_swallow_sound_records(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
-    text = 'id,name\n1,72" wide\n2,"a\nb"\n"3,open\n4,x\n5,y\n6,30"\n"7,never closed\n8,z\n'
+def test_broken_quoting_does_not_swallow_sound_records(spark, tmp_path):
+    text = 'id,name\n1,72" wide\n2,"a\nb"\n"3,open\n4,x\n5,y\n6,30" deep\n"7,never closed\n8,z\n'
     delivery = delivery_of(spark, write_files(tmp_path, {"s.csv": text}), SELLERS)
-    sound = [(1, '72" wide'), (2, "a\nb"), (4, "x"), (5, "y"), (6, '30"'), (8, "z")]
+    sound = [(1, '72" wide'), (2, "a\nb"), (4, "x"), (5, "y"), (6, '30" deep'), (8, "z")]
     assert sorted_rows(delivery.sound_rows(SELLERS)) == sound
     assert sorted_rows(delivery.quarantine(), "record_no") == [(5,), (9,)]
 
 
+def test_a_field_with_any_number_of_line_breaks_stays_one_record(spark, store):
+    records = frame(spark, ORDERS, [record(1, ENDLESS_KEY), record(2, "B")])
+    folder = export_orders_csv(store, records)
+    assert sorted_rows(exported_csv_records(store.snapshot()), "id") == [(1,), (2,)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        scanned = csv_scan(read_csv_files(spark, folder), ORDERS)
+    assert sorted_rows(scanned, "id", "external_id") == [("1", ENDLESS_KEY), ("2", "B")]
+    assert sorted_rows(delivery_of(spark, folder, ORDERS).sound_rows(ORDERS)) == sorted_rows(records)
+
+
+def test_a_byte_order_mark_is_ignored_in_record_tables_too(spark):
+    files = from_record_table(frame(spark, CSV_RECORDS, csv_file("f", ['\ufeff"id",name', "1,Elm"])))
+    assert rows(Delivery(spark, lambda _: files, [SELLERS]).sound_rows(SELLERS)) == [(1, "Elm")]
+
+
 def test_an_unclosed_quote_does_not_pair_up_with_a_later_record(spark, tmp_path):
     text = 'id,name\n"1,open\n2,x\n3,"a\nb"\n4,",\n"\n'
     delivery = delivery_of(spark, write_files(tmp_path, {"s.csv": text}), SELLERS)

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marginbook.operators.bloom import is_worth_filtering, split_by_membership
 from marginbook.operators.lines import order_lines
 from marginbook.operators.ordered import before, number_rows, overall, running, running_by_id, sort_rows
 from marginbook.operators.quantiles import exact_percentiles
 from marginbook.operators.skew import key_pieces, lookup
 from marginbook.plans.sql_script import ORDER_LINES_SCRIPT, run_script
+from marginbook.runtime.scratch import input_bytes, stage
 from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured
 from marginbook.schemas import ORDER_ITEMS
 from tests.builders import columns_frame, frame, item, rows, sorted_rows
@@ -44,19 +44,19 @@ def test_only_heavy_keys_are_hot(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("unused_keys", [1, 1000], ids=["filtered first", "shuffled whole"])
+@pytest.mark.parametrize("unused_keys", [1, 1000])
 def test_lookup_equals_a_plain_join(spark, skewed, how, unused_keys):
     keys = ["hot", "hot", "cold 1", None, *[f"unused {n}" for n in range(unused_keys)]]
     table = columns_frame(spark, key=keys, label=range(len(keys)))
-    assert is_worth_filtering(skewed, table) == (unused_keys == 1)
-    joined = lookup(skewed, table, "key", how, few_match=True)
+    joined = lookup(skewed, table, "key", how)
     assert sorted_rows(joined) == sorted_rows(skewed.join(table, "key", how))
 
 
-def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
-    candidates, unmatched = split_by_membership(spark.range(500_000), spark.range(50_000), ["id"])
-    assert unmatched.where("id < 50000").isEmpty()
-    assert 50_000 <= candidates.count() < 50_500
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, capsys):
+    table = stage(spark.range(0, 100, 1, 1).withColumn("text", F.lit("x" * 1000)), "compressible")
+    with configured(spark, {SMALL_INPUT_BYTES: input_bytes(table) // 2, HOT_KEY_ROWS: 10**6}):
+        lookup(spark.range(10**7), table, "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("table_rows", "is_broadcast"), [(100, True), (1000, True), (2000, False)])

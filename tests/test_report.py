@@ -11,9 +11,11 @@ from marginbook.operators.constraints import orphan_rows
 from marginbook.operators.dedup import trailing_days, winners
 from marginbook.operators.funnel import status_funnel
 from marginbook.operators.summary import orders_of_lines, reported_orders
-from marginbook.plans.report import REPORT_TABLES, full_report, publish_report, report_figures
+from marginbook.plans.report import REPORT_TABLES, figures_at_fixed_paths, full_report, publish_report, report_figures
+from marginbook.schemas import ORDERS
 from marginbook.sources.delivery import DeliveryRefused
 from marginbook.sources.store import TableStore
+from tests.awkward_data import ENDLESS_KEY
 from tests.builders import rows, sorted_rows
 from tests.worked_example import FILES, WINDOW, write_files
 
@@ -137,6 +139,25 @@ def test_a_faulty_record_is_quarantined_or_stops_a_strict_run(spark, store, tmp_
     assert rows(store.read("quarantine")) == [("sellers", "sellers_2.csv", 2, "bad_value", "West,four")]
 
 
+def test_a_key_of_very_many_lines_is_reported_and_an_empty_file_is_refused(spark, store, tmp_path):
+    time = "2025-05-01T00:00:00"
+    files = {
+        "sellers.csv": "id,name\n",
+        "orders.csv": f'{",".join(ORDERS.columns)}\n1,"{ENDLESS_KEY}",{time},web,,paid,{time},\n',
+        "order_items.csv": "order_id,sku,qty,revenue,cost\n1,A,1,2,1\n666,A,1,2,1\n",
+    }
+    full_report(spark, write_files(tmp_path / "in", files), store.root, WINDOW.as_of)
+    with pytest.raises(DeliveryRefused, match="orders.csv: no_header"):
+        full_report(spark, write_files(tmp_path / "cut", {**files, "orders.csv": ""}), store.root, WINDOW.as_of)
+    assert rows(store.read("order_lines"), "order_id", "external_id") == [(1, ENDLESS_KEY)]
+
+
+def test_plain_readers_find_only_the_latest_report(spark, example, store):
+    for window in (WINDOW, ReportWindow(date(2030, 1, 1))):
+        publish_report(store, *example, window)
+        assert rows(figures_at_fixed_paths(spark, store.root)) == rows(report_figures(store.snapshot()))
+
+
 def test_a_stopped_run_leaves_the_old_report_and_can_simply_be_repeated(example, store):
     def stop_at_funnel(table):
         if table == "funnel":

@@ -3,10 +3,13 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from marginbook.runtime.filesystem import FileSystem
 from marginbook.runtime.scratch import is_small, scratch_scope, stage
-from marginbook.sources import store as store_module
+from marginbook.runtime.session import STATE_BUCKETS, configured
+from marginbook.sources.store import TableStore
 from tests.builders import columns_frame, rows, sorted_rows
 
 
@@ -14,7 +17,7 @@ def test_an_update_shows_only_once_it_is_complete(spark, store):
     store.publish("a", columns_frame(spark, n=[1]))
     earlier = store.snapshot()
     with store.update() as update:
-        update.replace("a", columns_frame(spark, n=[2]))
+        update.export("a", columns_frame(spark, n=[2]))
         update.replace("b", columns_frame(spark, n=[3]))
         assert rows(update.read("a")) == [(2,)]
         assert rows(store.read("a")) == [(1,)]
@@ -35,12 +38,11 @@ def test_reading_an_unpublished_table_says_so(store):
         store.read("a")
 
 
-@pytest.mark.parametrize("untouched", [0, 20_000], ids=["small table", "large table"])
-def test_upserts_replace_whole_keys_while_patches_are_merged(spark, store, monkeypatch, untouched):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    bulk = spark.range(untouched).selectExpr("-id AS key", "md5(string(id)) AS value")
-    store.publish("t", columns_frame(spark, key=[1, 1, 2, 3], value=list("abcd")).union(bulk))
-    (base,) = store.snapshot().folders("t")
+def test_upserts_replace_whole_keys_and_leave_other_buckets_alone(spark, store):
+    bulk = spark.range(1, 2001).selectExpr("-1000 * id AS key", "string(id) AS value")
+    with store.update() as update:
+        update.replace("t", columns_frame(spark, key=[1, 1, 2, 3], value=list("abcd")).union(bulk), bucket_by="key")
+    first_folders = set(update.folders("t"))
     steps = [
         ({"key": [1, 4], "value": ["e", "f"]}, [3, 4], [(1, "e"), (2, "c"), (4, "f")]),
         ({"key": [2, 2], "value": ["g", "h"]}, [4], [(1, "e"), (2, "g"), (2, "h")]),
@@ -51,28 +53,61 @@ def test_upserts_replace_whole_keys_while_patches_are_merged(spark, store, monke
             update.upsert("t", columns_frame(spark, **patch), ["key"], columns_frame(spark, key=removed))
         assert sorted_rows(store.read("t").where("key > 0")) == expected
 
-    folders = store.snapshot().folders("t")
-    assert store.read("t").count() == untouched + 2
-    assert (len(folders), base in folders) == ((3, True) if untouched else (2, False))
+    assert store.read("t").count() == 2002
+    assert (len(first_folders), len(first_folders - set(store.snapshot().folders("t")))) == (16, 1)
+
+    with configured(spark, {STATE_BUCKETS: 3}), store.update() as update:
+        update.compact("t")
+    assert (len(update.folders("t")), store.read("t").count()) == (3, 2002)
 
 
-def test_appends_keep_every_row_in_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-    for n in [1, 1, 2, 3, 4, 5]:
+@pytest.mark.parametrize("bucket_by", [None, "n"])
+def test_appends_keep_every_row(spark, store, bucket_by):
+    for n in [1, 1, 2]:
         with store.update() as update:
+            update.create("t", columns_frame(spark, n=[n]).schema, bucket_by)
             update.append("t", columns_frame(spark, n=[n]))
-    assert sorted_rows(store.read("t")) == [(1,), (1,), (2,), (3,), (4,), (5,)]
-    assert len(store.snapshot().folders("t")) <= 4
+    assert sorted_rows(store.read("t")) == [(1,), (1,), (2,)]
 
 
-def test_replaced_folders_are_listed_but_nothing_is_removed(spark, store):
+def test_the_fixed_path_holds_only_the_current_version_and_nothing_is_removed(spark, store):
     Path(store.root).mkdir()
     Path(store.root, "notes.txt").write_text("not ours")
     store.publish("a", columns_frame(spark, n=[1]))
-    replaced = store.snapshot().folders("a")
+    earlier = store.snapshot()
     store.publish("a", columns_frame(spark, n=[2]))
-    assert store.obsolete_folders() == replaced
-    assert Path(replaced[0]).exists() and Path(store.root, "notes.txt").exists()
+    assert pq.read_table(f"{store.root}/a").to_pydict() == {"n": [2]}
+    assert store.obsolete_folders() == earlier.folders("a")
+    assert rows(earlier.read("a")) == [(1,)] and Path(store.root, "notes.txt").exists()
+
+
+def test_a_foreign_folder_at_a_fixed_path_is_not_taken_over(spark, store):
+    Path(store.root, "a").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="in the way"):
+        store.publish("a", columns_frame(spark, n=[1]))
+
+
+def test_a_stop_while_folders_are_moved_is_mended_by_the_next_commit(spark, store, monkeypatch):
+    def stop_before_arrival(files, source, target, rename=FileSystem.rename):
+        if target == store.fixed_path("a"):
+            raise TimeoutError
+        rename(files, source, target)
+
+    store.publish("a", columns_frame(spark, n=[1]))
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(FileSystem, "rename", stop_before_arrival)
+        store.publish("a", columns_frame(spark, n=[2]))
+    assert rows(store.read("a")) == [(2,)]
+    store.publish("b", columns_frame(spark, n=[3]))
+    assert pq.read_table(store.fixed_path("a")).to_pydict() == {"n": [2]}
+
+
+def test_wildcards_in_a_path_are_plain_characters(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "rep[1]{a,b}*"))
+    with store.update() as update:
+        update.replace("t", columns_frame(spark, day=[1], n=[3]), partition_by="day")
+        update.export("a", columns_frame(spark, n=[1]))
+    assert rows(store.read("t")) + rows(store.read("a")) == [(1, 3), (1,)]
 
 
 def test_a_dropped_partition_is_hidden_and_listed_as_obsolete(spark, store):

@@ -16,9 +16,9 @@ from marginbook.queries.defaults import WINDOW
 from marginbook.queries.margins import DAILY_REPORT_BACKFILL_SQL
 from marginbook.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS
 from marginbook.sources.dataset import Dataset
-from marginbook.sources.delivery import Delivery
+from marginbook.sources.delivery import Delivery, DeliveryRefused
 from tests import worked_example
-from tests.builders import frame, item, record, rows, sorted_rows
+from tests.builders import frame, item, record, rows, sorted_rows, spoil_other_buckets, spread_records
 from tests.comparison import assert_matches_sql
 
 
@@ -43,12 +43,46 @@ def test_a_strict_load_replaces_the_tables_only_if_every_file_passes(spark, stor
     assert loaded == [("order_items", 14, 14), ("orders", 13, 13), ("sellers", 3, 3)]
 
 
+def test_an_empty_file_or_a_missing_source_leaves_the_tables_alone(spark, store, example_dir, tmp_path):
+    assert set(rows(load.load_if_complete(store, example_dir), "verdict", "load_accepted")) == {("ok", True)}
+    emptied = worked_example.write_files(tmp_path / "emptied", {**worked_example.FILES, "orders.csv": ""})
+    delivery = Delivery.from_folder(spark, emptied)
+    verdicts = load.load_if_flawless(store, delivery).where("NOT passed")
+    assert rows(verdicts) == [("orders", "orders.csv", False, 0, 0, None, False, False)]
+    with pytest.raises(DeliveryRefused, match="orders.csv: no_header"):
+        load.load_delivery(store, delivery)
+
+    partial = worked_example.write_files(tmp_path / "partial", {"orders.csv": "", "sellers.csv": "id,name\nx,y"})
+    assert sorted_rows(load.load_if_complete(store, partial)) == [
+        ("order_items", 0, "missing_source", False, 14),
+        ("orders", 1, "no_header", False, 13),
+        ("sellers", 1, "faulty", False, 3),
+    ]
+
+
+def test_a_one_row_batch_reads_only_its_own_buckets(spark, store, example):
+    records = frame(spark, ORDERS, spread_records())
+    upsert.store_records(store, records)
+    history.start_history(store, records)
+    items = frame(spark, ORDER_ITEMS, [item(row["id"]) for row in spread_records()])
+    incremental.publish_summary(store, records, items, example.sellers, WINDOW)
+
+    change = frame(spark, ORDER_CHANGES, [record(0, "k0", "2025-07-01", status="shipped", change_id=1)])
+    with spoil_other_buckets(store, id={0}, external_id={"k0"}):
+        upsert.merge_changes(store, change)
+        history.extend_history(store, change)
+        incremental.refresh_summary(store, "one", change, frame(spark, ORDER_ITEMS, [item(0)]))
+    assert rows(upsert.merged_records(store.snapshot()).where("merge_action != 'unchanged'"), "id") == [(0,)]
+    assert store.read(history.HISTORY).count() == 41
+    assert rows(store.read(incremental.SUMMARY), "items_count", "unique_orders") == [(41, 40)]
+
+
 def test_a_refresh_leaves_no_old_month_and_reads_skip_early_ones(spark, store, example):
     load.table_refresh(store, {"orders": frame(spark, ORDERS, [record(99, "old", "2025-07-01")])})
     load.table_refresh(store, {"orders": example.records})
     assert sorted_rows(load.stored_orders(store.snapshot())) == sorted_rows(example.records)
 
-    for path in Path(store.root).glob("orders/*/order_month=2025-02-01/*.parquet"):
+    for path in Path(store.fixed_path("orders"), "order_month=2025-02-01").iterdir():
         path.write_text("corrupted for the test: reading this file would fail")
     recent = load.stored_orders(store.snapshot(), ReportWindow(date(2025, 3, 15), days=0))
     assert sorted_rows(recent, "id") == [(11,), (12,), (13,)]

@@ -1,6 +1,7 @@
 """Streaming jobs, restarted from their checkpoint after every file that lands."""
 
 import os
+import shutil
 from itertools import count
 from pathlib import Path
 
@@ -8,9 +9,21 @@ import pytest
 
 from marginbook.queries.defaults import WINDOW
 from marginbook.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS, SELLERS
+from marginbook.sources.store import TableStore
 from marginbook.streaming import changes, ingest, orders
-from marginbook.streaming.runner import StreamOptions
-from tests.builders import at, frame, item, record, rows, sorted_rows, write_parquet
+from marginbook.streaming.runner import CheckpointMismatch, StreamOptions
+from tests.awkward_data import ENDLESS_KEY
+from tests.builders import (
+    at,
+    frame,
+    item,
+    record,
+    rows,
+    sorted_rows,
+    spoil_other_buckets,
+    spread_records,
+    write_parquet,
+)
 from tests.worked_example import write_files
 
 
@@ -153,3 +166,42 @@ def test_records_enter_and_leave_the_stalled_list(store, feed):
         feed.land(*arrivals)
         changes.track_stalled_orders(store, feed.folder).awaitTermination()
         assert sorted_rows(store.read(changes.STALLED), "id") == [(n,) for n in expected]
+
+
+def test_a_store_without_its_checkpoint_is_refused(spark, store, records, tmp_path):
+    records.land(record(1, "A"))
+    orders.track_best_orders(store, records.folder, WINDOW).awaitTermination()
+    copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(CheckpointMismatch):
+        orders.track_best_orders(TableStore(spark, str(copy)), records.folder, WINDOW)
+
+
+def test_a_record_of_very_many_lines_is_ingested_as_one(store, tmp_path):
+    folder = write_files(tmp_path / "in[1]", {"1.csv": f'id,name\n1,"{ENDLESS_KEY}"\n'})
+    ingest.ingest_csv(store, folder, SELLERS).awaitTermination()
+    assert rows(store.read("sellers")) == [("1.csv", 1, ENDLESS_KEY)]
+
+
+@pytest.mark.parametrize("job", ["best", "summary", "bursts", "hourly", "funnel", "stalled"])
+def test_a_one_row_batch_reads_only_its_own_buckets(spark, store, records, items, feed, example, job):
+    start = {
+        "best": lambda: orders.track_best_orders(store, records.folder, WINDOW),
+        "summary": lambda: orders.track_seller_summary(store, records.folder, items.folder, example.sellers, WINDOW),
+        "bursts": lambda: orders.track_resend_bursts(store, records.folder),
+        "hourly": lambda: changes.count_hourly_changes(store, feed.folder),
+        "funnel": lambda: changes.track_status_counts(store, feed.folder, frame(spark, ORDERS, []), WINDOW),
+        "stalled": lambda: changes.track_stalled_orders(store, feed.folder),
+    }[job]
+    for landing in (records, feed):
+        landing.land(*spread_records(), change(3, 1, "2025-05-01"), change(1, 0, "2025-06-01", key="k0"))
+    start().awaitTermination()
+    for landing in (records, feed):
+        landing.land(change(2, 0, "2025-06-01T00:10", key="k0"))
+    with spoil_other_buckets(store, id={0, 1}, external_id={"k0"}, change_id={0}, hour_start={at("2025-06-01")}):
+        start().awaitTermination()
+    assert store.snapshot().notes["batch_id"] == 1
+
+
+def test_alerts_look_only_at_records_near_their_orders(spark):
+    near = ingest.near_orders_of(frame(spark, ORDER_ITEMS, [item(5), item(99_990), item(99_992)]))
+    assert rows(spark.range(100_000).where(near)) == [(5,), (99_990,), (99_991,), (99_992,)]
