@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.runtime.filesystem import FileSystem, literal
+from marginbook.runtime.filesystem import FileSystem, TemporaryFolder, literal
 from marginbook.runtime.session import SMALL_INPUT_BYTES, setting
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -26,10 +26,14 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    root = _shared_root(spark)
+    return FileSystem(spark, root).temporary_folder(root, f"marginbook-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    root = _shared_root(spark)
-    folder = FileSystem(spark, root).temporary_folder(root, f"marginbook-{label}")
+    folder = _new_folder(spark, label)
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
     return folder.path
@@ -45,10 +49,22 @@ def scratch_scope() -> Iterator[None]:
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` now into a scratch table, and return that table."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(literal(path))
+    return _written(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def staged_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`stage` for the duration of a block. What else is staged inside the block outlives it."""
+    folder = _new_folder(df.sparkSession, label)
+    try:
+        yield _written(df, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(literal(f"{folder}/rows"))
 
 
 def with_pinned_splits(df: DataFrame) -> DataFrame:
