@@ -12,9 +12,10 @@ from marginbook.llm.jaccard_join import drop_near_duplicates
 from marginbook.llm.language_id import fit_language_centroids, identify_languages
 from marginbook.llm.queries import SOURCE_WEIGHTS
 from marginbook.llm.source_mix import cycled_weights, mix_sources, mixed_documents
-from marginbook.llm.staging import materialise
+from marginbook.llm.staging import frugal_writes
 from marginbook.llm.token_shards import describe_shards, write_token_shards
-from marginbook.runtime.scratch import scratch_folder
+from marginbook.runtime.filesystem import literal
+from marginbook.runtime.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +70,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`, passing results on as Parquet in the shared folder."""
-    docs = Corpus(spark, sf_dir).documents
+    docs, folder = Corpus(spark, sf_dir).documents, scratch_folder(spark, "pipeline")
     *filters, (_, write) = STAGES
     for name, apply in filters:
-        docs = materialise(apply(spark, docs, sf_dir), name)
+        with scratch_scope(), frugal_writes(spark):
+            apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(literal(f"{folder}/{name}"))
     return write(spark, docs, sf_dir, shard_folder)

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginbook.llm.staging import lookup
+from marginbook.runtime.filesystem import literal
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -39,7 +41,8 @@ class Corpus:
         return self._read("pages", "page_id long, url string, html string")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        table = self.spark.read.parquet(literal(f"{self.folder}/{name}.parquet"))
+        return table.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
 
 def doc_key() -> Column:

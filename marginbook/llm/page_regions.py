@@ -2,6 +2,7 @@
 
 from collections import Counter
 from enum import IntEnum
+from itertools import groupby
 
 from marginbook.llm.html_blocks import INLINE, Element, Page
 
@@ -14,10 +15,18 @@ FURNITURE_NAMES = frozenset(
     recommended related replies reply respond responses search share sharing side sidebar signup social sponsor
     sponsored subscribe teaser toolbar topbar widget""".split()
 )
-CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+# Elements that declare the article, the more specific first, and names that suggest it.
+ARTICLE_TAGS = ("article", "main")
+ARTICLE_NAMES = frozenset("article entry post story".split())
+CONTENT_NAMES = ARTICLE_NAMES | frozenset("body content main text".split())
 # Elements that structure an article's text rather than contain the article.
 TEXT_TAGS = INLINE | frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
 
+_LINK_SHARE = 0.7
+_MENU_LINKS = 3
+# An element with the top heading and this share of a page's prose wraps the article, whatever its name.
+_WRAPPER_SHARE = 0.8
+
 
 class Region(IntEnum):
     UNMARKED = 0
@@ -28,18 +37,23 @@ class Region(IntEnum):
 def block_regions(page: Page) -> list[Region]:
     """The region that each block lies in."""
     furniture = _furniture(page)
-    prose, headlines = _totals(page, furniture)
-    inside = _article_roots(page, prose, headlines)
+    roots = _article_roots(page, *_totals(page, furniture))
+    inside = set(roots)
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
 
-    def region(element: Element) -> Region:
-        if element in furniture:
-            return Region.FURNITURE
-        return Region.ARTICLE if element in inside else Region.UNMARKED
-
-    return [region(block.element) for block in page.blocks]
+    # Blocks that are only links are a menu, unless they are few and the page declares them part of the article.
+    menu_length = _MENU_LINKS if all(root.tag in ARTICLE_TAGS for root in roots) else 1
+    regions = []
+    for is_link, run in groupby(page.blocks, lambda block: block.link_share > _LINK_SHARE):
+        elements = [block.element for block in run]
+        for element in elements:
+            if element in furniture or (is_link and len(elements) >= menu_length):
+                regions.append(Region.FURNITURE)
+            else:
+                regions.append(Region.ARTICLE if element in inside else Region.UNMARKED)
+    return regions
 
 
 def _totals(page: Page, excluded: set[Element]) -> tuple[Counter, set[Element]]:
@@ -59,15 +73,20 @@ def _totals(page: Page, excluded: set[Element]) -> tuple[Counter, set[Element]]:
 def _furniture(page: Page) -> set[Element]:
     """Marked elements and all within them, except a wrapper of the article and the article's own heading."""
     prose, headlines = _totals(page, set())
+    wrappers = {element for element in page.elements if element.tag in ("html", "body", "main")}
+    for element in reversed(page.elements):
+        if element in wrappers:
+            wrappers.add(element.parent)
+    most_prose = _WRAPPER_SHARE * prose[page.elements[0]]
     furniture, in_article = set(), set()
     for element in page.elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
+        if element.tag in ARTICLE_TAGS or element.parent in in_article or ARTICLE_NAMES.intersection(element.names):
             in_article.add(element)
         if element.parent in furniture:
             furniture.add(element)
-        elif element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names):
-            wraps = element.tag != "header" and prose[element] > 0.8 * prose[page.elements[0]]
-            if element.tag not in ("html", "body") and not (element in headlines and (wraps or element in in_article)):
+        elif element.tag in FURNITURE_TAGS or FURNITURE_NAMES.intersection(element.names):
+            is_large = element.tag != "header" and prose[element] > most_prose
+            if element not in wrappers and not (element in headlines and (is_large or element in in_article)):
                 furniture.add(element)
     return furniture
 
@@ -75,7 +94,7 @@ def _furniture(page: Page) -> set[Element]:
 def _article_roots(page: Page, prose: Counter, headlines: set[Element]) -> set[Element]:
     """The elements marked as the article or main part, or else the one that gathers the most prose."""
     filled = [element for element in page.elements if prose.get(element)]
-    for tag in ("article", "main"):
+    for tag in ARTICLE_TAGS:
         if marked := {element for element in filled if element.tag == tag}:
             return marked & headlines or marked
 

@@ -30,7 +30,7 @@ from marginbook.llm.corpus import doc_key
 from marginbook.llm.feistel import permute
 from marginbook.llm.ragged import positions
 from marginbook.llm.staging import frugal_writes, materialise
-from marginbook.llm.tokenizer import Vocabulary
+from marginbook.llm.tokenizer import Vocabulary, encode
 from marginbook.llm.words import python_strings
 from marginbook.operators.ordered import before, running, running_in_ranges
 from marginbook.runtime.filesystem import FileSystem, literal
@@ -170,9 +170,9 @@ def _tokenised(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     id_type = f"<u{_token_bytes(end_of_text)}"
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = vocabulary.encoding().encode_to_numpy, np.array(end_of_text, id_type).tobytes()
+        encoding, end = vocabulary.encoding(), np.array(end_of_text, id_type).tobytes()
         for chunk in chunks(batches, "text", CHUNK_BYTES):
-            ids = [encode(text, disallowed_special=()) for text in python_strings(chunk["text"])]
+            ids = [encode(encoding, text) for text in python_strings(chunk["text"])]
             tokens = pa.array([found.astype(id_type).tobytes() + end for found in ids])
             n_tokens = pa.array([len(found) + 1 for found in ids])
             yield pa.record_batch([chunk["doc_key"], n_tokens, tokens], names=["doc_key", "n_tokens", "tokens"])

@@ -5,6 +5,7 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -37,3 +38,14 @@ class Vocabulary:
         lines = map(bytes.split, self.content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         return tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text, in which special tokens are plain text."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        # The split pattern overflows its stack on a million blanks in a row. Two halves decode alike.
+        if len(text) < 2:
+            raise
+        return np.append(encode(encoding, text[: len(text) // 2]), encode(encoding, text[len(text) // 2 :]))

@@ -14,6 +14,7 @@ from tests.llm.texts import documents, in_order, prose
 # `{}` stands for text that is no part of the article.
 LAYOUTS = [
     """<header><h1>{}</h1></header><nav><a href=/>{}</a></nav><main><article><header><h1>{title}</h1></header>{body}
+    <ul><li><a href=1>one</a><li><a href=2>two</a><li><a href=3>three</a></ul>
     <div class="share-bar">{}</div></article><section id="comments"><article><p>{}</article></section></main>
     <aside><p>{}</aside><footer>{}""",
     """<body class="has-sidebar"><div id=cookieNotice>{}</div><div class="post"><h1>{title}</h1>

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from marginbook.llm.feistel import permute
 from marginbook.llm.token_shards import describe_shards, iterate_sequences, read_layout, write_token_shards
-from marginbook.llm.tokenizer import Vocabulary
+from marginbook.llm.tokenizer import Vocabulary, encode
 from tests.builders import sorted_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
 
@@ -49,6 +49,11 @@ def test_the_permutation_depends_on_its_key_and_parts_neighbours():
     assert abs(np.corrcoef(one[:-1], one[1:])[0, 1]) < 0.05
 
 
+def test_an_endless_run_of_blanks_is_encoded_without_loss():
+    encoding, text = Vocabulary.load().encoding(), "a" + " " * 1_100_000 + "b"
+    assert encoding.decode(encode(encoding, text).tolist()) == text
+
+
 def test_undoing_the_permutation_gives_back_every_document(spark, folder):
     layout, decode = read_layout(spark, folder), Vocabulary.load().encoding().decode
     stored = np.stack(list(iterate_sequences(folder)))
