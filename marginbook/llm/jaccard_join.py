@@ -21,16 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.batches import list_values, map_chunks
-from marginbook.llm.corpus import doc_key, keyed_rows
+from marginbook.llm.corpus import doc_key, keyed_rows, with_findings
 from marginbook.llm.parity_sketch import Threshold, bit_sketches, fingerprint, join_keys, shingle_sets
-from marginbook.llm.staging import materialise
+from marginbook.llm.staging import frugal_writes, lookup, materialise
 from marginbook.operators.components import connected_components
-from marginbook.operators.skew import lookup
+from marginbook.operators.ordered import overall, running
+from marginbook.runtime.scratch import staged_briefly
 
-# A block, which is half a tile, holds about this many shingles.
-BLOCK_SHINGLES = 500_000
+# A crowd is first cut into blocks of about this many shingles, which each meet the hub.
+BLOCK_SHINGLES = 64_000
 # A set counts as at least this large, which also bounds the number of sets in a block.
 _LEAST_SET_SHINGLES = 1_000
+# Blocks that have to meet one another are up to this many times larger, so that fewer copies are sent.
+_MOST_BLOCK_GROWTH = 48
 
 
 class SimilarPairs(NamedTuple):
@@ -71,7 +74,7 @@ def similarity_classes(
     classes = members.groupBy("component").agg(
         F.min("doc_key.doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    named = lookup(members, classes, "component")
+    named = lookup(members, materialise(classes, "classes"), "component")
     return named.select("doc_key.doc_id", "n_shingles", "component_id", "component_size")
 
 
@@ -87,23 +90,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 def _candidates(docs: DataFrame, shingle_words: int, similarity: float, block_shingles: int) -> _Candidates:
     threshold = Threshold.of(similarity)
     texts = docs.select(doc_key(), "text")
-    sketches = materialise(_sketches(texts, shingle_words, threshold), "sketches")
-    sets = sketches.groupBy("fingerprint").agg(F.min("row_id").alias("set_id"))
-    rows = sketches.select("row_id", "doc_key", "n_shingles", "fingerprint")
-    members = materialise(lookup(rows, sets, "fingerprint").drop("fingerprint"), "set-members")
-
-    copies = materialise(members.where("row_id != set_id").select("row_id"), "copies")
-    offers = lookup(sketches, copies, "row_id", "left_anti").withColumnRenamed("row_id", "set_id")
-    suspects = materialise(lookup(offers, _suspect_ids(offers), "set_id", "left_semi"), "suspects")
-    crowds = materialise(_crowds(_rarest_keys(suspects)), "crowds")
+    sketched = _sketches(texts, shingle_words, threshold)
+    with frugal_writes(docs.sparkSession), staged_briefly(sketched, "sketches") as sketches:
+        sets = materialise(sketches.groupBy("fingerprint").agg(F.min("row_id").alias("set_id")), "sets")
+        rows = sketches.select("row_id", "doc_key", "n_shingles", "fingerprint")
+        members = materialise(lookup(rows, sets, "fingerprint").drop("fingerprint"), "set-members")
+        copies = materialise(members.where("row_id != set_id").select("row_id"), "copies")
+        offers = lookup(sketches, copies, "row_id", "left_anti").withColumnRenamed("row_id", "set_id")
+        crowds = materialise(_crowds(_rarest_keys(offers)), "crowds")
 
     def shingles_of(chunk: pa.RecordBatch) -> dict:
         return {"shingles": [found.view(np.int64) for found in shingle_sets(chunk["text"], shingle_words)]}
 
-    wanted = materialise(suspects.join(crowds, "set_id", "left_semi").select("doc_key", "set_id"), "wanted")
-    wanted_texts = lookup(texts, wanted, "doc_key").select("set_id", "text").dropDuplicates(["set_id"])
+    representatives = members.where("row_id = set_id").select("doc_key", "set_id")
+    wanted = materialise(representatives.join(crowds, "set_id", "left_semi"), "wanted")
+    wanted_texts = with_findings(texts, wanted).select("set_id", "text").dropDuplicates(["set_id"])
     shingles = map_chunks(wanted_texts, shingles_of, "shingles array<long>", carry=["set_id"])
-    return _Candidates(members, crowds, materialise(shingles, "shingles"), threshold, block_shingles)
+    shingles = materialise(shingles, "shingles")
+    crowds = materialise(_without_loners(crowds, shingles, threshold), "close-crowds")
+    return _Candidates(members, crowds, shingles, threshold, block_shingles)
 
 
 def _sketches(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
@@ -112,10 +117,13 @@ def _sketches(texts: DataFrame, shingle_words: int, threshold: Threshold) -> Dat
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "fingerprint": [fingerprint(shingles) for shingles in sets],
-            "bands": [list(join_keys(shingles, threshold)) for shingles in sets],
+            "bands": [
+                [(spare, len(keys), keys) for spare, keys in join_keys(shingles, threshold)] for shingles in sets
+            ],
         }
 
-    schema = "n_shingles long, fingerprint binary, bands array<struct<spare int, keys array<long>>>"
+    schema = """n_shingles long, fingerprint binary,
+        bands array<struct<spare int, offered int, keys array<long>>>"""
     # Documents without words are not copies of each other.
     own_fingerprint = F.unhex(F.md5(F.to_json("doc_key")))
     return map_chunks(texts, sketch, schema, carry=["doc_key"]).withColumns(
@@ -126,36 +134,30 @@ def _sketches(texts: DataFrame, shingle_words: int, threshold: Threshold) -> Dat
     )
 
 
-def _by_band(offers: DataFrame) -> DataFrame:
-    banded = offers.select("set_id", "n_shingles", F.posexplode("bands").alias("band", "offer"))
-    return banded.selectExpr("set_id", "n_shingles", "band", "offer.*", "size(offer.keys) AS offered")
+def _shared_keys(offers: DataFrame) -> DataFrame:
+    """The keys of each set and band that other sets offer too, with the number of such `sets`."""
+    keys = offers.selectExpr("set_id", "posexplode(bands.keys) AS (band, keys)").selectExpr(
+        "set_id", "band", "explode(keys) AS key"
+    )
 
+    def shared(half: int) -> DataFrame:
+        counted = running(keys.where(f"key & 1 = {half}"), "key", ["set_id", "band"], sets=overall("sum", "1"))
+        return materialise(counted.where("sets > 1"), "shared-keys")
 
-def _suspect_ids(offers: DataFrame) -> DataFrame:
-    """The sets that share enough keys with any others. This takes aggregates only, so no key is hot."""
-    keys = _by_band(offers).selectExpr("set_id", "band", "explode(keys) AS key")
-    unshared = (
-        keys.groupBy("key")
-        .agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"), F.min("band").alias("band"))
-        .where("sets = 1")
-        .groupBy("set_id", "band")
-        .agg(F.count("*").alias("unshared"))
-    )
-    counted = _by_band(offers).join(unshared, ["set_id", "band"], "left")
-    suspects = counted.where("offered - coalesce(unshared, 0) > spare").select("set_id").distinct()
-    return materialise(suspects, "suspect-ids")
+    # This is by far the largest shuffle. Taking the keys in two turns halves the disk that it needs.
+    return shared(0).union(shared(1))
 
 
-def _rarest_keys(suspects: DataFrame) -> DataFrame:
+def _rarest_keys(offers: DataFrame) -> DataFrame:
     """Each set's shared keys but the `spare` most widespread. Similar sets still have one in common.
 
     A set's `rank` is lower the more of its keys are shared, as with the original of many near copies.
     """
-    keys = _by_band(suspects).withColumn("key", F.explode("keys")).drop("keys")
-    spread = materialise(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-keys")
+    bands = offers.selectExpr("set_id", "n_shingles", "bands.spare", "bands.offered")
     ranked = (
-        lookup(keys, spread, "key")
-        .groupBy("set_id", "n_shingles", "band", "spare", "offered")
+        _shared_keys(offers)
+        .join(bands, "set_id")
+        .groupBy("set_id", "n_shingles", "band", F.expr("spare[band] AS spare"), F.expr("offered[band] AS offered"))
         .agg(F.expr("sort_array(collect_list(struct(sets, key))).key AS shared"))
         .where("size(shared) > spare")
     )
@@ -171,13 +173,36 @@ def _rarest_keys(suspects: DataFrame) -> DataFrame:
 def _crowds(keys: DataFrame) -> DataFrame:
     """Group the sets so that all holders of a key are in one `crowd`, named after a central set, its hub."""
     hubs = keys.groupBy("key").agg(F.min("rank").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    followers = materialise(lookup(keys, hubs, "key").select("hub", "set_id", "n_shingles").distinct(), "hubs")
+    followers = lookup(keys, materialise(hubs, "hubs"), "key").select("hub", "set_id", "n_shingles")
+    followers = materialise(followers.distinct(), "followers")
     # A hub that itself follows a better hub takes its followers along.
     leaders = followers.groupBy(F.col("set_id").alias("hub_id")).agg(F.min("hub")["set_id"].alias("crowd"))
     led = lookup(followers.withColumn("hub_id", F.col("hub.set_id")), leaders, "hub_id")
     return led.select("crowd", "set_id", "n_shingles").distinct()
 
 
+def _without_loners(crowds: DataFrame, shingles: DataFrame, threshold: Threshold) -> DataFrame:
+    """Leave out sets with too many shingles that no other set of their crowd has.
+
+    At best a set meets a partner that has all its other shingles and is as small as any in the crowd. This
+    dissolves a crowd that merely shares a long passage, and sheds the more heavily edited copies.
+    """
+    unshared = (
+        crowds.join(shingles, "set_id")
+        .select("crowd", "set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
+        .where("sets = 1")
+        .groupBy("crowd", "set_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    sizes = crowds.groupBy("crowd").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.expr("n_shingles - coalesce(unshared, 0)")
+    both_sizes = F.col("n_shingles") + F.greatest("smallest", shared)
+    counted = lookup(crowds, sizes, "crowd").join(unshared, ["crowd", "set_id"], "left")
+    return counted.where(threshold.allows(both_sizes - 2 * shared, both_sizes)).select(*crowds.columns)
+
+
 def _components(found: _Candidates) -> DataFrame:
     """`found.members` with the `component` of each."""
     sizes = found.crowds.groupBy("crowd").agg(_block_count(found, F.lit(True)).alias("blocks"))
@@ -188,7 +213,7 @@ def _components(found: _Candidates) -> DataFrame:
     if not split_crowds.isEmpty():
         reached = links.where("reaches_hub").selectExpr("crowd", "explode(array(set_a, set_b)) AS set_id")
         marked = split_crowds.join(reached.distinct().withColumn("settled", F.lit(True)), reached.columns, "left")
-        tiles = _paired_blocks(found, marked.fillna({"settled": False}))
+        tiles = _paired_blocks(found, materialise(marked.fillna({"settled": False}), "split-crowds"))
         links = links.unionByName(_links_in_tiles(found, tiles, every_link=False))
 
     labels = connected_components(links.select("set_a", "set_b")).withColumnRenamed("node", "set_id")
@@ -209,10 +234,13 @@ def _blocks_with_hub(crowds: DataFrame) -> DataFrame:
 
 def _paired_blocks(found: _Candidates, crowds: DataFrame) -> DataFrame:
     """Tiles in which each open set meets its whole crowd. `settled` sets are connected already."""
-    crowds = materialise(_without_loners(found, crowds), "open-crowds")
-    counts = crowds.groupBy("crowd").agg(
-        _block_count(found, ~F.col("settled")).alias("open"), _block_count(found, F.col("settled")).alias("done")
-    )
+
+    def blocks(included: Column) -> Column:
+        small = _block_count(found, included)
+        return F.ceil(F.greatest(F.sqrt(small), small / _MOST_BLOCK_GROWTH))
+
+    settled = F.col("settled")
+    counts = crowds.groupBy("crowd").agg(blocks(~settled).alias("open"), blocks(settled).alias("done"))
     placed = lookup(crowds, counts.where("open > 0"), "crowd").selectExpr(
         "*",
         "if(settled, open + pmod(xxhash64(set_id), done), pmod(xxhash64(set_id), open)) AS block",
@@ -222,25 +250,6 @@ def _paired_blocks(found: _Candidates, crowds: DataFrame) -> DataFrame:
     return placed.selectExpr("crowd", tile, "set_id", "settled")
 
 
-def _without_loners(found: _Candidates, crowds: DataFrame) -> DataFrame:
-    """Leave out sets with too many shingles that no other set of their crowd has.
-
-    This dissolves a crowd that merely shares a long passage.
-    """
-    unshared = (
-        crowds.join(found.shingles, "set_id")
-        .select("crowd", "set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("crowd", "shingle")
-        .agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
-        .where("sets = 1")
-        .groupBy("crowd", "set_id")
-        .agg(F.count("*").alias("unshared"))
-    )
-    shared = F.expr("n_shingles - coalesce(unshared, 0)")
-    can_link = shared * found.threshold.denominator >= F.col("n_shingles") * found.threshold.numerator
-    return crowds.join(unshared, ["crowd", "set_id"], "left").where(can_link).drop("unshared")
-
-
 def _links_in_tiles(found: _Candidates, tiles: DataFrame, every_link: bool) -> DataFrame:
     threshold = found.threshold
 

@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from marginbook.llm.ragged import owners, run_starts, starts
 from marginbook.llm.words import lower_word_hashes, mix, window_hashes
@@ -19,6 +20,8 @@ from marginbook.llm.words import lower_word_hashes, mix, window_hashes
 _LOWEST_BAND = 4
 _BITS_PER_SHINGLE = 8
 
+Counts = int | np.ndarray | Column
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted hashes of each text's distinct runs of `width` words, or of all if it has fewer."""
@@ -56,7 +59,7 @@ class Threshold:
             raise ValueError(f"similarity must be above 0 and at most 1, got {similarity}")
         return cls(*Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio())
 
-    def allows(self, difference: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def allows(self, difference: Counts, both_sizes: Counts) -> Counts:
         """Whether two sets with this symmetric difference and this sum of sizes are similar."""
         return difference * (self.denominator + self.numerator) <= both_sizes * (self.denominator - self.numerator)
 
