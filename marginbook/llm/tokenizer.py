@@ -37,7 +37,9 @@ class Vocabulary:
     def encoding(self) -> tiktoken.Encoding:
         lines = map(bytes.split, self.content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token, the search for one would stop at every character.
+        special = {"<|endoftext|>": self.end_of_text}
+        return tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
