@@ -47,7 +47,9 @@ class Corpus:
 
 def doc_key() -> Column:
     """`doc_id` with a hash of `text`: a join key that still works when ids are null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text", F.isnull("text")).alias("text_hash")).alias("doc_key")
+    # A nullable hash has the type that it is read back with. A cast between the two would cost a shuffle.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash")
+    return F.struct(F.col("doc_id"), text_hash).alias("doc_key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.llm.texts import ODD_ROWS, documents
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark):
+def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, capsys):
     rng = random.Random(0)
     sources = ["hot"] * 300 + ["tiny"] * 4 + [None] * 60 + ["unweighted"] * 36
     corpus = [(n, "word " * rng.randint(1, 19), source) for n, source in enumerate(sources)]
@@ -36,6 +36,8 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark):
 
     shuffled = documents(spark, rng.sample(corpus, len(corpus)), "source")
     again = mixed_documents(shuffled, mix_sources(shuffled, weights, budget=3000))
+    again.explain()
+    assert "hashpartitioning(cast(" not in capsys.readouterr().out
     assert again.columns == shuffled.columns
     assert rows(again, "doc_id") == [(entry.doc_key.doc_id,) for entry in schedule]
 
