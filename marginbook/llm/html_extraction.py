@@ -24,6 +24,7 @@ from marginbook.llm.html_blocks import Page, parse_page
 from marginbook.llm.lstm import BiLstm
 from marginbook.llm.page_regions import Region, block_regions
 from marginbook.llm.ragged import owners, positions
+from marginbook.llm.sampling import sample_per_class
 from marginbook.llm.words import lower_word_hashes, python_strings
 
 _PATH_BITS, _WORD_BUCKETS = 64, 32
@@ -51,12 +52,12 @@ def fit_block_labeller(
     """Train on the `html` of at most `sample_pages` pages, which are chosen by a hash of their markup."""
 
     def windows_of(chunk: pa.RecordBatch) -> dict:
-        blocks = _blocks(chunk["html"])
+        blocks = _blocks(chunk["text"])
         cuts = np.flatnonzero(positions(blocks.per_page) % _WINDOW_BLOCKS == 0)
         return {"inputs": [window.ravel() for window in np.split(blocks.inputs, cuts)[1:]]}
 
-    sample = pages.select("html").where(F.col("html") != "").orderBy(F.xxhash64("html")).limit(sample_pages)
-    windows = map_chunks(sample, windows_of, "inputs array<float>", payload="html")
+    markups = pages.where(F.col("html") != "").selectExpr("html AS text", "'page' AS kind")
+    windows = map_chunks(sample_per_class(markups, "kind", sample_pages), windows_of, "inputs array<float>")
     drawn = windows.withColumn("draw", F.xxhash64("inputs")).orderBy("draw").limit(_WINDOWS_PER_PAGE * sample_pages)
     examples = [values.reshape(-1, _N_INPUTS) for values in list_values(drawn.toArrow()["inputs"])]
     rng = np.random.default_rng(seed)

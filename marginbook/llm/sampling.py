@@ -1,13 +1,10 @@
 """Bounded samples of labelled texts, for fitting classifiers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.staging import lookup, materialise
 
-# Spark thins out a ranking before its shuffle only for small limits, so a large one is spread over lots.
-_LOT_TEXTS = 250
-
 
 def sample_per_class(labelled: DataFrame, label: str, size: int) -> DataFrame:
     """At most `size` distinct texts for each value of `label`, with a random `draw` to order them by.
@@ -15,13 +12,11 @@ def sample_per_class(labelled: DataFrame, label: str, size: int) -> DataFrame:
     The choice depends on the texts alone, and a text counts once however many copies it has.
     """
     drawn = labelled.select(label, "text", F.xxhash64("text").alias("draw"))
-    lots = 1 + 2 * size // _LOT_TEXTS
-    draws = drawn.select(label, "draw").distinct().withColumn("lot", F.pmod("draw", F.lit(lots)))
-    shortlist = _lowest_draws(draws, [label, "lot"], _LOT_TEXTS).drop("lot")
-    chosen = materialise(_lowest_draws(shortlist, [label], size), "sample-draws")
+    draws = materialise(drawn.select(label, "draw").distinct(), "draws")
+    # Each class is thinned out to about twice its sample before it is gathered.
+    shortlist = lookup(draws, materialise(draws.groupBy(label).count(), "class-sizes"), label).where(
+        f"pmod(draw, count) < {2 * size + 100}"
+    )
+    lowest = shortlist.groupBy(label).agg(F.slice(F.sort_array(F.collect_list("draw")), 1, size).alias("draws"))
+    chosen = materialise(lowest.select(label, F.explode("draws").alias("draw")), "sample-draws")
     return lookup(drawn, chosen, [label, "draw"], "left_semi").dropDuplicates([label, "draw"])
-
-
-def _lowest_draws(draws: DataFrame, keys: list[str], count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-    return draws.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
