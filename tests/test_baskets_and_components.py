@@ -51,7 +51,7 @@ def test_frequent_sets_of_every_size(spark):
     assert max(map(len, found)) >= 4
 
 
-@pytest.mark.parametrize("small_bytes", [10**7, 1500, 0], ids=["finished at once", "mixed", "contracted"])
+@pytest.mark.parametrize("small_bytes", [10**7, 1500, 0], ids=["broadcast", "mixed", "shuffled"])
 def test_components_of_chains_and_stars(spark, small_bytes):
     nodes = random.Random(0).sample(range(10**6), 400)
     chain, star, pair, loop = nodes[:300], nodes[300:397], nodes[397:399], nodes[399]
