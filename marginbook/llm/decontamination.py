@@ -18,8 +18,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import doc_key, keyed_rows
+from marginbook.llm.corpus import doc_key, keyed_rows, with_findings
 from marginbook.llm.staging import lookup, materialise
+from marginbook.operators import skew
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     findings = covered.groupBy("doc_key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.count_distinct("word").alias("words")
     )
-    return lookup(docs.select(doc_key()), materialise(findings, "contamination"), "doc_key", "left").selectExpr(
+    return with_findings(docs.select(doc_key()), materialise(findings, "contamination"), "left").selectExpr(
         "doc_key.doc_id",
         "words IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
@@ -97,7 +98,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
     """The rows without any overlap, with all their columns."""
     tainted = materialise(benchmark_overlaps(docs, benchmark, seeds).select("doc_key").distinct(), "tainted")
-    return lookup(keyed_rows(docs), tainted, "doc_key", "left_anti").select("row.*")
+    return with_findings(keyed_rows(docs), tainted, "left_anti").select("row.*")
 
 
 def _words() -> Column:
@@ -124,9 +125,10 @@ def _hits(docs: DataFrame, known_seeds: DataFrame, seeds: SpacedSeeds) -> DataFr
     """The documents' seeds that the benchmark has too, with their `context` and its hash as `passage`."""
     texts = docs.select(doc_key(), "text")
     all_seeds = _seeded(texts.select("doc_key", _words()), seeds).drop("words")
-    matches = lookup(all_seeds, known_seeds, "seed", "left_semi")
+    # A benchmark does not grow with the corpus, so its hashes get the library's larger broadcast limit.
+    matches = skew.lookup(all_seeds, known_seeds, "seed", "left_semi")
     by_document = matches.groupBy("doc_key").agg(F.collect_set(F.struct("position", "seed")).alias("hits"))
-    suspects = lookup(texts, materialise(by_document, "seed-hits"), "doc_key").select("doc_key", _words(), "hits")
+    suspects = with_findings(texts, materialise(by_document, "seed-hits")).select("doc_key", _words(), "hits")
     hits = suspects.select("doc_key", "words", F.inline("hits")).withColumn("context", _context(seeds))
     passage = F.xxhash64("seed", F.array_join("context", " ", null_replacement=""))
     return materialise(hits.withColumn("passage", passage).drop("words"), "hit-contexts")
