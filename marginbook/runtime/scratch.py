@@ -5,7 +5,7 @@ can be planned on a fact rather than an estimate.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -52,6 +52,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return _written(df, scratch_folder(df.sparkSession, label))
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`stage` what `compute` returns, and free all that it staged on the way there."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _written(compute(), folder)
+
+
 @contextmanager
 def staged_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """`stage` for the duration of a block. What else is staged inside the block outlives it."""
