@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import doc_key, keyed_rows, with_findings
-from marginbook.llm.staging import lookup, materialise
+from marginbook.llm.staging import lookup, materialise, materialise_result
 from marginbook.operators import skew
 
 
@@ -97,7 +97,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
     """The rows without any overlap, with all their columns."""
-    tainted = materialise(benchmark_overlaps(docs, benchmark, seeds).select("doc_key").distinct(), "tainted")
+    tainted = materialise_result(
+        docs.sparkSession, lambda: benchmark_overlaps(docs, benchmark, seeds).select("doc_key").distinct(), "tainted"
+    )
     return with_findings(keyed_rows(docs), tainted, "left_anti").select("row.*")
 
 

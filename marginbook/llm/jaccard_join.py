@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marginbook.llm.batches import list_values, map_chunks
 from marginbook.llm.corpus import doc_key, keyed_rows, with_findings
 from marginbook.llm.parity_sketch import Threshold, bit_sketches, fingerprint, join_keys, shingle_sets
-from marginbook.llm.staging import frugal_writes, lookup, materialise
+from marginbook.llm.staging import frugal_writes, lookup, materialise, materialise_result
 from marginbook.operators.components import connected_components
 from marginbook.operators.ordered import overall, running
 from marginbook.runtime.scratch import staged_briefly
@@ -70,7 +70,7 @@ def similarity_classes(
     null ids. Repeated rows are copies like any others. Pairs that are already known to be connected
     are not compared, so a large group of near copies is not expanded into its pairs.
     """
-    members = _components(_candidates(docs, shingle_words, similarity, block_shingles))
+    members = _stored_components(docs, shingle_words, similarity, block_shingles)
     classes = members.groupBy("component").agg(
         F.min("doc_key.doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -80,13 +80,20 @@ def similarity_classes(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row of each component, with all its columns: the one with the smallest id, null ids last."""
-    members = _components(_candidates(docs, shingle_words, similarity, BLOCK_SHINGLES))
+    members = _stored_components(docs, shingle_words, similarity, BLOCK_SHINGLES)
     first = F.min(F.struct(F.isnull("doc_key.doc_id"), "doc_key"))["doc_key"]
     keepers = members.groupBy("component").agg(first.alias("doc_key"))
     distinct_rows = keyed_rows(docs).dropDuplicates(["doc_key"])
     return distinct_rows.join(keepers, "doc_key", "left_semi").select("row.*")
 
 
+def _stored_components(docs: DataFrame, shingle_words: int, similarity: float, block_shingles: int) -> DataFrame:
+    def components() -> DataFrame:
+        return _components(_candidates(docs, shingle_words, similarity, block_shingles))
+
+    return materialise_result(docs.sparkSession, components, "components")
+
+
 def _candidates(docs: DataFrame, shingle_words: int, similarity: float, block_shingles: int) -> _Candidates:
     threshold = Threshold.of(similarity)
     texts = docs.select(doc_key(), "text")
@@ -218,7 +225,7 @@ def _components(found: _Candidates) -> DataFrame:
 
     labels = connected_components(links.select("set_a", "set_b")).withColumnRenamed("node", "set_id")
     labelled = lookup(found.members, labels, "set_id", "left")
-    return materialise(labelled.withColumn("component", F.coalesce("component", "set_id")), "components")
+    return labelled.withColumn("component", F.coalesce("component", "set_id"))
 
 
 def _block_count(found: _Candidates, included: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import WORD, doc_key, keyed_rows
-from marginbook.llm.staging import lookup, materialise
+from marginbook.llm.staging import lookup, materialise, materialise_result
 from marginbook.operators.ordered import before, overall, running, running_in_ranges
 
 
@@ -61,10 +61,7 @@ def mix_sources(
     sources = materialise(_targets(rows, weights, budget, max_epochs), "source-targets")
     rows = lookup(rows, sources, "queue").withColumn("source", F.col("queue.source"))
 
-    entries = _with_finish_times(rows.where("size > 0 AND weight > 0"), max_epochs, seed)
-    served = running_in_ranges(entries, ["finish", "queued"], position=before("sum", "size")).fillna({"position": 0})
-    schedule = materialise(served.where(F.col("position") + F.col("size") <= budget), "mix-schedule")
-
+    schedule = materialise_result(docs.sparkSession, lambda: _served(rows, budget, max_epochs, seed), "mix-schedule")
     copies = schedule.groupBy("row_id").agg(F.count("*").alias("n_copies"))
     documents = rows.join(copies, "row_id", "left").fillna({"n_copies": 0})
     return SourceMix(
@@ -115,6 +112,13 @@ def _targets(rows: DataFrame, weights: DataFrame, budget: int, max_epochs: int)
     )
 
 
+def _served(rows: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
+    """The entries that finish first and fit the budget, each with the words before it as `position`."""
+    entries = _with_finish_times(rows.where("size > 0 AND weight > 0"), max_epochs, seed)
+    served = running_in_ranges(entries, ["finish", "queued"], position=before("sum", "size")).fillna({"position": 0})
+    return served.where(F.col("position") + F.col("size") <= budget)
+
+
 def _with_finish_times(rows: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """An entry per row and epoch. All queues are laid end to end, so that one running total serves them all."""
     entries = (

@@ -1,11 +1,12 @@
 """Storing and joining intermediate tables, which can be about as large as the corpus itself."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import skew
-from marginbook.runtime.scratch import stage
+from marginbook.runtime.scratch import stage, stage_result
 from marginbook.runtime.session import SMALL_INPUT_BYTES, configured, setting
 
 _FRUGAL_SETTINGS = {
@@ -28,6 +29,12 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
         return stage(df, label)
 
 
+def materialise_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialise` what `compute` returns. The tables behind it are freed, so later jobs have the disk."""
+    with frugal_writes(spark):
+        return stage_result(spark, compute, label)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: skew.Keys, how: str = "inner") -> DataFrame:
     """Join with hot keys salted, or by broadcast if `table` is checked to be very small."""
     spark = rows.sparkSession
