@@ -81,7 +81,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
     keys = key_list(on)
-    if _fits_broadcast(rows, table):
+    if fits_broadcast(rows, table):
         return rows.join(F.broadcast(table), keys, how)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, or they would hash differently")
@@ -100,7 +100,8 @@ def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, wanted, keys, "left_semi").select(*rows.columns)
 
 
-def _fits_broadcast(rows: DataFrame, table: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether `table` is checked to be small enough to send to every task that reads `rows`."""
     size, small = input_bytes(table), setting(table.sparkSession, SMALL_INPUT_BYTES)
     if size <= small:
         return True

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marginbook.runtime.filesystem import FileSystem
-from marginbook.runtime.scratch import is_small, scratch_scope, stage
+from marginbook.runtime.scratch import is_small, scratch_scope, stage, stage_result
 from marginbook.runtime.session import STATE_BUCKETS, configured
 from marginbook.sources.store import TableStore
 from tests.builders import columns_frame, rows, sorted_rows
@@ -134,3 +134,17 @@ def test_an_input_of_unknown_size_is_not_small(spark):
     assert is_small(columns_frame(spark, n=[1]))
     assert not is_small(spark.range(10**9))
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "n long"))
+
+
+def test_a_staged_result_outlives_the_tables_behind_it(spark):
+    files = []
+
+    def doubled():
+        numbers = stage(spark.range(3), "numbers")
+        files.extend(Path(urlparse(uri).path) for uri in numbers.inputFiles())
+        assert files and all(file.exists() for file in files)
+        return numbers.selectExpr("2 * id AS doubled")
+
+    result = stage_result(spark, doubled, "doubled")
+    assert not any(file.exists() for file in files)
+    assert sorted(row.doubled for row in result.collect()) == [0, 2, 4]
