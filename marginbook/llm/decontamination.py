@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import doc_key, keyed_rows, with_findings
 from marginbook.llm.staging import lookup, materialise, materialise_result
-from marginbook.operators import skew
+from marginbook.operators.skew import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -126,16 +126,24 @@ def _context(seeds: SpacedSeeds) -> Column:
 def _hits(docs: DataFrame, known_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The documents' seeds that the benchmark has too, with their `context` and its hash as `passage`."""
     texts = docs.select(doc_key(), "text")
-    all_seeds = _seeded(texts.select("doc_key", _words()), seeds).drop("words")
+    all_seeds = _seeded(texts.select("doc_key", _words()), seeds)
     # A benchmark does not grow with the corpus, so its hashes get the library's larger broadcast limit.
-    matches = skew.lookup(all_seeds, known_seeds, "seed", "left_semi")
-    by_document = matches.groupBy("doc_key").agg(F.collect_set(F.struct("position", "seed")).alias("hits"))
-    suspects = with_findings(texts, materialise(by_document, "seed-hits")).select("doc_key", _words(), "hits")
-    hits = suspects.select("doc_key", "words", F.inline("hits")).withColumn("context", _context(seeds))
+    if fits_broadcast(all_seeds, known_seeds):
+        hits = all_seeds.join(F.broadcast(known_seeds), "seed", "left_semi")
+    else:
+        hits = _with_words(lookup(all_seeds.drop("words"), known_seeds, "seed", "left_semi"), texts)
+    hits = hits.withColumn("context", _context(seeds))
     passage = F.xxhash64("seed", F.array_join("context", " ", null_replacement=""))
     return materialise(hits.withColumn("passage", passage).drop("words"), "hit-contexts")
 
 
+def _with_words(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give seeds their documents' `words` back, which are far too many to shuffle along with each seed."""
+    by_document = matches.groupBy("doc_key").agg(F.collect_set(F.struct("position", "seed")).alias("hits"))
+    suspects = with_findings(texts, materialise(by_document, "seed-hits")).select("doc_key", _words(), "hits")
+    return suspects.select("doc_key", "words", F.inline("hits"))
+
+
 def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The windows, by their `shift` from the seed, in which `context` and `item_context` are close enough."""
     # A word beyond the end of either text counts as more differences than any window may have.

@@ -21,7 +21,13 @@ def overlaps_by_brute_force(text, item):
             yield first, width, least
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.mark.usefixtures("either_join")
 def test_every_overlap_is_found_wherever_its_substitutions_fall(spark):
     rng = random.Random(0)
     items = [words(rng, size, "south") for size in (13, 30, 9, 7)]
@@ -44,6 +50,7 @@ def test_every_overlap_is_found_wherever_its_substitutions_fall(spark):
     ]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_odd_rows_on_either_side_have_their_result(spark):
     rng = random.Random(1)
     passage, nameless = prose(rng, 20, "east"), prose(rng, 15, "south")
