@@ -14,6 +14,7 @@ from marginbook.llm.language_id import fit_language_centroids, identify_language
 from marginbook.llm.language_model import fit_language_model, score_texts
 from marginbook.llm.line_templates import drop_lines, recurring_lines
 from marginbook.llm.quality import fit_likelihood_ratios, judge_quality
+from marginbook.llm.sampling import sample_labelled
 from marginbook.llm.source_mix import cycled_weights, mix_sources
 from marginbook.llm.token_shards import describe_shards, write_token_shards
 from marginbook.llm.toxicity import fit_toxicity, score_toxicity
@@ -100,7 +101,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, learning from the labels of two thirds of the corpus."""
     corpus, held_out = Corpus(spark, data_dir), _in_fold(1, of=3)
-    model = fit_toxicity(with_labels(corpus.documents, corpus.labels.where(~held_out), "toxic"))
+    model = fit_toxicity(sample_labelled(corpus.documents, corpus.labels.where(~held_out), "toxic"))
     scores = score_toxicity(corpus.documents.withColumn("held_out", held_out), model, carry=_MARKED)
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 

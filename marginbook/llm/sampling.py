@@ -4,6 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.staging import lookup, materialise
+from marginbook.operators.skew import matching
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, ids_per_class: int = 5000) -> DataFrame:
+    """`doc_id`, `text` and `label` for at most `ids_per_class` ids that are labelled 0, and as many labelled 1.
+
+    The ids are drawn before any text is read, so the corpus is scanned once and never shuffled, however many
+    labels there are. An id with several labels takes the highest. Null ids and labels of no document are ignored.
+    """
+    known = labels.groupBy("doc_id").agg(F.max(label).alias("label"))
+    known = materialise(matching(known, docs, "doc_id"), "known-labels")
+    zeros, ones = (
+        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(ids_per_class)
+        for value in (0, 1)
+    )
+    return materialise(docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id"), "labelled-texts")
 
 
 def sample_per_class(labelled: DataFrame, label: str, size: int) -> DataFrame:

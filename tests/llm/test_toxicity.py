@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marginbook.llm.sampling import sample_labelled
 from marginbook.llm.string_kernel import DEGREE, GAP_DECAY, Landmarks, split_sentences
 from marginbook.llm.toxicity import fit_toxicity, score_toxicity
-from tests.builders import rows, sorted_rows
+from tests.builders import columns_frame, rows, sorted_rows
 from tests.llm.texts import ODD_ROWS, documents, in_order, prose, words
 
 INSULTS = ("numbskull", "dimwit", "blockhead")
@@ -87,3 +88,14 @@ def test_labels_that_teach_nothing_flag_nothing(spark, labels):
     text = prose(random.Random(3), 5)
     untaught = fit_toxicity(labelled(spark, [(text, label) for label in labels]))
     assert 0 <= untaught.scores(pa.array([text]))[0] < 0.7
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_labelled_texts_are_drawn_per_class_from_documents_that_exist(spark):
+    docs = documents(spark, [*[(n, f"text {n}") for n in range(100)], *ODD_ROWS])
+    given = [*[(n, 0) for n in range(900)], (7, 1), (901, 1), (904, 1), (None, 1), (905, None)]
+    labels = columns_frame(spark, doc_id=[doc_id for doc_id, _ in given], toxic=[toxic for _, toxic in given])
+    sample = sample_labelled(docs, labels, "toxic", ids_per_class=10)
+    assert sorted_rows(sample.where("label = 1"), "doc_id") == [(7,), (901,), (904,), (904,)]
+    clean = rows(sample.where("label = 0"), "doc_id", "text")
+    assert len(clean) == 10 and all(text == f"text {doc_id}" for doc_id, text in clean)
