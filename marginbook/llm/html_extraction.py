@@ -1,18 +1,16 @@
 """Extracting the article from web pages with a recurrent block labeller.
 
-A page is a sequence of text blocks. Each is a vector of its hashed tag path, its hashed words, its size and
-link density, and the region that the markup puts it in. A bidirectional LSTM reads the whole sequence and
-decides on every block. It learns from the regions of a sample of pages, with the region or the tag path
-hidden from it part of the time, so that it also has to learn the words and the context.
+A page is a sequence of text blocks, each a vector of its tag path, its hashed words and its shape (see
+`block_vectors`). A bidirectional LSTM reads the whole sequence and alone decides on every block. It learns
+from a sample of pages, labelled by what their markup declares. Most of the time it is shown these pages as
+another site might have built them (see `page_variations`), so that it does not depend on one site's names.
 
 Null or empty markup, or a page without an article, gives an empty text. Long pages are read whole. Every
 row is extracted, also a repeated one, and carried columns may be null. A block whose logit is exactly 0 is
 dropped. A labeller trained on no blocks at all keeps nothing.
 """
 
-import zlib
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,48 +18,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.batches import list_values, map_chunks
-from marginbook.llm.html_blocks import Page, parse_page
+from marginbook.llm.block_vectors import WIDTH, block_vectors
+from marginbook.llm.html_blocks import parse_page
 from marginbook.llm.lstm import BiLstm
-from marginbook.llm.page_regions import Region, block_regions
-from marginbook.llm.ragged import owners, positions
+from marginbook.llm.page_regions import article_labels
+from marginbook.llm.page_variations import varied
+from marginbook.llm.ragged import positions
 from marginbook.llm.sampling import sample_per_class
-from marginbook.llm.words import lower_word_hashes, python_strings
-
-_PATH_BITS, _WORD_BUCKETS = 64, 32
-_PATH = slice(0, _PATH_BITS)
-_REGION = slice(_PATH_BITS, _PATH_BITS + len(Region))
-_N_INPUTS = _REGION.stop + _WORD_BUCKETS + 3
-_REGION_WEIGHT = 3.0
+from marginbook.llm.words import python_strings
 
 # Training reads pages in windows of this many blocks, several windows per step.
 _WINDOW_BLOCKS, _BATCH_WINDOWS = 48, 24
 _WINDOWS_PER_PAGE = 2
 
 
-class _Blocks(NamedTuple):
-    """The blocks of some pages, end to end."""
-
-    texts: list[str]
-    inputs: np.ndarray
-    per_page: np.ndarray
-
-
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 1000, n_hidden: int = 16, steps: int = 200, seed: int = 0
+    pages: DataFrame, sample_pages: int = 1000, n_hidden: int = 16, steps: int = 300, seed: int = 0
 ) -> BiLstm:
     """Train on the `html` of at most `sample_pages` pages, which are chosen by a hash of their markup."""
-
-    def windows_of(chunk: pa.RecordBatch) -> dict:
-        blocks = _blocks(chunk["text"])
-        cuts = np.flatnonzero(positions(blocks.per_page) % _WINDOW_BLOCKS == 0)
-        return {"inputs": [window.ravel() for window in np.split(blocks.inputs, cuts)[1:]]}
-
     markups = pages.where(F.col("html") != "").selectExpr("html AS text", "'page' AS kind")
-    windows = map_chunks(sample_per_class(markups, "kind", sample_pages), windows_of, "inputs array<float>")
-    drawn = windows.withColumn("draw", F.xxhash64("inputs")).orderBy("draw").limit(_WINDOWS_PER_PAGE * sample_pages)
-    examples = [values.reshape(-1, _N_INPUTS) for values in list_values(drawn.toArrow()["inputs"])]
+    sample = sample_per_class(markups, "kind", sample_pages)
+    windows = map_chunks(sample, lambda chunk: {"window": _labelled_windows(chunk["text"])}, "window array<float>")
+    drawn = windows.withColumn("draw", F.xxhash64("window")).orderBy("draw").limit(_WINDOWS_PER_PAGE * sample_pages)
+    examples = [values.reshape(-1, WIDTH + 1) for values in list_values(drawn.toArrow()["window"])]
     rng = np.random.default_rng(seed)
-    net = BiLstm.random(_N_INPUTS, n_hidden, rng)
+    net = BiLstm.random(WIDTH, n_hidden, rng)
     if not examples:
         return BiLstm(*map(np.zeros_like, net))
     return net.trained(_training_batches(examples, steps, rng))
@@ -71,60 +52,26 @@ def extract_articles(pages: DataFrame, labeller: BiLstm, carry: Sequence[str] =
     """One row per row: the `carry` columns, the kept blocks as lines of `text`, `n_blocks` and `n_kept`."""
 
     def extract(chunk: pa.RecordBatch) -> dict:
-        blocks = _blocks(chunk["html"])
-        page_of = owners(blocks.per_page)
-        articles = [[] for _ in blocks.per_page]
-        for block in np.flatnonzero(labeller.logits(blocks.inputs, blocks.per_page) > 0):
-            articles[page_of[block]].append(blocks.texts[block])
-        return {"text": list(map("\n".join, articles)), "n_blocks": blocks.per_page, "n_kept": list(map(len, articles))}
+        parsed = list(map(parse_page, python_strings(chunk["html"])))
+        n_blocks = np.array([len(page.blocks) for page in parsed])
+        verdicts = iter(labeller.logits(block_vectors(parsed), n_blocks) > 0)
+        articles = [[block.text for block in page.blocks if next(verdicts)] for page in parsed]
+        return {"text": list(map("\n".join, articles)), "n_blocks": n_blocks, "n_kept": list(map(len, articles))}
 
     markup = pages.select(*dict.fromkeys([*carry, "html"]))
     return map_chunks(markup, extract, "text string, n_blocks long, n_kept long", carry=carry, payload="html")
 
 
-def _blocks(markups: pa.Array) -> _Blocks:
-    texts, link_shares, paths, regions, per_page = [], [], [], [], []
-    for page in map(parse_page, python_strings(markups)):
-        texts += [block.text for block in page.blocks]
-        link_shares += [block.link_share for block in page.blocks]
-        paths += _path_bits(page)
-        regions += block_regions(page)
-        per_page.append(len(page.blocks))
-
-    hashes, n_words = lower_word_hashes(pa.array([*texts, ""]))
-    n_words = n_words[:-1]
-    cells = owners(n_words) * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).view(np.int64)
-    columns = [
-        np.unpackbits(np.array(paths, np.uint64).view(np.uint8)).reshape(-1, _PATH_BITS) / 2,
-        _REGION_WEIGHT * np.eye(len(Region))[np.array(regions, np.int64)],
-        np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS) / n_words[:, None],
-        np.tanh(np.log(n_words) / 4),
-        link_shares,
-        np.ones(len(texts)),
-    ]
-    return _Blocks(texts, np.column_stack(columns).astype(np.float32), np.array(per_page))
-
-
-def _path_bits(page: Page) -> list[int]:
-    """For each block, a bit set for the hash of every tag and name from the root down to it."""
-    bits = {None: 0}
-    for element in page.elements:
-        path = bits[element.parent]
-        for name in (element.tag, *element.names):
-            path |= 1 << zlib.crc32(name.encode()) % _PATH_BITS
-        bits[element] = path
-    return [bits[block.element] for block in page.blocks]
+def _labelled_windows(markups: pa.Array) -> list[np.ndarray]:
+    """Runs of blocks within a page, flattened. Each block is its vector followed by its label."""
+    pages = list(map(parse_page, python_strings(markups)))
+    labels = np.array([label for page in pages for label in article_labels(page)], np.float32)
+    cuts = np.flatnonzero(positions(np.array([len(page.blocks) for page in pages])) % _WINDOW_BLOCKS == 0)
+    return [window.ravel() for window in np.split(np.column_stack([block_vectors(pages), labels]), cuts)[1:]]
 
 
 def _training_batches(windows: list[np.ndarray], steps: int, rng: np.random.Generator) -> Iterator[tuple]:
     for _ in range(steps):
-        batch = [windows[number] for number in rng.integers(len(windows), size=_BATCH_WINDOWS)]
-        inputs, lengths = np.concatenate(batch), np.array([len(window) for window in batch])
-        labels = inputs[:, _REGION.start + Region.ARTICLE] > 0
-        # A quarter of the windows lose their regions, and a quarter keep nothing else of their own.
-        handicap = np.repeat(np.arange(_BATCH_WINDOWS) % 4, lengths)
-        inputs[handicap == 0, _REGION] = 0
-        strange = np.flatnonzero(handicap == 1)
-        inputs[strange, _PATH] = (rng.random((len(strange), _PATH_BITS)) < 0.15) / 2
-        inputs[strange, _REGION.stop :] = inputs[rng.permutation(strange), _REGION.stop :]
-        yield inputs, lengths, labels
+        batch = [varied(windows[number], rng) for number in rng.integers(len(windows), size=_BATCH_WINDOWS)]
+        blocks = np.concatenate(batch)
+        yield blocks[:, :-1], np.array([len(window) for window in batch]), blocks[:, -1] > 0

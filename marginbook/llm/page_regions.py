@@ -1,7 +1,6 @@
-"""What a page's own markup says about its parts. Pages come without labels, so this stands in for them."""
+"""What a page's own markup says about its parts, and the training labels that follow from it."""
 
 from collections import Counter
-from enum import IntEnum
 from itertools import groupby
 
 from marginbook.llm.html_blocks import INLINE, Element, Page
@@ -22,55 +21,41 @@ CONTENT_NAMES = ARTICLE_NAMES | frozenset("body content main text".split())
 # Elements that structure an article's text rather than contain the article.
 TEXT_TAGS = INLINE | frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
 
+# This many blocks in a row that are mostly links make a menu, even inside an article.
+MENU_LINKS = 3
 _LINK_SHARE = 0.7
-_MENU_LINKS = 3
 # An element with the top heading and this share of a page's prose wraps the article, whatever its name.
 _WRAPPER_SHARE = 0.8
 
 
-class Region(IntEnum):
-    UNMARKED = 0
-    FURNITURE = 1
-    ARTICLE = 2
-
-
-def block_regions(page: Page) -> list[Region]:
-    """The region that each block lies in."""
-    furniture = _furniture(page)
+def article_labels(page: Page) -> list[bool]:
+    """Whether each block is part of the article. Pages come without labels, so these stand in for training."""
+    furniture = furniture_elements(page)
     roots = _article_roots(page, *_totals(page, furniture))
     inside = set(roots)
     for element in page.elements:
-        if element.parent in inside:
+        if element.parent in inside and element not in furniture:
             inside.add(element)
 
     # Blocks that are only links are a menu, unless they are few and the page declares them part of the article.
-    menu_length = _MENU_LINKS if all(root.tag in ARTICLE_TAGS for root in roots) else 1
-    regions = []
+    menu_length = MENU_LINKS if all(root.tag in ARTICLE_TAGS for root in roots) else 1
+    labels = []
     for is_link, run in groupby(page.blocks, lambda block: block.link_share > _LINK_SHARE):
         elements = [block.element for block in run]
-        for element in elements:
-            if element in furniture or (is_link and len(elements) >= menu_length):
-                regions.append(Region.FURNITURE)
-            else:
-                regions.append(Region.ARTICLE if element in inside else Region.UNMARKED)
-    return regions
+        is_menu = is_link and len(elements) >= menu_length
+        labels += [element in inside and not is_menu for element in elements]
+    return labels
 
 
-def _totals(page: Page, excluded: set[Element]) -> tuple[Counter, set[Element]]:
-    """The characters outside links beneath each element, and the elements that hold such a top heading."""
-    prose, headlines = Counter(), set()
-    for block in page.blocks:
-        if block.element not in excluded:
-            prose[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(page.elements):
-        if size := prose.get(element):
-            prose[element.parent] += size
-            if element.tag == "h1" or element in headlines:
-                headlines.update((element, element.parent))
-    return prose, headlines
+def containers(page: Page) -> dict[Element, Element]:
+    """For each element, the nearest one from it upwards that holds texts rather than structures one."""
+    found = {}
+    for element in page.elements:
+        found[element] = found[element.parent] if element.tag in TEXT_TAGS else element
+    return found
 
 
-def _furniture(page: Page) -> set[Element]:
+def furniture_elements(page: Page) -> set[Element]:
     """Marked elements and all within them, except a wrapper of the article and the article's own heading."""
     prose, headlines = _totals(page, set())
     wrappers = {element for element in page.elements if element.tag in ("html", "body", "main")}
@@ -91,6 +76,20 @@ def _furniture(page: Page) -> set[Element]:
     return furniture
 
 
+def _totals(page: Page, excluded: set[Element]) -> tuple[Counter, set[Element]]:
+    """The characters outside links beneath each element, and the elements that hold such a top heading."""
+    prose, headlines = Counter(), set()
+    for block in page.blocks:
+        if block.element not in excluded:
+            prose[block.element] += len(block.text) * (1 - block.link_share)
+    for element in reversed(page.elements):
+        if size := prose.get(element):
+            prose[element.parent] += size
+            if element.tag == "h1" or element in headlines:
+                headlines.update((element, element.parent))
+    return prose, headlines
+
+
 def _article_roots(page: Page, prose: Counter, headlines: set[Element]) -> set[Element]:
     """The elements marked as the article or main part, or else the one that gathers the most prose."""
     filled = [element for element in page.elements if prose.get(element)]
@@ -98,11 +97,9 @@ def _article_roots(page: Page, prose: Counter, headlines: set[Element]) -> set[E
         if marked := {element for element in filled if element.tag == tag}:
             return marked & headlines or marked
 
-    gathered = Counter()
+    gathered, container_of = Counter(), containers(page)
     for block in page.blocks:
-        container = block.element
-        while container.tag in TEXT_TAGS:
-            container = container.parent
+        container = container_of[block.element]
         weight = len(block.text) * (1 - block.link_share) if prose.get(block.element) else 0
         while container is not None and weight >= 1:
             gathered[container] += weight

@@ -1,6 +1,7 @@
 """Article extraction on made-up pages in several layouts, and the LSTM against numerical derivatives."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -65,6 +66,26 @@ def test_new_pages_and_an_unseen_layout_give_exactly_their_article(spark, labell
     assert sorted_rows(articles, "page_id", "text") == list(enumerate(text for _, text in made))
 
 
+def test_articles_are_found_where_the_markup_names_nothing(spark):
+    layout = """<nav><ul><li><a href=/>{}</a><li><a href=/>{}</a></ul></nav><div class="ad">{}</div>
+    <article><h1>{title}</h1>{body}</article><footer>{}</footer>"""
+    rng = random.Random(3)
+    made = [page(rng, layout, rng.randint(3, 8)) for _ in range(60)]
+    labeller = fit_block_labeller(pages(spark, enumerate(markup for markup, _ in made[:40])))
+    nameless = [re.sub(r"<(/?)(nav|div|article|footer)[^>]*>", r"<\1div>", markup) for markup, _ in made[40:]]
+    articles = extract_articles(pages(spark, enumerate(nameless)), labeller)
+    assert sorted_rows(articles, "page_id", "text") == list(enumerate(text for _, text in made[40:]))
+
+
+def test_a_link_is_kept_or_dropped_by_what_surrounds_it(spark, labeller):
+    rng = random.Random(4)
+    first, last, link = prose(rng, 30), prose(rng, 30), "<p><a href=/>read the source</a>"
+    markups = [f"<article><p>{first}{link * count}<p>{last}</article>" for count in (1, 5)]
+    articles = extract_articles(pages(spark, enumerate(markups)), labeller)
+    expected = [f"{first}\nread the source\n{last}", f"{first}\n{last}"]
+    assert sorted_rows(articles, "page_id", "text") == list(enumerate(expected))
+
+
 def test_every_odd_row_has_a_text(spark, labeller):
     markup, text = page(random.Random(2), LAYOUTS[0], 2)
     odd = [(1, None, ""), (2, "", ""), (3, "<nav>menu only</nav>", ""), (None, markup, text), *[(4, markup, text)] * 2]
