@@ -6,7 +6,7 @@ Models are fitted without a fixed share of the documents, which the results mark
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import Corpus, with_labels
+from marginbook.llm.corpus import WORD, Corpus, with_labels
 from marginbook.llm.decontamination import flag_contamination
 from marginbook.llm.html_extraction import extract_articles, fit_block_labeller
 from marginbook.llm.jaccard_join import similarity_classes
@@ -25,7 +25,7 @@ TOXIC_SCORE = 0.7
 
 _MARKED = ("doc_id", "held_out")
 
-_WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{WORD}')"
 _LOWER_WORDS_SQL = _WORDS_SQL.replace(
     "text", "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
@@ -72,6 +72,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so this expects `documents` to come with the column `held_out`.
+WORD_COUNT_SCORES_SQL = f"""
+WITH tokens AS (SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS_SQL}, '')) AS token FROM documents),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, count(*) AS n_tokens, count(seen) AS n_known, (SELECT sum(seen)::BIGINT FROM counts) AS train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id
+"""
+
+
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards into the scratch folder, and describe every sequence in them."""
     folder = f"{scratch_folder(spark, 'training-shards')}/tokens"
@@ -113,12 +123,66 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(corpus.documents, fit_likelihood_ratios(labelled, trusted=F.col("label") == 1))
 
 
+QUALITY_RULE_COUNTS_SQL = f"""
+WITH split AS (
+    SELECT doc_id, {_WORDS_SQL} AS words, len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM documents
+),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS n, unnest(words) AS word FROM split),
+runs AS (
+    SELECT doc_id, n, word || ' ' || lead(word) OVER reading || ' ' || lead(word, 2) OVER reading AS run
+    FROM placed WINDOW reading AS (PARTITION BY doc_id ORDER BY n)
+),
+repeated AS (SELECT doc_id, n FROM runs QUALIFY count(run) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (SELECT DISTINCT doc_id, unnest([n, n + 1, n + 2]) FROM repeated),
+repeats AS (SELECT doc_id, count(*) AS n FROM covered GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that contain a passage of the benchmark, even a slightly changed one."""
     corpus = Corpus(spark, data_dir)
     return flag_contamination(corpus.documents, corpus.benchmark)
 
 
+# Two substitutions leave one of a window's three runs of four words intact, which says where to compare.
+CONTAMINATED_WORDS_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
+),
+placed AS (
+    SELECT is_item, id, len(words) AS size, generate_subscripts(words, 1) AS n, unnest(words) AS word FROM texts
+),
+runs AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY is_item, id ORDER BY n ROWS 3 PRECEDING) AS run FROM placed
+),
+alignments AS (
+    SELECT DISTINCT doc.id AS doc_id, item.id AS item_id, doc.n - item.n AS shift
+    FROM runs doc JOIN runs item USING (run) WHERE item.is_item AND NOT doc.is_item AND item.n >= 4
+),
+windows AS (
+    SELECT doc_id, item_id, doc.n AS last_word, least(item.size, 13) AS width, count(*) OVER recent AS compared,
+        count_if(doc.word != item.word) OVER recent AS changed
+    FROM alignments
+    JOIN placed item ON item.is_item AND item.id = item_id
+    JOIN placed doc ON NOT doc.is_item AND doc.id = doc_id AND doc.n = item.n + shift
+    WINDOW recent AS (PARTITION BY doc_id, item_id, shift ORDER BY item.n ROWS 12 PRECEDING)
+),
+covered AS (
+    SELECT doc_id, item_id, unnest(range(last_word - width, last_word)) AS word
+    FROM windows WHERE compared = width AND width >= 8 AND changed <= if(width = 13, 2, 0)
+)
+SELECT doc_id, count(DISTINCT item_id) AS n_items, count(DISTINCT word) AS n_overlap_words
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = Corpus(spark, data_dir).pages

@@ -6,6 +6,8 @@ import random
 import re
 import zlib
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,16 @@ def empty_corpus(spark, sample_data, tmp_path_factory):
     return str(folder)
 
 
+def assert_columns_match(result, statement, **tables):
+    """Compare those columns of a result that a statement over the given tables has too."""
+    with duckdb.connect() as database:
+        for name, table in tables.items():
+            database.register(name, table)
+        expected = database.sql(statement).order("doc_id").df()
+    actual = result[expected.columns].sort_values("doc_id", ignore_index=True)
+    pd.testing.assert_frame_equal(actual, expected, rtol=1e-9)
+
+
 @pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=[*JOBS, "pipeline"])
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
@@ -52,6 +64,8 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, corpu
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in scores.doc_id]
     assert set(scores.train_tokens) == {scores.n_tokens[~scores.held_out].sum()}
     assert (scores.score > scores.base_score)[scores.held_out].mean() > 0.95
+    marked = corpus.documents.toPandas().merge(scores[["doc_id", "held_out"]])
+    assert_columns_match(scores, queries.WORD_COUNT_SCORES_SQL, documents=marked)
 
 
 def test_held_out_languages_are_right_and_rarely_rejected(spark, corpus):
@@ -72,6 +86,17 @@ def test_quality_verdicts_follow_the_labels(spark, corpus):
     assert (result.kept == (result.quality == 1))[~result.base_failed].mean() > 0.99
 
 
+def test_quality_rule_counts_equal_their_statement(spark, corpus):
+    verdicts = queries.quality_verdicts(spark, corpus.folder).toPandas()
+    assert_columns_match(verdicts, queries.QUALITY_RULE_COUNTS_SQL, documents=corpus.documents.toArrow())
+
+
+def test_spaced_seeds_find_what_comparing_whole_windows_finds(spark, corpus):
+    flags = queries.benchmark_contamination(spark, corpus.folder).withColumn("n_items", F.size("item_ids").cast("long"))
+    tables = {"documents": corpus.documents.toArrow(), "benchmark": corpus.benchmark.toArrow()}
+    assert_columns_match(flags.toPandas(), queries.CONTAMINATED_WORDS_SQL, **tables)
+
+
 def test_every_quoted_benchmark_item_is_flagged_and_little_else(spark, corpus):
     items = [" ".join(text.split()) for (text,) in rows(corpus.benchmark, "text")]
     texts = {doc_id: " ".join(text.split()) for doc_id, text in rows(corpus.documents, "doc_id", "text")}
