@@ -74,11 +74,13 @@ def write_token_shards(
     sequence_length: int = 2048,
     shard_sequences: int = 4096,
     waves: int = 2,
+    max_tasks: int = 20_000,
 ) -> ShardLayout:
     """Tokenise `docs` into `folder`, which must not exist yet.
 
     The shards are written in `waves` jobs, one after the other. More waves need less shuffle space
-    and read the tokens more often.
+    and read the tokens more often. A wave has a task for each shard; beyond `max_tasks` shards, each task
+    writes a run of them, since no shuffle copes with the millions of shards that a large corpus has.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
@@ -91,7 +93,7 @@ def write_token_shards(
         layout = ShardLayout(vocabulary.name, vocabulary.end_of_text, key, n_tokens, sequence_length, shard_sequences)
         per_wave = max(1, math.ceil(layout.n_shards / waves))
         for first in range(0, layout.n_shards, per_wave):
-            records = _records(stream, layout, range(first, min(first + per_wave, layout.n_shards)))
+            records = _records(stream, layout, range(first, min(first + per_wave, layout.n_shards)), max_tasks)
             # The text writer copies bytes as they are, and commits them safely on any file system.
             writer = records.write.mode("append").partitionBy("shard").option("maxRecordsPerFile", 0)
             writer.text(f"{folder}/shards", compression="none", lineSep="\n" * layout.token_bytes)
@@ -207,9 +209,10 @@ def _pieces(stream: DataFrame, layout: ShardLayout) -> DataFrame:
     )
 
 
-def _records(stream: DataFrame, layout: ShardLayout, shards: range) -> DataFrame:
-    """The records of some shards, each shard in a partition of its own and in slot order."""
-    size = layout.token_bytes
+def _records(stream: DataFrame, layout: ShardLayout, shards: range, max_tasks: int) -> DataFrame:
+    """The records of some shards in slot order, with each shard whole in one partition."""
+    size, per_task = layout.token_bytes, math.ceil(len(shards) / max_tasks)
+    task = F.expr(f"CAST((shard - {shards[0]}) DIV {per_task} AS INT)")
     pieces = _pieces(stream, layout).selectExpr(
         f"CAST(slot DIV {layout.shard_sequences} AS INT) AS shard",
         "slot",
@@ -220,8 +223,9 @@ def _records(stream: DataFrame, layout: ShardLayout, shards: range) -> DataFrame
     return (
         pieces.where(F.col("shard").between(shards[0], shards[-1]))
         # Slots have no gaps, so the ranges are known without sampling them.
-        .repartitionById(len(shards), "shard")
-        .groupBy("shard", "slot")
+        .withColumn("task", task)
+        .repartitionById(math.ceil(len(shards) / per_task), "task")
+        .groupBy("shard", "slot", "task")
         .agg(F.expr("listagg(piece) WITHIN GROUP (ORDER BY start) AS tokens"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.rpad("tokens", layout.sequence_length * size, padding).cast("string").alias("record"))

@@ -89,6 +89,12 @@ def test_the_bytes_do_not_depend_on_partitioning_or_waves(spark, folder, tmp_pat
     assert shard_bytes(tmp_path / "again") == shard_bytes(folder)
 
 
+def test_a_task_that_writes_several_shards_writes_the_same_bytes(spark, folder, tmp_path):
+    write_token_shards(documents(spark, CORPUS), f"{tmp_path}/again", waves=1, max_tasks=2, **SHAPE)
+    assert shard_bytes(tmp_path / "again") == shard_bytes(folder)
+    assert len({file.name for file in tmp_path.glob("again/shards/*/part-*")}) == 2
+
+
 def test_an_existing_folder_is_left_alone(spark, folder):
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, []), folder)
