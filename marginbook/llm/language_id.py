@@ -51,9 +51,15 @@ class LanguageCentroids:
 
 
 def fit_language_centroids(
-    docs: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 2000
+    docs: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 2000, max_languages: int = 512
 ) -> LanguageCentroids:
-    """Learn from `text` and `lang`: frequencies from all rows, centroids from `texts_per_language` each."""
+    """Learn from `text` and `lang`: frequencies from all rows, centroids from `texts_per_language` each.
+
+    Every task gets the whole model, at 128 kB a centroid. So more than `max_languages` values of `lang`, as
+    from a column that holds something else, raise `ValueError`.
+    """
+    if (n_languages := docs.agg(F.count_distinct("lang")).first()[0]) > max_languages:
+        raise ValueError(f"lang has {n_languages} values, but max_languages is {max_languages}")
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled.select("text"))
 

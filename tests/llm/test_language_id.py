@@ -52,6 +52,12 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert rows(identify_languages(twins, fit_language_centroids(twins)), "lang_pred") == [("aa",)] * 2
 
 
+def test_a_model_too_large_to_send_is_refused(spark):
+    docs = documents(spark, [(n, "some words", f"language {n}") for n in range(4)], "lang")
+    with pytest.raises(ValueError, match="4 values"):
+        fit_language_centroids(docs, max_languages=3)
+
+
 def test_a_model_of_nothing_rejects_only_texts_without_letters(spark):
     untaught = fit_language_centroids(documents(spark, [], "lang"))
     result = identify_languages(documents(spark, [(1, "word"), (2, None)]), untaught)
