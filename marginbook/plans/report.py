@@ -20,7 +20,7 @@ from marginbook.operators.summary import (
 )
 from marginbook.plans.load import QUARANTINE, stored_orders
 from marginbook.runtime.filesystem import literal
-from marginbook.runtime.scratch import reusable, scratch_scope, stage
+from marginbook.runtime.scratch import scratch_scope, stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.sources.delivery import Delivery
@@ -66,12 +66,12 @@ def full_report(
         if strict:
             delivery.require_flawless()
         tables = [delivery.sound_rows(table) for table in (ORDERS, ORDER_ITEMS, SELLERS)]
-        steps = [
+        _side_by_side(
+            spark,
             delivery.require_headers,
             lambda: update.export(QUARANTINE, delivery.quarantine(), file_format=file_format),
             lambda: _write_report(update, order_lines(*tables, window), window, file_format, _log_progress),
-        ]
-        run_concurrently(spark, lambda step: step(), steps)
+        )
     return report_figures(store.snapshot())
 
 
@@ -134,25 +134,29 @@ def _write_report(
         update.export(name, table, file_format=file_format)
         on_written(name)
 
-    # The inputs are deduplicated and joined once; the other tables start from stored lines.
-    if file_format == "parquet":
-        write("order_lines", sort_lines(reusable(lines, "order-lines")))
-        lines = update.read("order_lines")
-    else:
-        lines = stage(lines, "order-lines")
-        write("order_lines", sort_lines(lines))
-    orders = stage(orders_of_lines(lines, *failure_counts()), "reported-orders")
-    tables = {
-        "summary": lambda: sort_summary(seller_summary(orders)),
-        "channel_margin": lambda: channel_margin(orders),
-        "funnel": lambda: status_funnel(orders),
-        "check_summary": lambda: check_summary(orders),
-        "check_violations": lambda: check_violations(lines, orders),
-    }
-    run_concurrently(update.spark, lambda name: write(name, tables[name]()), tables)
+    def write_checks(orders: DataFrame) -> None:
+        write("check_summary", check_summary(orders))
+        if orders.isEmpty():
+            log.warning("no order lines are dated from %s on; the report is empty", window.cutoff)
+        for check in update.read("check_summary").where("NOT passed").collect():
+            log.warning("check %s failed on %d lines", check.check_name, check.violations)
+
+    def write_totals() -> None:
+        orders = stage(orders_of_lines(stored_lines, *failure_counts()), "reported-orders")
+        _side_by_side(
+            update.spark,
+            lambda: write("check_violations", check_violations(stored_lines, orders)),
+            lambda: write("funnel", status_funnel(orders)),
+            lambda: write("summary", sort_summary(seller_summary(orders))),
+            lambda: write("channel_margin", channel_margin(orders)),
+            lambda: write_checks(orders),
+        )
+
+    # The inputs are deduplicated and joined once. Only the export needs its lines sorted, so nothing waits for it.
+    stored_lines = stage(lines, "order-lines")
+    _side_by_side(update.spark, lambda: write("order_lines", sort_lines(stored_lines)), write_totals)
     update.notes["window"] = window.to_json()
 
-    if orders.isEmpty():
-        log.warning("no order lines are dated from %s on; the report is empty", window.cutoff)
-    for check in update.read("check_summary").where("NOT passed").collect():
-        log.warning("check %s failed on %d lines", check.check_name, check.violations)
+
+def _side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    run_concurrently(spark, lambda step: step(), steps)
