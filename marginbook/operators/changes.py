@@ -8,9 +8,9 @@ rows, so redelivery, arrival order and batching cannot alter the outcome.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.dedup import BEST_RECORD, keep_best, trailing_days
+from marginbook.operators.dedup import PRIORITY_VALUE, keep_best, trailing_days
 from marginbook.operators.ordered import before, running
-from marginbook.operators.skew import matching
+from marginbook.operators.skew import Keys, matching
 from marginbook.runtime.scratch import reusable
 from marginbook.schemas import ORDERS
 from marginbook.window import ReportWindow
@@ -23,14 +23,20 @@ def as_versions(records: DataFrame) -> DataFrame:
     return records.selectExpr("CAST(NULL AS bigint) AS change_id", "*")
 
 
-def accepted_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame, keys: Keys = "id") -> DataFrame:
+    """The current one of each record's versions."""
+    return keep_best(versions, keys, [F.desc("updated_at"), F.desc_nulls_last("change_id")])
+
+
+def accepted_changes(records: DataFrame, changes: DataFrame, versioned: bool = False) -> DataFrame:
     """Each id's newest change, if it is newer than the record in `records`.
 
-    The record that it replaces is in the struct `previous`, which is null for a new id.
+    The record that it replaces is in the struct `previous`, which is null for a new id. If `records`
+    is `versioned`, it may hold earlier versions beside the current ones.
     """
-    newest = keep_best(changes, "id", [F.desc("updated_at"), F.desc_nulls_last("change_id")])
-    stored = matching(as_versions(records), changes, "id").selectExpr("id", "struct(*) AS previous")
-    return newest.join(stored, "id", "left").where(
+    stored = matching(as_versions(records), changes, "id")
+    current = (newest_versions(stored) if versioned else stored).selectExpr("id", "struct(*) AS previous")
+    return newest_versions(changes).join(current, "id", "left").where(
         "previous IS NULL"
         " OR struct(updated_at, change_id) > struct(previous.updated_at, previous.change_id)"
     )
@@ -42,14 +48,16 @@ def touched_keys(accepted: DataFrame) -> DataFrame:
 
 
 def winners_before_and_after(
-    records: DataFrame, accepted: DataFrame, window: ReportWindow | None, keys: DataFrame
+    records: DataFrame, accepted: DataFrame, window: ReportWindow | None, keys: DataFrame, versioned: bool = False
 ) -> DataFrame:
     """For each order in `keys`: its `old` winner and its `new` one after `accepted_changes`, or null.
 
-    `keys` must include the `touched_keys`. Other orders are not ranked.
+    `keys` must include the `touched_keys`. Other orders are not ranked. If `records` is `versioned`,
+    only a record's newest version within each order counts.
     """
+    concerned = matching(records, keys, "external_id")
     stored = (
-        matching(trailing_days(records, window), keys, "external_id")
+        trailing_days(newest_versions(concerned, ["external_id", "id"]) if versioned else concerned, window)
         .join(accepted.selectExpr("id", "true AS is_replaced"), "id", "left")
         .selectExpr(*ORDERS.columns, "true AS in_old", "is_replaced IS NULL AS in_new")
     )
@@ -63,8 +71,19 @@ def challenge_winners(incumbents: DataFrame, challengers: DataFrame) -> DataFram
 
 def _contest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     arrived = arrivals.selectExpr(*ORDERS.columns, "false AS in_old", "true AS in_new")
-    best = [F.expr(f"{BEST_RECORD} FILTER (WHERE in_{side}) AS {side}") for side in ("old", "new")]
-    return stored.union(arrived).groupBy("external_id").agg(*best)
+    # What the key and the priority already hold is not shuffled a second time.
+    held = {
+        "external_id": "external_id",
+        "id": "~{side}.priority.reversed_id",
+        "updated_at": "{side}.priority.updated_at",
+        "delivered_at": "{side}.priority.delivered_at",
+    }
+    entry = f"struct({PRIORITY_VALUE} AS priority, {', '.join(name for name in ORDERS.columns if name not in held)})"
+    record = ", ".join(f"{held.get(name, '{side}.' + name)} AS {name}" for name in ORDERS.columns)
+    sides = ("old", "new")
+    best = [F.expr(f"max({entry}) FILTER (WHERE in_{side}) AS {side}") for side in sides]
+    restored = [f"if({side} IS NULL, NULL, struct({record.format(side=side)})) AS {side}" for side in sides]
+    return stored.union(arrived).groupBy("external_id").agg(*best).selectExpr("external_id", *restored)
 
 
 def signed_winners(before_and_after: DataFrame) -> DataFrame:

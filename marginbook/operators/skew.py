@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marginbook.runtime.scratch import input_bytes, is_small
+from marginbook.runtime.scratch import input_bytes, is_small, stage
 from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, setting, shuffle_partitions
 
 Keys = str | Sequence[str]
@@ -33,6 +33,10 @@ _MOST_PIECES_PER_TASK = 4
 _BROADCAST_STRETCH = 10
 _STRETCH_RATIO = 1000
 
+# A row of a key sieve is two 64-bit integers, and a key sets this many bits in one row.
+_SIEVE_ROW_BYTES = 16
+_SIEVE_BITS = 3
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -97,7 +101,40 @@ def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The `rows` whose key occurs in `others`. Either side may have hot keys."""
     keys = key_list(on)
     wanted = others.select(*keys).distinct()
-    return lookup(rows, wanted, keys, "left_semi").select(*rows.columns)
+    return lookup(sifted(rows, others, keys), wanted, keys, "left_semi").select(*rows.columns)
+
+
+def not_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """The `rows` whose key does not occur in `others`. Either side may have hot keys."""
+    keys = key_list(on)
+    unwanted = others.select(*keys).distinct()
+    if (sieve := _sieve(rows, others, keys)) is None:
+        return lookup(rows, unwanted, keys, "left_anti").select(*rows.columns)
+    doubtful = rows.join(*sieve, "left_semi")
+    return rows.join(*sieve, "left_anti").unionByName(lookup(doubtful, unwanted, keys, "left_anti"))
+
+
+def sifted(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """All `rows` whose key occurs in `others`, and perhaps more. It spares a join the shuffle of the rest."""
+    sieve = _sieve(rows, others, key_list(on))
+    return rows if sieve is None else rows.join(*sieve, "left_semi")
+
+
+def _sieve(rows: DataFrame, others: DataFrame, keys: list[str]) -> tuple[DataFrame, Column] | None:
+    """The keys of `others` as bits in a table of the small size, and the condition for joining to it.
+
+    None where that would not pay: if the keys can be broadcast as they are, or outweigh `rows`.
+    """
+    slots = setting(rows.sparkSession, SMALL_INPUT_BYTES) // _SIEVE_ROW_BYTES
+    wanted = others.select(*keys)
+    hash_alike = rows.select(*keys).dtypes == wanted.dtypes
+    if slots < 1 or not hash_alike or input_bytes(rows) <= input_bytes(wanted) or fits_broadcast(rows, wanted):
+        return None
+    digest = f"xxhash64({', '.join(keys)})"
+    slot = f"shiftrightunsigned({digest}, {6 * _SIEVE_BITS}) % {slots}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(_SIEVE_BITS))
+    sieve = wanted.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(stage(sieve, "key-sieve")), F.expr(f"{slot} = _slot AND (({bits}) & ~_bits) = 0")
 
 
 def fits_broadcast(rows: DataFrame, table: DataFrame) -> bool:

@@ -1,8 +1,14 @@
-"""The current order records, stored once by id and once by order, so that a batch reads only what it touches."""
+"""The order records, stored so that a batch reads only what it touches and writes only what it changes.
+
+One table says for each id which version is the newest, and to which order that belongs. The other
+holds the records that compete for each order. A batch adds its versions to both, and readers take
+the newest.
+"""
 
 from pyspark.sql import DataFrame
 
 from marginbook.operators.changes import accepted_changes, as_versions, touched_keys, winners_before_and_after
+from marginbook.operators.dedup import trailing_days
 from marginbook.operators.skew import matching
 from marginbook.runtime.scratch import stage
 from marginbook.runtime.session import run_concurrently
@@ -12,12 +18,15 @@ from marginbook.window import ReportWindow
 
 _BY_ID = "records_by_id"
 _BY_ORDER = "records_by_order"
+_BY_ID_COLUMNS = ("id", "external_id", "updated_at", "change_id")
 
 
 def start_records(update: Update, records: DataFrame, window: ReportWindow) -> None:
     """Store `records` afresh, with the `window` in which they compete."""
+    versions = as_versions(records)
+    rows = {_BY_ID: versions.select(*_BY_ID_COLUMNS), _BY_ORDER: trailing_days(versions, window)}
     keys = {_BY_ID: "id", _BY_ORDER: "external_id"}
-    run_concurrently(update.spark, lambda name: update.replace(name, as_versions(records), bucket_by=keys[name]), keys)
+    run_concurrently(update.spark, lambda name: update.replace(name, rows[name], bucket_by=keys[name]), rows)
     update.notes["window"] = window.to_json()
 
 
@@ -26,16 +35,23 @@ def apply_changes(update: Update, changes: DataFrame, also_ids: DataFrame | None
 
     The orders of the records in `also_ids` count as concerned too.
     """
-    accepted = stage(accepted_changes(update.read_near(_BY_ID, changes), changes), "accepted-changes")
+    accepted = stage(accepted_changes(update.read_near(_BY_ID, changes), changes, versioned=True), "accepted-changes")
     keys = touched_keys(accepted)
     if also_ids is not None:
         also = matching(update.read_near(_BY_ID, also_ids), also_ids, "id")
         keys = stage(keys.union(also.select("external_id")), "touched-keys")
     window = ReportWindow.from_json(update.notes["window"])
-    winners = winners_before_and_after(update.read_near(_BY_ORDER, keys), accepted, window, keys)
+    winners = winners_before_and_after(update.read_near(_BY_ORDER, keys), accepted, window, keys, versioned=True)
 
     versions = accepted.select(*ORDER_CHANGES.columns)
-    replaced = accepted.where("previous IS NOT NULL").select("previous.*")
-    key_of = {_BY_ID: ["id"], _BY_ORDER: ["external_id", "id"]}
-    run_concurrently(update.spark, lambda name: update.upsert(name, versions, key_of[name], replaced), key_of)
+    # A record that moves leaves a version without a date in its old order, which is in no window.
+    departures = (
+        accepted.where("previous IS NOT NULL AND NOT previous.external_id <=> external_id")
+        .select("id", "previous.external_id", "updated_at", "change_id")
+    )
+    rows = {
+        _BY_ID: versions.select(*_BY_ID_COLUMNS),
+        _BY_ORDER: versions.unionByName(departures, allowMissingColumns=True),
+    }
+    run_concurrently(update.spark, lambda name: update.append(name, rows[name]), rows)
     return winners

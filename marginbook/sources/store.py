@@ -15,6 +15,7 @@ Nothing published is ever changed or removed. A store takes one writer at a time
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from marginbook.operators.skew import lookup
+from marginbook.operators.skew import not_matching
 from marginbook.runtime.filesystem import FileSystem, literal
 from marginbook.runtime.scratch import scratch_folder, stage
 from marginbook.runtime.session import STATE_BUCKETS, setting
@@ -36,6 +37,8 @@ FILE_FORMATS = ("parquet", "csv")
 
 # Ids rise with time, so a run of this many neighbours shares a bucket and tends to change together.
 _ID_RUN = 4096
+# Appends leave a bucket in at most this many folders; then they are merged into one.
+_MOST_FOLDERS_PER_BUCKET = 16
 # A file that names the write which an exposed folder came from.
 _ORIGIN = "_ORIGIN"
 
@@ -175,9 +178,7 @@ class Update(Snapshot):
         if layout.exposed:
             raise ValueError(f"table {name!r} is an export")
         if layout.bucket_by:
-            rows = stage(rows, "appended-rows")
-            self._rewrite_buckets(name, rows, lambda stored: stored.unionByName(rows))
-            return rows
+            self._merge_crowded_buckets(name)
         written = self._write(name, layout, rows)
         layout.folders += written
         return self._scan(name, written).select(*rows.columns)
@@ -194,9 +195,8 @@ class Update(Snapshot):
             raise ValueError(f"table {name!r} is not bucketed by one of {key}")
         rows = stage(rows, "upserted-rows")
         keys = rows.select(*key) if remove is None else rows.select(*key).union(remove.select(*key))
-        self._rewrite_buckets(
-            name, keys, lambda stored: lookup(stored, keys.distinct(), key, "left_anti").unionByName(rows)
-        )
+        touched = self._buckets_of(name, keys)
+        self._rewrite(name, touched, not_matching(self._scan(name, touched), keys, key).unionByName(rows))
         return rows
 
     def drop_partitions(self, name: str, is_dropped: Callable[[str], bool]) -> None:
@@ -230,10 +230,17 @@ class Update(Snapshot):
     def _new_layout(self, schema: StructType, **division: str | None) -> _Layout:
         return _Layout(schema.jsonValue(), buckets=setting(self.spark, STATE_BUCKETS), **division)
 
-    def _rewrite_buckets(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        layout, touched = self._tables[name], self._buckets_of(name, keys)
-        written = self._write(name, layout, change(self._scan(name, touched)))
-        layout.folders = sorted(set(layout.folders).difference(touched)) + written
+    def _merge_crowded_buckets(self, name: str) -> None:
+        folders = self._tables[name].folders
+        per_bucket = Counter(map(_partition_value, folders))
+        crowded = [folder for folder in folders if per_bucket[_partition_value(folder)] >= _MOST_FOLDERS_PER_BUCKET]
+        if crowded:
+            self._rewrite(name, crowded, self._scan(name, crowded))
+
+    def _rewrite(self, name: str, folders: list[str], rows: DataFrame) -> None:
+        layout = self._tables[name]
+        written = self._write(name, layout, rows)
+        layout.folders = sorted(set(layout.folders).difference(folders)) + written
 
     def _write(self, name: str, layout: _Layout, rows: DataFrame) -> list[str]:
         folder = f"write_id={self.run_id}-{next(self._writes):04d}"

@@ -64,6 +64,12 @@ def spoil_other_buckets(store: TableStore, **values: set) -> Iterator[None]:
         path.write_bytes(content)
 
 
+def written_rows(store: TableStore) -> int:
+    """How many rows have ever been written to the store's buckets."""
+    files = Path(store.root).glob("_versions/*/*/bucket=*/*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def csv_file(name: str, texts: Sequence[str], first_no: int = 1, step: int = 1) -> list[Row]:
     """The rows that a record table holds for one file."""
     return [

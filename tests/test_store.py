@@ -70,6 +70,17 @@ def test_appends_keep_every_row(spark, store, bucket_by):
     assert sorted_rows(store.read("t")) == [(1,), (1,), (2,)]
 
 
+def test_appends_leave_a_bucket_alone_until_it_has_many_folders(spark, store):
+    folders = []
+    with store.update() as update:
+        update.create("t", columns_frame(spark, n=[0]).schema, "n")
+        for n in range(18):
+            assert rows(update.append("t", columns_frame(spark, n=[n]))) == [(n,)]
+            folders.append(len(update.folders("t")))
+    assert folders == [*range(1, 17), 2, 3]
+    assert sorted_rows(store.read("t")) == [(n,) for n in range(18)]
+
+
 def test_the_fixed_path_holds_only_the_current_version_and_nothing_is_removed(spark, store):
     Path(store.root).mkdir()
     Path(store.root, "notes.txt").write_text("not ours")

@@ -23,6 +23,7 @@ from tests.builders import (
     spoil_other_buckets,
     spread_records,
     write_parquet,
+    written_rows,
 )
 from tests.worked_example import write_files
 
@@ -156,6 +157,29 @@ def test_funnel_counts_move_with_the_winner(spark, store, feed):
         assert funnels == [("web", 1, 1), ("web", 2, 0), ("web", 3, 0), ("web", 4, 1), ("web", 5, 0)]
 
 
+def test_a_funnel_batch_writes_its_changes_and_not_the_records_around_them(spark, store, feed):
+    start = frame(spark, ORDERS, [record(n, f"k{n}") for n in range(500)])
+    changes.track_status_counts(store, feed.folder, start, WINDOW).awaitTermination()
+    at_start = written_rows(store)
+    feed.land(*[change(n, n, "2025-07-01", "shipped", key=f"k{n}") for n in range(20)])
+    changes.track_status_counts(store, feed.folder, start, WINDOW).awaitTermination()
+    assert written_rows(store) - at_start == 2 * 20
+    assert sorted_rows(store.read(changes.STATUS_COUNTS)) == [("web", "paid", 480), ("web", "shipped", 20)]
+
+
+def test_a_record_that_left_an_order_or_the_window_does_not_win_there_later(spark, store, feed):
+    start = frame(spark, ORDERS, [record(1, "A", status="delivered", delivered_at="2025-05-09"), record(2, "A")])
+    steps = [
+        ([change(1, 1, "2025-07-01", "shipped", key="B")], ["paid", "shipped"]),
+        ([change(2, 2, "2025-07-02", "created"), change(3, 1, "2025-07-02", key="B", date="2025-01-01")], ["created"]),
+        ([change(4, 1, "2025-07-03", "cancelled"), change(5, 3, "2025-05-01", key="B")], ["cancelled", "paid"]),
+    ]
+    for arrivals, expected in steps:
+        feed.land(*arrivals)
+        changes.track_status_counts(store, feed.folder, start, WINDOW).awaitTermination()
+        assert sorted_rows(store.read(changes.STATUS_COUNTS)) == [("web", status, 1) for status in expected]
+
+
 def test_records_enter_and_leave_the_stalled_list(store, feed):
     steps = [
         ([change(1, 1, "2025-07-01"), change(2, 2, "2025-07-04"), change(3, 3, "2025-06-01")], [3]),
