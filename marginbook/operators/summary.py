@@ -15,11 +15,13 @@ from marginbook.operators.changes import signed_winners
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import items_in_reach, join_sellers, line_margin
 from marginbook.operators.ordered import Order
-from marginbook.operators.skew import lookup
+from marginbook.operators.skew import lookup, sifted
 from marginbook.schemas import MONEY_TOTAL
 from marginbook.window import ReportWindow
 
 SUMMARY_KEYS = ("channel", "seller")
+# All that a summary needs to know of a winner.
+WINNER_COLUMNS = ("id", "channel", "seller_id")
 SUMMARY_SCHEMA = StructType(
     [
         *[StructField(name, StringType()) for name in SUMMARY_KEYS],
@@ -91,9 +93,10 @@ def adjusted_summary(
     `record_totals` that it had, and the new one brings the added ones too.
     """
     moves = signed_winners(touched)
+    totals = old_totals.withColumn("is_added", F.lit(False)).union(added_totals.withColumn("is_added", F.lit(True)))
     figures = (
-        lookup(old_totals, moves, "id")
-        .union(lookup(added_totals, moves.where("sign > 0"), "id"))
+        lookup(sifted(totals, moves, "id"), moves, "id")
+        .where("sign > 0 OR NOT is_added")
         .groupBy("id", "sign", "channel", "seller_id")
         .agg(
             total("sign * revenue", "revenue"),

@@ -10,11 +10,11 @@ from marginbook.functions.times import midnight
 from marginbook.operators.changes import challenge_winners, signed_winners
 from marginbook.operators.dedup import BEST_RECORD, trailing_days
 from marginbook.operators.skew import matching
-from marginbook.operators.summary import SUMMARY_SCHEMA, adjusted_summary, record_totals
+from marginbook.operators.summary import SUMMARY_SCHEMA, WINNER_COLUMNS, adjusted_summary, record_totals
 from marginbook.runtime.scratch import stage
 from marginbook.runtime.session import run_concurrently
 from marginbook.schemas import ORDER_ITEMS, ORDERS
-from marginbook.sources.store import TableStore, Update
+from marginbook.sources.store import Snapshot, TableStore, Update
 from marginbook.streaming.runner import CATCH_UP, KeptTable, StreamOptions, maintain, table_stream
 from marginbook.window import ReportWindow
 
@@ -24,7 +24,9 @@ SUMMARY = "summary"
 
 _SELLERS = "sellers"
 _TOTALS = "record_totals"
+# Every record that has ever won. Only a better one replaces it, so an order's best is its winner now.
 _WINNERS = "winners"
+# A row with `sign` +1 for a record that wins, and one with -1 once it is replaced.
 _WINNERS_BY_ID = "winners_by_id"
 # Bursts of any size, since a lone record becomes part of a burst when a late neighbour arrives.
 _SPANS = "update_spans"
@@ -69,33 +71,47 @@ def track_seller_summary(
     tables = [
         KeptTable(SUMMARY, SUMMARY_SCHEMA),
         KeptTable(_WINNERS, ORDERS.schema, "external_id"),
-        KeptTable(_WINNERS_BY_ID, ORDERS.schema, "id"),
+        KeptTable(_WINNERS_BY_ID, records.selectExpr(*WINNER_COLUMNS, "1 AS sign").schema, "id"),
         KeptTable(_TOTALS, record_totals(items).schema, "id"),
     ]
     arrivals = records.unionByName(items, allowMissingColumns=True)
-    return maintain(store, tables, arrivals, _adjust_summary, options)
 
+    def adjust(update: Update, batch: DataFrame) -> None:
+        _adjust_summary(store.snapshot(), update, batch)
 
-def _adjust_summary(update: Update, arrivals: DataFrame) -> None:
+    return maintain(store, tables, arrivals, adjust, options)
+
+
+def _adjust_summary(earlier: Snapshot, update: Update, arrivals: DataFrame) -> None:
     records = stage(arrivals.where("id IS NOT NULL").select(*ORDERS.columns), "new-records")
-    added_totals = stage(record_totals(arrivals.where("order_id IS NOT NULL")), "new-totals")
-    challenged = matching(update.read_near(_WINNERS, records), records, "external_id")
-    extended = matching(update.read_near(_WINNERS_BY_ID, added_totals), added_totals, "id")
-    touched = stage(challenge_winners(challenged.union(extended), records), "touched-orders")
+    added_totals = update.append(_TOTALS, record_totals(arrivals.where("order_id IS NOT NULL")))
+    challenged = matching(earlier.read_near(_WINNERS, records), records, "external_id")
+    moves = stage(signed_winners(challenge_winners(challenged, records).where("NOT old <=> new")), "winner-moves")
+    extended = matching(earlier.read_near(_WINNERS_BY_ID, added_totals), added_totals, "id")
+    touched = stage(_touched_winners(extended, moves), "touched-winners")
 
-    old_totals = update.read_near(_TOTALS, signed_winners(touched))
+    old_totals = earlier.read_near(_TOTALS, signed_winners(touched))
     summary = adjusted_summary(update.read(SUMMARY), touched, old_totals, added_totals, update.read(_SELLERS))
-    replaced = touched.where("NOT old <=> new")
-    new_winners, old_winners = replaced.select("new.*"), replaced.where("old IS NOT NULL").select("old.*")
     writes = [
         lambda: update.replace(SUMMARY, summary),
-        lambda: update.append(_TOTALS, added_totals),
-        lambda: update.upsert(_WINNERS, new_winners, ["external_id"]),
-        lambda: update.upsert(_WINNERS_BY_ID, new_winners, ["id"], remove=old_winners),
+        lambda: update.append(_WINNERS, moves.where("sign > 0").drop("sign")),
+        lambda: update.append(_WINNERS_BY_ID, moves.select(*WINNER_COLUMNS, "sign")),
     ]
     run_concurrently(update.spark, lambda write: write(), writes)
 
 
+def _touched_winners(earlier_moves: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each record that moved: in `old` if it was a winner before `moves`, and in `new` if it is one after."""
+    winner = f"struct({', '.join(WINNER_COLUMNS)})"
+    return (
+        earlier_moves.selectExpr(*WINNER_COLUMNS, "sign AS earlier_sign", "0 AS sign")
+        .union(moves.selectExpr(*WINNER_COLUMNS, "0", "sign"))
+        .groupBy(*WINNER_COLUMNS)
+        .agg(F.expr("sum(earlier_sign) > 0 OR min(sign) < 0 AS had_won"), F.expr("sum(sign) AS step"))
+        .selectExpr(f"if(had_won, {winner}, NULL) AS old", f"if(int(had_won) + step > 0, {winner}, NULL) AS new")
+    )
+
+
 def update_spans(records: DataFrame, gap: timedelta) -> DataFrame:
     """Records counted per order and slot of length `gap`, as all in one slot share a burst.
 

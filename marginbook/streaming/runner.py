@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from marginbook.runtime.filesystem import FileSystem, literal
 from marginbook.runtime.scratch import scratch_scope
-from marginbook.runtime.session import configured
+from marginbook.runtime.session import configured, shuffle_partitions
 from marginbook.schemas import Table
 from marginbook.sources.store import TableStore, Update
 
@@ -84,6 +84,8 @@ def maintain(
             for table in tables:
                 update.create(*table)
 
+    batch_settings = {"spark.sql.shuffle.partitions": shuffle_partitions(store.spark)}
+
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         stored_id = store.snapshot().notes.get("batch_id", -1)
         if batch_id == stored_id:
@@ -92,7 +94,10 @@ def maintain(
             return
         if batch_id != stored_id + 1:
             raise CheckpointMismatch(f"{checkpoint} is at batch {batch_id}, but the tables are at {stored_id}")
-        with scratch_scope(), store.update() as update:
+        # Where Spark fits partitions to the data, a large batch need not squeeze into those of the state.
+        session = batch.sparkSession
+        is_adaptive = session.conf.get("spark.sql.adaptive.enabled") == "true"
+        with configured(session, batch_settings if is_adaptive else {}), scratch_scope(), store.update() as update:
             apply_batch(update, batch)
             update.notes.update(batch_id=batch_id, query_id=_query_id(store.spark, checkpoint))
 

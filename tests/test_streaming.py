@@ -11,7 +11,7 @@ from marginbook.queries.defaults import WINDOW
 from marginbook.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS, SELLERS
 from marginbook.sources.store import TableStore
 from marginbook.streaming import changes, ingest, orders
-from marginbook.streaming.runner import CheckpointMismatch, StreamOptions
+from marginbook.streaming.runner import CheckpointMismatch, StreamOptions, maintain, table_stream
 from tests.awkward_data import ENDLESS_KEY
 from tests.builders import (
     at,
@@ -125,6 +125,36 @@ def test_the_summary_follows_lines_that_come_before_and_after_their_record(store
         assert rows(summary, "channel", "revenue", "items_count", "unique_orders") == [expected]
 
 
+def test_a_summary_batch_writes_its_moves_and_not_the_winners_around_them(store, records, items, example):
+    def catch_up():
+        orders.track_seller_summary(store, records.folder, items.folder, example.sellers, WINDOW).awaitTermination()
+        return sorted_rows(store.read(orders.SUMMARY), "channel", "revenue", "items_count", "unique_orders")
+
+    records.land(*[record(n, f"k{n}") for n in range(500)])
+    items.land(*[item(n) for n in range(501)])
+    catch_up()
+    at_start = written_rows(store)
+    records.land(record(500, "k0", channel="shop", delivered_at="2025-05-09"))
+    items.land(item(1))
+    assert catch_up() == [("shop", 10, 1, 1), ("web", 5000, 500, 499)]
+    assert written_rows(store) - at_start == 4
+
+    records.land(record(501, "k0", updated_at="2025-06-01"))
+    items.land(item(0), item(500), item(501))
+    assert catch_up() == [("shop", 20, 2, 1), ("web", 5000, 500, 499)]
+
+
+def test_a_batch_is_not_confined_to_the_partitions_of_the_state(spark, store, records):
+    def note_partitions(update, batch):
+        update.notes["partitions"] = batch.sparkSession.conf.get("spark.sql.shuffle.partitions")
+
+    records.land(record(1, "A"))
+    options = StreamOptions(state_partitions=1)
+    stream = table_stream(spark, records.folder, ORDERS, options)
+    maintain(store, [], stream, note_partitions, options).awaitTermination()
+    assert store.snapshot().notes["partitions"] == spark.conf.get("spark.sql.shuffle.partitions")
+
+
 def test_a_late_record_unites_two_bursts(store, records):
     def send(*times):
         records.land(*[record(0, "A", updated_at=f"2025-05-01T{time}") for time in times])
