@@ -2,17 +2,18 @@
 
 Beside the summary, the store holds the current records and the line totals per record. For the
 orders that a delivery touches, the old winner's figures are taken out of the summary and the new
-winner's are put in. Only the buckets that hold those orders are read and rewritten.
+winner's are put in. Only the buckets that hold those orders are read, and only the delivery is added to them.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marginbook.operators.changes import signed_winners
 from marginbook.operators.dedup import winners
 from marginbook.operators.lines import join_sellers
-from marginbook.operators.summary import adjusted_summary, record_totals, seller_summary
+from marginbook.operators.summary import WINNER_COLUMNS, adjusted_summary, record_totals, seller_summary
 from marginbook.plans.stored_records import apply_changes, start_records
 from marginbook.runtime.scratch import scratch_scope, stage
 from marginbook.sources.store import TableStore
@@ -47,8 +48,14 @@ def refresh_summary(store: TableStore, delivery_id: str, changes: DataFrame, add
         return
     with scratch_scope(), store.update() as update:
         added_totals = update.append(_TOTALS, record_totals(added_items))
-        touched = stage(apply_changes(update, changes, also_ids=added_totals), "touched-orders")
+        concerned = apply_changes(update, changes, also_ids=added_totals)
+        touched = stage(concerned.select(_summary_fields("old"), _summary_fields("new")), "touched-orders")
         old_totals = earlier.read_near(_TOTALS, signed_winners(touched))
         summary, sellers = update.read(SUMMARY), update.read(_SELLERS)
         update.replace(SUMMARY, adjusted_summary(summary, touched, old_totals, added_totals, sellers))
         update.notes["deliveries"].append(delivery_id)
+
+
+def _summary_fields(winner: str) -> Column:
+    fields = [F.col(winner)[name].alias(name) for name in WINNER_COLUMNS]
+    return F.when(F.col(winner).isNotNull(), F.struct(*fields)).alias(winner)

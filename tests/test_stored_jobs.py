@@ -18,7 +18,7 @@ from marginbook.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS
 from marginbook.sources.dataset import Dataset
 from marginbook.sources.delivery import Delivery, DeliveryRefused
 from tests import worked_example
-from tests.builders import frame, item, record, rows, sorted_rows, spoil_other_buckets, spread_records
+from tests.builders import frame, item, record, rows, sorted_rows, spoil_other_buckets, spread_records, written_rows
 from tests.comparison import assert_matches_sql
 
 
@@ -131,6 +131,18 @@ def test_deliveries_count_once_and_add_up_to_a_rebuild(data, store):
     assert_matches_sql(store.read(incremental.SUMMARY), data.folder, rebuilt)
 
 
+def test_a_refresh_writes_its_delivery_and_not_the_state_around_it(spark, store, example):
+    records = frame(spark, ORDERS, [record(n, f"k{n}") for n in range(500)])
+    items = frame(spark, ORDER_ITEMS, [item(n) for n in range(500)])
+    incremental.publish_summary(store, records, items, example.sellers, WINDOW)
+    at_start = written_rows(store)
+    changes = frame(spark, ORDER_CHANGES, [record(n, f"k{n}", channel="shop", change_id=n) for n in range(20)])
+    incremental.refresh_summary(store, "one", changes, items.where("order_id BETWEEN 15 AND 24"))
+    assert written_rows(store) - at_start == 2 * 20 + 10
+    summary = sorted_rows(store.read(incremental.SUMMARY), "channel", "revenue", "items_count", "unique_orders")
+    assert summary == [("shop", 250, 25, 20), ("web", 4850, 485, 480)]
+
+
 def test_a_replaced_winner_takes_its_group_with_it(spark, store, example):
     records = [record(1, "A", channel="shop"), record(2, "A")]
     items = frame(spark, ORDER_ITEMS, [item(1), item(2, revenue=7)])
