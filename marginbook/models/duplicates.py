@@ -10,6 +10,9 @@
 4. Pairs that share a key are known duplicates and show how duplicates tend to agree. A
    Fellegi-Sunter mixture then separates the pairs under different keys into duplicates and
    coincidences, by expectation maximisation over the few patterns of agreement that exist.
+
+A record is in many blocks, so little but its id and time is sent to them. What is compared joins each
+distinct pair afterwards, and the evidence is spelled out only for the pairs that are reported.
 """
 
 from collections.abc import Sequence
@@ -17,20 +20,34 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import SECONDS_PER_DAY, day_of
 from marginbook.operators.ordered import before, overall, running
-from marginbook.operators.skew import lookup
+from marginbook.operators.skew import key_pieces, lookup, matching
 from marginbook.operators.summary import with_totals
-from marginbook.runtime.scratch import reusable, stage
+from marginbook.runtime.scratch import is_small, stage, with_pinned_splits
 
 # One byte of each hash fits into a 64-bit signature.
 _HASHES = 8
 # Each of these picks one line of a record, price included, for near copies to meet on.
 _LINE_PICKS = 3
 
+_CONTENT = {f"content_{i}": f"min(xxhash64({i}, sku, qty))" for i in range(_HASHES)}
+_PICKS = {f"pick_{i}": f"min(xxhash64({i}, sku, qty, revenue))" for i in range(_LINE_PICKS)}
+# A few bytes of all that is compared, apart from the time.
+_TRAITS = """xxhash64(external_id) AS key, signature, double(revenue) AS revenue, seller_id, lines,
+             hash(channel) AS channel"""
+
+# Each key makes a family of blocks. The first has a block for each of the details; the others are one block.
+_FAMILIES = [
+    list(_CONTENT),
+    *[[pick, "seller_id"] for pick in _PICKS],
+    *[list(_CONTENT)[i : i + 3] for i in range(0, _HASHES - 2, 2)],
+]
+_DETAILS = [[], ["revenue"], ["seller_id"], ["revenue", "seller_id"], ["revenue", "seller_id", "channel"]]
+
 _EQUAL_BYTES = [
     f"int((shiftright(this.signature ^ other.signature, {8 * i}) & 255) = 0)" for i in range(_HASHES)
 ]
@@ -68,63 +85,103 @@ def probable_duplicate_orders(
     `id` is the later record and `original_id` the one that it seems to repeat.
     """
     trading_days = records.select(day_of("date")).distinct().count()
-    pairs = stage(_neighbour_pairs(_profiles(records, items), max(1, trading_days)), "candidate-pairs")
+    profiles = _profiles(records, items)
+    pairs = stage(_neighbour_pairs(profiles, max(1, trading_days)), "candidate-pairs")
     patterns = pairs.groupBy(*_AGREEMENT).agg(
         F.expr("count_if(same_key) AS known"), F.expr("count_if(NOT same_key) AS unknown")
     )
     counts = patterns.toArrow().to_pandas().sort_values(list(_AGREEMENT), ignore_index=True)
     scores = counts[list(_AGREEMENT)].assign(probability=_match_probabilities(counts))
     likely = records.sparkSession.createDataFrame(pa.table(scores)).where(f"probability >= {min_probability}")
-    keys = records.select("id", "external_id")
-    return (
-        lookup(pairs.where("NOT same_key"), likely, list(_AGREEMENT))
-        .join(keys, "id")
-        .join(keys.toDF("original_id", "original_external_id"), "original_id")
-        .select(*keys.columns, "original_id", "original_external_id", *_EVIDENCE, "probability")
-    )
+    found = lookup(pairs.where("NOT same_key"), likely, list(_AGREEMENT)).select("id", "original_id", "probability")
+    return _with_evidence(stage(found, "likely-pairs"), profiles)
 
 
 def _profiles(records: DataFrame, items: DataFrame) -> DataFrame:
-    """Per record with lines: its `blocks`, and in `this` a few bytes of all that is compared."""
-    content = {f"content_{i}": f"min(xxhash64({i}, sku, qty))" for i in range(_HASHES)}
-    picks = {f"pick_{i}": f"min(xxhash64({i}, sku, qty, revenue))" for i in range(_LINE_PICKS)}
-    minima = [F.expr(f"{value} AS {name}") for name, value in (content | picks).items()]
-    extras = [[], ["revenue"], ["seller_id"], ["revenue", "seller_id"], ["revenue", "seller_id", "channel"]]
-    keys = [
-        *[[*content, *extra] for extra in extras],
-        *[[pick, "seller_id"] for pick in picks],
-        *[[f"content_{i}", f"content_{i + 1}", f"content_{i + 2}"] for i in range(0, _HASHES - 2, 2)],
-    ]
-    blocks = [f"xxhash64({number}, {', '.join(key)})" for number, key in enumerate(keys)]
-    signature = " | ".join(f"shiftleft({name} & 255, {8 * i})" for i, name in enumerate(content))
+    """Per record with lines: its `families` of blocks, and all that is compared."""
+    minima = [F.expr(f"{value} AS {name}") for name, value in (_CONTENT | _PICKS).items()]
+    families = [f"xxhash64({number}, {', '.join(key)})" for number, key in enumerate(_FAMILIES)]
+    signature = " | ".join(f"shiftleft({name} & 255, {8 * i})" for i, name in enumerate(_CONTENT))
     profiles = with_totals(records, items, *minima).selectExpr(
-        f"array({', '.join(blocks)}) AS blocks",
-        f"""struct(date, order_id AS id, xxhash64(external_id) AS key, hash(channel) AS channel,
-                   seller_id, items_count AS lines, double(revenue) AS revenue, {signature} AS signature) AS this""",
+        "order_id AS id",
+        "external_id",
+        "date",
+        "channel",
+        "seller_id",
+        "items_count AS lines",
+        "revenue",
+        f"{signature} AS signature",
+        f"struct({', '.join(families)}) AS families",
     )
-    return reusable(profiles, "profiles")
+    # Hashes do not compress. Every pass reads them from the one shuffle of the totals, not from a second copy.
+    return profiles if is_small(profiles) else with_pinned_splits(profiles)
 
 
 def _neighbour_pairs(profiles: DataFrame, trading_days: int) -> DataFrame:
-    chained = running(
-        profiles.selectExpr("explode(blocks) AS block", "this"),
-        "block",
-        ["this.date", "this.id"],
-        other=before("max", "this"),
-        block_size=overall("sum", "1"),
+    """Each pair of neighbours in any block, with `same_key` and its levels of agreement."""
+    records_per_second = f"block_size / {trading_days * SECONDS_PER_DAY}"
+    # A record has one successor per block, so no id is frequent on either side.
+    pairs = (
+        _chained(profiles)
+        .where("other IS NOT NULL")
+        .withColumn("chance_records", F.expr(f"{records_per_second} * {_EVIDENCE['seconds_apart']}"))
+        .selectExpr("this.id AS id", "other.id AS original_id", f"{_AGREEMENT['time_level']} AS time_level")
+        .repartition("original_id")
+        .groupBy("original_id", "id")
+        .agg(F.expr("min(time_level) AS time_level"))
+    )
+    traits = profiles.selectExpr("id", f"struct({_TRAITS}) AS traits")
+    evidence = {name: F.expr(value) for name, value in _EVIDENCE.items() if name != "seconds_apart"}
+    levels = [f"{level} AS {name}" for name, level in _AGREEMENT.items() if name != "time_level"]
+    compared = _side_by_side(pairs, traits).withColumns(evidence)
+    return compared.selectExpr(*pairs.columns, "this.key = other.key AS same_key", *levels).distinct()
+
+
+def _chained(profiles: DataFrame) -> DataFrame:
+    """Per record and block: the date and id of `this` record and the `other` before it, and the `block_size`."""
+    members = profiles.selectExpr("*", "posexplode(array(families.*)) AS (number, family)").selectExpr(
+        "family", "date", "id", f"if(number = 0, struct({', '.join(_DETAILS[-1])}), NULL) AS details"
+    )
+    pieces = key_pieces(members, "family")
+    ordinary = members if pieces is None else members.where(pieces == 1)
+    # The blocks of an ordinary family share a task, so a record travels once for all of them.
+    block = Window.partitionBy("family", "block").orderBy("date", "id")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    this = "struct(date, id)"
+    chained = _in_blocks(ordinary.repartition("family")).withColumns(
+        {"other": F.lag(F.expr(this)).over(block), "block_size": F.count("*").over(whole_block)}
     )
-    pair = [
-        "this.id AS id",
-        "other.id AS original_id",
-        "this.key = other.key AS same_key",
+    if pieces is not None:
+        crowded = _in_blocks(members.where(pieces > 1))
+        folds = {"other": before("max", this), "block_size": overall("sum", "1")}
+        chained = chained.unionByName(running(crowded, ["family", "block"], ["date", "id"], **folds))
+    return chained.selectExpr(f"{this} AS this", "other", "block_size")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    keys = [[str(number), *[f"details.{name}" for name in names]] for number, names in enumerate(_DETAILS)]
+    blocks = ", ".join(f"xxhash64({', '.join(key)})" for key in keys)
+    block = f"explode(if(details IS NULL, array(0L), array({blocks}))) AS block"
+    return members.selectExpr("family", block, "date", "id")
+
+
+def _side_by_side(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """`pairs` with the struct that `traits` has for each of the two ids, as `this` and `other`."""
+    # Renaming both sides alike lets Spark shuffle the traits once for the two joins.
+    other, this = traits.toDF("other_id", "other"), traits.toDF("this_id", "this")
+    return pairs.join(other, F.expr("original_id = other_id")).join(this, F.expr("id = this_id"))
+
+
+def _with_evidence(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    traits = profiles.selectExpr("id", f"struct(external_id, date, {_TRAITS}) AS traits")
+    paired = matching(traits, pairs.selectExpr("explode(array(id, original_id)) AS id"), "id")
+    return _side_by_side(pairs, paired).selectExpr(
+        "id",
+        "this.external_id AS external_id",
+        "original_id",
+        "other.external_id AS original_external_id",
         *[f"{expression} AS {name}" for name, expression in _EVIDENCE.items()],
-    ]
-    return (
-        chained.where("other IS NOT NULL")
-        .groupBy(*map(F.expr, pair))
-        .agg(F.expr(f"min(block_size) / {trading_days * SECONDS_PER_DAY} AS records_per_second"))
-        .withColumn("chance_records", F.expr("records_per_second * seconds_apart"))
-        .withColumns({name: F.expr(level) for name, level in _AGREEMENT.items()})
+        "probability",
     )
 
 

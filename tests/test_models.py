@@ -15,6 +15,8 @@ from marginbook.queries import predictions
 from marginbook.queries import sql_parts as sql
 from marginbook.queries.catalog import all_queries
 from marginbook.queries.defaults import WINDOW
+from marginbook.runtime.scratch import scratch_scope
+from marginbook.runtime.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured
 from marginbook.schemas import ORDER_ITEMS, ORDERS
 from marginbook.sources.dataset import Dataset
 from tests.builders import frame, item, record, rows, sorted_rows
@@ -232,3 +234,18 @@ def test_a_flood_of_copies_is_found_but_a_popular_product_is_not(spark):
     found = {record_id for (record_id,) in rows(pairs, "id")}
     assert found >= set(range(601, 900))
     assert len(found & set(range(600))) <= 0.05 * 600
+
+
+def test_a_large_search_finds_the_same_pairs_and_stages_few_bytes_per_record(spark, tmp_path, monkeypatch):
+    records, items = ordinary_orders(5000)
+    records += [record(n, f"k{n}") for n in range(5000, 5300)]
+    items += [item(n, "copied") for n in range(5000, 5300)]
+    tables = frames(spark, records, items)
+    expected = sorted_rows(duplicates.probable_duplicate_orders(*tables))
+    assert {(pair[0], pair[2]) for pair in expected} >= {(n + 1, n) for n in range(5000, 5299)}
+
+    monkeypatch.setattr("marginbook.runtime.scratch._shared_root", lambda spark: str(tmp_path))
+    with configured(spark, {SMALL_INPUT_BYTES: 0, HOT_KEY_ROWS: 150}), scratch_scope():
+        assert sorted_rows(duplicates.probable_duplicate_orders(*tables)) == expected
+        staged = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < staged < 80 * len(records)
